@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ def as_column(value: ColumnLike) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. Passed as text, it is touched by no time zone and no legacy calendar."""
+    return F.to_date(F.lit(day.isoformat()))
+
+
 def is_true(condition: Column) -> Column:
     """Two-valued form of a condition: null counts as false."""
     return F.coalesce(condition, F.lit(False))

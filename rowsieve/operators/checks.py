@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import ColumnLike, as_column
+from rowsieve.functions.columns import ColumnLike, as_column, date_literal
 from rowsieve.functions.text import matches, strip
 from rowsieve.operators.duplicates import with_repeat_flag
 from rowsieve.operators.flagging import Issue, Rule
@@ -69,7 +69,7 @@ def check_domain(issue: Issue, value: ColumnLike, canonical: ColumnLike) -> Rule
 
 def check_not_future(issue: Issue, day: ColumnLike, cutoff: date) -> Rule:
     """The day must not lie after the cutoff. The clock plays no part, so reruns agree."""
-    return Rule(issue, as_column(day) > F.lit(cutoff.isoformat()).cast("date"))
+    return Rule(issue, as_column(day) > date_literal(cutoff))
 
 
 def check_date_order(issue: Issue, start: ColumnLike, end: ColumnLike) -> Rule:

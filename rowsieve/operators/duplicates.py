@@ -16,14 +16,16 @@ from rowsieve.operators.skew import SAMPLE_FRACTION, HotKeys, find_hot_keys, nul
 SLICES_PER_PARTITION = 8
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike]) -> DataFrame:
-    """The first row of each key.
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], n: int = 1
+) -> DataFrame:
+    """The first row, or the first few, of each key.
 
-    Spark applies a filter on the first row number before the shuffle as well (a partial
-    ``WindowGroupLimit``), so a task sends one row per key however many copies it read.
+    Spark applies a limit on the row number before the shuffle as well (a partial
+    ``WindowGroupLimit``), so a task sends ``n`` rows per key however many copies it read.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return df.withColumn("_place", place).where("_place = 1").drop("_place")
+    return df.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
 
 
 def with_first(

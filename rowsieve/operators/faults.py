@@ -9,7 +9,7 @@ from dataclasses import dataclass, replace
 from decimal import Decimal
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import ColumnLike, as_column
@@ -53,18 +53,9 @@ class FaultMaker:
         """A value from a pool of known bad ones."""
         return self._fault(name, column, chance, self.dice.choice(f"{name} value", pool))
 
-    def variant(
-        self, name: str, column: str, chance: float, variants: Mapping[str, Sequence[str]]
-    ) -> Fault:
-        """Another spelling of the same value. Values without variants are never picked."""
-        pools = [
-            F.when(F.col(column) == value, F.lit(sorted(spellings)))
-            for value, spellings in variants.items()
-            if spellings
-        ]
-        pool = F.coalesce(*pools, F.lit(None).cast("array<string>"))
-        spelling = self.dice.choice(f"{name} value", pool)
-        return self._fault(name, column, chance, spelling).only_where(pool.isNotNull())
+    def variant(self, name: str, column: str, chance: float, drawn: str) -> Fault:
+        """The spelling that ``draw_variants`` put in ``drawn``. Rows without one aren't picked."""
+        return self._fault(name, column, chance, F.col(drawn)).only_where(F.isnotnull(drawn))
 
     def amount(self, name: str, column: str, chance: float, low: Decimal, high: Decimal) -> Fault:
         """An amount of whole cents from ``low`` to ``high``."""
@@ -120,6 +111,24 @@ def add_copies(df: DataFrame, dice: Dice, chance: float, n_draws: int) -> DataFr
     return versions.where("copy_no IS NOT NULL").withColumn("faults", _append_faults(is_copy))
 
 
+def draw_variants(df: DataFrame, dice: Dice, spellings: DataFrame) -> DataFrame:
+    """Give each row one of the other spellings of its value, drawn evenly; null if there is none.
+
+    ``spellings`` has two columns: the one of ``df`` that is varied, and the one to add. Its rows
+    are numbered per value, so each row of ``df`` joins exactly one of them. Spark broadcasts the
+    list if its measured size allows.
+    """
+    column, variant = spellings.columns
+    index = F.row_number().over(Window.partitionBy(column).orderBy(variant)).cast("bigint") - 1
+    sizes = spellings.groupBy(column).agg(F.count("*").alias("_options"))
+    return (
+        df.join(sizes, column, "left")
+        .withColumn("_option", F.pmod(dice.bits(f"{column} variant"), "_options"))
+        .join(spellings.withColumn("_option", index), [column, "_option"], "left")
+        .select(*df.columns, variant)
+    )
+
+
 def shuffle_key(dice: Dice, copy_no: Column | None = None, max_copy_no: int = 0) -> Column:
     """A bigint that puts rows in random order and differs between any two, without a sort.
 

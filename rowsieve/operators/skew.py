@@ -48,13 +48,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
 
     Rows with a hot key aren't shuffled. They meet the lookup's rows for those keys, no more than
     ``MAX_HOT_KEYS``, in a broadcast. Spark picks the join for the rest by their measured size.
+    A stream can't be sampled, so all its rows take the second way.
     """
     keys = list(keys)
-    hot = find_hot_keys(facts, keys)
+    hot = HotKeys() if facts.isStreaming else find_hot_keys(facts, keys)
     if not hot:
         return facts.join(lookup, keys, "left")
     hot_fact = hot.contain(keys)
-    hot_entry = hot.contain([F.col(key).try_cast(facts.schema[key].dataType) for key in keys])
+    # A key's hash depends on its type, so the lookup's keys are hashed as the facts have them.
+    types = dict(facts.dtypes)
+    hot_entry = hot.contain([F.col(key).try_cast(types[key]) for key in keys])
     crowded = facts.where(hot_fact).join(F.broadcast(lookup.where(hot_entry)), keys, "left")
     return facts.where(~hot_fact).join(lookup, keys, "left").unionByName(crowded)
 

@@ -31,6 +31,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rowsieve/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_table_name(purpose: str) -> str:
+    """A table name that nothing has used yet."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once and return it as a table in the shared folder."""
     return store_table(df, new_folder(df.sparkSession, purpose))
