@@ -1,6 +1,5 @@
 """Validate CSV exports: check, score, repair and quarantine, with every result written as CSV."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -9,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowsieve.jobs.inputs import read_exports
 from rowsieve.operators import reports
 from rowsieve.plans import repair, validation
 from rowsieve.plans.provinces import Provinces
-from rowsieve.plans.sales import DEFAULT_CUTOFF, SALES_COLUMNS, sales_schema
+from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, sales_schema
 from rowsieve.session import run_together
 from rowsieve.sources import csv
 from rowsieve.sources.workspace import Scratch
@@ -66,15 +66,6 @@ class ValidationOutputs:
         )
 
 
-def read_export_lines(
-    spark: SparkSession, path: str, materialize: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The lines at a path: a ``.parquet`` table of lines, or else a CSV file or folder."""
-    if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path)
-    return csv.read_lines(spark, path, materialize)
-
-
 def validate_exports(
     spark: SparkSession,
     path: str,
@@ -84,17 +75,12 @@ def validate_exports(
 ) -> ValidationOutputs:
     """Validate all exports at ``path`` as one table. A rerun replaces the outputs.
 
-    A record's ``row_id`` is its line's ``line_id``. The text is parsed once and the checks run
-    once; all outputs are then cut from the stored result.
+    The text is parsed once and the checks run once; all outputs are cut from the stored result.
     """
     outputs = ValidationOutputs(spark, output)
     with Scratch(spark, "validation") as scratch:
-        lines = read_export_lines(spark, path, scratch.materialize)
-        parsed = csv.parse_lines(lines, SALES_COLUMNS).withColumnRenamed("line_id", "row_id")
-        evidence = F.when(F.col("malformed"), F.col("line_text"))
-        records = scratch.materialize(parsed.withColumn("line_text", evidence))
-
-        sales = records.where("NOT malformed").select("row_id", *SALES_COLUMNS)
+        records = read_exports(spark, path, scratch.materialize)
+        sales = records.where("NOT malformed").select(*RAW_COLUMNS)
         flagged = validation.flag_sales(sales, provinces, cutoff)
         routed = scratch.materialize(repair.with_disposition(flagged))
         results = {

@@ -172,12 +172,17 @@ def _name_blocks() -> Column:
 
 def _tidy_name(name: Column) -> Column:
     """Undo UTF-8 read as Latin-1 and ``Family, Given``; drop nicknames, symbols and padding."""
-    as_bytes = F.encode(name, "ISO-8859-1").cast("string")
-    decoded = F.when(matches(name, r"[\x00-\xff]*+"), F.try_validate_utf8(as_bytes))
-    reordered = F.regexp_replace(F.coalesce(decoded, name), r"\A([^,]*+),([^,]*+)\z", "$2 $1")
+    words = F.transform(F.split(name, " "), _decode_again)
+    mended = F.when(name.rlike("[ÂÃ]"), F.array_join(words, " ")).otherwise(name)
+    reordered = F.regexp_replace(mended, r"\A([^,]*+),([^,]*+)\z", "$2 $1")
     return F.trim(F.regexp_replace(reordered, r"""(?:"[^"]*+"|[^\p{L}\p{M}\p{N}'.-])++""", " "))
 
 
+def _decode_again(word: Column) -> Column:
+    as_bytes = F.encode(word, "ISO-8859-1").cast("string")
+    return F.coalesce(F.when(matches(word, r"[\x00-\xff]*+"), F.try_validate_utf8(as_bytes)), word)
+
+
 def _letters(name: Column) -> Column:
     """Lower-case letters and digits without accents; only the Latin ones, if there are any."""
     plain = F.translate(F.lower(name), _ACCENTED, _PLAIN)

@@ -31,8 +31,7 @@ def apply_corrections(df: DataFrame, corrections: DataFrame, columns: Sequence[s
         .groupBy("row_id")
         .agg(F.map_from_entries(F.collect_list(edit)).alias("_edits"))
     )
-    cells = {column: F.col(column) for column in columns}
-    old_values = map_of(cells)
+    old_values = map_of({column: F.col(column) for column in columns})
     log = F.transform(
         F.map_entries("_edits"),
         lambda entry: F.struct(
@@ -44,5 +43,5 @@ def apply_corrections(df: DataFrame, corrections: DataFrame, columns: Sequence[s
     )
     changes = {column: F.try_element_at("_edits", F.lit(column)) for column in columns}
     edited = {name: F.nvl2(change, change["new_value"], name) for name, change in changes.items()}
-    joined = df.join(per_row, "row_id", "left")
-    return joined.withColumns({**edited, "edits": F.coalesce(log, F.array())}).drop("_edits")
+    logged = df.join(per_row, "row_id", "left").withColumn("edits", F.coalesce(log, F.array()))
+    return logged.withColumns(edited).drop("_edits")

@@ -50,16 +50,20 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
     ``MAX_HOT_KEYS``, in a broadcast. Spark picks the join for the rest by their measured size.
     A stream can't be sampled, so all its rows take the second way.
     """
-    keys = list(keys)
+    columns = [*facts.columns, *(column for column in lookup.columns if column not in keys)]
+
+    def join(rows: DataFrame, entries: DataFrame) -> DataFrame:
+        return rows.join(entries, list(keys), "left").select(*columns)
+
     hot = HotKeys() if facts.isStreaming else find_hot_keys(facts, keys)
     if not hot:
-        return facts.join(lookup, keys, "left")
+        return join(facts, lookup)
     hot_fact = hot.contain(keys)
     # A key's hash depends on its type, so the lookup's keys are hashed as the facts have them.
     types = dict(facts.dtypes)
     hot_entry = hot.contain([F.col(key).try_cast(types[key]) for key in keys])
-    crowded = facts.where(hot_fact).join(F.broadcast(lookup.where(hot_entry)), keys, "left")
-    return facts.where(~hot_fact).join(lookup, keys, "left").unionByName(crowded)
+    crowded = join(facts.where(hot_fact), F.broadcast(lookup.where(hot_entry)))
+    return join(facts.where(~hot_fact), lookup).union(crowded)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -24,6 +24,8 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
 _DIALECT = {
     "header": True,
     "escape": '"',
+    # By default this is the NUL character, which would then vanish from some values.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
