@@ -87,8 +87,11 @@ def _validate(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 @command("audit", "--input", "--output", "--lookups", "--cutoff", "--sections", "--table-prefix")
 def _audit(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Run the audits, build the clean table and verify it."""
-    settings = args.output, args.table_prefix, args.sections, args.cutoff
-    return [audit_table.run_audit(read_sales(spark, args.input), _provinces(spark, args), *settings)]
+    sales, provinces = read_sales(spark, args.input), _provinces(spark, args)
+    sizes = audit_table.run_audit(
+        sales, provinces, args.output, args.table_prefix, args.sections, args.cutoff
+    )
+    return [sizes]
 
 
 @command("quality-run", "--input", "--output", "--lookups", "--cutoff", "--stop-after")

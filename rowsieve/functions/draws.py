@@ -15,7 +15,7 @@ _FRACTION_BITS = 53
 
 @dataclass(frozen=True)
 class Dice:
-    """Random draws for the rows identified by ``key``. Draws of different labels are independent."""
+    """Random draws for the rows that ``key`` identifies. Different labels draw independently."""
 
     key: str
     seed: int

@@ -11,22 +11,25 @@ from rowsieve.functions.columns import ColumnLike, as_column
 from rowsieve.functions.text import matches
 
 NUMBER = r"[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?"
-ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+ISO_LAYOUT = "yyyy-MM-dd"
 LONG_MIN, LONG_MAX = -(2**63), 2**63 - 1
 
-_FINITE_NUMBER = r"[0-9.-]{1,20}"
+_ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# Nearly all values have these simple forms, which take half the time to recognise.
+_PLAIN_NUMBER = "[0-9]{1,20}+[.]?+[0-9]{0,20}+"
+_DIGITS = "[0-9]++"
 
 
 def parse_number(text: ColumnLike) -> Column:
     """Strict reading: a finite double if the text, padding aside, is wholly a number, else null."""
     value = as_column(text).try_cast("double")
     is_number = matches(text, rf"\s*+{NUMBER}\s*+") & (F.abs(value) < float("inf"))
-    return F.when(matches(text, _FINITE_NUMBER) | is_number, value)
+    return F.when(matches(text, _PLAIN_NUMBER) | is_number, value)
 
 
 def number_prefix(text: ColumnLike) -> Column:
     """The number that the text starts with, as text: ``'0'`` if there is none, null for null."""
-    return _prefix(text, NUMBER)
+    return _prefix(text, NUMBER, _PLAIN_NUMBER)
 
 
 def parse_number_prefix(text: ColumnLike) -> Column:
@@ -36,21 +39,29 @@ def parse_number_prefix(text: ColumnLike) -> Column:
 
 def parse_integer_prefix(text: ColumnLike) -> Column:
     """The leading integer (``7.6`` is 7, ``1e1`` is 1), held at the 64-bit limits."""
-    digits = _prefix(text, r"[+-]?[0-9]++")
+    digits = _prefix(text, f"[+-]?{_DIGITS}", _DIGITS)
     limit = F.when(digits.contains("-"), LONG_MIN).when(F.isnotnull(text), LONG_MAX)
     return F.coalesce(digits.try_cast("bigint"), limit)
 
 
 def extract_integer(text: ColumnLike) -> Column:
     """The first run of digits anywhere in the text; null if there is none or it overflows."""
-    return F.regexp_substr(text, F.lit("[0-9]+")).try_cast("bigint")
+    return _find(text, _DIGITS, _DIGITS).try_cast("bigint")
 
 
-def parse_date(text: ColumnLike) -> Column:
-    """A real day written exactly ``yyyy-MM-dd``, else null."""
-    return F.when(matches(text, ISO_DATE), as_column(text).try_cast("date"))
+def parse_date(text: ColumnLike, layout: str = ISO_LAYOUT) -> Column:
+    """A real day written exactly in the layout, a Spark datetime pattern; else null."""
+    text = as_column(text)
+    if layout == ISO_LAYOUT:
+        return F.when(matches(text, _ISO_DATE), text.try_cast("date"))
+    day = F.try_to_date(text, layout)
+    return F.when(F.date_format(day, layout) == text, day)
 
 
-def _prefix(text: ColumnLike, regex: str) -> Column:
-    found = F.regexp_substr(text, F.lit(rf"\A\s*+{regex}"))
-    return F.coalesce(found, F.when(F.isnotnull(text), "0"))
+def _prefix(text: ColumnLike, regex: str, plain: str) -> Column:
+    return F.coalesce(_find(text, rf"\A\s*+{regex}", plain), F.when(F.isnotnull(text), "0"))
+
+
+def _find(text: ColumnLike, regex: str, plain: str) -> Column:
+    whole = F.when(matches(text, plain), as_column(text))
+    return F.coalesce(whole, F.regexp_substr(text, F.lit(regex)))

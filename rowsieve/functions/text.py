@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import ColumnLike
+from rowsieve.functions.columns import ColumnLike, as_column
 
 # The code points with Unicode's White_Space property. Zero-width spaces aren't among them.
 WHITE_SPACE = (
@@ -17,12 +17,11 @@ WHITE_SPACE = (
 
 def strip(text: ColumnLike) -> Column:
     """Remove Unicode white space from both ends."""
-    spaces = F.lit(WHITE_SPACE)
-    # Trimming by a character set is costly, and a look at the two ends spares most values.
-    padded = F.contains(spaces, F.substring(text, 1, 1)) | F.contains(
-        spaces, F.substring(text, -1, 1)
-    )
-    return F.coalesce(F.when(padded, F.btrim(text, spaces)), text)
+    text = as_column(text)
+    # Trimming by a character set is costly, so text with visible ASCII at both ends skips it.
+    last_byte = F.substring(text.cast("binary"), -1, 1).cast("string")
+    bare = text.between("!", "~") & last_byte.between("!", "~")
+    return F.when(bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: ColumnLike) -> Column:

@@ -58,7 +58,7 @@ def measure_recall(
     with Scratch(trusted.sparkSession, "recall") as scratch:
         dirty = scratch.materialize(sales_faults.dirty_copy(trusted, provinces.aliases, seed))
         loaded = dirty.withColumn("row_id", F.col("shuffle_key"))
-        flagged = validation.flag_sales(loaded, provinces, cutoff)
+        flagged = validation.flag_for_storage(loaded, provinces, cutoff)
         rows = flagged.select(*dirty.columns, "issues", "severity")
         checked = store_table(rows, f"{output}/checked")
     return sales_faults.detection_recall(checked)

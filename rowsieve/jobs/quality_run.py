@@ -52,7 +52,7 @@ def run_attempt(
         return repair.with_disposition(store.read(FLAGGED))
 
     builders = {
-        FLAGGED: lambda: validation.flag_sales(sales, provinces, cutoff),
+        FLAGGED: lambda: validation.flag_for_storage(sales, provinces, cutoff),
         REMEDIATED: lambda: repair.kept_rows(routed()),
         QUARANTINED: lambda: repair.quarantined_rows(routed()),
         CHECK_RESULTS: lambda: reports.check_summary(store.read(FLAGGED), validation.ISSUES),

@@ -40,7 +40,7 @@ def split_sales(
     if _SPLIT in store.batches():
         return
     with Scratch(store.spark, "split") as scratch:
-        flagged = validation.flag_sales(sales, provinces, cutoff)
+        flagged = validation.flag_for_storage(sales, provinces, cutoff)
         routed = scratch.materialize(repair.with_disposition(flagged))
         parts = {
             REMEDIATED: repair.kept_rows(routed),

@@ -81,7 +81,7 @@ def validate_exports(
     with Scratch(spark, "validation") as scratch:
         records = read_exports(spark, path, scratch.materialize)
         sales = records.where("NOT malformed").select(*RAW_COLUMNS)
-        flagged = validation.flag_sales(sales, provinces, cutoff)
+        flagged = validation.flag_for_storage(sales, provinces, cutoff)
         routed = scratch.materialize(repair.with_disposition(flagged))
         results = {
             "flagged": routed,

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.functions.numeric import clamp
 from rowsieve.functions.parsing import parse_date, parse_number, parse_number_prefix
-from rowsieve.operators.skew import lookup_join
+from rowsieve.operators.skew import catalogue_join
 from rowsieve.session import run_together
 from rowsieve.sources.workspace import Scratch, materialize
 
@@ -90,8 +90,8 @@ class PriceModel:
             parse_number_prefix("quantity").alias("units"),
             _month(parse_date("order_date")).alias("month"),
         ).where("price > 0")
-        with_product = lookup_join(priced, self.product_levels, ["product_name"])
-        with_levels = lookup_join(with_product, self.category_levels, ["category"])
+        with_product = catalogue_join(priced, self.product_levels, ["product_name"])
+        with_levels = catalogue_join(with_product, self.category_levels, ["category"])
         level = F.coalesce("product_name_level", "category_level", F.lit(self.overall_level))
         price, expected = F.col("price"), F.col("expected_price")
         return with_levels.select(

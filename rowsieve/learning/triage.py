@@ -9,17 +9,15 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import date_literal, map_of
-from rowsieve.functions.parsing import parse_number, parse_number_prefix
-from rowsieve.functions.text import is_blank
-from rowsieve.operators.flagging import Issue, Rule, Severity, flag_rows, issue_codes
+from rowsieve.operators.flagging import SEPARATOR, issue_codes
 from rowsieve.operators.reports import rows_where, tally
-from rowsieve.operators.skew import lookup_join
+from rowsieve.operators.skew import catalogue_join
 from rowsieve.plans import validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF, SALES_COLUMNS
@@ -29,8 +27,8 @@ from rowsieve.sources.workspace import Scratch
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 DEFAULT_SPLIT_DAY = date(2024, 1, 1)
 
-# The variance of the normal prior on each weight. It holds back signals seen only a few times.
-_PRIOR_VARIANCE = 10.0
+# A ridge penalty, divided by the number of verdicts, holds back signals seen only a few times.
+_RIDGE = 2.5
 # Rounding hides the order in which tasks' sums are added, so a rerun gives the same scores.
 _WEIGHT_PLACES, _PROBABILITY_PLACES = 3, 6
 
@@ -45,25 +43,22 @@ class TriageModel:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "TriageModel":
         """Learn from rows with their signals in ``issues`` and their verdict in ``rejected``."""
-        examples = tally(labelled, ["rejected"]).withColumn("signals", issue_codes()).persist()
-        try:
-            return cls._fit(examples)
-        finally:
-            examples.unpersist()
+        examples = tally(labelled, ["rejected"]).withColumn("signals", issue_codes())
+        with Scratch(labelled.sparkSession, "triage-examples") as scratch:
+            return cls._fit(scratch.materialize(examples))
 
     @classmethod
     def _fit(cls, examples: DataFrame) -> "TriageModel":
         rejected = F.col("rejected")
         n_rejected, n_accepted = examples.agg(rows_where(rejected), rows_where(~rejected)).first()
-        seen = examples.select(F.explode("signals")).distinct()
-        signals = sorted(signal for (signal,) in seen.collect())
+        n_verdicts = n_rejected + n_accepted
+        seen = examples.withColumn("signal", F.explode("signals")).groupBy("signal").sum("count")
+        signals = sorted(signal for signal, n_rows in seen.collect() if n_rows < n_verdicts)
         if not (n_rejected and n_accepted and signals):
             return cls(math.log((n_rejected + 1) / (n_accepted + 1)), {})
         encoder = CountVectorizerModel.from_vocabulary(signals, "signals", "features", binary=True)
-        learner = LogisticRegression(
-            weightCol="count",
-            standardization=False,
-            regParam=1 / (_PRIOR_VARIANCE * (n_rejected + n_accepted)),
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="count", regParam=_RIDGE / n_verdicts, tol=1e-4
         )
         fitted = learner.fit(encoder.transform(examples).withColumn("label", rejected.cast("int")))
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients.toArray())
@@ -100,7 +95,7 @@ def triage_rows(
         .otherwise(TEST)
     )
     with Scratch(sales.sparkSession, "triage") as scratch:
-        described = _with_signals(sales, provinces, cutoff, scratch).select("row_id", "issues")
+        described = _signals(sales, provinces, cutoff, scratch)
         labelled = described.join(verdicts, "row_id", "left").withColumn("label_use", use)
         rows = scratch.materialize(labelled.drop("reviewed_at"))
         model = TriageModel.fit(rows.where(F.col("label_use") == TRAIN))
@@ -137,26 +132,32 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def _with_signals(
-    sales: DataFrame, provinces: Provinces, cutoff: date, scratch: Scratch
-) -> DataFrame:
-    usual_prices = scratch.materialize(_usual_prices(sales))
-    prepared = validation.prepare(lookup_join(sales, usual_prices, ["product_name"]), provinces)
-    rules = validation.sales_rules(cutoff, validation.price_ceiling(sales))
-    soft = [Rule(Issue(code, Severity.INFO, code), test) for code, test in _soft_signals().items()]
-    return flag_rows(prepared, [*rules, *soft])
+def _signals(sales: DataFrame, provinces: Provinces, cutoff: date, scratch: Scratch) -> DataFrame:
+    """Each ``row_id`` with its signals as ``issues``."""
+    soft = (F.when(test, code) for code, test in _soft_signals().items())
+    hinted = validation.with_parsed_values(sales).withColumn("hints", F.concat_ws(SEPARATOR, *soft))
+    # Products are only grouped on, so their long names needn't cross the shuffle.
+    narrow = hinted.withColumn("product", F.xxhash64("product_name"))
+    rows = scratch.materialize(
+        validation.flag_sales(narrow, provinces, cutoff).select(
+            "row_id", "issues", "hints", "product", F.log2("price_num").alias("doublings")
+        )
+    )
+    priced = catalogue_join(rows, _usual_prices(rows), ["product"])
+    unusual = F.when(F.abs(F.col("doublings") - F.col("usual")) > 2, "UNUSUAL_PRICE")
+    signals = F.concat_ws(SEPARATOR, "issues", "hints", unusual)
+    return priced.select("row_id", signals.alias("issues"))
 
 
-def _usual_prices(sales: DataFrame) -> DataFrame:
+def _usual_prices(rows: DataFrame) -> DataFrame:
     """Each product's commonest price, to half a doubling. Unlike a mean, outliers can't move it."""
-    band = F.round(2 * F.log2(parse_number("unit_price")))
-    bands = sales.groupBy("product_name", band.alias("band")).count().where("band IS NOT NULL")
-    commonest = F.max_by("band", F.struct("count", "band"))
-    return bands.groupBy("product_name").agg(F.pow(F.lit(2), commonest / 2).alias("usual_price"))
+    band = F.rint(2 * F.col("doublings")) / 2
+    bands = rows.where("doublings IS NOT NULL").groupBy("product", band.alias("band")).count()
+    return bands.groupBy("product").agg(F.max_by("band", F.struct("count", "band")).alias("usual"))
 
 
 def _soft_signals() -> dict[str, Column]:
-    price, usual, revenue = F.col("price_num"), F.col("usual_price"), parse_number("revenue")
+    price, revenue = F.col("price_num"), F.col("revenue").try_cast("double")
     billed = F.col("quantity_num") * price * (1 - F.col("discount_num") / 100)
     readings = {
         "unit_price": price,
@@ -167,12 +168,11 @@ def _soft_signals() -> dict[str, Column]:
     }
     optional = (column for column in SALES_COLUMNS if column not in validation.REQUIRED_COLUMNS)
     return {
-        **{f"BLANK_{column.upper()}": is_blank(column) for column in optional},
+        **{f"NULL_{column.upper()}": F.isnull(column) for column in optional},
         **{
             f"UNREADABLE_{column.upper()}": F.isnotnull(column) & F.isnull(reading)
             for column, reading in readings.items()
         },
-        "NO_UNITS": parse_number_prefix("quantity") <= 0,
-        "UNUSUAL_PRICE": (price > 0) & ~price.between(usual / 4, usual * 4),
+        "NO_UNITS": ~F.col("quantity").rlike("^[^-]*[1-9]"),
         "REVENUE_GAP": F.abs(billed - revenue) > 0.015,
     }

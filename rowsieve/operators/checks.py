@@ -14,7 +14,7 @@ from rowsieve.functions.columns import ColumnLike, as_column, date_literal
 from rowsieve.functions.text import matches, strip
 from rowsieve.operators.duplicates import with_repeat_flag
 from rowsieve.operators.flagging import Issue, Rule
-from rowsieve.operators.skew import lookup_join
+from rowsieve.operators.skew import HotKeys, lookup_join
 
 
 def check_required(issue: Issue, value: ColumnLike) -> Rule:
@@ -22,9 +22,11 @@ def check_required(issue: Issue, value: ColumnLike) -> Rule:
     return Rule(issue, F.isnull(value))
 
 
-def check_duplicate(issue: Issue, keys: Sequence[str], order_by: str) -> Rule:
+def check_duplicate(
+    issue: Issue, keys: Sequence[str], order_by: str, hot: HotKeys | None = None
+) -> Rule:
     """No earlier row may have the same key. The first occurrence passes."""
-    return Rule(issue, lambda df, into: with_repeat_flag(df, keys, order_by, into))
+    return Rule(issue, lambda df, into: with_repeat_flag(df, keys, order_by, into, hot))
 
 
 def check_pattern(issue: Issue, text: ColumnLike, regex: str) -> Rule:

@@ -12,6 +12,7 @@ from rowsieve.operators.quantiles import (
     double_at_most,
     exact_quantiles,
 )
+from rowsieve.operators.skew import null_safe_join
 
 FENCE_REACH = Fraction(3, 2)
 
@@ -24,25 +25,20 @@ def histogram(df: DataFrame, number: Column, n_bins: int) -> DataFrame:
     """
     values = df.select(number.cast("double").alias("value"))
     low, high = values.agg(F.min("value"), F.max("value")).first()
-    if low is None:
-        schema = "bin_no int, bin_lo double, bin_hi double, n_rows bigint"
-        return df.sparkSession.createDataFrame([], schema)
+    every_bin = df.sparkSession.range(0 if low is None else n_bins, numPartitions=1)
+    low, high = low or 0.0, high or 0.0
 
     width = (as_decimal(high) - as_decimal(low)) / n_bins
     edges = [double_at_least(as_decimal(low) + step * width) for step in range(1, n_bins)]
-    binned = with_bucket(values, F.col("value"), edges if width else [], "id")
-    every_bin = df.sparkSession.range(0, n_bins, 1, 1)
+    counts = with_bucket(values, F.col("value"), edges if width else [], "id").groupBy("id").count()
     index = F.col("id")
     return (
-        binned.unionByName(every_bin, allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.count("value").alias("n_rows"), F.max(index + 1).cast("int").alias("bin_no"))
-        .where("bin_no IS NOT NULL")
+        null_safe_join(every_bin, counts, ["id"], "left")
         .select(
-            "bin_no",
+            (index + 1).cast("int").alias("bin_no"),
             (low + index * (high - low) / n_bins).alias("bin_lo"),
             (low + (index + 1) * (high - low) / n_bins).alias("bin_hi"),
-            "n_rows",
+            F.coalesce("count", F.lit(0)).alias("n_rows"),
         )
         .orderBy("bin_no")
     )

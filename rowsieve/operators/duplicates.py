@@ -6,14 +6,15 @@ columns that define it. They must tell the rows of one key apart.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import ColumnLike
+from rowsieve.functions.columns import ColumnLike, as_column
 from rowsieve.operators.buckets import with_bucket
 from rowsieve.operators.skew import SAMPLE_FRACTION, HotKeys, find_hot_keys, null_safe_join
 
 SLICES_PER_PARTITION = 8
+MAX_BROADCAST_SLICES = 200_000
 
 
 def keep_first(
@@ -24,7 +25,7 @@ def keep_first(
     Spark applies a limit on the row number before the shuffle as well (a partial
     ``WindowGroupLimit``), so a task sends ``n`` rows per key however many copies it read.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    place = F.row_number().over(_group(keys, order_by))
     return df.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
 
 
@@ -38,18 +39,18 @@ def with_first(
     """Give every row the named ``values`` of the first row of its key, in one shuffle.
 
     The first rows of hot keys come from a map-side aggregate and are broadcast, one per hot key.
-    That frees the rows of such a key to spread evenly over the shuffle.
+    That frees the rows of such a key to spread evenly over the shuffle. Hot keys are looked for
+    here unless the caller already knows them.
     """
     hot = find_hot_keys(df, keys) if hot is None else hot
     spread = [F.when(hot.contain(keys), F.xxhash64(*order_by))] if hot else []
-    group = Window.partitionBy(*keys, *spread).orderBy(*order_by)
-    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    result = df.withColumns({name: F.first(value).over(so_far) for name, value in values.items()})
+    group = _group([*keys, *spread], order_by)
+    result = df.withColumns({name: F.first(value).over(group) for name, value in values.items()})
     if not hot:
         return result
 
     hot_rows = df.where(hot.contain(keys)).withColumns(
-        {name: F.coalesce(value) for name, value in values.items()}
+        {name: as_column(value) for name, value in values.items()}
     )
     firsts = hot_rows.groupBy(*keys).agg(
         F.min_by(F.struct(*values), F.struct(*order_by)).alias("_first")
@@ -60,9 +61,11 @@ def with_first(
     return joined.withColumns(chosen).drop("_first")
 
 
-def with_repeat_flag(df: DataFrame, keys: Sequence[str], order_by: str, into: str) -> DataFrame:
+def with_repeat_flag(
+    df: DataFrame, keys: Sequence[str], order_by: str, into: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add whether an earlier row has the same key."""
-    marked = with_first(df, keys, [order_by], {into: order_by})
+    marked = with_first(df, keys, [order_by], {into: order_by}, hot)
     return marked.withColumn(into, F.col(into) != F.col(order_by))
 
 
@@ -72,18 +75,28 @@ def number_occurrences(df: DataFrame, keys: Sequence[str], order_by: str) -> Dat
     ``order_by`` must be numeric.
     """
     hot = find_hot_keys(df, keys)
-    group = Window.partitionBy(*keys).orderBy(order_by)
+    group = _group(keys, [order_by])
     numbers = {
         "occurrence": F.row_number().over(group).cast("bigint"),
         f"first_{order_by}": F.first(order_by).over(group),
     }
     if not hot:
         return df.withColumns(numbers)
-    crowded = _number_by_slice(df.where(hot.contain(keys)), keys, order_by)
+    crowded = _number_by_slice(df.where(hot.contain(keys)), keys, order_by, len(hot.hashes))
     return df.where(~hot.contain(keys)).withColumns(numbers).unionByName(crowded)
 
 
-def _number_by_slice(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
+def _group(keys: Sequence[ColumnLike], order_by: Sequence[ColumnLike]) -> WindowSpec:
+    """The rows of one key up to the current one.
+
+    The key's hash leads, which changes no group. Spark sorts by the first eight bytes where it
+    can, and those of ids such as ``ORD000100042`` are nearly all alike.
+    """
+    ordered = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by)
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _number_by_slice(df: DataFrame, keys: Sequence[str], order_by: str, n_keys: int) -> DataFrame:
     """Number huge groups: cut them into even ranges, number each and add the rows before it."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = SLICES_PER_PARTITION * partitions
@@ -102,9 +115,12 @@ def _number_by_slice(df: DataFrame, keys: Sequence[str], order_by: str) -> DataF
         (F.sum("_size").over(so_far) - F.col("_size")).alias("_before"),
         F.first("_start").over(so_far).alias(f"first_{order_by}"),
     )
-    place = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(order_by))
-    joined = null_safe_join(sliced, offsets, [*keys, "_slice"], "inner")
-    return joined.withColumn("occurrence", F.col("_before") + place).drop("_slice", "_before")
+    if n_keys * n_slices <= MAX_BROADCAST_SLICES:
+        offsets = F.broadcast(offsets)
+    place = F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(order_by))
+    placed = sliced.repartition(partitions, "_slice").withColumn("occurrence", place)
+    joined = null_safe_join(placed, offsets, [*keys, "_slice"], "inner")
+    return joined.withColumn("occurrence", F.expr("_before + occurrence")).drop("_slice", "_before")
 
 
 def duplicate_groups(df: DataFrame, keys: Sequence[str], into: str = "occurrences") -> DataFrame:

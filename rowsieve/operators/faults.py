@@ -16,6 +16,7 @@ from rowsieve.functions.columns import ColumnLike, as_column
 from rowsieve.functions.draws import Dice
 from rowsieve.functions.numeric import CENT, from_cents
 from rowsieve.operators.flagging import SEPARATOR
+from rowsieve.operators.skew import catalogue_join
 
 COPY = "copy"
 
@@ -115,18 +116,15 @@ def draw_variants(df: DataFrame, dice: Dice, spellings: DataFrame) -> DataFrame:
     """Give each row one of the other spellings of its value, drawn evenly; null if there is none.
 
     ``spellings`` has two columns: the one of ``df`` that is varied, and the one to add. Its rows
-    are numbered per value, so each row of ``df`` joins exactly one of them. Spark broadcasts the
-    list if its measured size allows.
+    are numbered per value, so each row of ``df`` joins exactly one of them.
     """
     column, variant = spellings.columns
     index = F.row_number().over(Window.partitionBy(column).orderBy(variant)).cast("bigint") - 1
     sizes = spellings.groupBy(column).agg(F.count("*").alias("_options"))
-    return (
-        df.join(sizes, column, "left")
-        .withColumn("_option", F.pmod(dice.bits(f"{column} variant"), "_options"))
-        .join(spellings.withColumn("_option", index), [column, "_option"], "left")
-        .select(*df.columns, variant)
-    )
+    option = F.pmod(dice.bits(f"{column} variant"), "_options")
+    drawn = catalogue_join(df, sizes, [column]).withColumn("_option", option)
+    varied = catalogue_join(drawn, spellings.withColumn("_option", index), [column, "_option"])
+    return varied.drop("_options", "_option")
 
 
 def shuffle_key(dice: Dice, copy_no: Column | None = None, max_copy_no: int = 0) -> Column:

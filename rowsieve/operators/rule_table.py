@@ -89,7 +89,8 @@ def _row_test(spark: SparkSession, rule: Row) -> Column | None:
         low, high = _bound(rule.min_value, -math.inf), _bound(rule.max_value, math.inf)
         return F.coalesce(~parse_number(value).between(low, high), value.isNotNull())
     if rule.kind == "pattern" and rule.regex is not None and _is_regex(spark, rule.regex):
-        return ~matches(value, rule.regex)
+        # As in most dialects, and unlike Java's default, '.' stops only at a line feed.
+        return ~matches(value, f"(?d){rule.regex}")
     if rule.kind == "one_of" and rule.allowed is not None:
         allowed = [text for text in rule.allowed if text is not None]
         return value.isNotNull() & ~value.isin(allowed)

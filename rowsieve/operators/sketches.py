@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import map_of
-from rowsieve.operators.skew import lookup_join
+from rowsieve.operators.skew import catalogue_join
 from rowsieve.sources.workspace import materialize
 
 # Every scan task yields a sketch that one task must merge, so the number of scan tasks is bounded.
@@ -20,23 +20,21 @@ QUANTILE_ACCURACY = 5000
 
 def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per text column: filled cells, estimated distinct values, shortest and longest length."""
-    # Values are hashed first because the sketch would skip empty text.
-    template = """named_struct(
-        'n_filled', count({0}),
-        'approx_distinct',
-            hll_sketch_estimate(hll_sketch_agg(nvl2({0}, xxhash64({0}), NULL), {1})),
-        'min_length', min(length({0})),
-        'max_length', max(length({0})))"""
-    profiles = {
-        column: F.expr(template.format(f"_{index}", DISTINCT_PRECISION))
-        for index, column in enumerate(columns)
-    }
-    numbered = df.select(*columns).toDF(*(f"_{index}" for index in range(len(columns))))
+    measures, profiles = {}, {}
+    for index, column in enumerate(columns):
+        digest, length = f"_hash_{index}", f"_length_{index}"
+        # Values are hashed first because the sketch would skip empty text.
+        measures[digest] = F.when(F.isnotnull(column), F.xxhash64(column))
+        measures[length] = F.length(column)
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(digest, DISTINCT_PRECISION))
+        profiles[column] = F.struct(F.count(length), distinct, F.min(length), F.max(length))
     return (
-        numbered.coalesce(MAX_PARTIAL_SKETCHES)
+        df.withColumns(measures)
+        .coalesce(MAX_PARTIAL_SKETCHES)
         .agg(map_of(profiles).alias("profiles"))
-        .select(F.explode("profiles").alias("column_name", "profile"))
-        .select("column_name", "profile.*")
+        .select(F.explode("profiles"))
+        .select("key", "value.*")
+        .toDF("column_name", "n_filled", "approx_distinct", "min_length", "max_length")
     )
 
 
@@ -47,7 +45,8 @@ def frequent_values(df: DataFrame, columns: Sequence[str], share: float) -> Data
     by less than a fifth of ``share`` times the rows. The sketch guarantees these bounds.
     """
     n_reported, n_tracked = math.ceil(2 / share), math.ceil(16 / share)
-    tops = {column: F.expr(f"approx_top_k(`{column}`, {n_reported}, {n_tracked})") for column in columns}
+    sizes = F.lit(n_reported), F.lit(n_tracked)
+    tops = {column: F.call_function("approx_top_k", column, *sizes) for column in columns}
     return (
         df.coalesce(MAX_PARTIAL_SKETCHES)
         .agg(map_of(tops).alias("tops"), F.count("*").alias("n_rows"))
@@ -91,7 +90,7 @@ def quantiles_by_group(
     )
     is_outlier = F.col(column) > outlier_factor * F.col(names[-1])
     return (
-        lookup_join(values, materialize(estimates, "quantiles"), ["scope"])
+        catalogue_join(values, materialize(estimates, "quantiles"), ["scope"])
         .groupBy("scope.is_total", f"scope.{by}")
         .agg(
             F.count("*").alias("n_values"),

@@ -17,6 +17,7 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 # A hot key holds at least 1 / MAX_HOT_KEYS of the rows, so there can't be more of them than this.
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -50,20 +51,33 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
     ``MAX_HOT_KEYS``, in a broadcast. Spark picks the join for the rest by their measured size.
     A stream can't be sampled, so all its rows take the second way.
     """
-    columns = [*facts.columns, *(column for column in lookup.columns if column not in keys)]
-
-    def join(rows: DataFrame, entries: DataFrame) -> DataFrame:
-        return rows.join(entries, list(keys), "left").select(*columns)
-
     hot = HotKeys() if facts.isStreaming else find_hot_keys(facts, keys)
     if not hot:
-        return join(facts, lookup)
+        return _left_join(facts, lookup, keys)
     hot_fact = hot.contain(keys)
     # A key's hash depends on its type, so the lookup's keys are hashed as the facts have them.
     types = dict(facts.dtypes)
     hot_entry = hot.contain([F.col(key).try_cast(types[key]) for key in keys])
-    crowded = join(facts.where(hot_fact), F.broadcast(lookup.where(hot_entry)))
-    return join(facts.where(~hot_fact), lookup).union(crowded)
+    crowded = _left_join(facts.where(hot_fact), F.broadcast(lookup.where(hot_entry)), keys)
+    return _left_join(facts.where(~hot_fact), lookup, keys).union(crowded)
+
+
+def catalogue_join(facts: DataFrame, catalogue: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``lookup_join`` for a stored table that is usually small: broadcast whole if it does fit."""
+    if fits_broadcast(catalogue):
+        return _left_join(facts, F.broadcast(catalogue), keys)
+    return lookup_join(facts, catalogue, keys)
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Measure a frame's rows as text. Spark's own estimate goes by compressed file sizes."""
+    (size,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """The frame marked for broadcast if it fits; otherwise Spark shuffles it."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -71,3 +85,8 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.equal_null(key, other) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def _left_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    added = (column for column in lookup.columns if column not in keys)
+    return facts.join(lookup, list(keys), "left").select(*facts.columns, *added)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowsieve.functions.columns import ColumnLike, as_column, map_of
 from rowsieve.functions.text import lower_ascii
 from rowsieve.operators.duplicates import keep_first
-from rowsieve.operators.skew import lookup_join
+from rowsieve.operators.skew import broadcast_if_small, catalogue_join
 
 MAX_INLINE_ENTRIES = 256
 
@@ -41,7 +41,7 @@ class Vocabulary:
         entries = keep_first(self._entries, ["spelling"], ["is_alias", "canonical"])
         lookup = entries.select("spelling", "canonical").toDF("_spelling", into)
         spelled = df.drop(into).withColumn("_spelling", as_column(text))
-        return lookup_join(spelled, lookup, ["_spelling"]).drop("_spelling")
+        return catalogue_join(spelled, lookup, ["_spelling"]).drop("_spelling")
 
     def suggest(self, spellings: DataFrame, max_distance: int) -> DataFrame:
         """Give each distinct ``spelling`` the nearest canonical name and its edit distance.
@@ -57,12 +57,13 @@ class Vocabulary:
         )
         distance = F.levenshtein(lower_ascii("spelling"), lower_ascii("suggestion"))
         near = (F.length("spelling") == F.col("_length")) & (distance <= max_distance)
-        candidates = spellings.join(names, near, "left").withColumn("distance", distance)
-        return keep_first(candidates, ["spelling"], ["distance", "suggestion"]).drop("_length")
+        candidates = spellings.join(broadcast_if_small(names), near, "left")
+        measured = candidates.withColumn("distance", distance)
+        return keep_first(measured, ["spelling"], ["distance", "suggestion"]).drop("_length")
 
     @cached_property
     def _inline(self) -> Column | None:
-        rows = self._entries.take(MAX_INLINE_ENTRIES + 1)
+        rows = self._entries.coalesce(1).take(MAX_INLINE_ENTRIES + 1)
         if len(rows) > MAX_INLINE_ENTRIES:
             return None
         mapping: dict[str, str] = {}

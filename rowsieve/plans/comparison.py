@@ -10,10 +10,12 @@ from rowsieve.functions.columns import map_of
 from rowsieve.operators import checks
 from rowsieve.operators.flagging import Issue, Rule, flag_rows, has_issue
 from rowsieve.operators.reports import rows_where, tally
+from rowsieve.operators.skew import find_hot_keys
 from rowsieve.plans import audit, validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.repair import BLOCKING_ISSUES
 from rowsieve.plans.sales import DEFAULT_CUTOFF, ORDER_KEY
+from rowsieve.session import run_together
 
 # Per topic, what the validation rules and the audit rules report.
 TOPICS = {
@@ -34,23 +36,30 @@ def compare_rule_sets(
     """Per topic, the rows caught by both rule sets, by only one of them and by neither.
 
     The topic ``removed`` is about the rows that each set leaves out of its final table. Both sets
-    run as one list of rules. The audit's duplicate check goes first: its key is part of the other
-    one's, so both share a shuffle.
+    run as one list of rules, so their verdicts meet without a join.
     """
+    mean, hot_orders, (ceiling, hot_records) = run_together(
+        sales.sparkSession,
+        [
+            lambda: audit.mean_price(sales),
+            lambda: find_hot_keys(sales, ORDER_KEY),
+            lambda: validation.measure(sales),
+        ],
+    )
     admission = [
-        checks.check_duplicate(validation.DUPLICATE, ORDER_KEY, "row_id"),
+        checks.check_duplicate(validation.DUPLICATE, ORDER_KEY, "row_id", hot_orders),
         *audit.admission_rules(cutoff),
     ]
     audit_rules = [
         *admission,
         audit.email_rule(),
-        audit.outlier_rule(audit.mean_price(sales)),
+        audit.outlier_rule(mean),
         audit.discount_rule(),
         checks.check_domain(audit.NON_STANDARD_PROVINCE, "province", "province_exact"),
     ]
     rules = [
         *(Rule(_in_audit(rule.issue), rule.test) for rule in audit_rules),
-        *validation.sales_rules(cutoff, validation.price_ceiling(sales)),
+        *validation.sales_rules(cutoff, ceiling, validation.duplicate_rule(hot_records)),
     ]
     resolved = provinces.canonical.resolve(sales, "province", "province_exact")
     flagged = flag_rows(validation.prepare(resolved, provinces), rules)

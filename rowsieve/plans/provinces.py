@@ -1,7 +1,9 @@
 """Province names and their accepted spellings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowsieve.functions.columns import map_of
 from rowsieve.operators.vocabulary import Vocabulary
 from rowsieve.sources.tables import read_table
 
@@ -51,13 +53,13 @@ class Provinces:
     @classmethod
     def standard(cls, spark: SparkSession) -> "Provinces":
         """From the built-in list."""
-        names = [(name,) for name in STANDARD_SPELLINGS]
-        aliases = [
-            (spelling, name, spelling in STANDARD_AUDIT_SPELLINGS)
-            for name, spellings in STANDARD_SPELLINGS.items()
-            for spelling in spellings
-        ]
+        one_row = spark.range(1, numPartitions=1)
+        names = F.lit(list(STANDARD_SPELLINGS))
+        aliases = map_of(
+            {other: name for name, others in STANDARD_SPELLINGS.items() for other in others}
+        )
+        spellings = one_row.select(F.explode(aliases).alias("spelling", "province"))
         return cls(
-            spark.createDataFrame(names, NAMES_SCHEMA),
-            spark.createDataFrame(aliases, ALIASES_SCHEMA),
+            one_row.select(F.explode(names).alias("province")),
+            spellings.withColumn("in_audit", F.col("spelling").isin(*STANDARD_AUDIT_SPELLINGS)),
         )

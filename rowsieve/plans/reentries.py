@@ -8,6 +8,7 @@ from rowsieve.operators.duplicates import with_first, with_repeat_flag
 from rowsieve.operators.flagging import SEPARATOR
 from rowsieve.plans.sales import SALES_COLUMNS
 from rowsieve.plans.validation import RECORD_KEY
+from rowsieve.sources.workspace import materialize
 
 COMPARED_COLUMNS = tuple(column for column in SALES_COLUMNS if column != "order_id")
 
@@ -18,24 +19,33 @@ def changed_reentries(sales: DataFrame) -> DataFrame:
     ``missed`` says that the duplicate check passes the row. A row is compared with the first of
     its order only, never with all the others.
     """
-    orders = sales.where("order_id IS NOT NULL").withColumn("price_num", parse_number("unit_price"))
-    record = F.struct("row_id", *COMPARED_COLUMNS)
-    paired = with_first(orders, ["order_id"], ["row_id"], {"first": record})
+    orders = sales.where("order_id IS NOT NULL").select(
+        "row_id", "order_id", F.struct(*COMPARED_COLUMNS).alias("own")
+    )
+    firsts = {"first_row_id": "row_id", "first": "own"}
+    differing = with_first(orders, ["order_id"], ["row_id"], firsts).where("own <> first")
     changes = [
-        F.when(~F.equal_null(column, f"first.{column}"), column) for column in COMPARED_COLUMNS
+        F.when(~F.equal_null(f"own.{column}", f"first.{column}"), column)
+        for column in COMPARED_COLUMNS
     ]
-    compared = paired.select(
-        "row_id",
-        *RECORD_KEY,
-        F.col("first.row_id").alias("first_row_id"),
-        F.concat_ws(SEPARATOR, *changes).alias("different_columns"),
+    described = differing.select(
+        "*",
+        "own.*",
+        parse_number("own.unit_price").alias("price_num"),
+        F.array_compact(F.array(*changes)).alias("changed"),
+    )
+    same_price = F.equal_null("price_num", parse_number("first.unit_price"))
+    same_key = same_price & ~F.arrays_overlap("changed", F.lit(list(RECORD_KEY)))
+    compared = described.select(
+        "row_id", "first_row_id", *RECORD_KEY, "changed", same_key.alias("same_key")
     )
-    marked = with_repeat_flag(compared, RECORD_KEY, "row_id", "is_duplicate")
-    return marked.where("different_columns <> ''").select(
+    # An exact copy has the first row's key, so any other key can repeat only among these few rows.
+    marked = with_repeat_flag(materialize(compared, "reentries"), RECORD_KEY, "row_id", "repeat")
+    return marked.select(
         "row_id",
         "order_id",
         "first_row_id",
-        F.array_size(F.split("different_columns", f"[{SEPARATOR}]")).alias("n_different"),
-        "different_columns",
-        (~F.col("is_duplicate")).alias("missed"),
+        F.array_size("changed").alias("n_different"),
+        F.array_join("changed", SEPARATOR).alias("different_columns"),
+        F.expr("NOT (same_key OR repeat)").alias("missed"),
     )

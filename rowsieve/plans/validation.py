@@ -11,6 +11,7 @@ from rowsieve.functions.text import strip
 from rowsieve.operators import checks
 from rowsieve.operators.flagging import Issue, Rule, Severity, flag_rows, is_flagged
 from rowsieve.operators.outliers import quantile_ceiling
+from rowsieve.operators.skew import HotKeys, find_hot_keys
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import (
     DEFAULT_CUTOFF,
@@ -19,6 +20,7 @@ from rowsieve.plans.sales import (
     ORDER_KEY,
     PLACEHOLDER_CUSTOMER,
 )
+from rowsieve.session import run_together
 
 REQUIRED_COLUMNS = ("order_id", "customer_id", "email", "order_date", "unit_price", "quantity")
 # Prices are compared as numbers, so 9.50 repeats 9.500. Quantities are compared as text.
@@ -81,9 +83,18 @@ def price_ceiling(sales: DataFrame) -> float | None:
     return quantile_ceiling(sales, parse_number("unit_price"), OUTLIER_QUANTILE, OUTLIER_FACTOR)
 
 
-def duplicate_rule() -> Rule:
+def measure(sales: DataFrame) -> tuple[float | None, HotKeys]:
+    """What flagging must know in advance: the price ceiling, and records with very many copies."""
+    ceiling, hot = run_together(
+        sales.sparkSession,
+        [lambda: price_ceiling(sales), lambda: find_hot_keys(_with_price(sales), RECORD_KEY)],
+    )
+    return ceiling, hot
+
+
+def duplicate_rule(hot: HotKeys | None = None) -> Rule:
     """Every load of a record after its first is a duplicate, whether or not the first is valid."""
-    return checks.check_duplicate(DUPLICATE, RECORD_KEY, "row_id")
+    return checks.check_duplicate(DUPLICATE, RECORD_KEY, "row_id", hot)
 
 
 def blocking_rules(cutoff: date) -> list[Rule]:
@@ -95,11 +106,11 @@ def blocking_rules(cutoff: date) -> list[Rule]:
     ]
 
 
-def sales_rules(cutoff: date, ceiling: float | None) -> list[Rule]:
-    """All the rules over a prepared table, in the order of ``ISSUES``."""
+def sales_rules(cutoff: date, ceiling: float | None, duplicates: Rule | None) -> list[Rule]:
+    """The rules over a prepared table, in the order of ``ISSUES``, with or without duplicates."""
     rules = [
         *(checks.check_required(issue, column) for column, issue in MISSING.items()),
-        duplicate_rule(),
+        *([duplicates] if duplicates else []),
         *blocking_rules(cutoff),
         checks.check_pattern(INVALID_EMAIL, "email", EMAIL_PATTERN),
         checks.check_ceiling(PRICE_OUTLIER, "price_num", ceiling),
@@ -116,17 +127,31 @@ def flag_sales(sales: DataFrame, provinces: Provinces, cutoff: date = DEFAULT_CU
     """Every row with its parsed values, ``issues`` and ``severity``; ``row_id`` is the load order.
 
     Narrow passes first find the price ceiling and any hot keys. The returned plan then reads the
-    table once and shuffles it once, for the duplicate check.
+    table once and shuffles it once, for the duplicate check. For a report, that shuffle carries
+    little more than each row's key and codes.
+    """
+    ceiling, hot = measure(sales)
+    return flag_rows(prepare(sales, provinces), sales_rules(cutoff, ceiling, duplicate_rule(hot)))
+
+
+def flag_for_storage(
+    sales: DataFrame, provinces: Provinces, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The rows of ``flag_sales``, by a plan for jobs that keep all columns.
+
+    The text must cross the shuffle anyway, so parsed values and codes are made only after it.
     """
-    return flag_rows(prepare(sales, provinces), sales_rules(cutoff, price_ceiling(sales)))
+    ceiling, hot = measure(sales)
+    marked = duplicate_rule(hot).test(_with_price(sales), "_repeat")
+    rules = sales_rules(cutoff, ceiling, Rule(DUPLICATE, F.col("_repeat")))
+    return flag_rows(prepare(marked, provinces), rules).drop("_repeat")
 
 
 def flag_independently(
     sales: DataFrame, provinces: Provinces, cutoff: date, ceiling: float | None
 ) -> DataFrame:
     """Flag each row on its own: no duplicate check, and a given ceiling. Works on streams."""
-    rules = [rule for rule in sales_rules(cutoff, ceiling) if rule.within_row]
-    return flag_rows(prepare(sales, provinces), rules)
+    return flag_rows(prepare(sales, provinces), sales_rules(cutoff, ceiling, duplicates=None))
 
 
 def estimate_score(
@@ -145,7 +170,7 @@ def estimate_score(
     sample = sales.where(picked)
     checked = flag_independently(sample, provinces, cutoff, price_ceiling(sample))
     rows = checked.select(*RECORD_KEY, "row_id", (~is_flagged()).alias("passed")).unionByName(
-        with_parsed_values(sales.where(~picked)).select(*RECORD_KEY, "row_id"),
+        _with_price(sales.where(~picked)).select(*RECORD_KEY, "row_id"),
         allowMissingColumns=True,
     )
     records = rows.groupBy(*RECORD_KEY).agg(
@@ -159,3 +184,7 @@ def estimate_score(
         F.coalesce(F.sum("n_sampled"), F.lit(0)).alias("n_sampled"),
         score.alias("estimated_score"),
     )
+
+
+def _with_price(sales: DataFrame) -> DataFrame:
+    return sales.withColumn("price_num", parse_number("unit_price"))

@@ -174,11 +174,12 @@ SELECT rule_id, code, severity,
     n_violations
 FROM quality_rules LEFT JOIN counts USING (rule_id)"""
 
+# NaN is recognised by its text: over Parquet files, DuckDB can answer isnan() wrongly.
 VALIDATE_ORDER_LINES = f"""
 WITH lines AS (
-    SELECT if(isnan(l_quantity), NULL, l_quantity) AS quantity,
-        if(isnan(l_extendedprice), NULL, l_extendedprice) AS price,
-        if(isnan(l_discount), NULL, l_discount) AS discount,
+    SELECT if(l_quantity::VARCHAR LIKE '%nan', NULL, l_quantity) AS quantity,
+        if(l_extendedprice::VARCHAR LIKE '%nan', NULL, l_extendedprice) AS price,
+        if(l_discount::VARCHAR LIKE '%nan', NULL, l_discount) AS discount,
         l_shipdate, o_orderkey, o_custkey, o_orderdate, c_custkey,
         row_number() OVER (PARTITION BY l_orderkey, l_linenumber) AS occurrence
     FROM lineitem LEFT JOIN orders ON o_orderkey = l_orderkey

@@ -2,15 +2,16 @@
 
 A batch writes a new subfolder in each table that it touches, and then one empty marker file::
 
-    <folder>/<table>/batch=00000002-<name>/part-*.parquet
-    <folder>/_committed/00000002-<name>
+    <folder>/<table>/batch=00000002-<attempt>-<name>/part-*.parquet
+    <folder>/_committed/00000002-<attempt>-<name>
 
 Readers see only subfolders that have their marker, so a batch is applied to all its tables or to
-none. Committed files are never rewritten: a batch costs what it changes, not what is stored. One
-writer at a time may use a folder.
+none, and what a stopped attempt left behind is never read. No file is ever rewritten or removed: a
+batch costs what it changes, not what is stored. One writer at a time may use a folder.
 """
 
 import re
+import secrets
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -51,7 +52,7 @@ class BatchStore:
 
     def batches(self) -> list[str]:
         """The names of the committed batches, oldest first."""
-        return [marker.partition("-")[2] for marker in self._markers()]
+        return [marker.split("-", 2)[2] for marker in self._markers()]
 
     def commit(
         self,
@@ -62,7 +63,7 @@ class BatchStore:
         """Apply ``changes`` to some tables and set the whole content of others, all or nothing."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
             raise ValueError(f"a batch name holds letters, digits, '_' and '-', not {name!r}")
-        marker = f"{len(self._markers()) + 1:08d}-{name}"
+        marker = f"{len(self._markers()) + 1:08d}-{secrets.token_hex(4)}-{name}"
         writes = [
             partial(self._write, table, rows, marker + suffix)
             for outputs, suffix in ((changes, ""), (replacements, _WHOLE))
@@ -118,13 +119,10 @@ class BatchStore:
         return reader.parquet(*(f"{root}/{part}" for part in parts)).select(*schema.names)
 
     def _write(self, table: Table, rows: DataFrame, part: str) -> None:
-        """Overwriting only ever replaces what a stopped attempt at this same batch left behind."""
         schema = StructType.fromDDL(table.schema)
-        rows.select(*schema.names).to(schema).write.parquet(
-            f"{self.folder}/{table.name}/batch={part}",
-            mode="overwrite",
-            partitionBy=list(table.partition_by) or None,
-        )
+        writer = rows.select(*schema.names).to(schema).write
+        folder = f"{self.folder}/{table.name}/batch={part}"
+        writer.parquet(folder, partitionBy=list(table.partition_by) or None)
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:

@@ -6,12 +6,15 @@ its own line and no other, and so that files of any size can be split between ta
 """
 
 from collections.abc import Callable, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowsieve.functions.text import matches
+from rowsieve.operators.skew import broadcast_if_small
+from rowsieve.sources.files import require_replaceable
 
 # The ways in which exports spell a missing value.
 NULL_TOKENS = (
@@ -33,10 +36,11 @@ _DIALECT = {
 
 
 def write_csv(df: DataFrame, folder: str) -> None:
-    """Replace the folder's content with UTF-8 files that have a header and doubled inner quotes.
+    """Write UTF-8 files with a header and doubled inner quotes, in place of an earlier export.
 
     Padding and line breaks are kept. Null and empty text are both written as an empty field.
     """
+    require_replaceable(df.sparkSession, folder)
     df.write.options(**_DIALECT, emptyValue="").csv(folder, mode="overwrite")
 
 
@@ -75,7 +79,7 @@ def read_lines(
         (F.sum("size").over(overall) - F.col("end")).alias("id_offset"),
         (F.sum("size").over(in_file) - F.col("end")).alias("no_offset"),
     )
-    return lines.join(offsets, ["file", "block"]).selectExpr(
+    return lines.join(broadcast_if_small(materialize(offsets)), ["file", "block"]).selectExpr(
         "position + id_offset AS line_id",
         "file_name",
         "position + no_offset AS line_no",
@@ -95,13 +99,18 @@ def parse_lines(
     text, line = F.col("line_text"), F.col("_line")
     no_mark = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     no_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    skipped = map("".join, product(["", BYTE_ORDER_MARK], ["", ",".join(columns)], ["", "\r"]))
     records = (
-        lines.withColumn("_line", no_mark)
+        lines.where(~text.isin(*skipped))
+        .withColumn("_line", no_mark)
         .withColumn("_line", no_return)
-        .where(~line.isin("", ",".join(columns)))
         .withColumn("_fields", _split_fields(line))
     )
-    values = F.transform("_fields", lambda field: F.when(~field.isin(*null_tokens), field))
+    longest = max((len(token.encode()) for token in null_tokens), default=0)
+    values = F.transform(
+        "_fields",
+        lambda field: F.when((F.octet_length(field) > longest) | ~field.isin(*null_tokens), field),
+    )
     parsed = records.withColumn("_values", F.when(F.array_size("_fields") <= len(columns), values))
     cells = {column: F.get("_values", index) for index, column in enumerate(columns)}
     named = parsed.withColumns({"malformed": F.isnull("_values"), **cells})

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path objects of a location."""
@@ -33,3 +35,12 @@ def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, which can't be seen half-written. Fails if it exists."""
     file_system, path = hadoop_path(spark, location)
     file_system.create(path, False).close()
+
+
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse a place that holds anything but an earlier output of Spark, whole or cut short."""
+    if exists(spark, f"{folder}/{SUCCESS_MARKER}"):
+        return
+    for name in list_names(spark, folder):
+        if not name.startswith(("part-", "_temporary")):
+            raise FileExistsError(f"{folder} holds {name}, which isn't an earlier output")

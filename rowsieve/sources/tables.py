@@ -19,10 +19,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str = "")
     return reader.parquet(table_path(data_dir, name))
 
 
-def store_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def store_table(df: DataFrame, path: str) -> DataFrame:
     """Write a frame as Parquet in place of the path's earlier table, and return what is stored."""
-    df.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    files.require_replaceable(df.sparkSession, path)
+    df.write.parquet(path, mode="overwrite")
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def ensure_table(
@@ -35,7 +36,7 @@ def ensure_table(
     """
     if not spark.catalog.tableExists(name):
         schema = None
-        if not files.exists(spark, f"{path}/_SUCCESS"):
+        if not files.exists(spark, f"{path}/{files.SUCCESS_MARKER}"):
             schema = store_table(build(), path).schema
         spark.catalog.createTable(name, files.qualified(spark, path), "parquet", schema)
     return spark.table(name)

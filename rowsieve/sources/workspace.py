@@ -10,7 +10,6 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.sources.files import hadoop_path
-from rowsieve.sources.tables import store_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,7 +37,7 @@ def new_table_name(purpose: str) -> str:
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once and return it as a table in the shared folder."""
-    return store_table(df, new_folder(df.sparkSession, purpose))
+    return _write_new(df.sparkSession, df, new_folder(df.sparkSession, purpose))
 
 
 class Scratch:
@@ -51,7 +50,7 @@ class Scratch:
 
     def materialize(self, df: DataFrame) -> DataFrame:
         """Compute a frame once and return it as a table that lasts until the block ends."""
-        return store_table(df, f"{self._folder}/{next(self._numbers)}")
+        return _write_new(self._spark, df, f"{self._folder}/{next(self._numbers)}")
 
     def __enter__(self) -> "Scratch":
         return self
@@ -59,3 +58,8 @@ class Scratch:
     def __exit__(self, *_error: object) -> None:
         file_system, path = hadoop_path(self._spark, self._folder)
         file_system.delete(path, True)
+
+
+def _write_new(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

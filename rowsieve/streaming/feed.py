@@ -9,11 +9,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsieve.operators.skew import find_hot_keys
 from rowsieve.plans.sales import FEED_SCHEMA
+from rowsieve.session import default_settings
 from rowsieve.sources.batches import BatchStore, Table
 from rowsieve.sources.tables import store_table
 from rowsieve.sources.workspace import Scratch, new_folder
 
 COPY_SALTS = 1024
+# State never expires here, so by default it is kept on disk and only its changes are checkpointed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 Changes = Mapping[Table, DataFrame]
 
@@ -100,10 +108,12 @@ def _start(
             store.compact(table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{store.folder}/_checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(commit)
-        .start()
-    )
+    # A query takes its own copy of the session's settings when it starts.
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{store.folder}/_checkpoint")
+            .trigger(**trigger)
+            .foreachBatch(commit)
+            .start()
+        )

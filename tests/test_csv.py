@@ -73,6 +73,14 @@ def test_a_rerun_replaces_the_files_and_doubles_inner_quotes(spark, tmp_path):
     assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ['id,a\n3,"a ""b"""\n']
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for target in tmp_path, tmp_path / "notes.txt":
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            csv.write_csv(spark.range(1), str(target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 @pytest.fixture
 def small_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")

@@ -68,7 +68,8 @@ def test_price_quantiles(spark, data_dir, columns):
         assert row["n_outliers"] == sum(value > 3 * row["p99"] for value in values)
         slack = 0.001 * len(values) + 1
         for name, probability in profiles.PRICE_QUANTILES.items():
-            first, last = bisect.bisect_left(values, row[name]) + 1, bisect.bisect(values, row[name])
+            first = bisect.bisect_left(values, row[name]) + 1
+            last = bisect.bisect_right(values, row[name])
             assert first <= last
             assert first - slack <= probability * len(values) <= last + slack
 

@@ -210,7 +210,7 @@ def test_synthesized_sales_are_even_and_faultless(spark, medium, provinces):
         assert date(2022, 1, 1) <= row["order_date"] <= date(2024, 6, 30)
         assert 1 <= (row["ship_date"] - row["order_date"]).days <= 14
     raw = as_text(sales, SALES_COLUMNS).withColumnRenamed("source_key", "row_id")
-    assert rows_of(reports.quality_score(validation.flag_sales(raw, provinces)), "score") == [(100,)]
+    assert reports.quality_score(validation.flag_sales(raw, provinces)).first().score == 100
 
 
 def test_order_ids_are_padded_but_never_cut(spark):

@@ -96,10 +96,17 @@ def test_only_real_iso_days_are_dates(either_mode):
     assert evaluate(either_mode, parsing.parse_date, texts) == expect(read, texts)
 
 
+def test_dates_in_another_layout(spark):
+    expected = {"29/02/2024": date(2024, 2, 29), "29/02/2023": None, "1/2/2024": None, "": None}
+    found = evaluate(spark, lambda value: parsing.parse_date(value, "dd/MM/yyyy"), list(expected))
+    assert found == expected
+
+
 def test_strip_removes_exactly_unicode_white_space(spark):
     separators = "\x1c\x1d\x1e\x1f"
     spaces = "".join(c for c in map(chr, range(0x3100)) if c.isspace() and c not in separators)
-    texts = [None, *(f"{c}a{c}b{c}" for c in spaces), *garbled(f"{spaces}aé🍁{ZERO_WIDTH}\x1c", 4)]
+    texts = [None, *(f"{c}a{c}b{c}" for c in spaces), *(f"a{c}" for c in spaces)]
+    texts += garbled(f"{spaces}aaaa!~é🍁{ZERO_WIDTH}\x1c", 4)
     assert evaluate(spark, text.strip, texts) == expect(lambda value: value.strip(spaces), texts)
 
 
@@ -118,13 +125,14 @@ def test_a_pattern_must_match_the_whole_text(spark):
     assert evaluate(spark, lambda value: text.matches(value, "a|bc"), list(expected)) == expected
 
 
-def test_percentages_round_exact_halves_up(spark):
+def test_exact_halves_of_a_percentage_go_up(spark):
     cases = [(201, 20_000, 1.01), (1, 3, 33.33), (0, 0, None), (10**12, 3 * 10**12, 33.33)]
     df = frame(spark, "part bigint, whole bigint, expected double", cases)
-    assert all(a == b for a, b in df.select(numeric.percent("part", "whole", 2), "expected").collect())
+    found = df.select("part", "whole", numeric.percent("part", "whole", 2).alias("found"))
+    assert rows_of(found) == rows_of(df)
 
 
-def test_revenue_rounds_halves_away_from_zero(spark):
+def test_half_cents_of_revenue_go_away_from_zero(spark):
     orders = [(1, Decimal("10.10"), 5), (-1, Decimal("10.10"), 5), (2, Decimal("1.00"), 150)]
     df = frame(spark, "q int, p decimal(10,2), d int", orders)
     revenues = rows_of(df.select(numeric.derive_revenue("q", "p", "d").alias("revenue")))

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from rowsieve.operators import duplicates
+from rowsieve.operators import duplicates, skew
 from rowsieve.operators.components import connected_components, link_holders
 from rowsieve.operators.skew import find_hot_keys, lookup_join
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -92,6 +92,15 @@ def test_lookup_of_hot_keys_with_a_wider_key_type(spark, skewed, rows, fixed_par
     assert largest_task(joined, "twice") < N_ROWS / 5
 
 
+@pytest.mark.parametrize("limit", [10**6, 10], ids=["broadcast", "too large to broadcast"])
+def test_a_catalogue_joins_alike_at_any_size(spark, skewed, monkeypatch, fixed_partitions, limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", limit)
+    catalogue = spark.range(1000).selectExpr("int(id) AS a", "id * 2 AS twice")
+    joined = skew.catalogue_join(skewed, catalogue, ["a"])
+    assert rows_of(joined) == rows_of(skewed.join(catalogue, "a", "left"), *joined.columns)
+    assert ("SortMergeJoin" in physical_plan(joined)) == (limit == 10)
+
+
 def test_components_equal_those_found_by_search(spark):
     dice = random.Random(13)
     chain = dice.sample(range(300), 300)

@@ -68,7 +68,7 @@ def test_a_folder_of_exports_is_validated_as_one_table(spark, provinces, tmp_pat
         (6, "DUPLICATE", 10.0),
     ]
     assert rows_of(outputs.read("remediated"), "row_id", "province") == [(2, "Ontario")]
-    assert rows_of(outputs.read("quarantined"), "order_id", "order_dt") == [("B", date(2024, 1, 10))]
+    assert rows_of(outputs.read("quarantined"), "row_id", "order_dt") == [(3, date(2024, 1, 10))]
     assert rows_of(outputs.read("score")) == [(3, 2, 1, 33.3)]
     assert rows_of(outputs.read("funnel")) == [(3, 2, 1, 1, 33.3)]
     assert outputs.read("check_results").count() == 12

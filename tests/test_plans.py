@@ -21,7 +21,8 @@ BUDGETS = {
     "standardize_values": (1, 0),
     "flag_rows": (1, 1),
     "remediate": (1, 1),
-    "near_duplicate_orders": (1, 1),
+    "near_duplicate_orders": (0, 1),
+    "check_duplicate": (1, 1),
     "inject_bad_values": (0, 0),
     "shuffle_rows": (0, 0),
     "scan_csv": (0, 0),

@@ -70,7 +70,8 @@ def test_the_two_rule_sets_tidy_a_row_differently(spark, provinces):
 
 def test_the_audit_accepts_loosely_shaped_emails(spark):
     emails = ["ann@ shop.test", "A@@SHOP.TEST", "  ", None, "ann@shop", "ann@q.test", "@shop.test"]
-    assert ids(audit.invalid_emails(sales_frame(spark, *({"email": e} for e in emails)))) == [5, 6, 7]
+    sales = sales_frame(spark, *({"email": email} for email in emails))
+    assert ids(audit.invalid_emails(sales)) == [5, 6, 7]
 
 
 def test_a_bad_first_load_takes_its_valid_copy_with_it(spark, provinces):
