@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowsieve.jobs import (
     audit_table,
+    declared_rules,
     dirty_set,
     order_load,
     order_upsert,
@@ -19,6 +20,7 @@ from rowsieve.jobs import (
     weekly_score,
 )
 from rowsieve.jobs.inputs import read_sales
+from rowsieve.learning import triage
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF
 from rowsieve.plans.sales_faults import DEFAULT_SEED
@@ -51,6 +53,13 @@ OPTIONS = {
     "--last-day": dict(type=date.fromisoformat, help="the last day of a range"),
     "--batches": dict(type=int, default=1, help="into how many batches to cut the new messages"),
     "--corrections": dict(required=True, help="a table of cell edits"),
+    "--table": dict(required=True, help="any Parquet table"),
+    "--rules": dict(required=True, help="a table of declared rules"),
+    "--id-column": dict(default="row_id", help="a unique column that orders the table's rows"),
+    "--verdicts": dict(required=True, help="a table of accepted and rejected rows"),
+    "--split-day": dict(
+        type=date.fromisoformat, default=triage.DEFAULT_SPLIT_DAY, help="test on verdicts from here"
+    ),
     "--customers": dict(required=True, help="the customer master table"),
     "--files-per-batch": dict(type=int, default=1000),
     "--interval": dict(help="keep running, such as '1 minute'; by default stop when caught up"),
@@ -103,6 +112,24 @@ def _quality_run(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     return [quality_run.describe_outputs(store)]
 
 
+@command("check-rules", "--table", "--rules", "--output", "--id-column")
+def _check_rules(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    """Check any table against rules declared in a table."""
+    table, rules = spark.read.parquet(args.table), spark.read.parquet(args.rules)
+    columns = table.drop(args.id_column).columns
+    return [declared_rules.check_declared_rules(table, rules, columns, args.id_column, args.output)]
+
+
+@command("triage", "--input", "--verdicts", "--output", "--lookups", "--split-day", "--cutoff")
+def _triage(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+    """Score every row by its chance of being rejected in review."""
+    sales, verdicts = read_sales(spark, args.input), spark.read.parquet(args.verdicts)
+    _, quality = triage.triage_rows(
+        sales, verdicts, _provinces(spark, args), args.output, args.split_day, args.cutoff
+    )
+    return [quality]
+
+
 @command("release", "--input", "--corrections", "--output", "--lookups", "--cutoff")
 def _release(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
     """Apply corrections to quarantined rows and release those that now pass."""

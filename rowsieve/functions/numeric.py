@@ -27,7 +27,8 @@ def from_cents(cents: Column) -> Column:
 
 def derive_revenue(quantity: ColumnLike, price: ColumnLike, discount_pct: ColumnLike) -> Column:
     """The discounted amount of integer or decimal inputs, to the cent, halves away from zero."""
-    cents = as_column(quantity) * as_column(price) * (100 - as_column(discount_pct))
+    paid_pct = F.lit(Decimal(100)) - as_column(discount_pct)
+    cents = as_column(quantity) * as_column(price) * paid_pct
     return from_cents(F.round(cents, 0)).cast("decimal(30,2)")
 
 

@@ -12,7 +12,6 @@ from rowsieve.plans.sales import DEFAULT_CUTOFF, SALES_COLUMNS
 from rowsieve.session import run_together
 from rowsieve.sources.csv import write_csv
 from rowsieve.sources.tables import store_table
-from rowsieve.sources.workspace import Scratch
 
 
 def write_dirty_set(
@@ -55,10 +54,8 @@ def measure_recall(
     The rows are stored in ``output/checked`` with their planted faults and found issues, so that
     a miss can be looked into.
     """
-    with Scratch(trusted.sparkSession, "recall") as scratch:
-        dirty = scratch.materialize(sales_faults.dirty_copy(trusted, provinces.aliases, seed))
-        loaded = dirty.withColumn("row_id", F.col("shuffle_key"))
-        flagged = validation.flag_for_storage(loaded, provinces, cutoff)
-        rows = flagged.select(*dirty.columns, "issues", "severity")
-        checked = store_table(rows, f"{output}/checked")
+    dirty = sales_faults.dirty_copy(trusted, provinces.aliases, seed)
+    loaded = dirty.withColumn("row_id", F.col("shuffle_key"))
+    flagged = validation.flag_for_storage(loaded, provinces, cutoff)
+    checked = store_table(flagged.select(*dirty.columns, "issues", "severity"), f"{output}/checked")
     return sales_faults.detection_recall(checked)

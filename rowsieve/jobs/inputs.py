@@ -1,26 +1,23 @@
 """The forms in which jobs accept sales data. A path ending in ``.parquet`` names a table."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rowsieve.plans.sales import RAW_COLUMNS, SALES_COLUMNS
 from rowsieve.sources import csv
 from rowsieve.sources.tables import require_columns
-from rowsieve.sources.workspace import materialize
-
-Materializer = Callable[[DataFrame], DataFrame]
+from rowsieve.sources.workspace import Materializer, materialize
 
 
 def read_exports(spark: SparkSession, path: str, store: Materializer) -> DataFrame:
     """Parse a CSV file or folder, or a table of its lines, once, and ``store`` the records.
 
-    A record's ``row_id`` is its line's ``line_id``. Only malformed lines keep their ``line_text``.
+    A record's ``row_id`` is its line's ``line_id``.
     """
-    lines = spark.read.parquet(path) if _is_table(path) else csv.read_lines(spark, path, store)
-    records = csv.parse_lines(lines, SALES_COLUMNS).withColumnRenamed("line_id", "row_id")
-    return store(records.withColumn("line_text", F.when(F.col("malformed"), F.col("line_text"))))
+    if _is_table(path):
+        records = store(csv.parse_lines(spark.read.parquet(path), SALES_COLUMNS))
+    else:
+        records = csv.parse_files(spark, path, SALES_COLUMNS, store)
+    return records.withColumnRenamed("line_id", "row_id")
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
@@ -29,7 +26,7 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
         sales = spark.read.parquet(path)
         require_columns(sales, RAW_COLUMNS)
         return sales
-    records = read_exports(spark, path, lambda df: materialize(df, "exports"))
+    records = read_exports(spark, path, materialize)
     if line := records.where("malformed").select("file_name", "line_no").first():
         raise ValueError(
             f"line {line.line_no} of {line.file_name} is malformed; "

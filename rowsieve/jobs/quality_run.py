@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 from rowsieve.operators import reports
 from rowsieve.plans import audit, repair, validation
 from rowsieve.plans.provinces import Provinces
-from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, sales_schema
+from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS
 from rowsieve.sources.batches import BatchStore, Table
 from rowsieve.sources.tables import require_columns
 
-FLAGGED = Table("flagged", f"row_id bigint, {sales_schema()}, {validation.EVIDENCE_SCHEMA}")
-REMEDIATED = Table("remediated", f"row_id bigint, {repair.REPAIRED_SCHEMA}")
-QUARANTINED = Table(
-    "quarantined",
-    f"row_id bigint, {validation.EVIDENCE_SCHEMA}, order_id string, customer_id string",
-)
+FLAGGED = Table("flagged", validation.FLAGGED_SCHEMA)
+REMEDIATED = Table("remediated", repair.REMEDIATED_SCHEMA)
+QUARANTINED = Table("quarantined", repair.QUARANTINED_SCHEMA)
 CHECK_RESULTS = Table("check_results", "check_name string, severity string, affected bigint")
 CLEAN = Table("clean", f"row_id bigint, {audit.CLEAN_SCHEMA}")
 OUTPUTS = (FLAGGED, REMEDIATED, QUARANTINED, CHECK_RESULTS, CLEAN)

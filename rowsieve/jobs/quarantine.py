@@ -9,16 +9,18 @@ from rowsieve.operators.corrections import apply_corrections
 from rowsieve.operators.flagging import flag_rows, is_flagged
 from rowsieve.plans import repair, validation
 from rowsieve.plans.provinces import Provinces
-from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, SALES_COLUMNS, sales_schema
-from rowsieve.session import run_together
+from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, SALES_COLUMNS
 from rowsieve.sources.batches import BatchStore, Table
 from rowsieve.sources.tables import require_columns
 from rowsieve.sources.workspace import Scratch
 
-REMEDIATED = Table("remediated", f"row_id bigint, {repair.REPAIRED_SCHEMA}")
-# The evidence says why a row was quarantined. Corrections change the row but not its evidence.
-QUARANTINE = Table("quarantine", f"row_id bigint, {sales_schema()}, {validation.EVIDENCE_SCHEMA}")
-DUPLICATES = Table("duplicates", "row_id bigint, order_id string")
+# One subfolder per disposition, so a single pass writes them all. The kept rows in it are repaired
+# and form the remediated table, which released rows are added to.
+ROUTED = Table(
+    "routed", f"{validation.FLAGGED_SCHEMA}, disposition string", partition_by=("disposition",)
+)
+# The rows that still await a correction. Corrections change a row but not the evidence against it.
+QUARANTINE = Table("quarantine", validation.FLAGGED_SCHEMA)
 CORRECTION_LOG = Table(
     "correction_log",
     "row_id bigint, correction_id bigint, column_name string, old_value string, new_value string",
@@ -29,63 +31,78 @@ RECHECKS = Table(
     "remaining string, released boolean",
     keys=("row_id",),
 )
-_SPLIT = "split"
 
 
 def split_sales(
     sales: DataFrame, provinces: Provinces, store: BatchStore, cutoff: date = DEFAULT_CUTOFF
 ) -> None:
-    """Store every row as remediated, quarantined or duplicate, unless that has been done."""
+    """Store every row as kept, quarantined or duplicate, unless that has been done.
+
+    The quarantine is opened for corrections only once the stored rows add up to the input.
+    """
     require_columns(sales, RAW_COLUMNS)
-    if _SPLIT in store.batches():
-        return
-    with Scratch(store.spark, "split") as scratch:
-        flagged = validation.flag_for_storage(sales, provinces, cutoff)
-        routed = scratch.materialize(repair.with_disposition(flagged))
-        parts = {
-            REMEDIATED: repair.kept_rows(routed),
-            QUARANTINE: repair.quarantined_rows(routed),
-            DUPLICATES: routed.where(F.col("disposition") == repair.DUPLICATE),
-        }
-        n_input, *sizes = run_together(store.spark, [df.count for df in (sales, *parts.values())])
-        if sum(sizes) != n_input:
-            raise RuntimeError(f"the input has {n_input} rows but its parts have {sum(sizes)}")
-        store.commit(_SPLIT, parts)
+    done = store.batches()
+    if ROUTED.name not in done:
+        routed = repair.with_disposition(validation.flag_for_storage(sales, provinces, cutoff))
+        store.commit(ROUTED.name, {ROUTED: _repair_kept(routed)})
+    if QUARANTINE.name not in done:
+        stored = store.read(ROUTED)
+        if (n_stored := stored.count()) != (n_input := sales.count()):
+            raise RuntimeError(f"the input has {n_input} rows but {store.folder} has {n_stored}")
+        store.commit(QUARANTINE.name, {QUARANTINE: repair.quarantined_rows(stored)})
+
+
+def remediated(store: BatchStore) -> DataFrame:
+    """The remediated table: the kept rows and those released since."""
+    kept = store.read(ROUTED).where(F.col("disposition") == repair.KEPT)
+    return kept.select(*RAW_COLUMNS).withColumn("quantity", F.col("quantity").cast("bigint"))
 
 
 def release_corrected(
     corrections: DataFrame, provinces: Provinces, store: BatchStore, cutoff: date = DEFAULT_CUTOFF
 ) -> None:
-    """Correct the quarantined rows, check them again and move those that pass to ``REMEDIATED``.
+    """Correct the quarantined rows, check them again and move those that pass to the kept ones.
 
     A row leaves the quarantine in the same commit that releases it, so no later run can release it
     again. Duplicates aren't checked a second time.
     """
-    held = store.read(QUARANTINE)
-    evidence = [column for column in held.columns if column not in RAW_COLUMNS]
-    packed = held.select(*RAW_COLUMNS, F.struct(*evidence).alias("evidence"))
-    corrected = apply_corrections(packed, corrections, SALES_COLUMNS)
-    flagged = flag_rows(validation.with_parsed_values(corrected), validation.blocking_rules(cutoff))
-    verdicts = flagged.select(
-        *corrected.columns,
-        F.array_size("edits").alias("n_corrected"),
-        F.col("issues").alias("remaining"),
-        (~is_flagged()).alias("released"),
-    )
     with Scratch(store.spark, "release") as scratch:
-        rechecked = scratch.materialize(verdicts)
-        released = validation.with_province(rechecked.where("released"), provinces)
+        rechecked = scratch.materialize(_recheck(store.read(QUARANTINE), corrections, cutoff))
+        rows = rechecked.select(*RAW_COLUMNS, "evidence.*", "released")
+        released = validation.with_province(rows.where("released"), provinces)
         applied = rechecked.select("row_id", F.inline("edits"))
         logged = store.read(CORRECTION_LOG).select("correction_id")
         store.commit(
             "release",
             changes={
-                REMEDIATED: released.withColumns(repair.repairs()),
+                ROUTED: _repair_kept(released.withColumn("disposition", F.lit(repair.KEPT))),
                 CORRECTION_LOG: applied.join(logged, "correction_id", "left_anti"),
                 RECHECKS: rechecked,
             },
-            replacements={
-                QUARANTINE: rechecked.where("NOT released").select(*RAW_COLUMNS, "evidence.*")
-            },
+            replacements={QUARANTINE: rows.where("NOT released")},
         )
     store.compact(RECHECKS)
+
+
+def _recheck(held: DataFrame, corrections: DataFrame, cutoff: date) -> DataFrame:
+    """Corrected rows with the blocking issues ``remaining`` and their earlier ``evidence``."""
+    evidence = F.struct(*(column for column in held.columns if column not in RAW_COLUMNS))
+    packed = held.select(*RAW_COLUMNS, evidence.alias("evidence"))
+    corrected = apply_corrections(packed, corrections, SALES_COLUMNS)
+    flagged = flag_rows(validation.with_parsed_values(corrected), validation.blocking_rules(cutoff))
+    return flagged.select(
+        *corrected.columns,
+        F.array_size("edits").alias("n_corrected"),
+        F.col("issues").alias("remaining"),
+        (~is_flagged()).alias("released"),
+    )
+
+
+def _repair_kept(routed: DataFrame) -> DataFrame:
+    kept = F.col("disposition") == repair.KEPT
+    return routed.withColumns(
+        {
+            column: F.when(kept, repaired.cast("string")).otherwise(F.col(column))
+            for column, repaired in repair.repairs().items()
+        }
+    )

@@ -6,24 +6,22 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from rowsieve.jobs.inputs import read_exports
 from rowsieve.operators import reports
 from rowsieve.plans import repair, validation
 from rowsieve.plans.provinces import Provinces
-from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, sales_schema
+from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS
 from rowsieve.session import run_together
 from rowsieve.sources import csv
+from rowsieve.sources.tables import conform
 from rowsieve.sources.workspace import Scratch
 
 OUTPUT_SCHEMAS = {
     "malformed": "row_id bigint, file_name string, line_no bigint, line_text string",
-    "flagged": f"row_id bigint, {sales_schema()}, {validation.EVIDENCE_SCHEMA}, disposition string",
-    "remediated": f"row_id bigint, {repair.REPAIRED_SCHEMA}",
-    "quarantined": (
-        f"row_id bigint, {validation.EVIDENCE_SCHEMA}, order_id string, customer_id string"
-    ),
+    "flagged": f"{validation.FLAGGED_SCHEMA}, disposition string",
+    "remediated": repair.REMEDIATED_SCHEMA,
+    "quarantined": repair.QUARANTINED_SCHEMA,
     "check_results": "check_name string, severity string, affected bigint",
     "score": "n_total bigint, n_flagged bigint, n_clean bigint, score double",
     "severities": "severity string, n_rows bigint, pct double",
@@ -44,8 +42,7 @@ class ValidationOutputs:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace one output."""
-        columns = StructType.fromDDL(OUTPUT_SCHEMAS[name]).names
-        csv.write_csv(rows.select(*columns), f"{self.folder}/{name}")
+        csv.write_csv(conform(rows, OUTPUT_SCHEMAS[name]), f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """One output, as written."""

@@ -30,8 +30,9 @@ from rowsieve.session import run_together
 from rowsieve.sources.workspace import Scratch, materialize
 
 MIN_TRUST = 0.8
-# In shorter names one letter often makes another name, so they must be identical.
-MIN_LETTERS_FOR_TYPO = 6
+# Names with this many letters may differ by a typo. In a shorter one a letter often makes another
+# name, and a longer one is pasted text, so those must be identical.
+TYPO_LENGTHS = (6, 100)
 CONTACT_FIELDS = ("email", "phone")
 PROFILE_FIELDS = ("customer_name", *CONTACT_FIELDS, "province")
 EVIDENCE = ("field", "crowd", "same_name")
@@ -166,7 +167,7 @@ def _name_blocks() -> Column:
         F.sequence(F.lit(1), F.length(name) + 1),
         lambda position: F.xxhash64(F.overlay(name, F.lit(""), position, 1)),
     )
-    near = F.when(F.length(name) >= MIN_LETTERS_FOR_TYPO, without_each).otherwise(F.array())
+    near = F.when(F.length(name).between(*TYPO_LENGTHS), without_each).otherwise(F.array())
     return F.array_union(near, F.array(F.xxhash64(name, F.lit("identical"))))
 
 

@@ -26,7 +26,7 @@ def weekly_drift(
     seen = dated.select("week_start", cell).groupBy("week_start", "column_name", "value").count()
     usual = baseline.select(cell).groupBy("column_name", "value").agg(F.count("*").alias("n_usual"))
     # One short row per week: the calendar bounds this table, whatever the size of the data.
-    weeks = dated.groupBy("week_start").agg(F.count("*").alias("n_rows"))
+    weeks = seen.groupBy("week_start").agg(F.expr(f"sum(count) DIV {len(features)} AS n_rows"))
 
     compared = null_safe_join(seen, usual, ["column_name", "value"], "left")
     sized = null_safe_join(compared, F.broadcast(weeks), ["week_start"], "inner")

@@ -13,7 +13,7 @@ from rowsieve.functions.columns import ColumnLike, as_column
 from rowsieve.operators.buckets import with_bucket
 from rowsieve.operators.skew import SAMPLE_FRACTION, HotKeys, find_hot_keys, null_safe_join
 
-SLICES_PER_PARTITION = 8
+SLICES_PER_PARTITION, MAX_SLICES = 8, 10_000
 MAX_BROADCAST_SLICES = 200_000
 
 
@@ -99,7 +99,7 @@ def _group(keys: Sequence[ColumnLike], order_by: Sequence[ColumnLike]) -> Window
 def _number_by_slice(df: DataFrame, keys: Sequence[str], order_by: str, n_keys: int) -> DataFrame:
     """Number huge groups: cut them into even ranges, number each and add the rows before it."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = SLICES_PER_PARTITION * partitions
+    n_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
     sample = df.select(order_by).sample(SAMPLE_FRACTION, seed=0)
     steps = [step / n_slices for step in range(1, n_slices)]
     cuts = sorted(set(sample.approxQuantile(order_by, steps, 0.25 / n_slices)))

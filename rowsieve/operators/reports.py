@@ -10,6 +10,7 @@ from rowsieve.functions.columns import map_of
 from rowsieve.functions.numeric import percent
 from rowsieve.operators.flagging import Issue, Severity, has_issue, is_flagged, issue_codes
 from rowsieve.operators.profile import count_each
+from rowsieve.sources.workspace import materialize
 
 # What one issue of each severity costs in the weighted score.
 PENALTIES = {
@@ -104,14 +105,11 @@ def scorecard(flagged: DataFrame, issues: Sequence[Issue], by: str) -> DataFrame
     )
     frequencies = F.map_values("per_code")
     commonest = F.array_position(frequencies, F.array_max(frequencies)).cast("int")
-    groups = counts.withColumns(
-        {
-            "score": percent(F.col("n_rows") - F.col("n_flagged"), "n_rows", 1),
-            "top_issue": F.when(
-                F.col("n_flagged") > 0, F.element_at(F.map_keys("per_code"), commonest)
-            ),
-        }
-    ).drop("per_code")
+    figures = {
+        "score": percent(F.col("n_rows") - F.col("n_flagged"), "n_rows", 1),
+        "top_issue": F.when(F.col("n_flagged") > 0, F.get(F.map_keys("per_code"), commonest - 1)),
+    }
+    groups = materialize(counts.withColumns(figures).drop("per_code"), "scorecard")
     # Scores have 1,001 possible values. Ranking those spares a global sort of the groups.
     lower = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(lower), F.lit(0)) + 1

@@ -22,9 +22,9 @@ from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, sales_schema
 KEPT, QUARANTINED, DUPLICATE = "kept", "quarantined", "duplicate"
 BLOCKING_ISSUES = (validation.INVALID_PRICE, validation.FUTURE_DATE, validation.SHIP_BEFORE_ORDER)
 REPAIRED_SCHEMA = sales_schema(quantity="bigint")
-EVIDENCE_COLUMNS = (
-    "row_id", "issues", "severity", "price_num", "quantity_num", "province_std", "order_dt",
-    "ship_dt", "order_id", "customer_id",
+REMEDIATED_SCHEMA = f"row_id bigint, {REPAIRED_SCHEMA}"
+QUARANTINED_SCHEMA = (
+    f"row_id bigint, {validation.EVIDENCE_SCHEMA}, order_id string, customer_id string"
 )
 
 _REMOVAL_ACTIONS = {DUPLICATE: "remove_duplicate", QUARANTINED: "quarantine"}

@@ -19,6 +19,7 @@ from rowsieve.plans.sales import (
     EMAIL_PATTERN,
     ORDER_KEY,
     PLACEHOLDER_CUSTOMER,
+    sales_schema,
 )
 from rowsieve.session import run_together
 
@@ -53,6 +54,7 @@ EVIDENCE_SCHEMA = (
     "issues string, severity string, price_num double, quantity_num double, "
     "province_std string, order_dt date, ship_dt date"
 )
+FLAGGED_SCHEMA = f"row_id bigint, {sales_schema()}, {EVIDENCE_SCHEMA}"
 
 
 def with_parsed_values(sales: DataFrame) -> DataFrame:

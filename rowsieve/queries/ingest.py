@@ -14,7 +14,7 @@ from rowsieve.sources.workspace import new_folder, new_table_name
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV exports into the 16 text columns, with nulls restored and malformed lines marked.
 
-    For a folder of CSV files, ``sources.csv.read_lines`` gives the lines.
+    ``sources.csv.parse_files`` does the same for a folder of CSV files.
     """
     lines = read_table(spark, data_dir, "sales_export_lines")
     return csv.parse_lines(lines, SALES_COLUMNS).select("line_id", "malformed", *SALES_COLUMNS)

@@ -47,6 +47,6 @@ SELECT row_id, {day("order_date")} AS order_dt, {day("ship_date")} AS ship_dt FR
 
 DERIVE_REVENUE = """
 SELECT sale_id,
-    round(quantity * unit_price::DECIMAL(20,2) * (100 - discount_pct) * 0.01, 2)::DECIMAL(30,2)
-        AS revenue
+    round(quantity * unit_price::DECIMAL(20,2) * (100 - discount_pct::BIGINT) * 0.01, 2)
+        ::DECIMAL(30,2) AS revenue
 FROM sales_trusted"""

@@ -43,12 +43,10 @@ def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose lookup entries by matching unknown spellings to the nearest canonical name."""
     vocabulary = Provinces.read(spark, data_dir).for_validation
-    counts = profile.value_counts(read_table(spark, data_dir, "sales_raw"), "province", "n")
-    spellings = counts.groupBy(strip("province").alias("spelling")).agg(
-        F.sum("n").alias("occurrences")
-    )
-    resolved = vocabulary.resolve(spellings, "spelling", "canonical")
-    unknown = resolved.where("canonical IS NULL AND spelling <> ''")
+    spelled = read_table(spark, data_dir, "sales_raw").select(strip("province").alias("spelling"))
+    resolved = vocabulary.resolve(spelled, "spelling", "canonical")
+    unresolved = resolved.where("canonical IS NULL AND spelling <> ''")
+    unknown = profile.value_counts(unresolved, "spelling", "occurrences")
     return vocabulary.suggest(unknown, MAX_SPELLING_DISTANCE).selectExpr(
         "spelling", "occurrences", "suggestion AS suggested_province", "distance"
     )

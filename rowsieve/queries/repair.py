@@ -14,7 +14,7 @@ from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.reentries import changed_reentries
 from rowsieve.plans.sales import DISCOUNT_RANGE, ORDER_KEY, RAW_COLUMNS
 from rowsieve.sources.batches import BatchStore
-from rowsieve.sources.tables import read_table
+from rowsieve.sources.tables import conform, read_table
 from rowsieve.sources.workspace import materialize, new_folder
 
 
@@ -75,7 +75,7 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store kept and quarantined rows apart, and return the evidence against the quarantined."""
     store = BatchStore(spark, new_folder(spark, "quarantine"))
     quarantine.split_sales(_sales(spark, data_dir), Provinces.read(spark, data_dir), store)
-    return store.read(quarantine.QUARANTINE).select(*repair.EVIDENCE_COLUMNS)
+    return conform(store.read(quarantine.QUARANTINE), repair.QUARANTINED_SCHEMA)
 
 
 def remediate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from rowsieve.functions.parsing import parse_number
 from rowsieve.functions.text import matches
+from rowsieve.jobs.declared_rules import check_declared_rules
 from rowsieve.operators import checks, reports
 from rowsieve.operators.duplicates import number_occurrences
 from rowsieve.operators.flagging import Rule, list_violations
-from rowsieve.operators.rule_table import DeclaredRules
 from rowsieve.plans import sales, validation
 from rowsieve.plans.comparison import compare_rule_sets
 from rowsieve.plans.order_lines import validate_lines
 from rowsieve.plans.provinces import Provinces
 from rowsieve.sources.tables import read_table
-from rowsieve.sources.workspace import materialize
+from rowsieve.sources.workspace import new_folder
 
 SAMPLE_FRACTION, SAMPLE_SEED = 0.1, 42
 
@@ -156,10 +156,9 @@ def rule_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_by_rule_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the rules declared in a table, store each violation and report every rule's outcome."""
-    rules = DeclaredRules.compile(read_table(spark, data_dir, "quality_rules"), sales.SALES_COLUMNS)
-    found = rules.violations(read_table(spark, data_dir, "sales_raw"), "row_id")
-    outcomes = rules.outcomes(materialize(found, "rule-violations"))
-    return outcomes.select("rule_id", "code", "severity", "outcome", "n_violations")
+    raw, rules = (read_table(spark, data_dir, name) for name in ("sales_raw", "quality_rules"))
+    output = new_folder(spark, "declared-rules")
+    return check_declared_rules(raw, rules, sales.SALES_COLUMNS, "row_id", output)
 
 
 def validate_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,7 @@ from rowsieve.operators.duplicates import keep_first
 from rowsieve.operators.skew import null_safe_join
 from rowsieve.session import run_together
 from rowsieve.sources import files
+from rowsieve.sources.tables import conform
 
 COMPACT_AFTER = 100
 _WHOLE = ".whole"
@@ -119,8 +120,7 @@ class BatchStore:
         return reader.parquet(*(f"{root}/{part}" for part in parts)).select(*schema.names)
 
     def _write(self, table: Table, rows: DataFrame, part: str) -> None:
-        schema = StructType.fromDDL(table.schema)
-        writer = rows.select(*schema.names).to(schema).write
+        writer = conform(rows, table.schema).write
         folder = f"{self.folder}/{table.name}/batch={part}"
         writer.parquet(folder, partitionBy=list(table.partition_by) or None)
 

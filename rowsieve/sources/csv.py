@@ -5,7 +5,7 @@ its own line and no other, and so that files of any size can be split between ta
 ``write_csv`` made may hold line breaks within values and are read with ``read_csv``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from rowsieve.functions.text import matches
 from rowsieve.operators.skew import broadcast_if_small
 from rowsieve.sources.files import require_replaceable
+from rowsieve.sources.workspace import Materializer
 
 # The ways in which exports spell a missing value.
 NULL_TOKENS = (
@@ -50,71 +51,96 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> Data
     return spark.read.options(**options).csv(folder, schema)
 
 
-def read_lines(
-    spark: SparkSession, path: str, materialize: Callable[[DataFrame], DataFrame]
+def parse_lines(
+    lines: DataFrame, columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
+) -> DataFrame:
+    """Turn each ``line_text`` into ``malformed`` and the text ``columns``; skip headers and gaps.
+
+    A field that starts with a quote may hold commas and doubled quotes, and must close right
+    before a comma or the line's end. Elsewhere a quote is plain text. Short lines are padded. A
+    line that breaks this or has too many fields is malformed: its columns are null, and it alone
+    keeps its ``line_text``.
+    """
+    return _with_fields(lines.where(_is_record(columns)), columns, null_tokens)
+
+
+def parse_files(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    materialize: Materializer,
+    null_tokens: Sequence[str] = NULL_TOKENS,
 ) -> DataFrame:
-    """The lines of text files: ``line_id``, ``file_name``, ``line_no`` and ``line_text``.
+    """``parse_lines`` over a file or folder, with ``file_name``, ``line_no`` and ``line_id``.
 
     ``line_no`` counts from 1 in each file, and ``line_id`` through all files in order of name.
     Each task numbers its own block of a file, and the blocks' sizes then give the offsets. A
-    task's numbers hold for one evaluation only, so the lines are stored by ``materialize`` first.
+    task's numbers hold for one evaluation only, so the parsed lines are stored first.
     """
-    scanned = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_position"),
         F.col("value").alias("line_text"),
     )
-    lines = materialize(scanned)
-    # One row per input split, as many as the scan has tasks to plan, so one task can order them.
-    blocks = lines.groupBy("file", "block").agg(
-        F.count("*").alias("size"), F.max("position").alias("end")
+    marked = lines.withColumn("_is_record", _is_record(columns))
+    parsed = materialize(_with_fields(marked, columns, null_tokens))
+    offsets = broadcast_if_small(materialize(_block_offsets(parsed)))
+    return (
+        parsed.where("_is_record")
+        .join(offsets, ["_file", "_block"])
+        .select(
+            F.expr("_position + _id_offset AS line_id"),
+            "file_name",
+            F.expr("_position + _no_offset AS line_no"),
+            "line_text",
+            "malformed",
+            *columns,
+        )
     )
-    overall, in_file = Window.orderBy("file", "block"), Window.partitionBy("file").orderBy("block")
-    name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-    offsets = blocks.select(
-        "file",
-        "block",
-        F.url_decode(name).alias("file_name"),
-        (F.sum("size").over(overall) - F.col("end")).alias("id_offset"),
-        (F.sum("size").over(in_file) - F.col("end")).alias("no_offset"),
+
+
+def _block_offsets(lines: DataFrame) -> DataFrame:
+    """One row per input split: as many as the scan has to plan, so one task can order them."""
+    blocks = lines.groupBy("_file", "_block").agg(
+        F.count("*").alias("size"), F.max("_position").alias("end")
     )
-    return lines.join(broadcast_if_small(materialize(offsets)), ["file", "block"]).selectExpr(
-        "position + id_offset AS line_id",
-        "file_name",
-        "position + no_offset AS line_no",
-        "line_text",
+    overall = Window.orderBy("_file", "_block")
+    in_file = Window.partitionBy("_file").orderBy("_block")
+    name = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
+    return blocks.select(
+        "_file",
+        "_block",
+        F.url_decode(name).alias("file_name"),
+        (F.sum("size").over(overall) - F.col("end")).alias("_id_offset"),
+        (F.sum("size").over(in_file) - F.col("end")).alias("_no_offset"),
     )
 
 
-def parse_lines(
-    lines: DataFrame, columns: Sequence[str], null_tokens: Sequence[str] = NULL_TOKENS
-) -> DataFrame:
-    """Add ``malformed`` and the text ``columns`` to each ``line_text``; skip headers and gaps.
+def _is_record(columns: Sequence[str]) -> Column:
+    skipped = product(["", BYTE_ORDER_MARK], ["", ",".join(columns)], ["", "\r"])
+    return ~F.col("line_text").isin(*map("".join, skipped))
 
-    A field that starts with a quote may hold commas and doubled quotes, and must close right
-    before a comma or the line's end. Elsewhere a quote is plain text. A line that breaks this or
-    has too many fields is malformed, and all its columns are null. Short lines are padded.
-    """
+
+def _with_fields(lines: DataFrame, columns: Sequence[str], null_tokens: Sequence[str]) -> DataFrame:
     text, line = F.col("line_text"), F.col("_line")
     no_mark = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     no_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    skipped = map("".join, product(["", BYTE_ORDER_MARK], ["", ",".join(columns)], ["", "\r"]))
-    records = (
-        lines.where(~text.isin(*skipped))
-        .withColumn("_line", no_mark)
-        .withColumn("_line", no_return)
-        .withColumn("_fields", _split_fields(line))
-    )
     longest = max((len(token.encode()) for token in null_tokens), default=0)
     values = F.transform(
         "_fields",
         lambda field: F.when((F.octet_length(field) > longest) | ~field.isin(*null_tokens), field),
     )
-    parsed = records.withColumn("_values", F.when(F.array_size("_fields") <= len(columns), values))
+    malformed = F.isnull("_values")
     cells = {column: F.get("_values", index) for index, column in enumerate(columns)}
-    named = parsed.withColumns({"malformed": F.isnull("_values"), **cells})
-    return named.drop("_line", "_fields", "_values")
+    return (
+        lines.withColumn("_line", no_mark)
+        .withColumn("_line", no_return)
+        .withColumn("_fields", _split_fields(line))
+        .withColumn("_values", F.when(F.array_size("_fields") <= len(columns), values))
+        .withColumns({"line_text": F.when(malformed, text), "malformed": malformed, **cells})
+        .drop("_line", "_fields", "_values")
+    )
 
 
 def _split_fields(line: Column) -> Column:

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowsieve.sources import files
 
@@ -48,6 +49,12 @@ def require_columns(df: DataFrame, columns: Sequence[str]) -> None:
         raise ValueError(f"the input lacks these columns: {', '.join(missing)}")
 
 
+def conform(df: DataFrame, schema: str) -> DataFrame:
+    """Just the columns of a DDL schema, in its order and with its types."""
+    fields = StructType.fromDDL(schema)
+    return df.select(*fields.names).to(fields)
+
+
 def as_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Render typed columns as text: plain numbers, decimals with all their places, ISO dates."""
     typed = [name for name, kind in df.dtypes if name in columns and kind != "string"]

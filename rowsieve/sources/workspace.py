@@ -5,6 +5,7 @@ A written table cuts lineage, outlives any executor, and is read back with colum
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from rowsieve.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Materializer = Callable[[DataFrame], DataFrame]
+"""``materialize`` or ``Scratch.materialize``: the caller decides how long the table must last."""
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may go without naming one."""
@@ -35,7 +39,7 @@ def new_table_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "table") -> DataFrame:
     """Compute a frame once and return it as a table in the shared folder."""
     return _write_new(df.sparkSession, df, new_folder(df.sparkSession, purpose))
 

@@ -108,8 +108,10 @@ def _start(
             store.compact(table)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # A query takes its own copy of the session's settings when it starts.
-    with default_settings(stream.sparkSession, STATE_SETTINGS):
+    # A query copies the session's settings when it starts. Its state partitions are never merged,
+    # so unless their number is chosen, there is one per core.
+    cores = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
+    with default_settings(stream.sparkSession, STATE_SETTINGS | cores):
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{store.folder}/_checkpoint")

@@ -172,7 +172,7 @@ def _odd_trusted() -> list[dict]:
     dated = {**VALID_SALE, "order_date": date(987, 6, 5), "ship_date": date(2024, 2, 29)}
     numbers = [
         (1, "10.10", 5), (-1, "10.10", 5), (3, "-0.05", 150), (0, "0.00", 0),
-        (2**31 - 1, "99999999.99", -(2**30)),
+        (2**31 - 1, "99999999.99", -(2**31)),
     ]
     rows = [
         {**dated, "quantity": quantity, "unit_price": Decimal(price), "discount_pct": discount}

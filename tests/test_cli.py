@@ -1,5 +1,6 @@
 """The command line, from arguments to stored results."""
 
+import re
 import shutil
 
 import pytest
@@ -48,9 +49,22 @@ def test_a_job_commits_to_its_folder(small, store, tmp_path, arguments):
     assert store.batches()
 
 
-def test_recall_is_reported(spark, small, tmp_path, capsys):
-    main(f"recall --trusted {small}/sales_trusted.parquet --output {tmp_path}".split())
-    assert "bad_email" in capsys.readouterr().out
+@pytest.mark.parametrize(
+    ("arguments", "reported"),
+    [
+        ("recall --trusted {0}/sales_trusted.parquet", "bad_email"),
+        ("triage --input {0}/sales_raw.parquet --verdicts {0}/review_labels.parquet", "roc_auc"),
+        (
+            "check-rules --table {0}/sales_trusted.parquet --id-column sale_id "
+            "--rules {0}/quality_rules.parquet",
+            "PRICE_FLOOR +.CRITICAL.passed",
+        ),
+    ],
+    ids=["recall", "triage", "check-rules"],
+)
+def test_a_job_prints_its_report(spark, small, tmp_path, capsys, arguments, reported):
+    main([*arguments.format(small).split(), "--output", str(tmp_path)])
+    assert re.search(reported, capsys.readouterr().out)
 
 
 def test_a_query_is_saved_whole(spark, small, tmp_path):

@@ -90,18 +90,23 @@ def small_splits(spark):
 
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, small_splits):
     contents = {
-        "a 1+.csv": [f"{n},long\rline\r" if n % 9 else "" for n in range(1, 3000)],
-        "b.csv": ["only"],
-        "c.csv.gz": ["packed", "lines"],
+        "a 1+.csv": ["a,b,c", *(f"{n},long\rline\r" if n % 9 else "" for n in range(1, 3000))],
+        "b.csv": ["a,b,c"],
+        "c.csv.gz": [f"{BOM}a,b,c", "packed", "lines"],
     }
     for name, lines in contents.items():
         data = "\n".join(lines).encode()
         (tmp_path / name).write_bytes(gzip.compress(data) if name.endswith(".gz") else data)
-    expected = [
-        (name, number, line)
+    numbered = [
+        (name, number, line.split(",")[0])
         for name, lines in contents.items()
         for number, line in enumerate(lines, start=1)
     ]
+    expected = [
+        (line_id, name, number, value)
+        for line_id, (name, number, value) in enumerate(numbered, start=1)
+        if number > 1 and value
+    ]
     with Scratch(spark, "test") as scratch:
-        found = rows_of(csv.read_lines(spark, str(tmp_path), scratch.materialize))
-    assert found == [(line_id, *line) for line_id, line in enumerate(expected, start=1)]
+        parsed = csv.parse_files(spark, str(tmp_path), COLUMNS, scratch.materialize)
+        assert rows_of(parsed, "line_id", "file_name", "line_no", "a") == expected

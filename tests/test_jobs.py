@@ -242,8 +242,9 @@ def test_corrected_rows_are_released_once(spark, provinces, store):
     edits += [(4, 3, "ship_date", None, NOON + DAY)]
     run()
     assert store.read(quarantine.QUARANTINE).isEmpty()
-    assert rows_of(store.read(quarantine.DUPLICATES)) == [(4, "ORD1")]
-    remediated = store.read(quarantine.REMEDIATED)
+    duplicates = store.read(quarantine.ROUTED).where("disposition = 'duplicate'")
+    assert rows_of(duplicates, "row_id", "order_id") == [(4, "ORD1")]
+    remediated = quarantine.remediated(store)
     assert rows_of(remediated, "row_id", "unit_price", "province", "quantity", "status") == [
         (1, "10.00", "Ontario", 2, "Completed"),
         (2, "4", "British Columbia", 3, "Completed"),
