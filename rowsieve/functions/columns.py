@@ -1,6 +1,7 @@
 """Small helpers for building expressions."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -26,4 +27,18 @@ def is_true(condition: Column) -> Column:
 
 def map_of(entries: Mapping[str, object]) -> Column:
     """A map from fixed names to constants or expressions."""
+    if all(isinstance(value, str) for value in entries.values()):
+        return _from_json(dict(entries), "map<string,string>")
     return F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
+
+
+def array_of(values: Sequence[object]) -> Column:
+    """An array of constants."""
+    if all(isinstance(value, str) for value in values):
+        return _from_json(list(values), "array<string>")
+    return F.lit(list(values))
+
+
+def _from_json(texts: dict | list, kind: str) -> Column:
+    """Spark folds this into a literal, which spares several calls into the JVM per text."""
+    return F.from_json(F.lit(json.dumps(texts)), kind)

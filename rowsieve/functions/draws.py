@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rowsieve.functions.columns import array_of
+
 _FRACTION_BITS = 53
 
 
@@ -40,7 +42,6 @@ class Dice:
         """An even draw from ``low`` to ``high``, both included."""
         return (F.pmod(self.bits(label), F.lit(high - low + 1)) + low).cast("int")
 
-    def choice(self, label: str, pool: Sequence[object] | Column) -> Column:
-        """An even draw from a list of constants or from an array column."""
-        options = pool if isinstance(pool, Column) else F.lit(list(pool))
-        return F.get(options, F.pmod(self.bits(label), F.array_size(options)).cast("int"))
+    def choice(self, label: str, pool: Sequence[object]) -> Column:
+        """An even draw from a list of constants."""
+        return F.get(array_of(pool), self.integer(label, 0, len(pool) - 1))

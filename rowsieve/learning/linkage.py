@@ -1,9 +1,9 @@
 """Learn which customer ids are one person, and merge each person's records into the best one.
 
-Two ids are candidates if they share a contact and their names are at most one typo apart. Such
-ids meet on an exact key, the contact and the name less one letter, and each is linked only to the
-key's smallest id. No pairs are formed, so a filler address with millions of holders costs no more
-per holder than a private one.
+Two ids are candidates if they share a contact and their names differ only as typos make them
+differ. Such ids meet on an exact key, the contact and the name's letters less one, and each is
+linked only to the key's smallest id. No pairs are formed, so a filler address with millions of
+holders costs no more per holder than a private one.
 
 How far to trust a candidate is learned without labels. Candidates fall into a few kinds of
 evidence: by contact type, by how crowded the contact is, and by whether the names are identical.
@@ -30,9 +30,8 @@ from rowsieve.session import run_together
 from rowsieve.sources.workspace import Scratch, materialize
 
 MIN_TRUST = 0.8
-# Names with this many letters may differ by a typo. In a shorter one a letter often makes another
-# name, and a longer one is pasted text, so those must be identical.
-TYPO_LENGTHS = (6, 100)
+# In shorter names one letter often makes another name, so they must be identical.
+MIN_LETTERS_FOR_TYPO = 6
 CONTACT_FIELDS = ("email", "phone")
 PROFILE_FIELDS = ("customer_name", *CONTACT_FIELDS, "province")
 EVIDENCE = ("field", "crowd", "same_name")
@@ -87,7 +86,7 @@ def candidate_links(records: DataFrame, scratch: Scratch) -> DataFrame:
     crowds = holders.where("holders > 1").select("contact", crowd.alias("crowd"))
     shared = lookup_join(claims, crowds, ["contact"]).where("crowd IS NOT NULL AND name_key <> ''")
 
-    keyed = scratch.materialize(shared).withColumn("block", F.explode(_name_blocks()))
+    keyed = _with_name_blocks(scratch.materialize(shared))
     anchor = {"anchor_id": "customer_id", "anchor_name": "name_key", "anchor_province": "province"}
     anchored = with_first(keyed, ["contact", "block"], ["customer_id", "record_id"], anchor)
     return (
@@ -157,18 +156,30 @@ def _agreement(records: DataFrame, *group: str) -> float | None:
     return groups.agg(F.try_divide(F.sum("agreeing"), F.sum("possible"))).first()[0]
 
 
-def _name_blocks() -> Column:
-    """Hashes that two names share if a letter was added, lost, changed or swapped with the next.
+def _with_name_blocks(claims: DataFrame) -> DataFrame:
+    """One row per ``block``, a hash that names share if typos explain their difference.
 
-    Identical names share a further hash, which links them even where typos aren't trusted.
+    Letters may be doubled or swapped freely, since runs are collapsed and the letters sorted. On
+    top of that each name may have one letter that the other lacks. Identical names share a further
+    block, which links them even where typos aren't trusted.
     """
-    name = F.col("name_key")
-    without_each = F.transform(
-        F.sequence(F.lit(1), F.length(name) + 1),
-        lambda position: F.xxhash64(F.overlay(name, F.lit(""), position, 1)),
+    undoubled = F.regexp_replace("name_key", r"(.)\1++", "$1")
+    # The name counts as written too, since losing a letter can make a run: Taviva, Tavva.
+    forms = claims.withColumn("form", F.explode(F.array_distinct(F.array("name_key", undoubled))))
+    bag = F.col("bag")
+    less_one = F.transform(
+        F.array_distinct(F.split(bag, "")),
+        lambda letter: F.xxhash64(F.overlay(bag, F.lit(""), F.position(letter, bag), 1)),
     )
-    near = F.when(F.length(name).between(*TYPO_LENGTHS), without_each).otherwise(F.array())
-    return F.array_union(near, F.array(F.xxhash64(name, F.lit("identical"))))
+    near = F.when(F.length(bag) >= MIN_LETTERS_FOR_TYPO, F.array_append(less_one, F.xxhash64(bag)))
+    hashed = forms.withColumns(
+        {
+            "bag": F.array_join(F.sort_array(F.split("form", "")), ""),
+            "name_key": F.xxhash64("name_key", F.lit("identical")),
+        }
+    )
+    blocks = F.array_append(F.coalesce(near, F.array()), F.col("name_key"))
+    return hashed.withColumn("block", F.explode(blocks))
 
 
 def _tidy_name(name: Column) -> Column:

@@ -35,7 +35,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     pairs = edges.toDF("a", "b").where("a <> b")
     ordered = pairs.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     with Scratch(nodes.sparkSession, "components") as scratch:
-        stars = _contract(ordered.distinct(), scratch).toDF(node, "cluster_id")
+        leaves, core = _peel(scratch.materialize(ordered.distinct()), scratch)
+        roots = _contract(core, scratch).toDF("low", "root")
+        attached = lookup_join(leaves, roots, ["low"]).select("high", F.coalesce("root", "low"))
+        stars = scratch.materialize(attached.union(roots).toDF(node, "cluster_id"))
         sizes = stars.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
         centres = sizes.withColumn(node, F.col("cluster_id"))
         linked = lookup_join(stars, sizes, ["cluster_id"]).unionByName(centres)
@@ -47,6 +50,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def _peel(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """Split off the edges that are the only one of their high end, which then follows the low one.
+
+    Pairs and the spokes of hubs, nearly all edges, thus sit out the iterations.
+    """
+    degrees = _both_ways(edges).groupBy("node").agg(F.count("*"), F.min("other"))
+    lone = degrees.toDF("high", "degree", "low").where("degree = 1 AND low < high")
+    leaves = scratch.materialize(lone)
+    marked = lookup_join(edges, leaves.select("high", "degree"), ["high"])
+    return leaves.drop("degree"), marked.where("degree IS NULL").drop("degree")
+
+
 def _contract(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Rewire (high, low) edges until each points straight at its component's smallest node."""
     while True:

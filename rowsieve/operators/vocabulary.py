@@ -69,4 +69,4 @@ class Vocabulary:
         mapping: dict[str, str] = {}
         for row in sorted(rows, key=lambda row: (row.is_alias, row.canonical)):
             mapping.setdefault(row.spelling, row.canonical)
-        return map_of(mapping).cast("map<string,string>")
+        return map_of(mapping)

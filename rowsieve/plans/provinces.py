@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import map_of
+from rowsieve.functions.columns import array_of, map_of
 from rowsieve.operators.vocabulary import Vocabulary
 from rowsieve.sources.tables import read_table
 
@@ -54,7 +54,7 @@ class Provinces:
     def standard(cls, spark: SparkSession) -> "Provinces":
         """From the built-in list."""
         one_row = spark.range(1, numPartitions=1)
-        names = F.lit(list(STANDARD_SPELLINGS))
+        names = array_of(list(STANDARD_SPELLINGS))
         aliases = map_of(
             {other: name for name, others in STANDARD_SPELLINGS.items() for other in others}
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.functions.columns import array_of
 from rowsieve.functions.parsing import parse_number
 from rowsieve.operators.duplicates import with_first, with_repeat_flag
 from rowsieve.operators.flagging import SEPARATOR
@@ -35,7 +36,7 @@ def changed_reentries(sales: DataFrame) -> DataFrame:
         F.array_compact(F.array(*changes)).alias("changed"),
     )
     same_price = F.equal_null("price_num", parse_number("first.unit_price"))
-    same_key = same_price & ~F.arrays_overlap("changed", F.lit(list(RECORD_KEY)))
+    same_key = same_price & ~F.arrays_overlap("changed", array_of(RECORD_KEY))
     compared = described.select(
         "row_id", "first_row_id", *RECORD_KEY, "changed", same_key.alias("same_key")
     )

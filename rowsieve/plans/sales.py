@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rowsieve.functions.numeric import derive_revenue
+from rowsieve.operators.duplicates import keep_first
 
 SALES_COLUMNS = (
     "order_id", "customer_id", "customer_name", "email", "phone", "province", "category",
@@ -40,4 +41,6 @@ def with_revenue(typed: DataFrame) -> DataFrame:
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """Each message once, from a table or a stream. The feed delivers at least once."""
-    return feed.dropDuplicates(["message_id"])
+    if feed.isStreaming:
+        return feed.dropDuplicates(["message_id"])
+    return keep_first(feed, ["message_id"], ["received_at"])

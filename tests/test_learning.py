@@ -121,10 +121,12 @@ def customers_frame(spark, rows):
 def test_one_persons_ids_are_merged_into_the_best_record(spark, provinces):
     rows = [
         ("A1", "Renée Dulac", "renee@shop.test", None, "QC"),
-        ("A2", "DULAC, RENEE", "Renee+promo@shop.test", "(416) 555-0101", "Quebec"),
+        ("A2", "DULLAC, RNEE", "Renee+promo@shop.test", "(416) 555-0101", "Quebec"),
         ("A3", 'Renee "Ren" Dualc', "n/a", "+1-416-555-0101 ext 7", "Atlantis"),
         ("A3", " RenÃ©e Dulac 🍁", "office@shop.test", None, None),
         ("B1", "Tobias Wern", "office@shop.test", None, "Quebec"),
+        ("B2", "Tavva Ek", "office@shop.test", None, "Yukon"),
+        ("B3", "Taviva Ek", "office@shop.test", None, "Yukon"),
         ("C1", "Renée Dulac", "other@shop.test", None, "Yukon"),
         ("D1", None, "renee@shop.example", "0", None),
         ("D2", None, "renee@shop.example", "0", None),
@@ -136,6 +138,8 @@ def test_one_persons_ids_are_merged_into_the_best_record(spark, provinces):
         ("A2", *renee),
         ("A3", *renee),
         ("B1", "B1", 1, "Tobias Wern", "office@shop.test", None, "Quebec"),
+        ("B2", "B2", 2, "Taviva Ek", "office@shop.test", None, "Yukon"),
+        ("B3", "B2", 2, "Taviva Ek", "office@shop.test", None, "Yukon"),
         ("C1", "C1", 1, "Renée Dulac", "other@shop.test", None, "Yukon"),
         ("D1", "D1", 1, None, "renee@shop.example", None, None),
         ("D2", "D2", 1, None, "renee@shop.example", None, None),
