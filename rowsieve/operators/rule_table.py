@@ -28,8 +28,8 @@ from rowsieve.functions.parsing import parse_number
 from rowsieve.functions.text import matches
 from rowsieve.operators.duplicates import with_repeat_flag
 
-# Rules are compiled into the plan. Past this many, one projection's generated code gets too large.
-RULES_PER_SCAN = 200
+# Rules are compiled into the plan, which limits how many one scan and one run can take.
+RULES_PER_SCAN, MAX_RULES = 200, 10_000
 
 
 @dataclass
@@ -45,7 +45,10 @@ class DeclaredRules:
         """Vet every rule before any data is read, so that a bad one can't stop the others."""
         rules = cls(table)
         applicable = table.where(F.col("enabled") & F.col("column_name").isin(*columns))
-        for rule in applicable.toLocalIterator():
+        declared = applicable.take(MAX_RULES + 1)
+        if len(declared) > MAX_RULES:
+            raise ValueError(f"over {MAX_RULES} rules are enabled; run them in several sets")
+        for rule in declared:
             if rule.kind == "unique":
                 rules.unique_columns[rule.rule_id] = rule.column_name
             elif (test := _row_test(table.sparkSession, rule)) is not None:

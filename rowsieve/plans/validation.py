@@ -5,11 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.draws import Dice
 from rowsieve.functions.parsing import parse_date, parse_number
 from rowsieve.functions.text import strip
 from rowsieve.operators import checks
-from rowsieve.operators.flagging import Issue, Rule, Severity, flag_rows, is_flagged
+from rowsieve.operators.flagging import Issue, Rule, Severity, flag_rows
 from rowsieve.operators.outliers import quantile_ceiling
 from rowsieve.operators.skew import HotKeys, find_hot_keys
 from rowsieve.plans.provinces import Provinces
@@ -57,6 +56,11 @@ EVIDENCE_SCHEMA = (
 FLAGGED_SCHEMA = f"row_id bigint, {sales_schema()}, {EVIDENCE_SCHEMA}"
 
 
+def with_price(sales: DataFrame) -> DataFrame:
+    """Add ``price_num``, which completes the ``RECORD_KEY``."""
+    return sales.withColumn("price_num", parse_number("unit_price"))
+
+
 def with_parsed_values(sales: DataFrame) -> DataFrame:
     """Add strictly read numbers and dates beside their text; null where it can't be read."""
     return sales.withColumns(
@@ -89,7 +93,7 @@ def measure(sales: DataFrame) -> tuple[float | None, HotKeys]:
     """What flagging must know in advance: the price ceiling, and records with very many copies."""
     ceiling, hot = run_together(
         sales.sparkSession,
-        [lambda: price_ceiling(sales), lambda: find_hot_keys(_with_price(sales), RECORD_KEY)],
+        [lambda: price_ceiling(sales), lambda: find_hot_keys(with_price(sales), RECORD_KEY)],
     )
     return ceiling, hot
 
@@ -144,7 +148,7 @@ def flag_for_storage(
     The text must cross the shuffle anyway, so parsed values and codes are made only after it.
     """
     ceiling, hot = measure(sales)
-    marked = duplicate_rule(hot).test(_with_price(sales), "_repeat")
+    marked = duplicate_rule(hot).test(with_price(sales), "_repeat")
     rules = sales_rules(cutoff, ceiling, Rule(DUPLICATE, F.col("_repeat")))
     return flag_rows(prepare(marked, provinces), rules).drop("_repeat")
 
@@ -154,39 +158,3 @@ def flag_independently(
 ) -> DataFrame:
     """Flag each row on its own: no duplicate check, and a given ceiling. Works on streams."""
     return flag_rows(prepare(sales, provinces), sales_rules(cutoff, ceiling, duplicates=None))
-
-
-def estimate_score(
-    sales: DataFrame,
-    provinces: Provinces,
-    fraction: float,
-    seed: int,
-    cutoff: date = DEFAULT_CUTOFF,
-) -> DataFrame:
-    """Estimate the quality score from a reproducible sample of the rows.
-
-    Only sampled rows are validated, against the sample's own price ceiling. The other rows lend
-    just their keys, so that a sampled copy of an unsampled row isn't taken for clean.
-    """
-    picked = Dice("row_id", seed).chance("score sample", fraction)
-    sample = sales.where(picked)
-    checked = flag_independently(sample, provinces, cutoff, price_ceiling(sample))
-    rows = checked.select(*RECORD_KEY, "row_id", (~is_flagged()).alias("passed")).unionByName(
-        _with_price(sales.where(~picked)).select(*RECORD_KEY, "row_id"),
-        allowMissingColumns=True,
-    )
-    records = rows.groupBy(*RECORD_KEY).agg(
-        F.count("*").alias("n_total"),
-        F.count("passed").alias("n_sampled"),
-        F.min_by("passed", "row_id").alias("first_is_clean"),
-    )
-    score = F.try_divide(100 * F.count_if("first_is_clean"), F.sum("n_sampled"))
-    return records.agg(
-        F.coalesce(F.sum("n_total"), F.lit(0)).alias("n_total"),
-        F.coalesce(F.sum("n_sampled"), F.lit(0)).alias("n_sampled"),
-        score.alias("estimated_score"),
-    )
-
-
-def _with_price(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("price_num", parse_number("unit_price"))

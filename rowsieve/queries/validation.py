@@ -13,6 +13,7 @@ from rowsieve.plans import sales, validation
 from rowsieve.plans.comparison import compare_rule_sets
 from rowsieve.plans.order_lines import validate_lines
 from rowsieve.plans.provinces import Provinces
+from rowsieve.plans.sampling import estimate_score
 from rowsieve.sources.tables import read_table
 from rowsieve.sources.workspace import new_folder
 
@@ -29,8 +30,8 @@ def check_required(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_duplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every later occurrence of a record, with the first row that it repeats."""
-    parsed = validation.with_parsed_values(read_table(spark, data_dir, "sales_raw"))
-    numbered = number_occurrences(parsed, validation.RECORD_KEY, "row_id")
+    priced = validation.with_price(read_table(spark, data_dir, "sales_raw"))
+    numbered = number_occurrences(priced, validation.RECORD_KEY, "row_id")
     repeats = numbered.where("occurrence > 1")
     return repeats.select("row_id", "order_id", "first_row_id", "occurrence")
 
@@ -134,7 +135,7 @@ def weighted_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quality score from a reproducible tenth of the rows."""
     raw, provinces = read_table(spark, data_dir, "sales_raw"), Provinces.read(spark, data_dir)
-    return validation.estimate_score(raw, provinces, SAMPLE_FRACTION, SAMPLE_SEED)
+    return estimate_score(raw, provinces, SAMPLE_FRACTION, SAMPLE_SEED)
 
 
 def issue_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

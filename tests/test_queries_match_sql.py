@@ -1,5 +1,6 @@
 """Every query that SQL can state is compared with that statement, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,14 +9,28 @@ import pytest
 from rowsieve.queries import all_queries
 from tests.support import assert_matches_sql
 
+QUERIES = all_queries()
 
-def stated_queries():
-    for name, query in all_queries().items():
-        beside = f"{query.__module__}_sql"
-        if find_spec(beside) and (sql := getattr(import_module(beside), name.upper(), None)):
-            yield pytest.param(query, sql, id=name)
 
+def sql_of(name: str) -> str | None:
+    beside = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(beside), name.upper(), None) if find_spec(beside) else None
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, tables, query, sql):
-    assert_matches_sql(query(spark, tables), tables, sql)
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tables):
+    """The selected comparisons, several at a time: a query on so few rows keeps one core busy."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, tables), tables, sql_of(name))
+
+    cases = [i.callspec.params for i in request.session.items if "comparisons" in i.fixturenames]
+    names = dict.fromkeys(case["name"] for case in cases)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
