@@ -23,9 +23,10 @@ def keep_first(
     """The first row, or the first few, of each key.
 
     Spark applies a limit on the row number before the shuffle as well (a partial
-    ``WindowGroupLimit``), so a task sends ``n`` rows per key however many copies it read.
+    ``WindowGroupLimit``), so a task sends ``n`` rows per key however many copies it read. Each
+    task's result is in key order, which stores well.
     """
-    place = F.row_number().over(_group(keys, order_by))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
     return df.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
 
 

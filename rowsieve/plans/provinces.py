@@ -1,5 +1,8 @@
 """Province names and their accepted spellings."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +35,28 @@ STANDARD_AUDIT_SPELLINGS = (
 )
 
 
+@dataclass(frozen=True, eq=False)
 class Provinces:
     """The two lookup tables, and the vocabularies that the rule sets make of them."""
 
-    def __init__(self, names: DataFrame, aliases: DataFrame) -> None:
-        names = names.select("province")
-        self.aliases = aliases
-        self.canonical = Vocabulary(names)
-        self.for_validation = Vocabulary(names, aliases.select("spelling", "province"))
-        self.for_audit = Vocabulary(None, aliases.where("in_audit").select("spelling", "province"))
+    names: DataFrame
+    aliases: DataFrame
+
+    @cached_property
+    def canonical(self) -> Vocabulary:
+        """Only the names themselves."""
+        return Vocabulary(self.names.select("province"))
+
+    @cached_property
+    def for_validation(self) -> Vocabulary:
+        """The names and all their spellings."""
+        spellings = self.aliases.select("spelling", "province")
+        return Vocabulary(self.names.select("province"), spellings)
+
+    @cached_property
+    def for_audit(self) -> Vocabulary:
+        """Only the spellings that the audit maps."""
+        return Vocabulary(aliases=self.aliases.where("in_audit").select("spelling", "province"))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Provinces":

@@ -93,13 +93,16 @@ class BatchStore:
         return self._scan(table, self._parts(table))
 
     def compact(self, table: Table, max_parts: int = COMPACT_AFTER) -> None:
-        """Fold a keyed table's batches into one if there are over ``max_parts`` of them.
-
-        Older subfolders are no longer read afterwards and can be left to a retention policy.
-        """
+        """Fold a keyed table's batches into one if there are over ``max_parts`` of them."""
         if table.keys and len(self._parts(table)) > max_parts:
             self.commit(f"compact-{table.name}", replacements={table: self.read(table)})
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """Superseded and unfinished subfolders, which may be deleted while no job is running."""
+        root, current = f"{self.folder}/{table.name}", set(self._parts(table))
+        names = files.list_names(self.spark, root)
+        return [f"{root}/{name}" for name in names if name not in current]
+
     def _markers(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/_committed")
 

@@ -65,6 +65,7 @@ def test_compaction_keeps_the_rows_and_drops_the_history(spark, store):
     assert rows_of(store.history(LATEST), "k", "v") == [("a", 2)]
     store.commit("later", {LATEST: frame(spark, SCHEMA, [("b", 9)])})
     assert rows_of(store.read(LATEST)) == [("a", 2), ("b", 9)]
+    assert [folder[-2:] for folder in store.unused_folders(LATEST)] == ["v0", "v1", "v2"]
 
 
 def test_a_batch_name_cannot_leave_the_store(store):
