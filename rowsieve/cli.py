@@ -1,8 +1,9 @@
 """The command line: one subcommand per job, each a thin call into the library."""
 
 import argparse
+import logging
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,7 @@ OPTIONS = {
     "--output": dict(required=True, help="the job's folder"),
     "--lookups": dict(help="a folder with the province tables; by default the built-in list"),
     "--cutoff": dict(type=date.fromisoformat, default=DEFAULT_CUTOFF, help="the last order day"),
+    "--min-score": dict(type=float, help="end with an error if the score is lower"),
     "--sections": dict(nargs="+", choices=audit_table.SECTIONS, default=audit_table.SECTIONS),
     "--table-prefix": dict(default="sales", help="starts the names of the raw and clean tables"),
     "--stop-after": dict(choices=list(RUN_OUTPUTS), help="end the attempt after this output"),
@@ -70,7 +72,7 @@ OPTIONS = {
 }
 STREAM_OPTIONS = ("--feed", "--output", "--files-per-batch", "--interval", "--spread-copies")
 
-Handler = Callable[[SparkSession, Namespace], Sequence[DataFrame]]
+Handler = Callable[[SparkSession, Namespace], Iterable[DataFrame]]
 COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
 
 
@@ -84,17 +86,20 @@ def command(name: str, *options: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@command("validate", "--exports", "--output", "--lookups", "--cutoff")
-def _validate(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+@command("validate", "--exports", "--output", "--lookups", "--cutoff", "--min-score")
+def _validate(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Check, score, repair and quarantine CSV exports."""
     outputs = validate_files.validate_exports(
         spark, args.exports, _provinces(spark, args), args.output, args.cutoff
     )
-    return [outputs.read(name) for name in validate_files.REPORTS]
+    yield from map(outputs.read, validate_files.REPORTS)
+    score = outputs.read("score").first().score
+    if args.min_score is not None and (score is None or score < args.min_score):
+        raise SystemExit(f"the quality score is {score}, short of {args.min_score}")
 
 
 @command("audit", "--input", "--output", "--lookups", "--cutoff", "--sections", "--table-prefix")
-def _audit(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _audit(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Run the audits, build the clean table and verify it."""
     sales, provinces = read_sales(spark, args.input), _provinces(spark, args)
     sizes = audit_table.run_audit(
@@ -104,7 +109,7 @@ def _audit(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("quality-run", "--input", "--output", "--lookups", "--cutoff", "--stop-after")
-def _quality_run(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _quality_run(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Validate and clean in one run that resumes where it stopped."""
     sales, store = read_sales(spark, args.input), BatchStore(spark, args.output)
     last = RUN_OUTPUTS.get(args.stop_after)
@@ -113,7 +118,7 @@ def _quality_run(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("check-rules", "--table", "--rules", "--output", "--id-column")
-def _check_rules(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _check_rules(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Check any table against rules declared in a table."""
     table, rules = spark.read.parquet(args.table), spark.read.parquet(args.rules)
     columns = table.drop(args.id_column).columns
@@ -121,7 +126,7 @@ def _check_rules(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("triage", "--input", "--verdicts", "--output", "--lookups", "--split-day", "--cutoff")
-def _triage(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _triage(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Score every row by its chance of being rejected in review."""
     sales, verdicts = read_sales(spark, args.input), spark.read.parquet(args.verdicts)
     _, quality = triage.triage_rows(
@@ -131,7 +136,7 @@ def _triage(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("release", "--input", "--corrections", "--output", "--lookups", "--cutoff")
-def _release(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _release(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Apply corrections to quarantined rows and release those that now pass."""
     provinces, store = _provinces(spark, args), BatchStore(spark, args.output)
     quarantine.split_sales(read_sales(spark, args.input), provinces, store, args.cutoff)
@@ -141,7 +146,7 @@ def _release(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("publish", "--input", "--output", "--lookups", "--cutoff")
-def _publish(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _publish(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Publish the weekly quality scores and the dashboard."""
     sales, store = read_sales(spark, args.input), BatchStore(spark, args.output)
     provinces = _provinces(spark, args)
@@ -152,7 +157,7 @@ def _publish(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("reconcile", "--feed", "--output", "--day", "--last-day")
-def _reconcile(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _reconcile(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Recompute the revenue of one day's messages, or of a range of days."""
     store = BatchStore(spark, args.output)
     last_day = args.last_day or args.day
@@ -161,7 +166,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("load-orders", "--input", "--feed", "--output", "--lookups", "--batches")
-def _load_orders(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _load_orders(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Insert the feed's new orders and refuse duplicates."""
     provinces, store = _provinces(spark, args), BatchStore(spark, args.output)
     order_load.start_orders(read_sales(spark, args.input), provinces, store)
@@ -170,7 +175,7 @@ def _load_orders(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("upsert-orders", "--input", "--feed", "--output", "--lookups", "--cutoff", "--batches")
-def _upsert_orders(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _upsert_orders(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Merge the feed's new orders and newer versions into the clean table."""
     provinces, store = _provinces(spark, args), BatchStore(spark, args.output)
     order_upsert.start_clean_table(read_sales(spark, args.input), provinces, store, args.cutoff)
@@ -181,7 +186,7 @@ def _upsert_orders(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("dirty-set", "--trusted", "--rows", "--seed", "--output", "--lookups")
-def _dirty_set(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _dirty_set(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Write a data set with known faults, and its clean copy."""
     aliases = _provinces(spark, args).aliases
     dirty = dirty_set.write_dirty_set(_trusted(spark, args), aliases, args.output, args.seed)
@@ -189,14 +194,14 @@ def _dirty_set(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("recall", "--trusted", "--rows", "--seed", "--output", "--lookups", "--cutoff")
-def _recall(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _recall(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Measure which planted faults the validation rules catch."""
     trusted, provinces = _trusted(spark, args), _provinces(spark, args)
     return [dirty_set.measure_recall(trusted, provinces, args.output, args.seed, args.cutoff)]
 
 
 @command("stream-route", *STREAM_OPTIONS, "--input", "--lookups", "--cutoff")
-def _stream_route(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _stream_route(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Validate arriving orders, with the input's price ceiling, and route them."""
     rules = _provinces(spark, args), price_ceiling(read_sales(spark, args.input)), args.cutoff
     routing.start(*_stream(spark, args), *rules, interval=args.interval).awaitTermination()
@@ -204,28 +209,28 @@ def _stream_route(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
 
 
 @command("stream-dedupe", *STREAM_OPTIONS)
-def _stream_dedupe(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _stream_dedupe(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Keep one record per order key of the arriving orders."""
     dedupe.start(*_stream(spark, args), interval=args.interval).awaitTermination()
     return []
 
 
 @command("stream-dashboard", *STREAM_OPTIONS, "--cutoff")
-def _stream_dashboard(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _stream_dashboard(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Keep the dashboard's daily counts current."""
     dashboard.start(*_stream(spark, args), args.cutoff, interval=args.interval).awaitTermination()
     return []
 
 
 @command("stream-conflicts", *STREAM_OPTIONS)
-def _stream_conflicts(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _stream_conflicts(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Raise an alert when an email turns up under a second customer."""
     identity.start(*_stream(spark, args), interval=args.interval).awaitTermination()
     return []
 
 
 @command("stream-orphans", *STREAM_OPTIONS, "--customers")
-def _stream_orphans(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _stream_orphans(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Report arriving orders of unknown customers."""
     customers = spark.read.parquet(args.customers)
     orphans.start(*_stream(spark, args), customers, interval=args.interval).awaitTermination()
@@ -233,7 +238,7 @@ def _stream_orphans(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]
 
 
 @command("query", "name", "--data", "--save")
-def _query(spark: SparkSession, args: Namespace) -> Sequence[DataFrame]:
+def _query(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Run one of the ready-made queries over a data folder."""
     result = all_queries()[args.name](spark, args.data)
     if not args.save:
@@ -273,5 +278,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a subcommand and print the start of each of its reports."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("rowsieve").setLevel(logging.INFO)
     for report in args.handler(build_session(f"rowsieve {args.command}"), args):
         report.show(SHOWN_ROWS, truncate=False)

@@ -21,17 +21,20 @@ def read_exports(spark: SparkSession, path: str, store: Materializer) -> DataFra
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    """The raw sales table, from a table with ``row_id`` or from CSV files without broken lines."""
+    """The raw sales table, from a table with ``row_id`` or from CSV files.
+
+    Input that lacks a sales column or has a malformed line is refused. Only the ``validate`` job
+    has a place to set such lines aside.
+    """
     if _is_table(path):
         sales = spark.read.parquet(path)
         require_columns(sales, RAW_COLUMNS)
         return sales
     records = read_exports(spark, path, materialize)
-    if line := records.where("malformed").select("file_name", "line_no").first():
-        raise ValueError(
-            f"line {line.line_no} of {line.file_name} is malformed; "
-            "the validate job sets such lines aside"
-        )
+    unfit = records.where("malformed OR line_no = 1").select("file_name", "line_no")
+    if line := unfit.first():
+        problem = "isn't the header of the sales columns" if line.line_no == 1 else "is malformed"
+        raise ValueError(f"line {line.line_no} of {line.file_name} {problem}")
     return records.select(*RAW_COLUMNS)
 
 

@@ -5,13 +5,14 @@ was loaded over and over. Which keys are treated as hot only chooses the path th
 an unlucky sample can cost time but never changes a result.
 """
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import ColumnLike
+log = logging.getLogger(__name__)
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -29,9 +30,15 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def contain(self, keys: Sequence[ColumnLike]) -> Column:
-        """Whether a row's key is one of the hot ones; never null."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+    def contain(self, keys: Sequence[str], types: Mapping[str, str] | None = None) -> Column:
+        """Whether a row's key is one of the hot ones; never null.
+
+        A hash depends on the key's type, so another table's keys need the sampled ``types``.
+        """
+        parts = (f"try_cast(`{key}` AS {types[key]})" if types else f"`{key}`" for key in keys)
+        # As SQL text, thousands of hashes reach the JVM in one call.
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({', '.join(parts)}) IN ({hashes})")
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -41,7 +48,11 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     frequent = counts.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("count"))
     sizes = dict(frequent.take(MAX_HOT_KEYS + 1))
     total = sizes.pop(None, 0)
-    return HotKeys(tuple(sorted(key for key, n in sizes.items() if n * MAX_HOT_KEYS >= total)))
+    hashes = sorted(key for key, n in sizes.items() if n * MAX_HOT_KEYS >= total)
+    if hashes:
+        share = 100 * max(sizes.values()) / total
+        log.info("%d hot keys in %s, the largest with %.1f%% of the rows", len(hashes), keys, share)
+    return HotKeys(tuple(hashes))
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -55,9 +66,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Dat
     if not hot:
         return _left_join(facts, lookup, keys)
     hot_fact = hot.contain(keys)
-    # A key's hash depends on its type, so the lookup's keys are hashed as the facts have them.
-    types = dict(facts.dtypes)
-    hot_entry = hot.contain([F.col(key).try_cast(types[key]) for key in keys])
+    hot_entry = hot.contain(keys, dict(facts.dtypes))
     crowded = _left_join(facts.where(hot_fact), F.broadcast(lookup.where(hot_entry)), keys)
     return _left_join(facts.where(~hot_fact), lookup, keys).union(crowded)
 

@@ -1,5 +1,6 @@
 """The validation rules: twelve checks that tag every row of a text sales table."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,8 @@ from rowsieve.plans.sales import (
 )
 from rowsieve.session import run_together
 
+log = logging.getLogger(__name__)
+
 REQUIRED_COLUMNS = ("order_id", "customer_id", "email", "order_date", "unit_price", "quantity")
 # Prices are compared as numbers, so 9.50 repeats 9.500. Quantities are compared as text.
 RECORD_KEY = (*ORDER_KEY, "quantity", "price_num")
@@ -86,7 +89,9 @@ def prepare(sales: DataFrame, provinces: Provinces) -> DataFrame:
 
 def price_ceiling(sales: DataFrame) -> float | None:
     """Three times the exact 99th percentile of all readable prices; None if there are none."""
-    return quantile_ceiling(sales, parse_number("unit_price"), OUTLIER_QUANTILE, OUTLIER_FACTOR)
+    ceiling = quantile_ceiling(sales, parse_number("unit_price"), OUTLIER_QUANTILE, OUTLIER_FACTOR)
+    log.info("the price ceiling is %s", ceiling)
+    return ceiling
 
 
 def measure(sales: DataFrame) -> tuple[float | None, HotKeys]:
@@ -136,8 +141,10 @@ def flag_sales(sales: DataFrame, provinces: Provinces, cutoff: date = DEFAULT_CU
     table once and shuffles it once, for the duplicate check. For a report, that shuffle carries
     little more than each row's key and codes.
     """
-    ceiling, hot = measure(sales)
-    return flag_rows(prepare(sales, provinces), sales_rules(cutoff, ceiling, duplicate_rule(hot)))
+    prepared, (ceiling, hot) = run_together(
+        sales.sparkSession, [lambda: prepare(sales, provinces), lambda: measure(sales)]
+    )
+    return flag_rows(prepared, sales_rules(cutoff, ceiling, duplicate_rule(hot)))
 
 
 def flag_for_storage(

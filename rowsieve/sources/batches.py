@@ -10,6 +10,7 @@ none, and what a stopped attempt left behind is never read. No file is ever rewr
 batch costs what it changes, not what is stored. One writer at a time may use a folder.
 """
 
+import logging
 import re
 import secrets
 from collections.abc import Mapping
@@ -26,8 +27,13 @@ from rowsieve.session import run_together
 from rowsieve.sources import files
 from rowsieve.sources.tables import conform
 
+log = logging.getLogger(__name__)
+
 COMPACT_AFTER = 100
-_WHOLE = ".whole"
+# Compaction rewrites a table's bulk only once the changes amount to this share of its rows.
+REWRITE_SHARE = 0.2
+# A subfolder with one of these endings stands for all before it, or for all but the oldest.
+_WHOLE, _FOLDED = ".whole", ".folded"
 
 
 @dataclass(frozen=True)
@@ -64,14 +70,9 @@ class BatchStore:
         """Apply ``changes`` to some tables and set the whole content of others, all or nothing."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
             raise ValueError(f"a batch name holds letters, digits, '_' and '-', not {name!r}")
-        marker = f"{len(self._markers()) + 1:08d}-{secrets.token_hex(4)}-{name}"
-        writes = [
-            partial(self._write, table, rows, marker + suffix)
-            for outputs, suffix in ((changes, ""), (replacements, _WHOLE))
-            for table, rows in (outputs or {}).items()
-        ]
-        run_together(self.spark, writes)
-        files.create_marker(self.spark, f"{self.folder}/_committed/{marker}")
+        outputs = [(table, rows, "") for table, rows in (changes or {}).items()]
+        outputs += [(table, rows, _WHOLE) for table, rows in (replacements or {}).items()]
+        self._commit(name, outputs)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, as of this call."""
@@ -89,13 +90,18 @@ class BatchStore:
         return (_newest(found, table) if table.keys else found).drop("batch")
 
     def history(self, table: Table) -> DataFrame:
-        """Every row committed since the table was last set as a whole, with its ``batch``."""
+        """Every version of every row that is still in use, with its ``batch``."""
         return self._scan(table, self._parts(table))
 
     def compact(self, table: Table, max_parts: int = COMPACT_AFTER) -> None:
-        """Fold a keyed table's batches into one if there are over ``max_parts`` of them."""
-        if table.keys and len(self._parts(table)) > max_parts:
-            self.commit(f"compact-{table.name}", replacements={table: self.read(table)})
+        """Fold a keyed table's batches together if there are over ``max_parts`` of them."""
+        if not table.keys or len(parts := self._parts(table)) <= max_parts:
+            return
+        bulk, later = self._scan(table, parts[:1]), self._scan(table, parts[1:])
+        if later.count() < REWRITE_SHARE * bulk.count():
+            self._commit(f"fold-{table.name}", [(table, _newest(later, table), _FOLDED)])
+        else:
+            self._commit(f"rewrite-{table.name}", [(table, self.read(table), _WHOLE)])
 
     def unused_folders(self, table: Table) -> list[str]:
         """Superseded and unfinished subfolders, which may be deleted while no job is running."""
@@ -103,15 +109,29 @@ class BatchStore:
         names = files.list_names(self.spark, root)
         return [f"{root}/{name}" for name in names if name not in current]
 
+    def _commit(self, name: str, outputs: list[tuple[Table, DataFrame, str]]) -> None:
+        marker = f"{len(self._markers()) + 1:08d}-{secrets.token_hex(4)}-{name}"
+        writes = [partial(self._write, table, rows, marker + end) for table, rows, end in outputs]
+        run_together(self.spark, writes)
+        files.create_marker(self.spark, f"{self.folder}/_committed/{marker}")
+        log.info("committed %s in %s", name, self.folder)
+
     def _markers(self) -> list[str]:
         return files.list_names(self.spark, f"{self.folder}/_committed")
 
     def _parts(self, table: Table) -> list[str]:
         committed = {f"batch={marker}" for marker in self._markers()}
         names = files.list_names(self.spark, f"{self.folder}/{table.name}")
-        parts = [name for name in names if name.removesuffix(_WHOLE) in committed]
-        start = max((at for at, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)
-        return parts[start:]
+        parts: list[str] = []
+        for name in names:
+            if name.partition(".")[0] not in committed:
+                continue
+            if name.endswith(_WHOLE):
+                parts.clear()
+            elif name.endswith(_FOLDED):
+                del parts[1:]
+            parts.append(name)
+        return parts
 
     def _scan(self, table: Table, parts: list[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{table.schema}, batch string")

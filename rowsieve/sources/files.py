@@ -28,7 +28,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, path = hadoop_path(spark, folder)
     if not file_system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+    apache = spark._jvm.org.apache
+    entries = apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    if not entries:
+        return []
+    # One call for all entries, as "{parent/a,parent/b}". Asking for each name would take three.
+    listing = apache.commons.lang3.ArrayUtils.toString(entries)[1:-1]
+    parent = entries[0].toString().rpartition("/")[0]
+    return sorted(f",{listing}".split(f",{parent}/")[1:])
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

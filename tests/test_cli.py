@@ -16,8 +16,11 @@ def test_the_built_in_spellings_equal_the_lookup_table(spark, provinces):
 
 def test_from_nothing_to_a_validated_and_audited_data_set(spark, tmp_path, capsys):
     main(f"dirty-set --rows 300 --output {tmp_path}/set".split())
-    main(f"validate --exports {tmp_path}/set/clean --output {tmp_path}/validated".split())
+    validate = f"validate --min-score 95 --output {tmp_path}/validated --exports {tmp_path}/set"
+    main(f"{validate}/clean".split())
     assert "|300    |0        |300    |100.0|" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="short of 95"):
+        main(f"{validate}/dirty".split())
     audit = f"audit --input {tmp_path}/set/dirty --output {tmp_path}/audit --sections summary"
     main(f"{audit} --table-prefix from_the_command_line".split())
     assert spark.read.parquet(f"{tmp_path}/audit/audit_dashboard").where("affected = 0").isEmpty()

@@ -92,7 +92,10 @@ def test_the_audit_runs_chosen_sections_and_keeps_its_tables(spark, provinces, t
     assert not (tmp_path / "audit_price").exists()
 
 
-def test_jobs_refuse_input_that_lacks_a_column(spark, provinces, store):
+def test_jobs_refuse_input_that_lacks_a_column(spark, provinces, store, tmp_path):
+    (tmp_path / "short.csv").write_text("order_id,customer_id\nORD1,CUST1\n")
+    with pytest.raises(ValueError, match="header"):
+        read_sales(spark, str(tmp_path / "short.csv"))
     sales = sales_frame(spark, {}).drop("phone")
     with pytest.raises(ValueError, match="phone"):
         run_audit(sales, provinces, store.folder)

@@ -68,6 +68,25 @@ def test_compaction_keeps_the_rows_and_drops_the_history(spark, store):
     assert [folder[-2:] for folder in store.unused_folders(LATEST)] == ["v0", "v1", "v2"]
 
 
+def test_compacting_a_few_changes_leaves_the_bulk_alone(spark, store):
+    bulk = [(f"k{n}", 0) for n in range(20)]
+    for name, rows in ("bulk", bulk), ("v1", [("k1", 1), ("new", 1)]), ("v2", [("k1", 2)]):
+        store.commit(name, {LATEST: frame(spark, SCHEMA, rows)})
+    store.compact(LATEST, max_parts=2)
+    store.commit("v3", {LATEST: frame(spark, SCHEMA, [("new", 3)])})
+    assert rows_of(store.read(LATEST)) == sorted((dict(bulk) | {"k1": 2, "new": 3}).items())
+    assert [folder[-2:] for folder in store.unused_folders(LATEST)] == ["v1", "v2"]
+
+
+def test_names_are_listed_whatever_they_hold(spark, tmp_path):
+    folder, names = tmp_path / "a, b", ["x,y", "z 1", "{e}"]
+    folder.mkdir()
+    assert files.list_names(spark, str(folder)) == []
+    for name in names:
+        (folder / name).touch()
+    assert files.list_names(spark, str(folder)) == names
+
+
 def test_a_batch_name_cannot_leave_the_store(store):
     with pytest.raises(ValueError, match="batch name"):
         store.commit("../elsewhere")
