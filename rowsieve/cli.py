@@ -203,8 +203,9 @@ def _recall(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
 @command("stream-route", *STREAM_OPTIONS, "--input", "--lookups", "--cutoff")
 def _stream_route(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Validate arriving orders, with the input's price ceiling, and route them."""
-    rules = _provinces(spark, args), price_ceiling(read_sales(spark, args.input)), args.cutoff
-    routing.start(*_stream(spark, args), *rules, interval=args.interval).awaitTermination()
+    feed, store = _stream(spark, args)
+    provinces, ceiling = _provinces(spark, args), price_ceiling(read_sales(spark, args.input))
+    routing.start(feed, store, provinces, ceiling, args.cutoff, args.interval).awaitTermination()
     return []
 
 

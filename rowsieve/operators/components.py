@@ -76,11 +76,12 @@ def _inspect(edges: DataFrame) -> tuple[bool, HotKeys]:
     """Whether the edges form stars, and which nodes have very many of them."""
     ends = _both_ways(edges)
     degrees = ends.groupBy("node").agg(
-        F.count("*").alias("degree"), F.bool_or(F.expr("other < node")).alias("is_leaf")
+        F.count("*").alias("degree"), F.bool_or(F.expr("other < node")).alias("has_lower")
     )
+    # In a star, a node that has a lower neighbour has no other.
+    unsettled = degrees.where("has_lower AND degree > 1")
     settled, hubs = run_together(
-        edges.sparkSession,
-        [degrees.where("is_leaf AND degree > 1").isEmpty, lambda: find_hot_keys(ends, ["node"])],
+        edges.sparkSession, [unsettled.isEmpty, lambda: find_hot_keys(ends, ["node"])]
     )
     return settled, hubs
 

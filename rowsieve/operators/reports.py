@@ -32,8 +32,7 @@ def rows_where(condition: Column) -> Column:
 
 def check_summary(flagged: DataFrame, issues: Sequence[Issue]) -> DataFrame:
     """One row per check with its severity and the number of codes it gave out, largest first."""
-    per_code = _rows_per_code(issues)
-    counts = tally(flagged).agg(per_code.alias("per_code"))
+    counts = tally(flagged).agg(_rows_per_code(issues).alias("per_code"))
     checks = map_of({issue.code: issue.check_name for issue in issues})
     by_severity = sorted(issues, key=lambda issue: issue.severity)
     worst = map_of({issue.check_name: issue.severity.name for issue in by_severity})
@@ -68,12 +67,10 @@ def weighted_score(
     flagged: DataFrame, issues: Sequence[Issue], penalties: Mapping[Severity, Decimal] = PENALTIES
 ) -> DataFrame:
     """100 less the mean penalty per row in percent, not below 0. A row pays for each issue."""
-    costs = map_of({issue.code: str(penalties[issue.severity]) for issue in issues})
-    codes = tally(flagged).select("count", F.posexplode_outer(issue_codes()).alias("nth", "code"))
-    cost = F.try_element_at(costs, "code").cast("decimal(12,6)") * F.col("count")
-    totals = codes.agg(
-        rows_where(F.coalesce("nth", F.lit(0)) == 0).alias("n_total"),
-        F.coalesce(F.sum(cost).cast("double"), F.lit(0.0)).alias("penalty"),
+    costs = (rows_where(has_issue(issue)) * penalties[issue.severity] for issue in issues)
+    totals = tally(flagged).agg(
+        rows_where(F.lit(True)).alias("n_total"),
+        sum(costs, F.lit(0)).cast("double").alias("penalty"),
     )
     score = F.greatest(100 * (1 - F.try_divide("penalty", "n_total")), F.lit(0.0))
     return totals.withColumn("score", F.when(F.col("n_total") > 0, score))
@@ -81,6 +78,7 @@ def weighted_score(
 
 def issue_spread(flagged: DataFrame, by: str) -> DataFrame:
     """Per group and code: ``n_affected`` of the group's ``n_rows``, and that as ``pct``."""
+    # The window sees one row per combination of issues, however large the group is.
     sized = tally(flagged, [by]).withColumn("n_rows", F.sum("count").over(Window.partitionBy(by)))
     return (
         sized.withColumn("issue_code", F.explode(issue_codes()))

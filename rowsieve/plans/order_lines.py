@@ -21,7 +21,7 @@ def line_rules() -> list[Rule]:
         checks.check_positive_numeric(_issue("invalid_quantity"), quantity),
         checks.check_positive(_issue("invalid_price"), price),
         checks.check_range(_issue("invalid_discount"), discount, 0, 1),
-        checks.check_required(_issue("orphan_order"), "no_customer"),
+        checks.check_required(_issue("orphan_order"), "has_order"),
         Rule(_issue("orphan_customer"), F.col("no_customer")),
         checks.check_date_order(_issue("ship_before_order"), "order_day", F.to_date("l_shipdate")),
     ]
@@ -34,7 +34,10 @@ def validate_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame) ->
     """
     vetted = checks.with_orphan_flag(orders, "o_custkey", customers, "c_custkey", "no_customer")
     parents = vetted.selectExpr(
-        "o_orderkey AS l_orderkey", "to_date(o_orderdate) AS order_day", "no_customer"
+        "o_orderkey AS l_orderkey",
+        "to_date(o_orderdate) AS order_day",
+        "true AS has_order",
+        "no_customer",
     )
     rules = line_rules()
     per_line = (

@@ -152,12 +152,24 @@ def repair_trail(
 
 
 def revenue_at_stake(routed: DataFrame) -> DataFrame:
-    """Billed revenue per category and disposition, and its share of the category's total."""
+    """Billed revenue per category and disposition, and its share of the category's total.
+
+    Amounts of whole cents are added as cents. Their sum is then the same in any order, and exactly
+    0 where refunds cancel the sales.
+    """
+    amount = F.col("amount")
+    cents = F.rint(amount * 100)
+    whole = cents / 100 == amount
     billed = routed.withColumn("amount", parse_number("revenue"))
     totals = billed.groupBy("category", "disposition").agg(
         F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("amount")).alias("n_unreadable"),
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_revenue"),
+        F.count_if(amount.isNull()).alias("n_unreadable"),
+        F.sum(F.when(whole, cents).otherwise(0)).alias("cents"),
+        F.sum(F.when(~whole, amount).otherwise(0)).alias("rest"),
     )
-    whole = F.sum("total_revenue").over(Window.partitionBy("category"))
-    return totals.withColumn("pct_of_category", F.try_divide(100 * F.col("total_revenue"), whole))
+    # By now a category has at most three rows.
+    category = Window.partitionBy("category")
+    revenue = F.col("cents") / 100 + F.col("rest")
+    of_category = F.sum("cents").over(category) / 100 + F.sum("rest").over(category)
+    shares = {"total_revenue": revenue, "pct_of_category": 100 * F.try_divide(revenue, of_category)}
+    return totals.withColumns(shares).drop("cents", "rest")

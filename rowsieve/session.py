@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # The JVM never compiles a longer method. Past this size Spark splits a large rule set's code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Iterations and micro-batches reuse more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression triples the time to build a rule set.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -87,6 +87,12 @@ def test_repair_can_create_duplicates_and_missing_values(spark):
     assert figures["Duplicates"] == figures["Missing Values"] == [0, 1]
 
 
+def test_refunds_that_cancel_the_sales_leave_no_share(spark):
+    sales = sales_frame(spark, *({"revenue": text} for text in ("0.10", "0.20", "-0.30", "n/a")))
+    totals = repair.revenue_at_stake(repair.route_sales(sales))
+    assert rows_of(totals) == [("Audio", "kept", 4, 1, 0.0, None)]
+
+
 @pytest.mark.parametrize(
     ("prices", "ceiling"),
     [(["10"] * 199 + ["100"], 30.0), (["10"] * 195 + ["100000"] * 5, 300_000.0)],
