@@ -9,9 +9,9 @@ import math
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import date_literal, map_of
@@ -28,7 +28,7 @@ TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 DEFAULT_SPLIT_DAY = date(2024, 1, 1)
 
 # A ridge penalty, divided by the number of verdicts, holds back signals seen only a few times.
-_RIDGE = 2.5
+RIDGE = 2.5
 # Rounding hides the order in which tasks' sums are added, so a rerun gives the same scores.
 _WEIGHT_PLACES, _PROBABILITY_PLACES = 3, 6
 
@@ -57,14 +57,17 @@ class TriageModel:
         if not (n_rejected and n_accepted and signals):
             return cls(math.log((n_rejected + 1) / (n_accepted + 1)), {})
         encoder = CountVectorizerModel.from_vocabulary(signals, "signals", "features", binary=True)
-        learner = GeneralizedLinearRegression(
-            family="binomial", weightCol="count", regParam=_RIDGE / n_verdicts, tol=1e-4
-        )
+        learner = LogisticRegression(weightCol="count", regParam=RIDGE / n_verdicts)
         fitted = learner.fit(encoder.transform(examples).withColumn("label", rejected.cast("int")))
         weights = (round(float(weight), _WEIGHT_PLACES) for weight in fitted.coefficients.toArray())
         intercept = round(fitted.intercept, _WEIGHT_PLACES)
         return cls(intercept, dict(zip(signals, weights, strict=True)))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per ``signal`` with its ``weight``; the intercept has the empty signal."""
+        weights = map_of({"": self.intercept, **self.weights})
+        return spark.range(1, numPartitions=1).select(F.explode(weights).alias("signal", "weight"))
+
     def probability(self) -> Column:
         """The chance that a row with these ``issues`` is rejected."""
         weights = map_of(self.weights).cast("map<string,double>")
@@ -87,7 +90,7 @@ def triage_rows(
     """Train on the verdicts given before ``split_day``, score every row and test on the rest.
 
     Returns the scores and their quality on the test rows, as stored in ``output/scores`` and
-    ``output/quality``.
+    ``output/quality``. ``output/weights`` shows what drives the scores.
     """
     use = (
         F.when(F.isnull("rejected"), UNLABELLED)
@@ -101,6 +104,7 @@ def triage_rows(
         model = TriageModel.fit(rows.where(F.col("label_use") == TRAIN))
         scored = rows.withColumn("reject_probability", model.probability())
         scores = store_table(scored, f"{output}/scores")
+    store_table(model.as_table(sales.sparkSession), f"{output}/weights")
     return scores, store_table(held_out_quality(scores), f"{output}/quality")
 
 

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` holds every distinct value in one task. Here each pass counts the values
 into a fixed number of ordered bins, and the next pass looks only inside the bins that hold a
-wanted position. Prices need two passes, and no set of doubles needs more than six.
+wanted position. Prices usually need two passes, and no set of doubles needs more than six.
 
 Results are fractions. A double stands for its shortest decimal text, so ``0.1`` is one tenth and
 derived limits, such as three times a quantile, carry no binary rounding error.

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -95,6 +96,22 @@ def test_triage_predicts_held_out_verdicts_and_reports_how_well(triaged):
     assert rows_of(quality) == [pytest.approx((len(tested), area, error, baseline))]
 
 
+def test_weights_equal_those_found_by_plain_gradient_descent(spark):
+    counts = {("", False): 900, ("", True): 100, ("BAD", False): 500, ("BAD", True): 500}
+    rows = [(f"ALWAYS|{signal}", verdict) for signal, verdict in Counter(counts).elements()]
+    model = triage.TriageModel.fit(frame(spark, "issues string, rejected boolean", rows))
+
+    inputs = np.array([[1, signal == "BAD"] for signal, _ in counts], dtype=float)
+    verdicts, sizes = np.array([verdict for _, verdict in counts]), np.array([*counts.values()])
+    penalty = np.array([0, triage.RIDGE * np.cov(inputs[:, 1], aweights=sizes)])
+    best = np.zeros(2)
+    for _ in range(5000):
+        errors = 1 / (1 + np.exp(-inputs @ best)) - verdicts
+        best -= (inputs.T @ (sizes * errors) + penalty * best) / sizes.sum()
+    weights = dict(rows_of(model.as_table(spark)))
+    assert weights == pytest.approx({"": best[0], "BAD": best[1]}, abs=0.002)
+
+
 def test_later_verdicts_influence_no_score(run_triage, triaged):
     flip_later = F.col("rejected") != (F.year("reviewed_at") >= 2024)
     rerun, _ = run_triage(lambda verdicts: verdicts.withColumn("rejected", flip_later))

@@ -97,3 +97,10 @@ def test_declared_rules_name_each_violating_row(spark, monkeypatch):
     df = frame(spark, "row_id int, n string", enumerate(["2", "2", None, None, "1", "x"]))
     found = rule_table.DeclaredRules.compile(table, ["n"]).violations(df, "row_id")
     assert rows_of(found) == [(1, 2), (2, 1), (3, 1), (4, 3), (5, 3)]
+
+
+def test_too_many_declared_rules_are_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(rule_table, "MAX_RULES", 2)
+    table = spark.range(3).selectExpr("id AS rule_id", "'n' AS column_name", "true AS enabled")
+    with pytest.raises(ValueError, match="over 2 rules"):
+        rule_table.DeclaredRules.compile(table, ["n"])

@@ -107,3 +107,20 @@ def test_a_replay_takes_several_batches(spark, small, store):
     feed = replay_feed(spark, str(Path(small) / "sales_feed.parquet"))
     dashboard.start(feed, store).awaitTermination()
     assert len(store.batches()) > 1
+
+
+def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark, store, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    settings = spark.conf.getAll
+    query = dashboard.start(read_feed(spark, str(inbox), 1), store, interval="200 milliseconds")
+    try:
+        pq.write_table(arrow_table(FEED_SCHEMA, FIRST_DELIVERY), inbox / ".arriving")
+        (inbox / ".arriving").rename(inbox / "first.parquet")
+        query.processAllAvailable()
+        assert rows_of(dashboard.result(store), "n_messages") == [(2,)]
+        assert query.isActive
+    finally:
+        query.stop()
+    assert list(Path(store.folder).glob("_checkpoint/state/*/*/1.changelog"))
+    assert spark.conf.getAll == settings
