@@ -21,7 +21,7 @@ from rowsieve.functions.numeric import clamp
 from rowsieve.functions.text import matches
 from rowsieve.operators.components import connected_components
 from rowsieve.operators.duplicates import with_first
-from rowsieve.operators.skew import lookup_join
+from rowsieve.operators.skew import catalogue_join, lookup_join
 from rowsieve.plans.customers import valid_contact
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import EMAIL_PATTERN
@@ -32,6 +32,8 @@ from rowsieve.sources.workspace import Scratch, materialize
 MIN_TRUST = 0.8
 # In shorter names one letter often makes another name, so they must be identical.
 MIN_LETTERS_FOR_TYPO = 6
+# An id saved under more names is a shared account, and would chain all its users together.
+MAX_NAMES_PER_PERSON = 10
 CONTACT_FIELDS = ("email", "phone")
 PROFILE_FIELDS = ("customer_name", *CONTACT_FIELDS, "province")
 EVIDENCE = ("field", "crowd", "same_name")
@@ -46,9 +48,10 @@ def link_customers(customers: DataFrame, provinces: Provinces) -> DataFrame:
     """One row per ``customer_id``: its ``person_id``, that person's ``n_ids`` and best record."""
     records = materialize(tidy_records(customers, provinces), "customer-records")
     with Scratch(customers.sparkSession, "linkage") as scratch:
-        candidates = scratch.materialize(candidate_links(records, scratch))
+        personal = _personal_records(records, scratch)
+        candidates = scratch.materialize(candidate_links(personal, scratch))
         # One row per kind of evidence: two contact types, 32 crowd sizes, two kinds of name.
-        trusted = learn_trust(candidates, records).where(F.col("trust") >= MIN_TRUST)
+        trusted = learn_trust(candidates, personal).where(F.col("trust") >= MIN_TRUST)
         links = candidates.join(F.broadcast(trusted), list(EVIDENCE), "left_semi")
         clusters = connected_components(
             records.select("customer_id").distinct(), links.select("customer_id", "anchor_id")
@@ -146,6 +149,12 @@ def best_records(records: DataFrame) -> DataFrame:
     )
 
 
+def _personal_records(records: DataFrame, scratch: Scratch) -> DataFrame:
+    names = records.groupBy("customer_id").agg(F.count_distinct("name_key").alias("n_names"))
+    shared_accounts = scratch.materialize(names.where(F.col("n_names") > MAX_NAMES_PER_PERSON))
+    return catalogue_join(records, shared_accounts, ["customer_id"]).where("n_names IS NULL")
+
+
 def _agreement(records: DataFrame, *group: str) -> float | None:
     """The chance that two records of a group name the same province, from counts alone."""
     n = F.col("count").cast("double")

@@ -2,6 +2,7 @@
 
 The model is additive in the logarithm of the price: a level per product, a step at each volume
 tier, and a trend over time. An unseen product gets its category's level, or else the overall one.
+No expected price lies outside the range of those learned from.
 """
 
 from dataclasses import dataclass
@@ -52,6 +53,7 @@ class PriceModel:
     product_levels: DataFrame
     category_levels: DataFrame
     overall_level: float
+    log_price_range: tuple[float, float]
 
     @classmethod
     def fit(cls, trusted: DataFrame) -> "PriceModel":
@@ -74,10 +76,12 @@ class PriceModel:
                 return materialize(cells.groupBy(key).agg(level.alias(f"{key}_level")), "prices")
 
             per_key = [partial(levels, key) for key in ("product_name", "category")]
-            products, categories, (overall,) = run_together(
-                trusted.sparkSession, [*per_key, cells.agg(level).first]
+            overall = cells.agg(level, F.min("log_price"), F.max("log_price"))
+            products, categories, figures = run_together(
+                trusted.sparkSession, [*per_key, overall.first]
             )
-        return cls(effects, products, categories, overall or 0.0)
+        overall_level, lowest, highest = (figure or 0.0 for figure in figures)
+        return cls(effects, products, categories, overall_level, (lowest, highest))
 
     def score(self, sales: DataFrame, factor: float = ANOMALY_FACTOR) -> DataFrame:
         """Per raw row with a price above 0: the price to expect, and whether it is far off."""
@@ -94,9 +98,12 @@ class PriceModel:
         with_levels = catalogue_join(with_product, self.category_levels, ["category"])
         level = F.coalesce("product_name_level", "category_level", F.lit(self.overall_level))
         price, expected = F.col("price"), F.col("expected_price")
-        return with_levels.select(
-            "row_id", "price", F.exp(level + effect).alias("expected_price")
-        ).withColumn("is_anomaly", (price > factor * expected) | (price < expected / factor))
+        bounded = F.exp(clamp("log_price", *self.log_price_range))
+        return (
+            with_levels.withColumn("log_price", level + effect)
+            .select("row_id", "price", bounded.alias("expected_price"))
+            .withColumn("is_anomaly", (price > factor * expected) | (price < expected / factor))
+        )
 
 
 def _month(day: Column) -> Column:

@@ -65,6 +65,18 @@ def test_the_price_model_recovers_tiers_and_trend(spark):
     assert column_of(scored, "is_anomaly") == [True, False, True, True]
 
 
+def test_a_wild_trend_cannot_carry_a_price_out_of_the_known_range(spark):
+    trusted = [
+        ("Pen", "Office", 1, date(2022, 1, 1), Decimal("0.01")),
+        ("Pen", "Office", 1, date(2022, 2, 1), Decimal("9999")),
+        ("Amp", "Audio", 1, date(9000, 1, 1), Decimal("5")),
+    ]
+    late_pen = {"product_name": "Pen", "order_date": "8000-01-01"}
+    sales = sales_frame(spark, late_pen, {"product_name": "Amp"})
+    scored = PriceModel.fit(frame(spark, TRUSTED, trusted)).score(sales)
+    assert column_of(scored, "expected_price") == pytest.approx([9999, 0.01])
+
+
 @pytest.fixture(scope="module")
 def run_triage(spark, medium, provinces, tmp_path_factory):
     sales, verdicts = (read_table(spark, medium, name) for name in ("sales_raw", "review_labels"))
@@ -163,6 +175,16 @@ def test_one_persons_ids_are_merged_into_the_best_record(spark, provinces):
     ]
 
 
+def test_a_shared_account_does_not_chain_its_users_together(spark, provinces):
+    rows = [
+        (customer_id, f"Visitor {letter * 2}{number}", f"{letter}@shop.test", None, "Yukon")
+        for number, letter in enumerate("abcdefghijkl")
+        for customer_id in ("COUNTER", letter)
+    ]
+    linked = link_customers(customers_frame(spark, rows), provinces)
+    assert rows_of(linked, "n_ids") == [(1,)] * 13
+
+
 def test_trust_in_a_crowded_contact_is_learned(spark, provinces):
     """The big office's namesakes are people who signed up twice; the filler phone's are not."""
     dice, rows, truth = random.Random(29), [], {}
