@@ -111,6 +111,18 @@ def odd_sales() -> list[dict]:
     return sales
 
 
+def scrambled_sales(n: int, seed: int) -> list[dict]:
+    """Sales with several odd values each, on so few order ids that keys often collide."""
+    dice = random.Random(seed)
+
+    def cell(column: str, usual: str) -> str | None:
+        odd = [None, "", " ", *(v for v in ODD_VALUES.get(column, []) if len(v) < 100)]
+        return dice.choice(odd) if dice.random() < 0.25 else usual
+
+    templates = ({**VALID_SALE, "order_id": f"MIX{dice.randrange(n // 4)}"} for _ in range(n))
+    return [{column: cell(column, usual) for column, usual in row.items()} for row in templates]
+
+
 def write_hostile(source: str, target: Path) -> str:
     """A copy of a data folder with odd rows and hot keys added, in no particular row order."""
     extra = _extra_rows()
@@ -132,11 +144,12 @@ def write_empty(source: str, target: Path) -> str:
 
 def _extra_rows() -> dict[str, list[dict]]:
     sales = odd_sales()
-    raw = _numbered("row_id", sales)
-    lines = [*ODD_LINES, *[",".join(VALID_SALE.values())] * HOT_ROWS]
+    raw = _numbered("row_id", [*sales, *scrambled_sales(1500, seed=4)])
+    exported = [*scrambled_sales(800, seed=5), *[VALID_SALE] * HOT_ROWS]
+    lines = [*ODD_LINES, *(",".join(value or "" for value in row.values()) for row in exported)]
     return {
         "sales_raw": raw,
-        "sales_feed": _odd_messages(sales),
+        "sales_feed": _odd_messages([*sales, *scrambled_sales(1500, seed=6)]),
         "sales_export_lines": _numbered(
             "line_id",
             [
@@ -208,9 +221,15 @@ def _odd_corrections(raw: list[dict]) -> list[dict]:
         [("order_date", "2030-01-01", NOON)],
     ]
     free = [row["row_id"] for row in raw if row["unit_price"] in ("0", "-0", "-3.5")]
+    dice = random.Random(7)
+    scattered = [
+        (dice.choice(raw[-1500:])["row_id"], [(*cell, dice.choice([NOON, later]))])
+        for sale in scrambled_sales(400, seed=8)
+        for cell in sale.items()
+    ]
     rows = [
         {"row_id": row_id, "column_name": column, "new_value": value, "corrected_at": time}
-        for row_id, row_edits in [*zip(free, edits, strict=True), (-1, edits[0])]
+        for row_id, row_edits in [*zip(free, edits), (-1, edits[0]), *scattered]
         for column, value, time in row_edits
     ]
     return _numbered("correction_id", rows)
