@@ -14,6 +14,7 @@ from rowsieve.jobs import (
     dirty_set,
     order_load,
     order_upsert,
+    profile_sales,
     quality_run,
     quarantine,
     reconciliation,
@@ -108,6 +109,13 @@ def _audit(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     return [sizes]
 
 
+@command("profile", "--input", "--output", "--lookups", "--cutoff")
+def _profile(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
+    """Profile missing values, province spellings and prices, and what repair would change."""
+    sales, provinces = read_sales(spark, args.input), _provinces(spark, args)
+    return profile_sales.write_profiles(sales, provinces, args.output, args.cutoff).values()
+
+
 @command("quality-run", "--input", "--output", "--lookups", "--cutoff", "--stop-after")
 def _quality_run(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Validate and clean in one run that resumes where it stopped."""

@@ -3,21 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.functions.parsing import parse_date, parse_number
-from rowsieve.functions.text import strip
-from rowsieve.operators import distribution, profile, sketches
+from rowsieve.functions.parsing import parse_date
+from rowsieve.operators import profile, sketches
 from rowsieve.operators.drift import weekly_drift
-from rowsieve.plans import audit, validation
+from rowsieve.plans import profiles, validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import SALES_COLUMNS, distinct_messages
 from rowsieve.sources.tables import read_table
 
-MAX_PLAUSIBLE_PRICE, PRICE_BINS = 2000, 50
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
 IDENTIFYING_COLUMNS = ("order_id", "customer_id", "customer_name", "email", "phone")
 SUSPICIOUS_SHARE = 0.002
 DRIFT_COLUMNS = ("province", "category", "status", "discount_pct", "sales_rep")
-MAX_SPELLING_DISTANCE = 2
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,40 +33,30 @@ def completeness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent province spellings, and whether each is canonical."""
     sales = read_table(spark, data_dir, "sales_raw")
-    spellings = audit.province_spellings(sales, Provinces.read(spark, data_dir))
-    return spellings.orderBy(F.desc("n_rows"), "province").limit(audit.TOP_N)
+    return profiles.top_provinces(sales, Provinces.read(spark, data_dir))
 
 
 def suggest_province_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose lookup entries by matching unknown spellings to the nearest canonical name."""
-    vocabulary = Provinces.read(spark, data_dir).for_validation
-    spelled = read_table(spark, data_dir, "sales_raw").select(strip("province").alias("spelling"))
-    resolved = vocabulary.resolve(spelled, "spelling", "canonical")
-    unresolved = resolved.where("canonical IS NULL AND spelling <> ''")
-    unknown = profile.value_counts(unresolved, "spelling", "occurrences")
-    return vocabulary.suggest(unknown, MAX_SPELLING_DISTANCE).selectExpr(
-        "spelling", "occurrences", "suggestion AS suggested_province", "distance"
-    )
+    sales = read_table(spark, data_dir, "sales_raw")
+    return profiles.alias_suggestions(sales, Provinces.read(spark, data_dir))
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count plausible unit prices in 50 equal bins."""
-    price = F.col("price")
-    plausible = F.when((price > 0) & (price < MAX_PLAUSIBLE_PRICE), price)
-    return distribution.histogram(_priced(spark, data_dir), plausible, PRICE_BINS)
+    return profiles.price_histogram(read_table(spark, data_dir, "sales_raw"))
 
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles, whiskers and the outlier count of the positive unit prices."""
-    price = F.col("price")
-    box = distribution.box_stats(_priced(spark, data_dir), F.when(price > 0, price))
-    return box.withColumnRenamed("n_values", "n_prices")
+    return profiles.price_box(read_table(spark, data_dir, "sales_raw"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price quartiles and the outliers they imply, overall and per category."""
+    priced = validation.with_price(read_table(spark, data_dir, "sales_raw"))
     estimates = sketches.quantiles_by_group(
-        _priced(spark, data_dir), "price", "category", PRICE_QUANTILES, validation.OUTLIER_FACTOR
+        priced, "price_num", "category", PRICE_QUANTILES, validation.OUTLIER_FACTOR
     )
     return estimates.withColumnRenamed("n_values", "n_prices")
 
@@ -92,7 +79,3 @@ def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     features = {**{column: F.col(column) for column in DRIFT_COLUMNS}, "phone": F.isnull("phone")}
     drift = weekly_drift(messages, baseline, features, F.to_date("received_at"))
     return drift.withColumnRenamed("n_rows", "n_messages")
-
-
-def _priced(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sales_raw").withColumn("price", parse_number("unit_price"))

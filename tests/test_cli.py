@@ -56,6 +56,7 @@ def test_a_job_commits_to_its_folder(small, store, tmp_path, arguments):
     ("arguments", "reported"),
     [
         ("recall --trusted {0}/sales_trusted.parquet", "bad_email"),
+        ("profile --input {0}/sales_raw.parquet", "(?s)n_missing.*bin_no.*whisker_lo.*n_after"),
         ("triage --input {0}/sales_raw.parquet --verdicts {0}/review_labels.parquet", "roc_auc"),
         (
             "check-rules --table {0}/sales_trusted.parquet --id-column sale_id "
@@ -63,7 +64,7 @@ def test_a_job_commits_to_its_folder(small, store, tmp_path, arguments):
             "PRICE_FLOOR +.CRITICAL.passed",
         ),
     ],
-    ids=["recall", "triage", "check-rules"],
+    ids=["recall", "profile", "triage", "check-rules"],
 )
 def test_a_job_prints_its_report(spark, small, tmp_path, capsys, arguments, reported):
     main([*arguments.format(small).split(), "--output", str(tmp_path)])
