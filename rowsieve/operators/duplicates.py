@@ -101,7 +101,7 @@ def _number_by_slice(df: DataFrame, keys: Sequence[str], order_by: str, n_keys:
     """Number huge groups: cut them into even ranges, number each and add the rows before it."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-    sample = df.select(order_by).sample(SAMPLE_FRACTION, seed=0)
+    sample = df.select(order_by).sample(fraction=SAMPLE_FRACTION, seed=0)
     steps = [step / n_slices for step in range(1, n_slices)]
     cuts = sorted(set(sample.approxQuantile(order_by, steps, 0.25 / n_slices)))
     sliced = with_bucket(df, F.col(order_by), cuts, "_slice")
@@ -119,7 +119,7 @@ def _number_by_slice(df: DataFrame, keys: Sequence[str], order_by: str, n_keys:
     if n_keys * n_slices <= MAX_BROADCAST_SLICES:
         offsets = F.broadcast(offsets)
     place = F.row_number().over(Window.partitionBy("_slice", *keys).orderBy(order_by))
-    placed = sliced.repartition(partitions, "_slice").withColumn("occurrence", place)
+    placed = sliced.repartitionById(partitions, "_slice").withColumn("occurrence", place)
     joined = null_safe_join(placed, offsets, [*keys, "_slice"], "inner")
     return joined.withColumn("occurrence", F.expr("_before + occurrence")).drop("_slice", "_before")
 

@@ -43,7 +43,7 @@ class HotKeys:
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the keys of a 1% sample, reading only the key columns."""
-    sample = df.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    sample = df.select(*keys).sample(fraction=SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     frequent = counts.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("count"))
     sizes = dict(frequent.take(MAX_HOT_KEYS + 1))

@@ -61,6 +61,13 @@ def test_only_crowded_keys_are_hot(skewed):
     assert not find_hot_keys(skewed, ["row_id"])
 
 
+def test_keys_near_the_threshold_are_judged_alike_every_time(spark):
+    borderline = spark.range(100_000).selectExpr("id % 50 AS key")
+    first, second = (find_hot_keys(borderline, ["key"]) for _ in range(2))
+    assert 0 < len(first.hashes) < 50
+    assert first == second
+
+
 def test_keep_first_thins_out_copies_before_the_shuffle(skewed, groups):
     firsts = duplicates.keep_first(skewed, ["a", "b"], ["row_id"])
     assert rows_of(firsts, "row_id") == sorted((group[0],) for group in groups)

@@ -18,6 +18,8 @@ ORDINARY = [
     ("1", "10.10", "5", "9.58"),
     ("-1", "10.10", "5", "-9.58"),
     ("1", "1.005", "0", "1.02"),
+    ("1", "1.005", "0", "0.9999"),
+    ("9999", "999999.005", "0", "9998990050.9899"),
     ("1e1", "950e-2", ".15", "0"),
     ("99999999.9999", "9999999999.9999", "-99999.9999", "99999999999999.9999"),
 ]
