@@ -37,7 +37,7 @@ def run_audit(
     raw = ensure_table(spark, f"{table_prefix}_raw", f"{output}/raw", lambda: landed)
 
     def store(section: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return _size(name, section, store_table(build(raw), f"{output}/{name}"))
+        return _size(name, section, store_table(build(raw), f"{output}/{name}", replace=True))
 
     def remediate() -> DataFrame:
         name, build = "build_clean_table", partial(audit.clean_table, raw, provinces, cutoff)

@@ -20,7 +20,7 @@ def write_dirty_set(
     """Write the data set and return its answer key, the dirty rows with their ``faults``.
 
     ``output`` gets ``dirty`` (CSV, shuffled, with nothing that gives a fault away), ``clean``
-    (CSV), ``fault_counts`` (CSV) and ``answer_key`` (Parquet). A rerun replaces them.
+    (CSV), ``fault_counts`` (CSV) and ``answer_key`` (Parquet). None of them may exist yet.
     """
     dirty = store_table(sales_faults.dirty_copy(trusted, aliases, seed), f"{output}/answer_key")
     shuffled = dirty.orderBy("shuffle_key").select(*SALES_COLUMNS)

@@ -42,7 +42,7 @@ class ValidationOutputs:
 
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace one output."""
-        csv.write_csv(conform(rows, OUTPUT_SCHEMAS[name]), f"{self.folder}/{name}")
+        csv.write_csv(conform(rows, OUTPUT_SCHEMAS[name]), f"{self.folder}/{name}", replace=True)
 
     def read(self, name: str) -> DataFrame:
         """One output, as written."""

@@ -24,7 +24,7 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the raw table as CSV with its faults intact, and return what the files hold."""
     sales = read_table(spark, data_dir, "sales_raw").select(*RAW_COLUMNS)
     folder = new_folder(spark, "export")
-    csv.write_csv(sales, folder)
+    csv.write_csv(sales, folder, replace=True)
     return csv.read_csv(spark, folder, sales.schema)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from rowsieve.functions.text import matches
 from rowsieve.operators.skew import broadcast_if_small
-from rowsieve.sources.files import require_replaceable
+from rowsieve.sources.files import save_mode
 from rowsieve.sources.workspace import Materializer
 
 # The ways in which exports spell a missing value.
@@ -36,13 +36,13 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, folder: str) -> None:
-    """Write UTF-8 files with a header and doubled inner quotes, in place of an earlier export.
+def write_csv(df: DataFrame, folder: str, replace: bool = False) -> None:
+    """Write UTF-8 files with a header and doubled inner quotes; ``replace`` an earlier export.
 
     Padding and line breaks are kept. Null and empty text are both written as an empty field.
     """
-    require_replaceable(df.sparkSession, folder)
-    df.write.options(**_DIALECT, emptyValue="").csv(folder, mode="overwrite")
+    mode = save_mode(df.sparkSession, folder, replace)
+    df.write.options(**_DIALECT, emptyValue="").csv(folder, mode=mode)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

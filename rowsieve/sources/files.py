@@ -44,10 +44,17 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse a place that holds anything but an earlier output of Spark, whole or cut short."""
-    if exists(spark, f"{folder}/{SUCCESS_MARKER}"):
-        return
-    for name in list_names(spark, folder):
-        if not name.startswith(("part-", "_temporary")):
+def save_mode(spark: SparkSession, folder: str, replace: bool) -> str:
+    """The mode in which to write to a folder, which must be absent or empty.
+
+    With ``replace`` it may also hold an earlier output of Spark, whole or cut short.
+    """
+    names = list_names(spark, folder)
+    if not names:
+        return "append"
+    if not replace:
+        raise FileExistsError(f"{folder} is in use; choose a new folder")
+    for name in names:
+        if not name.startswith(("part-", "_temporary", SUCCESS_MARKER)):
             raise FileExistsError(f"{folder} holds {name}, which isn't an earlier output")
+    return "overwrite"

@@ -20,10 +20,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str = "")
     return reader.parquet(table_path(data_dir, name))
 
 
-def store_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a frame as Parquet in place of the path's earlier table, and return what is stored."""
-    files.require_replaceable(df.sparkSession, path)
-    df.write.parquet(path, mode="overwrite")
+def store_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a frame as Parquet, on request in place of an earlier one; return what is stored."""
+    df.write.parquet(path, mode=files.save_mode(df.sparkSession, path, replace))
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

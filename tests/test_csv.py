@@ -69,7 +69,8 @@ def test_values_survive_a_round_trip(spark, tmp_path):
 
 def test_a_rerun_replaces_the_files_and_doubles_inner_quotes(spark, tmp_path):
     for rows in [(1, "old"), (2, "older")], [(3, 'a "b"')]:
-        csv.write_csv(frame(spark, "id int, a string", rows).coalesce(1), str(tmp_path / "out"))
+        df = frame(spark, "id int, a string", rows).coalesce(1)
+        csv.write_csv(df, str(tmp_path / "out"), replace=True)
     assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ['id,a\n3,"a ""b"""\n']
 
 
@@ -77,7 +78,7 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in tmp_path, tmp_path / "notes.txt":
         with pytest.raises(FileExistsError, match="notes.txt"):
-            csv.write_csv(spark.range(1), str(target))
+            csv.write_csv(spark.range(1), str(target), replace=True)
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.sources import files, workspace
 from rowsieve.sources.batches import Table
-from rowsieve.sources.tables import ensure_table
+from rowsieve.sources.tables import ensure_table, store_table
 from tests.support import frame, rows_of
 
 SCHEMA = "k string, v int"
@@ -29,10 +29,18 @@ def test_an_existing_table_is_left_alone(spark, tmp_path):
     assert rows_of(ensure_table(spark, unknown_to_the_catalog, path, pytest.fail)) == [("a", 1)]
 
 
+def test_an_earlier_table_is_replaced_only_on_request(spark, tmp_path):
+    stored = store_table(spark.range(1), str(tmp_path))
+    with pytest.raises(FileExistsError, match="in use"):
+        store_table(spark.range(2), str(tmp_path))
+    assert stored.count() == 1
+    assert store_table(spark.range(2), str(tmp_path), replace=True).count() == 2
+
+
 def test_a_failed_build_leaves_no_table(spark, tmp_path):
     name, path = workspace.new_table_name("retried"), str(tmp_path / "table")
     with pytest.raises(Exception, match="power cut"):
-        ensure_table(spark, name, path, lambda: doomed(spark.range(1)))
+        ensure_table(spark, name, path, lambda: doomed(spark.range(1, numPartitions=1)))
     assert not spark.catalog.tableExists(name)
     assert ensure_table(spark, name, path, lambda: spark.range(3)).count() == 3
 
