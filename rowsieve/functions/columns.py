@@ -4,7 +4,7 @@ import json
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = Column | str
@@ -42,3 +42,12 @@ def array_of(values: Sequence[object]) -> Column:
 def _from_json(texts: dict | list, kind: str) -> Column:
     """Spark folds this into a literal, which spares several calls into the JVM per text."""
     return F.from_json(F.lit(json.dumps(texts)), kind)
+
+
+def unused_name(df: DataFrame, stem: str) -> str:
+    """A name for a helper column that none of the frame's columns has, in any case."""
+    taken = {column.lower() for column in df.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

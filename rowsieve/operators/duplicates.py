@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowsieve.functions.columns import ColumnLike, as_column
+from rowsieve.functions.columns import ColumnLike, as_column, unused_name
 from rowsieve.operators.buckets import with_bucket
 from rowsieve.operators.skew import SAMPLE_FRACTION, HotKeys, find_hot_keys, null_safe_join
 
@@ -27,7 +27,8 @@ def keep_first(
     task's result is in key order, which stores well.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return df.withColumn("_place", place).where(f"_place <= {n}").drop("_place")
+    name = unused_name(df, "place")
+    return df.withColumn(name, place).where(F.col(name) <= n).drop(name)
 
 
 def with_first(
