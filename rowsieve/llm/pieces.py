@@ -15,6 +15,7 @@ An ordinary text is one chunk with both edges known, so it takes step 3 only and
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    flat_values,
-    objects,
-    row_ranges,
-    share,
-    text_slices,
-)
+from rowsieve.llm.arrays import flat_bytes, flat_values, objects, row_ranges, share, text_slices
 from rowsieve.llm.expressions import text_digest, whole_text
 from rowsieve.llm.lattice import Chunk, PieceLattice
 from rowsieve.llm.segments import SegmentEncoder
@@ -70,9 +63,14 @@ class PieceCodec:
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> Iterator[str]:
         """The text of each row of ids, without the space that encoding puts in front."""
         data, bounds = flat_bytes(self._surfaces.take(ids))
-        first_visible = np.searchsorted(bounds, bounds[offsets[:-1]], "right") - 1
-        for raw, first in zip(objects(binary_array(data, bounds[offsets])), first_visible):
-            yield _as_text(raw[1:] if raw and self._drops_space[ids[first]] else raw)
+        edges = bounds[offsets]
+        first_visible = np.searchsorted(bounds, edges[:-1], "right") - 1
+        # Bytes on the two sides of a control id don't form a character.
+        controls = bounds[:-1][bounds[:-1] == bounds[1:]]
+        for (start, end), first in zip(pairwise(edges.tolist()), first_visible.tolist()):
+            start += start < end and bool(self._drops_space[ids[first]])
+            inside = controls[slice(*controls.searchsorted([start, end]))]
+            yield "".join(_as_text(data[a:b].tobytes()) for a, b in pairwise([start, *inside, end]))
 
 
 def encode_pieces(
