@@ -22,6 +22,7 @@ from rowsieve.llm.arrays import (
     flat_bytes,
     flat_values,
     objects,
+    offsets_of,
     rows_of,
     run_offsets,
     share,
@@ -36,8 +37,8 @@ from rowsieve.sources.workspace import materialize
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\v\f\r"
-# Entropy is divided by its ceiling for this many tokens at most; beyond, it grows only slowly.
-ENTROPY_TOKENS = 256
+# Entropy grows with a text's length, so it is averaged over windows of this many tokens.
+ENTROPY_TOKENS = 64
 # A normal distribution's interquartile range, in standard deviations.
 QUARTILE_SPREAD = 1.349
 
@@ -45,6 +46,10 @@ QUARTILE_SPREAD = 1.349
 SCRIPT_STARTS = {
     0x0080: "none",
     0x00C0: "latin",
+    0x00D7: "none",
+    0x00D8: "latin",
+    0x00F7: "none",
+    0x00F8: "latin",
     0x02B0: "none",
     0x0370: "greek",
     0x0400: "cyrillic",
@@ -62,10 +67,11 @@ SCRIPT_STARTS = {
     0xAC00: "hangul",
     0xE000: "none",
 }
+SCRIPTS = tuple(dict.fromkeys(SCRIPT_STARTS.values()))
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "script string, chars_per_token double, chars_per_piece double, byte_share double, "
+    "script string, chars_per_token double, letters_per_piece double, byte_share double, "
     "token_entropy double"
 )
 
@@ -97,9 +103,9 @@ class QualityRules:
     min_group: int = 30
     bands: tuple[Band, ...] = (
         Band("chars_per_token", below=0.15, above=0.4),
-        Band("chars_per_piece", below=0.15, above=0.4),
+        Band("letters_per_piece", below=0.12, above=0.4),
         Band("byte_share", below=None, above=1.0, slack=0.05),
-        Band("token_entropy", below=0.2, above=None, deviations=3.0),
+        Band("token_entropy", below=0.07, above=None),
     )
 
 
@@ -107,8 +113,9 @@ def measure_quality(docs: DataFrame, tokens: SegmentEncoder, pieces: PieceCodec)
     """``doc_id``, ``lang``, ``digest`` (the text's MD5) and the ``MEASURES`` of every row.
 
     Words are split at ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
-    earlier line. ``byte_share`` leaves out the bytes of white space. A null or empty text measures
-    0 throughout. ``lang`` is null if the frame has none, and other columns are ignored.
+    earlier line. ``byte_share`` leaves out the bytes of white space, and ``token_entropy`` is 1 if
+    no window repeats a token. A null or empty text measures 0 throughout.
+    ``lang`` is null if the frame has none, and other columns are ignored.
     """
     shared = share(docs.sparkSession, (tokens, pieces))
 
@@ -172,6 +179,7 @@ def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
 def _measure(texts: pa.Array, tokens: SegmentEncoder, pieces: PieceCodec) -> pa.Array:
     data, offsets = flat_bytes(texts)
     chars = np.diff(offsets) - count_per_row(data & 0xC0 == 0x80, offsets)
+    letters = _letters_by_script(data, offsets)
     _, words, word_offsets = split_words(texts)
     token_ids, token_offsets = flat_values(tokens(texts))
     piece_ids, piece_offsets = flat_values(pieces.encode(texts))
@@ -183,9 +191,9 @@ def _measure(texts: pa.Array, tokens: SegmentEncoder, pieces: PieceCodec) -> pa.
         "n_symbols": count_per_row(_among(data, SYMBOLS), offsets),
         "n_dup_lines": np.array([_repeated_lines(text) for text in objects(texts.cast(pa.binary()))]),
         "n_repeat_words": _repeated_words(words, word_offsets),
-        "script": _main_script(data, offsets),
+        "script": np.array(SCRIPTS)[letters.argmax(axis=1)],
         "chars_per_token": chars / np.maximum(np.diff(token_offsets), 1),
-        "chars_per_piece": chars / n_pieces,
+        "letters_per_piece": letters.sum(axis=1) / n_pieces,
         "byte_share": count_per_row(_among(piece_ids, fallback), piece_offsets) / n_pieces,
         "token_entropy": _relative_entropy(token_ids, token_offsets),
     }
@@ -218,27 +226,33 @@ def _repeated_words(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return count_per_row(covered, offsets)
 
 
-def _main_script(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The script of most letters, or "none". UTF-8 keeps their order, and two bytes tell enough."""
+def _letters_by_script(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each text's letters in each of the ``SCRIPTS``. A character's first two bytes tell which."""
     prefixes = [int.from_bytes(chr(code).encode()[:2]) for code in SCRIPT_STARTS]
-    names = [*dict.fromkeys(SCRIPT_STARTS.values())]
-    numbers = np.array([names.index(name) for name in SCRIPT_STARTS.values()])
+    numbers = np.array([SCRIPTS.index(name) for name in SCRIPT_STARTS.values()])
     lead = np.flatnonzero(data >= 0xC2)
     stretch = np.searchsorted(prefixes, 256 * data[lead].astype(int) + data[lead + 1], "right") - 1
-    letters = np.zeros((len(offsets) - 1, len(names)), np.int64)
+    letters = np.zeros((len(offsets) - 1, len(SCRIPTS)), np.int64)
     np.add.at(letters, (np.searchsorted(offsets, lead, "right") - 1, numbers[stretch]), 1)
     lower = data | 0x20
     others = count_per_row((lower < ord("a")) | (lower > ord("z")), offsets)
-    letters[:, names.index("latin")] += np.diff(offsets) - others
-    letters[:, names.index("none")] = 0
-    return np.array(names)[letters.argmax(axis=1)]
+    letters[:, SCRIPTS.index("latin")] += np.diff(offsets) - others
+    letters[:, SCRIPTS.index("none")] = 0
+    return letters
 
 
 def _relative_entropy(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The mean over windows that cover each text; the last one overlaps, so that it is full."""
     totals = np.diff(offsets)
-    keys = np.sort(rows_of(offsets) << 32 | ids)
-    runs = run_offsets(keys)
-    rows = keys[runs[:-1]] >> 32
-    shares = np.diff(runs) / totals[rows]
-    bits = np.bincount(rows, -shares * np.log2(shares), len(totals))
-    return bits / np.log2(np.clip(totals, 2, ENTROPY_TOKENS))
+    first_window = offsets_of(-(-totals // ENTROPY_TOKENS))
+    text = rows_of(first_window)
+    sizes = np.minimum(totals, ENTROPY_TOKENS)[text]
+    skipped = np.minimum((np.arange(len(text)) - first_window[text]) * sizes, totals[text] - sizes)
+    bounds = offsets_of(sizes)
+    window = rows_of(bounds)
+    places = np.arange(len(window)) + (offsets[text] + skipped - bounds[:-1])[window]
+    runs = run_offsets(np.sort(window << 32 | ids[places]))
+    owner = window[runs[:-1]]
+    shares = np.diff(runs) / sizes[owner]
+    bits = np.bincount(text[owner], -shares * np.log2(shares), len(totals))
+    return bits / np.maximum(np.diff(first_window), 1) / np.log2(np.clip(totals, 2, ENTROPY_TOKENS))
