@@ -35,18 +35,17 @@ LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 
 OUTER_MARKS = string.punctuation + "¡¿«»‘’“”„…"
 _TRIPLES = "|".join(3 * letter for letter in string.ascii_lowercase)
-OBFUSCATED = rf"[a-z][013457@$!*]+[a-z]|^(?:[a-z][._-]){{2}}|{_TRIPLES}"
-STEM_CHARS = 5
+OBFUSCATED = rf"[a-z][013457@$!*]+[a-z]|(?:[a-z][._-]){{2}}[a-z]|{_TRIPLES}"
 NEAR_WORDS = 4
 BURST_WORDS = 100
-# A learned term counts as strong from this weight, the log odds that it adds.
-STRONG_WEIGHT = 3.5
+# A word is a hit from this weight on. The words of the seed lexicons all have it.
+HIT_WEIGHT = 0.7
 
 FEATURES = (
     "log_words",
     *(f"{name}_density" for name in SEED_LEXICONS),
-    "word_density",
-    "stem_density",
+    "weight_density",
+    "weight_mass",
     "top_weight",
     "hit_count",
     "hit_density",
@@ -64,22 +63,18 @@ FEATURES = (
 
 
 class Lexicon(NamedTuple):
-    """Learned terms, and their weights with one column per version of the lexicon.
-
-    A term is a word, or a word's first letters followed by a space.
-    """
+    """Learned words, and their weights from 0 to 1 with one column per version of the lexicon."""
 
     terms: pa.Array
     weights: np.ndarray
 
 
 def distinct_terms(texts: pa.Array) -> pa.Array:
-    """The list of each text's distinct terms."""
+    """The list of each text's distinct words, in their normal form."""
     spellings, codes, offsets = split_words(texts)
     words, _ = _normalize(spellings)
-    terms = pa.concat_arrays([words, _stems(words)]).dictionary_encode()
-    numbers = terms.indices.to_numpy().reshape(2, -1)[:, codes]
-    keys = np.sort(rows_of(offsets) << 32 | numbers, axis=None)
+    terms = words.dictionary_encode()
+    keys = np.sort(rows_of(offsets) << 32 | terms.indices.to_numpy()[codes])
     keys = keys[run_offsets(keys)[:-1]]
     starts = np.searchsorted(keys >> 32, np.arange(len(offsets)))
     return list_array(terms.dictionary.take(keys & 2**32 - 1), starts)
@@ -88,7 +83,8 @@ def distinct_terms(texts: pa.Array) -> pa.Array:
 def dense_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> np.ndarray:
     """A row of ``FEATURES`` per text, with the version of the lexicon named for it.
 
-    A hit is a word of a seed lexicon or a strong learned one.
+    ``weight_mass`` divides by the root of the length, so that one chance hit in a short text and a
+    few in a long one both stay small.
     """
     spellings, codes, offsets = split_words(texts)
     words, obfuscated = _normalize(spellings)
@@ -105,11 +101,6 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> n
         flags = np.isin(np.arange(256), [*characters.encode()]).take(data)
         return count_per_row(flags, byte_offsets) / np.maximum(np.diff(byte_offsets), 1)
 
-    def weights(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        entries = pc.index_in(terms, lexicon.terms).fill_null(-1).to_numpy()[codes]
-        places = np.flatnonzero(entries >= 0)
-        return places, lexicon.weights[entries[places], versions[rows[places]]]
-
     def total(places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(rows[places], values, len(texts))
 
@@ -119,18 +110,21 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> n
         return result
 
     seeds = {name: listed(entries) for name, entries in SEED_LEXICONS.items()}
-    learned, weight = weights(words)
-    seeded = np.flatnonzero(np.any([*seeds.values()], axis=0)[codes])
-    hits = np.union1d(seeded, learned[weight >= STRONG_WEIGHT])
+    seeded = np.any([*seeds.values()], axis=0)
+    entries = pc.index_in(words, lexicon.terms).fill_null(-1).to_numpy()
+    known = np.flatnonzero((seeded | (entries >= 0))[codes])
+    learned = np.pad(lexicon.weights, ((0, 1), (0, 0)))[entries[codes[known]], versions[rows[known]]]
+    weight = np.maximum(learned, HIT_WEIGHT * seeded[codes[known]])
+    hits = known[weight >= HIT_WEIGHT]
     second_person = listed(SECOND_PERSON)
     distance = _distance_to_nearest(hits, np.flatnonzero(second_person[codes]), rows)
     burst_ends = np.minimum(hits + BURST_WORDS, offsets[1:][rows[hits]])
     features = {
         "log_words": np.log1p(np.diff(offsets)),
         **{f"{name}_density": word_rate(flags) for name, flags in seeds.items()},
-        "word_density": total(learned, weight) / n_words,
-        "stem_density": total(*weights(_stems(words))) / n_words,
-        "top_weight": highest(learned, weight),
+        "weight_density": total(known, weight) / n_words,
+        "weight_mass": total(known, weight) / np.sqrt(n_words),
+        "top_weight": highest(known, weight),
         "hit_count": total(hits),
         "hit_density": total(hits) / n_words,
         "hit_burst": highest(hits, np.searchsorted(hits, burst_ends) - np.arange(len(hits))),
@@ -158,10 +152,6 @@ def _normalize(spellings: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pc.replace_with_mask(words, disguised, pa.array(plain, words.type)), objects(disguised)
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.utf8_rpad(pc.utf8_slice_codeunits(words, 0, STEM_CHARS), STEM_CHARS + 1)
-
-
 def _distance_to_nearest(places: np.ndarray, targets: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """In words and within one text; infinite if that has no target."""
     distance = np.full(len(places), np.inf)

@@ -1,6 +1,6 @@
 """Score texts for toxicity with gradient-boosted trees and isotonic calibration.
 
-1. A lexicon is learned by counting, for every term, the toxic and the other texts that hold it.
+1. A lexicon is learned by counting, for every word, the toxic and the other texts that hold it.
 2. Each text becomes a few dense features (``toxic_features.py``). A training text is described with
    a lexicon learned without its own fold. The trees would otherwise trust the lexicon far too much.
 3. Trees are boosted on all folds but one, and that one calibrates their output to a probability.
@@ -30,9 +30,11 @@ log = logging.getLogger(__name__)
 
 THRESHOLD = 0.5
 FOLDS = 5
-# A term's share of toxic texts is pulled towards the overall share, as if by this many more texts.
-PRIOR_TEXTS = 2
-MIN_TERM_TEXTS = 2
+# Before any count is seen: the odds that a word is abusive, and the share of its texts then clean,
+# relative to that of all texts.
+ABUSIVE_ODDS = 1e-3
+CLEAN_DESPITE_ABUSE = 0.1
+MIN_WEIGHT = 0.01
 TRAINING_ROWS_PER_TASK = 20_000
 
 
@@ -47,7 +49,7 @@ class Training:
     max_terms: int = 50_000
     trees: int = 20
     depth: int = 3
-    step: float = 0.3
+    step: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ def train_toxicity(
             maxDepth=training.depth,
             stepSize=training.step,
             maxBins=128,
-            minInstancesPerNode=3,
+            minInstancesPerNode=5,
             seed=0,
         ).fit(rows.where("fold <> 0"))
         held_back = _with_margin(rows.where("fold = 0"), trees, "features", "margin")
@@ -124,8 +126,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
     """Version ``f`` of the weights leaves out fold ``f``; the last version leaves out nothing.
 
-    A term counts if its texts lie nearer to "all toxic" than to the base rate. Its weight is the
-    log odds that it adds.
+    A weight is the chance, given its counts, that a word is abusive and not neutral, times its
+    share of toxic texts. Among a million words, many are in two toxic texts and no other by chance.
     """
 
     @F.arrow_udf("array<string>")
@@ -135,15 +137,16 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
     def weight(left_out: int) -> Column:
         counted = F.col("fold") != left_out
         toxic, texts = F.count_if(counted & (F.col("label") == 1)), F.count_if(counted)
-        odds = (toxic + PRIOR_TEXTS * base_rate) / (texts - toxic + PRIOR_TEXTS * (1 - base_rate))
-        telling = (toxic >= MIN_TERM_TEXTS) & (2 * toxic >= (1 + base_rate) * texts)
-        return F.when(telling, F.log(odds * (1 - base_rate) / base_rate)).otherwise(0.0)
+        clean_share = CLEAN_DESPITE_ABUSE * (1 - base_rate)
+        evidence = toxic * math.log((1 - clean_share) / base_rate)
+        log_odds = math.log(ABUSIVE_ODDS) + evidence + (texts - toxic) * math.log(CLEAN_DESPITE_ABUSE)
+        return toxic / (texts + 1) / (1 + F.exp(-log_odds))
 
     held = examples.select("fold", "label", F.explode_outer(terms("text")).alias("term"))
     weighted = held.groupBy("term").agg(
         F.array(*map(weight, range(FOLDS + 1))).alias("weights"), F.sum("label").alias("toxic")
     )
-    useful = weighted.where("term IS NOT NULL AND array_max(weights) > 0")
+    useful = weighted.where(F.isnotnull("term") & (F.array_max("weights") >= MIN_WEIGHT))
     found = useful.orderBy(F.desc("toxic"), "term").limit(max_terms).toArrow()
     weights = found["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
     return Lexicon(found["term"].combine_chunks(), weights)
