@@ -73,9 +73,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without an id all stay.
     """
-    firsts = jaccard_join(docs, similarity).where("doc_id = component_id")
     first = unused_name(docs, "first")
-    kept = docs.join(firsts.select(F.col("doc_id").alias(first)), F.col("doc_id") == F.col(first), "semi")
+    firsts = jaccard_join(docs, similarity).where("doc_id = component_id").select("doc_id")
+    kept = docs.join(firsts.toDF(first), F.col("doc_id") == F.col(first), "semi")
     return keep_first(kept, ["doc_id"], ["text"]).union(docs.where("doc_id IS NULL"))
 
 
@@ -142,6 +142,6 @@ def _with_sets(entrants: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     joined = wanted.distinct().join(entrants, "doc_id")
     # Marked so, it isn't copied into the filter and computed twice.
     described = joined.withColumn("set", whole_set.asNondeterministic()("text"))
-    return described.where("set.digest = digest").select(
-        "doc_id", "digest", "weight", "size", "set.shingles", F.inline(F.transform("regions", entry))
-    )
+    own = described.where("set.digest = digest")
+    entries = F.inline(F.transform("regions", entry))
+    return own.select("doc_id", "digest", "weight", "size", "set.shingles", entries)

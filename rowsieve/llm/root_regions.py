@@ -1,13 +1,15 @@
 """The first level of the Jaccard join: regions around pivots that an inverted index finds.
 
 Unrelated texts are all at distance 1 from each other. Pivots sampled from a whole corpus would thus
-be equally far from nearly every document, and every window would hold the whole corpus. So here each
-shingle names a pivot, the smallest id that holds it, and a document goes only to pivots that it meets.
+be equally far from nearly every document, and every window would hold the whole corpus. So here
+each shingle names a pivot, the smallest id that holds it, and a document goes only to pivots that
+it meets.
 
-Order the shingles by rarity. Two linked documents share ``percent`` of either one's shingles, so the
-rarest that they share has that many at or after it in both. A document enters the region of each
-shingle with such a *reach*, and any linked pair then meets in some region. Boilerplate comes last in
-the order and gathers nothing, and a document that is mostly its own enters no region at all.
+Order the shingles by rarity. Two linked documents share ``percent`` of either one's shingles, so
+the rarest that they share has that many at or after it in both. A document enters the region of
+each shingle with such a *reach*, and any linked pair then meets in some region. Boilerplate comes
+last in the order and gathers nothing, and a document that is mostly its own enters no region at
+all.
 
 The order only has to be the same for all documents. Counts that are too high, because the index
 shortens hashes or a sample estimates them, can add members to a region but never lose a link.
@@ -95,7 +97,9 @@ class ShingleIndex:
 def build_index(sample: DataFrame, total_shingles: int, width: int) -> ShingleIndex:
     """``sample`` has the ``doc_id`` and the ``shingles`` of the sampled documents."""
     postings = sample.select("doc_id", F.explode("shingles").alias("shingle"))
-    counted = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("pivot"))
+    counted = postings.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("pivot")
+    )
     common = counted.where(F.col("n") >= MIN_SAMPLED_HOLDERS).orderBy(F.desc("n"), "shingle")
     shingles, counts, pivots = (c.to_numpy() for c in common.limit(MAX_FREQUENT).toArrow().columns)
     buckets = max(1, math.ceil(total_shingles / POSTINGS_PER_BUCKET))
@@ -128,7 +132,9 @@ def _reach(packed: pa.Table) -> pa.Table:
     runs = run_offsets(docs)
     reach = totals[1:] - totals[runs[:-1]][rows_of(runs)]
     reached = pa.table({"doc_id": docs, "pivot": commonest_first["pivot"], "reach": reach})
-    farthest = reached.group_by(["doc_id", "pivot"], use_threads=False).aggregate([("reach", "max")])
+    farthest = reached.group_by(
+        ["doc_id", "pivot"], use_threads=False
+    ).aggregate([("reach", "max")])
     return farthest.rename_columns(reached.column_names)
 
 
@@ -141,7 +147,7 @@ def _packed_schema(columns: dict) -> str:
 
 
 def _pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket, with each column's values as bytes. A row per value would cost far more."""
+    """One row per bucket, with each column's values as bytes; far cheaper than a row each."""
     order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
     runs = run_offsets(buckets[order])
     packed = {
@@ -152,4 +158,6 @@ def _pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch
 
 
 def _unpack(packed: pa.Table, columns: dict) -> list[np.ndarray]:
-    return [flat_bytes(packed[name].combine_chunks())[0].view(kind) for name, kind in columns.items()]
+    return [
+        flat_bytes(packed[name].combine_chunks())[0].view(kind) for name, kind in columns.items()
+    ]

@@ -82,17 +82,20 @@ def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndar
         offsets = offsets_of(counts[low:high])
         column = rows_of(offsets)
         held = np.zeros((len(sets), high - low))
-        held[holders[np.arange(len(column)) + (starts[low:high] - offsets[:-1])[column]], column] = 1
+        places = np.arange(len(column)) + (starts[low:high] - offsets[:-1])[column]
+        held[holders[places], column] = 1
         shared += (held[: len(left)] * weights[low:high]) @ held[len(left) :].T
     return shared
 
 
-def unions(left: Sequence[np.ndarray], right: Sequence[np.ndarray], shared: np.ndarray) -> np.ndarray:
+def unions(
+    left: Sequence[np.ndarray], right: Sequence[np.ndarray], shared: np.ndarray
+) -> np.ndarray:
     """The sizes of the unions, given those of the intersections."""
     return np.add.outer([*map(len, left)], [*map(len, right)]) - shared
 
 
 def distances(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
-    """The Jaccard distance of every left set to every right set, none of them empty."""
+    """The Jaccard distance of every left set to every right set; no left one is empty."""
     shared = overlaps(left, right)
     return 1 - shared / unions(left, right, shared)

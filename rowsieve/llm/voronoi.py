@@ -8,14 +8,18 @@ it has a link into another cell, the triangle inequality puts it in that cell's
 
 It is copied, as a visitor, to the lower-numbered cells in whose window it lies. Each cell is then a
 region in turn. Regions too large for a task are divided across the cluster, and the others inside
-their task. A region so dense that its windows save no work is compared in tiles of bounded size.
+their task.
+
+A crowd of near copies is so dense that windows save no work. Its *core*, the documents within half
+the radius of its centre, all link with each other by the same inequality, so they are counted and
+not compared. Only pairs with a document outside the core are compared, in tiles of bounded size.
 
 Every pair counts exactly once. A copy carries a *tag* for each reason why some of its pairs belong
 elsewhere, such as visiting a cell, and two documents with a tag in common are no pair there. Tasks
 return link counts and a spanning forest, never the pairs themselves.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations_with_replacement
@@ -27,7 +31,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.llm.arrays import list_array, objects, offsets_of
 from rowsieve.llm.shingles import Similarity, distances, overlaps, unions
-from rowsieve.operators.skew import catalogue_join
+from rowsieve.operators.skew import catalogue_join, lookup_join
 from rowsieve.sources.workspace import Scratch
 
 PIVOTS = 8
@@ -63,7 +67,7 @@ def join_regions(
     Returns ``LINKS``, maybe several rows for a member: the summed weights of some of the members
     that it links with, and the id of one that it is connected to.
     """
-    tasks = []
+    tasks, cores = [], []
     while True:
         members = scratch.materialize(members.select(*MEMBER))
         loads = members.groupBy("region").agg(F.sum(limits.load()).alias("load"))
@@ -76,13 +80,21 @@ def join_regions(
         placed = scratch.materialize(_place_in_cells(marked.where("load > 1"), similarity))
         judged = catalogue_join(placed, scratch.materialize(_work_left(placed, limits)), ["region"])
         worthwhile = F.col("work_left") <= MAX_WORK_LEFT
-        tasks.append(_tiles(judged.where(~worthwhile)))
+        crowded = judged.where(~worthwhile)
+        tasks.append(_tiles(crowded))
+        cores.append(crowded.where("core").select(*MEMBER))
         members = _cells(judged.where(worthwhile))
 
     def join(region: pa.Table) -> pa.Table:
         return _RegionJoin(region, similarity, limits.leaf_members).links()
 
-    return reduce(DataFrame.union, tasks).groupBy("region").applyInArrow(join, LINKS)
+    def join_each(regions: DataFrame) -> DataFrame:
+        return regions.groupBy("region").applyInArrow(join, LINKS)
+
+    links = join_each(reduce(DataFrame.union, tasks))
+    if not cores:
+        return links
+    return links.union(_core_links(reduce(DataFrame.union, cores), join_each, limits, scratch))
 
 
 def assign_cells(
@@ -108,30 +120,44 @@ def spread_pivots(candidates: np.ndarray, radius: float) -> np.ndarray:
     return candidates[kept]
 
 
+def _centre(sets: np.ndarray) -> np.ndarray:
+    """The shingles that most of the sets hold: the text that near copies were made from."""
+    shingles, holders = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[2 * holders > len(sets)]
+
+
 def _place_in_cells(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add ``home`` and ``cells``. A region is dealt into slices, and each meets all its pivots."""
+    """Add ``home``, ``cells`` and ``core``. Each slice of a region meets all its pivots."""
 
     def place(rows: pa.Table, candidates: pa.Table) -> pa.Table:
-        pivots = spread_pivots(_sets(candidates.sort_by("slot")), similarity.radius)
-        home, entered = assign_cells(_sets(rows), pivots, similarity.radius)
+        sets, drawn, radius = _sets(rows), _sets(candidates.sort_by("slot")), similarity.radius
+        home, entered = assign_cells(sets, spread_pivots(drawn, radius), radius)
         cells = list_array(entered.nonzero()[1], offsets_of(entered.sum(axis=1)))
-        return rows.append_column("home", pa.array(home)).append_column("cells", cells)
+        core = distances(sets, [_centre(drawn)])[:, 0] <= radius / 2 - ROUNDING
+        names = [*rows.column_names, "home", "cells", "core"]
+        return pa.table([*rows.columns, home, cells, core], names)
 
     draw = F.xxhash64("region", "digest")
     slots = members.groupBy("region", "load", F.pmod(draw, F.lit(PIVOTS)).alias("slot"))
     slices = F.explode(F.sequence(F.lit(0), F.ceil("load") - 1))
     pivots = slots.agg(F.min_by("shingles", draw).alias("shingles")).withColumn("slice", slices)
     sliced = members.withColumn("slice", F.pmod(F.xxhash64(draw), F.ceil("load")))
-    schema = f"{sliced.schema.toDDL()}, home long, cells array<long>"
+    schema = f"{sliced.schema.toDDL()}, home long, cells array<long>, core boolean"
     pivots = pivots.select(F.col("region").alias("of_region"), "slice", "slot", "shingles")
     paired = sliced.groupBy("region", "slice").cogroup(pivots.groupBy("of_region", "slice"))
     return paired.applyInArrow(place, schema)
 
 
 def _work_left(placed: DataFrame, limits: RegionLimits) -> DataFrame:
-    shares = placed.select("region", F.explode("cells").alias("cell"), limits.load() / F.col("load"))
-    cells = shares.toDF("region", "cell", "share").groupBy("region", "cell").sum("share")
-    return cells.groupBy("region").agg(F.sum(F.pow("sum(share)", 2)).alias("work_left"))
+    """Per region: the share of its pairs that its cells would compare, and its core's load."""
+    copies = placed.withColumn("cell", F.explode("cells"))
+    cells = copies.groupBy("region", "cell").agg(
+        F.sum(limits.load() / F.col("load")).alias("share"),
+        F.sum(F.when(F.expr("core AND cell = home"), limits.load())).alias("core_load"),
+        F.sum(F.when(F.expr("NOT core AND cell = home"), limits.load())).alias("fringe_load"),
+    )
+    loads = (F.zeroifnull(F.sum(load)).alias(load) for load in ("core_load", "fringe_load"))
+    return cells.groupBy("region").agg(F.sum(F.pow("share", 2)).alias("work_left"), *loads)
 
 
 def _cells(placed: DataFrame) -> DataFrame:
@@ -142,14 +168,45 @@ def _cells(placed: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """Deal a region into blocks of half a task, and make a region of every two blocks."""
-    blocks = F.ceil(2 * F.col("load"))
-    block = F.pmod(F.xxhash64("digest"), blocks)
-    copies = members.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    """Deal a region into blocks of half a task. Any two make a region, unless both are core."""
+    fringe, core = F.ceil(2 * F.col("fringe_load")), F.ceil(2 * F.col("core_load"))
+    draw = F.xxhash64("digest")
+    block = F.when(F.col("core"), fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe))
+    partners = F.when(F.col("core"), fringe).otherwise(fringe + core)
+    copies = members.where(partners > 0)
+    copies = copies.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
     region = F.xxhash64("region", F.least(block, "other"), F.greatest(block, "other"))
     return _move(copies, region, F.when(block != F.col("other"), F.xxhash64(region, block)))
 
 
+def _core_links(
+    core: DataFrame,
+    join_each: Callable[[DataFrame], DataFrame],
+    limits: RegionLimits,
+    scratch: Scratch,
+) -> DataFrame:
+    """The links inside cores, where one member stands in for all that have the same tags."""
+    grouped = core.withColumn("stand_in", F.unhex(F.md5(F.to_json(F.struct("region", "tags")))))
+    groups = grouped.groupBy("region", "tags", "stand_in")
+    totals = scratch.materialize(
+        groups.agg(F.min("doc_id").alias("first"), F.sum("weight").alias("total"))
+    )
+    loads = totals.groupBy("region").agg((F.count("*") / limits.task_members).alias("fringe_load"))
+    alike = {"size": 1, "shingles": bytes(8), "core": False, "core_load": 0.0}
+    stand_ins = (
+        lookup_join(totals, loads, ["region"])
+        .withColumnsRenamed({"stand_in": "digest", "first": "doc_id", "total": "weight"})
+        .withColumns({name: F.lit(value) for name, value in alike.items()})
+    )
+    found = join_each(_tiles(stand_ins)).withColumnRenamed("digest", "stand_in")
+    reached = found.groupBy("stand_in").agg(F.sum("n_links").alias("others"))
+    firsts = totals.groupBy("region").agg(F.min("first").alias("anchor"))
+    counted = lookup_join(totals, firsts, ["region"]).join(reached, "stand_in", "left")
+    each = lookup_join(grouped, scratch.materialize(counted.drop("region", "tags")), ["stand_in"])
+    fellows = F.when(F.size("tags") == 0, F.col("total") - F.col("weight")).otherwise(0)
+    return each.select("doc_id", "digest", fellows + F.zeroifnull("others"), "anchor")
+
+
 def _move(members: DataFrame, region: Column, tag: Column) -> DataFrame:
     tags = F.array_compact(F.array_append("tags", tag))
     return members.withColumns({"region": region, "tags": tags}).select(*MEMBER)
@@ -188,7 +245,8 @@ class _RegionJoin:
             rows, visits, level = open_regions.pop()
             if len(rows) > self._leaf_members and level < visits.itemsize * 8 - 1:
                 candidates = self._sets[random.permutation(rows)[:PIVOTS]]
-                home, entered = assign_cells(self._sets[rows], spread_pivots(candidates, radius), radius)
+                pivots = spread_pivots(candidates, radius)
+                home, entered = assign_cells(self._sets[rows], pivots, radius)
                 if (entered.mean(axis=0) ** 2).sum() <= MAX_WORK_LEFT:
                     for cell, inside in enumerate(entered.T):
                         marked = visits | (home != cell).astype(np.int64) << level
@@ -199,7 +257,8 @@ class _RegionJoin:
     def _compare(self, left: np.ndarray, right: np.ndarray, belongs: np.ndarray) -> None:
         shared = overlaps(self._sets[left], self._sets[right])
         union = unions(self._sets[left], self._sets[right], shared)
-        linked = (100 * shared >= self._similarity.percent * union) & belongs & (left[:, None] < right)
+        similar = 100 * shared >= self._similarity.percent * union
+        linked = similar & belongs & (left[:, None] < right)
         if linked.any():
             linked &= overlaps(self._tags[left], self._tags[right]) == 0
             self._counts[left] += linked @ self._weights[right]
@@ -208,7 +267,7 @@ class _RegionJoin:
             self._connect(left[a], right[b])
 
     def _connect(self, a: np.ndarray, b: np.ndarray) -> None:
-        """Hook each larger root onto the smaller and flatten the trees, until all links are inside."""
+        """Hook larger roots onto smaller ones and flatten, until no link joins two trees."""
         while (apart := self._roots[a] != self._roots[b]).any():
             a, b = self._roots[a[apart]], self._roots[b[apart]]
             np.minimum.at(self._roots, np.maximum(a, b), np.minimum(a, b))
