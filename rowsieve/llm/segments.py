@@ -10,7 +10,7 @@ import re
 import string
 from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -87,11 +87,13 @@ def byte_level_encoder(path: str) -> SegmentEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    # The split pattern ends a word before white space, and ends letters before punctuation.
+    # The split pattern ends a word before white space, and between letters, digits and punctuation,
+    # except that an apostrophe may start a contraction.
     spaces = {chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()}
     cuts = np.zeros((256, 256), bool)
     cuts[np.ix_(sorted({*range(256)} - spaces), [*string.whitespace.encode()])] = True
-    cuts[np.ix_([*string.ascii_letters.encode()], [*string.punctuation.encode()])] = True
+    for before, after in permutations([string.ascii_letters, string.digits, string.punctuation], 2):
+        cuts[np.ix_([*before.replace("'", "").encode()], [*after.encode()])] = True
     for token in tokenizer.get_added_tokens_decoder().values():
         for pair in pairwise(token.content.encode()):
             cuts[pair] = False
@@ -126,8 +128,9 @@ def _encode_segments(
 ) -> pa.Array:
     texts = segments.cast(pa.large_string())
     plain = objects(pc.match_substring_regex(texts, PLAIN_WORD)) & (merger is not None)
+    encode = partial(tokenizer.encode, add_special_tokens=False)
     ids = (
-        merger.encode_ordinary(text) if word else tokenizer.encode(text, add_special_tokens=False).ids
+        merger.encode_ordinary(text) if word else encode(text).ids
         for text, word in zip(objects(texts), plain.tolist())
     )
     return pa.array(ids, IDS, size=len(texts))
