@@ -131,9 +131,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
         return F.struct(number.alias("range"), F.lit(copy).alias("copy"))
 
     both = F.array(place(reached - 1, False), place(reached % max(1, len(tops)), True))
-    placed = ids.select("*", F.inline(F.when(is_top, both).otherwise(F.array(place(reached, False)))))
+    places = F.when(is_top, both).otherwise(F.array(place(reached, False)))
+    placed = ids.select("*", F.inline(places)).repartitionById(ranges, "range")
     order = Window.partitionBy("range").orderBy(F.desc("copy"), "doc_id", "text")
-    paired = placed.repartitionById(ranges, "range").withColumn("next_text", F.lag("text").over(order))
+    paired = placed.withColumn("next_text", F.lag("text").over(order))
     unplaced = texts.where("doc_id IS NULL").withColumn("next_text", F.col("text"))
     return paired.where("NOT copy").select(unplaced.columns).union(unplaced)
 

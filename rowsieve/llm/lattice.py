@@ -215,8 +215,8 @@ class PieceLattice:
         return np.where(verdicts & 1, self._scores[pieces], -np.inf)
 
     def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether merging the characters of two pieces, best and leftmost first, gives these two."""
-        wanted = [spelling for spelling in (self.spellings[left], self.spellings[right]) if spelling]
+        """Whether merging two pieces' characters, best and leftmost first, gives these two."""
+        wanted = [self.spellings[piece] for piece in (left, right) if self.spellings[piece]]
         parts = [*"".join(wanted)]
         while scores := [self._merge_scores.get(a + b, -np.inf) for a, b in pairwise(parts)]:
             if (best := max(scores)) == -np.inf:

@@ -34,8 +34,8 @@ _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names
 may be used to endorse or promote products derived from this software without specific prior
 written permission."""
 
-_ISC_TERMS = """Permission to use, copy, modify, and/or distribute this software for any purpose with
-or without fee is hereby granted, provided that the above copyright notice and this permission
+_ISC_TERMS = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
 _MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla Public License,
@@ -44,8 +44,8 @@ v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain
 _UNLICENSE_TERMS = """This is free and unencumbered software released into the public domain. Anyone
 is free to copy, modify, publish, use, compile, sell, or distribute this software"""
 
-_GNU_HEADER = """free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License"""
+_GNU_HEADER = """free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {version} of the License"""
 
 # The GNU licences: SPDX id, name and version as the licence writes it.
 _GNU = (

@@ -111,10 +111,11 @@ def scan_licenses(files: DataFrame, matcher: LicenseMatcher | None = None) -> Da
         return shared.value.match_all(batch)
 
     parts = F.array_remove(F.split("path", "/"), "")
+    folders = F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0)))
     matched = files.select(
         "doc_id",
         "path",
-        F.array_join(F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))), "/").alias("folder"),
+        F.array_join(folders, "/").alias("folder"),
         F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE).alias("governs"),
         match(whole_text()).alias("found"),
     )
@@ -144,7 +145,8 @@ def _nearest_license_files(scanned: DataFrame) -> DataFrame:
     folders = scanned.select("folder").distinct()
     lineage = folders.withColumn("ancestor", F.explode(_ancestors(F.col("folder"))))
     candidates = lookup_join(lineage, notices, ["ancestor"]).where("notice IS NOT NULL")
-    return candidates.groupBy("folder").agg(F.max_by("notice", F.length("ancestor")).alias("inherited"))
+    deepest = F.max_by("notice", F.length("ancestor"))
+    return candidates.groupBy("folder").agg(deepest.alias("inherited"))
 
 
 def _ancestors(folder: Column) -> Column:

@@ -49,7 +49,7 @@ PLACED = f"{PIECES}, length long, sequence_id long, offset long, sequence_cost d
 
 @dataclass(frozen=True)
 class AttentionCost:
-    """The work for a piece. The default is that of a transformer of width 1024: n + n² / (6 · 1024)."""
+    """The work for a piece; by default n + n² / 6d, as in a transformer of width d = 1024."""
 
     linear: float = 1.0
     quadratic: float = 1 / 6144
@@ -78,9 +78,10 @@ def pack_documents(
 ) -> DataFrame:
     """One row per placed piece, with the columns of ``PLACED``; other columns are ignored.
 
-    A document is its ids and then ``end_id``, so a null or empty text is that id alone. Each id lies
-    in exactly one piece. ``ids`` holds them as little-endian unsigned 32-bit numbers. Every row is
-    packed, also a repeated one or one without an id. Sequence ids are unique but may have gaps.
+    A document is its ids and then ``end_id``, so a null or empty text is that id alone. Each id
+    lies in exactly one piece. ``ids`` holds them as little-endian unsigned 32-bit numbers. Every
+    row is packed, also a repeated one or one without an id. Sequence ids are unique but may have
+    gaps.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -107,7 +108,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids``, unpadded, and the ``lengths`` of its pieces for masking."""
+    """One row per sequence: its ``ids``, unpadded, and the ``lengths`` of its pieces."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     sequences = pieces.withColumn("ids", unpack_ids("ids")).groupBy("sequence_id")
     return sequences.agg(F.flatten(ordered["ids"]).alias("ids"), ordered["length"].alias("lengths"))

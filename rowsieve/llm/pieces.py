@@ -1,12 +1,13 @@
 """SentencePiece encoding by a max-plus parallel scan, and decoding.
 
 An encoding is the best path through the model's lattice (``lattice.py``). A giant text is cut into
-chunks at fixed places, also inside words and characters, and the chunks are spread over the cluster:
+chunks at fixed places, also inside words and characters, and the chunks are spread over the
+cluster:
 
 1. Each chunk yields a transfer matrix: the best score from every piece that can reach its left edge
    to every piece that can reach its right edge.
-2. The matrices of a text, a few numbers per chunk, are multiplied pairwise in the max-plus semiring.
-   Going back down that tree fixes the piece at every edge.
+2. The matrices of a text, a few numbers per chunk, are multiplied pairwise in the max-plus
+   semiring. Going back down that tree fixes the piece at every edge.
 3. With both edges fixed, each chunk is traced back on its own, and the ids are put together.
 
 An ordinary text is one chunk with both edges known, so it takes step 3 only and isn't shuffled.
@@ -74,7 +75,10 @@ class PieceCodec:
 
 
 def encode_pieces(
-    docs: DataFrame, codec: PieceCodec, giant_bytes: int = GIANT_BYTES, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    codec: PieceCodec,
+    giant_bytes: int = GIANT_BYTES,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """``doc_id``, ``digest`` (the text's MD5) and ``ids`` of every row, as the library gives them.
 
@@ -82,7 +86,7 @@ def encode_pieces(
     an id each get their result. Other columns are ignored. The two sizes only choose the plan.
     """
     if chunk_bytes < codec.lattice.margin:
-        raise ValueError(f"a chunk must hold {codec.lattice.margin} bytes, so that no piece spans it")
+        raise ValueError(f"a chunk must hold {codec.lattice.margin} bytes at least")
     shared = share(docs.sparkSession, codec)
 
     @F.arrow_udf("array<int>")
@@ -107,7 +111,8 @@ def decode_pieces(encoded: DataFrame, codec: PieceCodec, ids: Column | str = "id
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
         parts = (flat_values(batch[rows]) for rows in row_ranges(flat_values(batch)[1], DECODE_IDS))
-        return pa.concat_arrays([pa.array(shared.value.decode(*part), pa.string()) for part in parts])
+        texts = (shared.value.decode(*part) for part in parts)
+        return pa.concat_arrays([pa.array(part, pa.string()) for part in texts])
 
     return encoded.withColumn("text", decode(ids))
 
@@ -143,7 +148,8 @@ def _encode_giants(texts: DataFrame, shared: Broadcast, chunk_bytes: int) -> Dat
     def cut(batch: pa.Array) -> pa.Array:
         lattice = shared.value.lattice
         normalized = (lattice.normalize(text.as_py()) for text in batch)
-        return pa.array([[*_chunks(data, chunk_bytes, lattice.margin)] for data in normalized], CHUNKS)
+        chunks = [[*_chunks(data, chunk_bytes, lattice.margin)] for data in normalized]
+        return pa.array(chunks, CHUNKS)
 
     @F.arrow_udf("array<struct<entry:bigint,exit:bigint,score:double>>")
     def transfer(batch: pa.Array) -> pa.Array:
@@ -166,10 +172,12 @@ def _encode_giants(texts: DataFrame, shared: Broadcast, chunk_bytes: int) -> Dat
         return F.sort_array(F.collect_list(F.struct("number", value)))[value]
 
     # Counting the repeats of a row also spreads its chunks. As part of a struct, a null id joins.
-    exploded = texts.select("doc_id", "digest", F.posexplode_outer(cut("text")).alias("number", "chunk"))
+    numbered = F.posexplode_outer(cut("text")).alias("number", "chunk")
+    exploded = texts.select("doc_id", "digest", numbered)
     spread = exploded.groupBy(exploded.columns).agg(F.count("*").alias("repeats"))
     key = F.struct("doc_id", "digest", "repeats").alias("text")
-    chunks = materialize(spread.select(key, "number", "chunk", transfer("chunk").alias("matrix")), "chunks")
+    matrix = transfer("chunk").alias("matrix")
+    chunks = materialize(spread.select(key, "number", "chunk", matrix), "chunks")
 
     states = chunks.groupBy("text").agg(in_order("matrix").alias("matrices"))
     states = states.select("text", boundaries("matrices").alias("states"))
@@ -179,7 +187,7 @@ def _encode_giants(texts: DataFrame, shared: Broadcast, chunk_bytes: int) -> Dat
     begin = F.col("chunk.begin") + F.col("sides")[0] % 256
     end = F.col("chunk.end") + F.col("sides")[1] % 256
     own = F.substring("chunk.window", (begin + 1).cast("int"), (end - begin).cast("int"))
-    traced = chunks.join(edges, ["text", "number"]).select("text", "number", trace(own).alias("ids"))
+    traced = chunks.join(edges, ["text", "number"]).withColumn("ids", trace(own))
     whole = traced.groupBy("text").agg(F.flatten(in_order("ids")).alias("ids"))
     each_row = whole.withColumn("repeat", F.explode(F.sequence(F.lit(1), "text.repeats")))
     return each_row.select("text.doc_id", "text.digest", "ids")
@@ -195,7 +203,8 @@ def _chunks(data: bytes, size: int, margin: int) -> Iterator[Chunk]:
 
 def _read_matrix(entries: pa.ListScalar) -> Matrix:
     matrix: Matrix = defaultdict(dict)
-    for entry, state, score in zip(*(field.to_numpy().tolist() for field in entries.values.flatten())):
+    fields = (field.to_numpy().tolist() for field in entries.values.flatten())
+    for entry, state, score in zip(*fields):
         matrix[entry][state] = score
     return matrix
 

@@ -121,7 +121,9 @@ def measure_quality(docs: DataFrame, tokens: SegmentEncoder, pieces: PieceCodec)
 
     @F.arrow_udf(MEASURES)
     def measure(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_measure(batch[rows], *shared.value) for rows in text_slices(batch)])
+        return pa.concat_arrays(
+            [_measure(batch[rows], *shared.value) for rows in text_slices(batch)]
+        )
 
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     return docs.select(
@@ -162,7 +164,9 @@ def _fit_bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
         quartiles = F.percentile(F.round(band.measure, 3), [0.25, 0.5, 0.75])
         spread = band.deviations * (quartiles[2] - quartiles[0]) / QUARTILE_SPREAD
         below, above = (
-            F.lit(np.inf) if share is None else F.greatest(spread, share * quartiles[1] + band.slack)
+            F.lit(np.inf)
+            if share is None
+            else F.greatest(spread, share * quartiles[1] + band.slack)
             for share in (band.below, band.above)
         )
         return F.array(quartiles[1] - below, quartiles[1] + above).alias(band.measure)
@@ -189,7 +193,7 @@ def _measure(texts: pa.Array, tokens: SegmentEncoder, pieces: PieceCodec) -> pa.
         "n_words": np.diff(word_offsets),
         "word_chars": chars - count_per_row(_among(data, WHITE_SPACE), offsets),
         "n_symbols": count_per_row(_among(data, SYMBOLS), offsets),
-        "n_dup_lines": np.array([_repeated_lines(text) for text in objects(texts.cast(pa.binary()))]),
+        "n_dup_lines": [*map(_repeated_lines, objects(texts.cast(pa.binary())))],
         "n_repeat_words": _repeated_words(words, word_offsets),
         "script": np.array(SCRIPTS)[letters.argmax(axis=1)],
         "chars_per_token": chars / np.maximum(np.diff(token_offsets), 1),

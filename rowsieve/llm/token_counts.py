@@ -85,7 +85,8 @@ def _state_maps(texts: DataFrame, shared: Broadcast, chunk_chars: int) -> DataFr
     def cut(batch: pa.Array) -> pa.Array:
         machine = shared.value
         prepared = (machine.prepare(text.as_py()) for text in batch)
-        return pa.array([[*_chunks(text, chunk_chars, machine.lookback)] for text in prepared], CHUNKS)
+        chunks = [[*_chunks(text, chunk_chars, machine.lookback)] for text in prepared]
+        return pa.array(chunks, CHUNKS)
 
     @F.arrow_udf(STATE_MAP_DDL)
     def state_map(contexts: pa.Array, bodies: pa.Array) -> pa.Array:
@@ -103,7 +104,8 @@ def _state_maps(texts: DataFrame, shared: Broadcast, chunk_chars: int) -> DataFr
         F.posexplode_outer(cut("text")).alias("chunk", "content"),
     )
     spread = chunks.groupBy(chunks.columns).agg(F.count("*").alias("repeats"))
-    return spread.select(*TEXT_KEY, "chunk", state_map("content.context", "content.body").alias("map"))
+    moves = state_map("content.context", "content.body")
+    return spread.select(*TEXT_KEY, "chunk", moves.alias("map"))
 
 
 def _chunks(text: str, size: int, lookback: int) -> Iterator[tuple[bytes, bytes]]:

@@ -113,7 +113,8 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> n
     seeded = np.any([*seeds.values()], axis=0)
     entries = pc.index_in(words, lexicon.terms).fill_null(-1).to_numpy()
     known = np.flatnonzero((seeded | (entries >= 0))[codes])
-    learned = np.pad(lexicon.weights, ((0, 1), (0, 0)))[entries[codes[known]], versions[rows[known]]]
+    with_zero_row = np.pad(lexicon.weights, ((0, 1), (0, 0)))
+    learned = with_zero_row[entries[codes[known]], versions[rows[known]]]
     weight = np.maximum(learned, HIT_WEIGHT * seeded[codes[known]])
     hits = known[weight >= HIT_WEIGHT]
     second_person = listed(SECOND_PERSON)

@@ -86,10 +86,10 @@ def train_toxicity(
     spark = docs.sparkSession
     with Scratch(spark, "toxicity") as scratch:
         examples = scratch.materialize(_examples(docs, labels, training.max_rows))
-        counts = {(fold, label): n for fold, label, n in examples.groupBy("fold", "label").count().collect()}
-        total = sum(counts.values())
-        base_rate = sum(n for (_, label), n in counts.items() if label) / max(total, 1)
-        if len({label for fold, label in counts if fold != 0}) < 2:
+        counts = examples.groupBy("fold", "label").count().collect()
+        total = sum(n for *_, n in counts)
+        base_rate = sum(label * n for _, label, n in counts) / max(total, 1)
+        if len({label for fold, label, _ in counts if fold != 0}) < 2:
             log.warning("too few labelled texts; every text will score %.3f", base_rate)
             return ToxicityModel(base_rate)
 
@@ -138,8 +138,9 @@ def _learn_lexicon(examples: DataFrame, base_rate: float, max_terms: int) -> Lex
         counted = F.col("fold") != left_out
         toxic, texts = F.count_if(counted & (F.col("label") == 1)), F.count_if(counted)
         clean_share = CLEAN_DESPITE_ABUSE * (1 - base_rate)
-        evidence = toxic * math.log((1 - clean_share) / base_rate)
-        log_odds = math.log(ABUSIVE_ODDS) + evidence + (texts - toxic) * math.log(CLEAN_DESPITE_ABUSE)
+        in_favour = toxic * math.log((1 - clean_share) / base_rate)
+        against = (texts - toxic) * math.log(CLEAN_DESPITE_ABUSE)
+        log_odds = math.log(ABUSIVE_ODDS) + in_favour + against
         return toxic / (texts + 1) / (1 + F.exp(-log_odds))
 
     held = examples.select("fold", "label", F.explode_outer(terms("text")).alias("term"))
@@ -167,7 +168,9 @@ def _features(spark: SparkSession, lexicon: Lexicon, version: Column) -> Column:
     return describe.asNondeterministic()(whole_text(), version)
 
 
-def _with_margin(rows: DataFrame, trees: GBTClassificationModel, features: str, into: str) -> DataFrame:
+def _with_margin(
+    rows: DataFrame, trees: GBTClassificationModel, features: str, into: str
+) -> DataFrame:
     """Add the trees' uncalibrated output, between 0 and 1."""
     model = trees.copy().setFeaturesCol(features).setProbabilityCol(into)
     boosted = model.setRawPredictionCol("").setPredictionCol("").transform(rows)

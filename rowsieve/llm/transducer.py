@@ -5,7 +5,8 @@ of that word whose tokens could still change. A transition carries the number of
 settles. Lower-casing, the split into words and the merges are all folded into the transitions.
 
 The machine is finite, as merges reach back a bounded distance, but far too large to list. As in a
-lazy DFA, a transition is compiled when it is first taken, and the table starts anew when it is full.
+lazy DFA, a transition is compiled when it is first taken, and the table starts anew when it is
+full.
 """
 
 import json
@@ -31,7 +32,7 @@ CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # Kinds of characters and of open words. A state's name is its kind and then its tail.
 SPACE, LETTER, DIGIT, OTHER, APOSTROPHE = b" ", b"a", b"0", b"!", b"'"
 START = SPACE
-# Neither occurs in UTF-8 text, so one can mark a word's last byte and one stand for a special token.
+# Neither occurs in UTF-8 text. One marks a word's last byte, and one stands for a special token.
 WORD_END, SPECIAL = b"\xff", "\ud800"
 
 
@@ -77,9 +78,10 @@ class CountingTransducer:
         self._compiled = 0
 
     def prepare(self, text: str) -> str:
-        """The transducer's input: special tokens as one symbol each, in NFC, and a closing space."""
+        """The input to read: in NFC, with special tokens as one symbol, and a closing space."""
+        compose = normalizers.NFC().normalize_str
         parts = (
-            part if unicodedata.is_normalized("NFC", part) else normalizers.NFC().normalize_str(part)
+            part if unicodedata.is_normalized("NFC", part) else compose(part)
             for part in self._specials.split(text)
         )
         return SPECIAL.join(parts) + " "
@@ -136,7 +138,9 @@ class CountingTransducer:
             total += emitted
         return self._state(kind + tail), total
 
-    def _step(self, kind: bytes, tail: bytes, found: bytes, data: bytes) -> tuple[bytes, bytes, int]:
+    def _step(
+        self, kind: bytes, tail: bytes, found: bytes, data: bytes
+    ) -> tuple[bytes, bytes, int]:
         """Read one normalised character, of kind ``found``, into an open word."""
         emitted = 0
         if kind == APOSTROPHE:

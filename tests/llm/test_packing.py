@@ -82,7 +82,9 @@ def test_costs_are_more_even_than_those_of_plain_concatenation():
 
 
 def test_every_id_of_odd_rows_is_packed_once(spark, encoder):
-    packed = pack_documents(documents(spark, odd_rows()), encoder, 0, capacity=100, group_bytes=50_000)
+    packed = pack_documents(
+        documents(spark, odd_rows()), encoder, 0, capacity=100, group_bytes=50_000
+    )
     pieces = records(packed)
     filled_lengths(pieces, 100)
     found = Counter(
@@ -91,12 +93,16 @@ def test_every_id_of_odd_rows_is_packed_once(spark, encoder):
         for n, token in enumerate(np.frombuffer(piece["ids"], "<u4").tolist())
     )
     tokenized = [(doc_id, [*ids_of(text), 0]) for doc_id, text in odd_rows()]
-    assert found == Counter((i, len(ids), *token) for i, ids in tokenized for token in enumerate(ids))
+    assert found == Counter(
+        (i, len(ids), *token) for i, ids in tokenized for token in enumerate(ids)
+    )
 
 
 def test_the_result_does_not_depend_on_partitioning(spark, encoder):
     docs = documents(spark, [(n, prose(random.Random(n % 40), 30)) for n in range(200)])
-    first, second = (pack_documents(d, encoder, 0, 128, group_bytes=9000) for d in (docs, docs.repartition(5)))
+    first, second = (
+        pack_documents(d, encoder, 0, 128, group_bytes=9000) for d in (docs, docs.repartition(5))
+    )
     assert rows_of(first) == rows_of(second)
 
 

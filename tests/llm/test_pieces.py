@@ -38,7 +38,9 @@ def test_ids_equal_the_library_on_random_pieces(codec):
 
 def test_chunks_cut_inside_words_and_characters_give_the_same_ids(spark, codec):
     texts = [*unbroken_texts(), *awkward_texts(40, longest=300)]
-    encoded = encode_pieces(documents(spark, enumerate(texts)), codec, giant_bytes=0, chunk_bytes=31)
+    encoded = encode_pieces(
+        documents(spark, enumerate(texts)), codec, giant_bytes=0, chunk_bytes=31
+    )
     assert rows_of(encoded, "doc_id", "ids") == [*enumerate(LIBRARY.encode(texts))]
 
 
@@ -57,7 +59,9 @@ def test_without_merges_the_path_scores_as_the_unigram_decoder(spark):
     unigram = SentencePieceProcessor(model_proto=Path(PATH).read_bytes() + b"\x12\x02\x18\x01")
     texts = [prose(random.Random(n), 60).replace(" ", " " * (n % 2)) for n in range(10)]
     viterbi = PieceCodec(PATH, follow_merges=False)
-    encoded = encode_pieces(documents(spark, enumerate(texts)), viterbi, giant_bytes=0, chunk_bytes=40)
+    encoded = encode_pieces(
+        documents(spark, enumerate(texts)), viterbi, giant_bytes=0, chunk_bytes=40
+    )
     for number, ids in rows_of(encoded, "doc_id", "ids"):
         assert LIBRARY.decode(ids) == texts[number]
         assert sum(LIBRARY.get_score(ids)) == sum(LIBRARY.get_score(unigram.encode(texts[number])))
@@ -78,7 +82,9 @@ def test_odd_rows_make_the_round_trip(spark, codec):
 
 
 def test_null_ids_decode_to_an_empty_text(spark, codec):
-    assert rows_of(decode_pieces(frame(spark, "ids array<int>", [(None,)]), codec), "text") == [("",)]
+    assert rows_of(
+        decode_pieces(frame(spark, "ids array<int>", [(None,)]), codec), "text"
+    ) == [("",)]
 
 
 def test_an_empty_table_gives_no_rows(spark, codec):
@@ -92,4 +98,6 @@ def test_chunks_shorter_than_a_piece_are_refused(spark, codec):
 
 def test_the_query_encodes_the_stored_documents(spark, small):
     found = rows_of(queries.sentencepiece_round_trip(spark, small), "doc_id", "ids", "round_trip")
-    assert found == sorted((doc_id, LIBRARY.encode(text), True) for doc_id, text in stored_rows(small))
+    assert found == sorted(
+        (doc_id, LIBRARY.encode(text), True) for doc_id, text in stored_rows(small)
+    )

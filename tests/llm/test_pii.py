@@ -17,7 +17,8 @@ def digits(value):
 
 
 def luhn(numbers):
-    return sum(sum(divmod(n * (1 + place % 2), 10)) for place, n in enumerate(numbers[::-1])) % 10 == 0
+    weighted = (n * (1 + place % 2) for place, n in enumerate(reversed(numbers)))
+    return sum(sum(divmod(n, 10)) for n in weighted) % 10 == 0
 
 
 PLAIN = {
@@ -44,13 +45,17 @@ def spans_of(spark, *texts):
 
 def test_base_spans_equal_the_plain_patterns_in_any_context(spark):
     rng = random.Random(9)
-    parts = [*"0159..--  ++@@()_%aZé😀\n", "255", "256", "0001", "1.2.3", "a@b.c", "order ", "4111 1111"]
+    parts = [
+        *"0159..--  ++@@()_%aZé😀\n", "255", "256", "0001", "1.2.3", "a@b.c", "order ", "4111 1111"
+    ]
     parts += ["4111111111111111", "+1 (555) 010-9999", "10.0.0.1", "00000000"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(4000)]
     for text, spans in zip(texts, spans_of(spark, *texts)):
-        assert [(s["kind"], s["start"], s["end"]) for s in spans if s["kind"] in PLAIN] == plain_spans(text)
+        base = [(s["kind"], s["start"], s["end"]) for s in spans if s["kind"] in PLAIN]
+        assert base == plain_spans(text)
         for s in spans:
-            assert text.encode()[s["byte_start"] : s["byte_end"]].decode() == text[s["start"] : s["end"]]
+            found = text.encode()[s["byte_start"] : s["byte_end"]]
+            assert found.decode() == text[s["start"] : s["end"]]
 
 
 def test_checksums_and_context_decide_on_the_further_kinds(spark):
@@ -74,12 +79,20 @@ def test_checksums_and_context_decide_on_the_further_kinds(spark):
 
 
 def test_context_moves_the_score(spark):
-    found = spans_of(spark, "version 1.2.3.4", "at 1.2.3.4", "1.2.3.4 is the host", f"host{' ' * 50}1.2.3.4")
+    found = spans_of(
+        spark, "version 1.2.3.4", "at 1.2.3.4", "1.2.3.4 is the host", f"host{' ' * 50}1.2.3.4"
+    )
     assert [spans[0]["score"] for spans in found] == pytest.approx([0.5, 0.7, 1.0, 0.7])
 
 
 def test_long_runs_and_very_many_spans(spark):
-    runs = ["7" * 300_000, "1 " * 100_000, "a" * 300_000 + " @", "x@y" + ".z" * 100_000, "+1" + " " * 99_999]
+    runs = [
+        "7" * 300_000,
+        "1 " * 100_000,
+        "a" * 300_000 + " @",
+        "x@y" + ".z" * 100_000,
+        "+1" + " " * 99_999,
+    ]
     *found, many = spans_of(spark, *runs, "é a@b.cd" * 20_000)
     assert [len(spans) for spans in found] == [0, 0, 0, 1, 0]
     assert [span["start"] for span in many] == [*range(2, 160_000, 8)]

@@ -32,9 +32,15 @@ def plain_measures(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [*zip(words, words[1:], words[2:])]
     seen = Counter(windows)
-    repeated = {start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(3)}
+    repeated = {
+        start + n for start, window in enumerate(windows) if seen[window] > 1 for n in range(3)
+    }
     tokens, pieces = TOKENS.encode(text, add_special_tokens=False).ids, PIECES.encode(text)
-    fallen = [p for p in pieces if PIECES.is_byte(p) and WORD.match(chr(int(PIECES.id_to_piece(p)[1:-1], 16)))]
+    fallen = [
+        p
+        for p in pieces
+        if PIECES.is_byte(p) and WORD.match(chr(int(PIECES.id_to_piece(p)[1:-1], 16)))
+    ]
     stretches = [tokens[: start + 64][-64:] for start in range(0, len(tokens), 64)]
     return {
         "n_words": len(words),
@@ -74,8 +80,14 @@ def test_each_script_has_its_own_bands_and_a_rare_language_borrows_them(spark, e
     noise = " ".join(rng.randbytes(6).hex() for _ in range(100))
     # Deliberately corrupted for the test. The many copies must not pull the bands their way.
     junk = [("en", noise)] * 200 + [("xx", noise), ("en", prose(rng, 150).replace("a", "𝒳"))]
-    docs = frame(spark, "doc_id long, lang string, text string", [(n, *r) for n, r in enumerate(usual + junk)])
-    judged = sorted(records(judge_quality(measure_quality(docs, encoder, codec))), key=lambda r: r["doc_id"])
+    docs = frame(
+        spark,
+        "doc_id long, lang string, text string",
+        [(n, *r) for n, r in enumerate(usual + junk)],
+    )
+    judged = sorted(
+        records(judge_quality(measure_quality(docs, encoder, codec))), key=lambda r: r["doc_id"]
+    )
     assert [row["kept"] for row in judged] == [True] * len(usual) + [False] * len(junk)
     assert [judged[n]["script"] for n in (0, 40, 81)] == ["latin", "greek", "cyrillic"]
     assert "byte_share" in judged[-1]["outside"]

@@ -43,7 +43,9 @@ def test_a_full_table_starts_anew_without_changing_counts(monkeypatch):
 
 
 def test_the_true_state_is_always_among_the_possible_ones(machine):
-    for text in map(machine.prepare, [*unbroken_words(), "".join(awkward_texts(60)).replace(" ", "")]):
+    for text in map(
+        machine.prepare, [*unbroken_words(), "".join(awkward_texts(60)).replace(" ", "")]
+    ):
         for cut in range(0, len(text), 37):
             context = text[max(0, cut - machine.lookback) : cut]
             assert machine.run(START, text[:cut])[0] in machine.possible_states(context)
@@ -51,7 +53,9 @@ def test_the_true_state_is_always_among_the_possible_ones(machine):
 
 def test_the_scan_gives_every_prefix_over_several_blocks(spark, machine):
     texts = [*unbroken_words(), *awkward_texts(20, longest=300)]
-    counted = count_tokens(documents(spark, enumerate(texts)), machine, chunk_chars=23, block_chunks=4)
+    counted = count_tokens(
+        documents(spark, enumerate(texts)), machine, chunk_chars=23, block_chunks=4
+    )
     for row in records(counted):
         prepared = machine.prepare(texts[row["doc_id"]])
         ends = range(23, len(prepared) + 23, 23)

@@ -1,4 +1,4 @@
-"""Toxicity features by hand, and the model on held-out labels. All abuse is made up for the test."""
+"""Toxicity features by hand, and the model on held-out labels. The abuse is made up for tests."""
 
 import random
 import statistics
@@ -71,7 +71,9 @@ def test_every_row_is_scored_by_its_text_alone(spark, model, rows):
     assert scored.columns == docs.columns
     found = rows_of(scored, "text", "score")
     assert len(found) == len(rows) and all(0 <= score < 0.5 for _, score in found)
-    assert len({(text or "", score) for text, score in found}) == len({text or "" for _, text in rows})
+    assert len({(text or "", score) for text, score in found}) == len(
+        {text or "" for _, text in rows}
+    )
 
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(5, 0)], 0.0), ([(5, 1), (7, 1)], 1.0)])
@@ -89,5 +91,7 @@ def test_the_query_is_accurate_on_labels_that_it_never_reads(spark, medium, tmp_
 
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
-    queries.read_documents(spark, medium).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    queries.read_documents(spark, medium).repartition(3).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     assert rows_of(queries.toxicity_scores(spark, str(tmp_path))) == rows_of(scored)
