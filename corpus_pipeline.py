@@ -51,12 +51,15 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with tags in place of personal data and ``n_chars`` counted anew.
 
-    A null text stays null.
+    A row without any, such as one with a null text, stays exactly as it is.
     """
-    redacted = redact_pii(docs)
     if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return redact_pii(docs)
+    original = unused_name(docs, "original")
+    redacted = redact_pii(docs.withColumn(original, F.col("text")))
+    counted = F.length("text").cast(docs.schema["n_chars"].dataType)
+    n_chars = F.when(F.col("text") != F.col(original), counted).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
