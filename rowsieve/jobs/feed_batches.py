@@ -1,33 +1,70 @@
-"""Cut a stored feed into batches of rising ``message_id``, continuing where a store left off."""
+"""Cut the messages of a stored feed that a store hasn't dealt with into batches of rising ids.
+
+A file can land after others with higher ids, so progress is no high-water mark. Every batch records
+exactly which ids it held, as one bit each in words of 64.
+"""
 
-import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.sources.batches import BatchStore
+from rowsieve.sources.batches import BatchStore, Table
+
+LOADED = Table("loaded", "word bigint, bits bigint")
+_WORD_BITS = 6
+
+
+def loaded_ids(messages: DataFrame) -> DataFrame:
+    """The rows of ``LOADED`` that stand for these messages. Commit them with the batch."""
+    return messages.groupBy(_word().alias("word")).agg(F.bit_or(_bit()).alias("bits"))
 
-_BATCH_NAME = re.compile(r"messages_-?[0-9]+_to_(-?[0-9]+)")
+
+def unloaded(messages: DataFrame, store: BatchStore) -> DataFrame:
+    """Those of the messages, which must be distinct, that no committed batch held."""
+    marked = messages.join(_seen(messages, store), _word() == F.col("word"), "left")
+    return marked.where(_unseen(_bit()) != 0).select(*messages.columns)
 
 
 def pending_batches(
     feed: DataFrame, store: BatchStore, n_batches: int
 ) -> Iterator[tuple[str, DataFrame]]:
-    """Name and messages of up to ``n_batches`` equal id ranges beyond the last committed one.
+    """Name and messages of up to ``n_batches`` equal id ranges that cover all unloaded messages.
 
-    Ids rise with receipt, so the names of the committed batches say how far the feed is loaded,
-    and each range reads only its own part of the feed's files.
+    Each range reads only its own part of the feed's files, and may hold loaded messages too.
     """
     if n_batches < 1:
         raise ValueError("there must be at least one batch")
-    message_id = F.col("message_id")
-    ends = [int(found[1]) for name in store.batches() if (found := _BATCH_NAME.fullmatch(name))]
-    unloaded = feed.where(message_id > max(ends)) if ends else feed
-    lowest, highest = unloaded.agg(F.min(message_id), F.max(message_id)).first()
-    if lowest is None:
+    words = loaded_ids(feed).join(_seen(feed, store), "word", "left")
+    pending = words.select("word", _unseen(F.col("bits")).alias("bits")).where("bits <> 0")
+    first, last = pending.agg(F.min(F.struct("*")), F.max(F.struct("*"))).first()
+    if first is None:
         return
+    lowest, highest = min(_ids(*first)), max(_ids(*last))
     width = (highest - lowest) // n_batches + 1
     for start in range(lowest, highest + 1, width):
         end = min(start + width - 1, highest)
-        yield f"messages_{start}_to_{end}", feed.where(message_id.between(start, end))
+        yield f"messages_{start}_to_{end}", feed.where(F.col("message_id").between(start, end))
+
+
+def _seen(messages: DataFrame, store: BatchStore) -> DataFrame:
+    """The loaded bits of each word within the messages' id range, which reaches the scan."""
+    low, high = messages.agg(F.min(_word()), F.max(_word())).first()
+    nearby = store.read(LOADED).where(F.col("word").between(F.lit(low), F.lit(high)))
+    return nearby.groupBy("word").agg(F.bit_or("bits").alias("seen"))
+
+
+def _word() -> Column:
+    return F.shiftright("message_id", _WORD_BITS)
+
+
+def _bit() -> Column:
+    return F.expr(f"shiftleft(1L, int(message_id & {2**_WORD_BITS - 1}))")
+
+
+def _unseen(bits: Column) -> Column:
+    return bits.bitwiseAND(F.bitwise_not(F.zeroifnull("seen")))
+
+
+def _ids(word: int, bits: int) -> list[int]:
+    return [(word << _WORD_BITS) + n for n in range(2**_WORD_BITS) if bits >> n & 1]

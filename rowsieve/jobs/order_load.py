@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import is_true
 from rowsieve.functions.text import matches, strip
-from rowsieve.jobs.feed_batches import pending_batches
+from rowsieve.jobs.feed_batches import LOADED, loaded_ids, pending_batches, unloaded
 from rowsieve.operators.duplicates import with_repeat_flag
 from rowsieve.operators.skew import lookup_join
 from rowsieve.plans import validation
@@ -13,6 +13,7 @@ from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import (
     EMAIL_PATTERN,
     ORDER_KEY,
+    ORDER_QUARTER,
     SALES_COLUMNS,
     distinct_messages,
     sales_schema,
@@ -27,13 +28,14 @@ ARRIVALS = Table(
     "arrivals",
     f"origin string, origin_id bigint, {sales_schema()}, email_ok boolean, outcome string",
     partition_by=("outcome",),
+    section=ORDER_QUARTER,
 )
 _INITIAL = "initial"
 
 
 def start_orders(sales: DataFrame, provinces: Provinces, store: BatchStore) -> None:
     """Start the table with the first raw row of each key, unless that has been done."""
-    if _INITIAL in store.batches():
+    if store.snapshot().last_batch:
         return
     rows = _mark_repeats(_offer(sales, "raw", "row_id")).withColumn("_stored", F.lit(False))
     store.commit(_INITIAL, {ARRIVALS: _judge(rows, provinces)})
@@ -42,27 +44,23 @@ def start_orders(sales: DataFrame, provinces: Provinces, store: BatchStore) -> N
 def load_batch(name: str, messages: DataFrame, provinces: Provinces, store: BatchStore) -> None:
     """Insert the messages whose key is absent; within the batch the lowest message id wins.
 
-    A committed batch is skipped, and so is a message that an earlier batch has dealt with.
+    A message that an earlier batch has dealt with is skipped.
     """
-    if name in store.batches():
-        return
-    offered = _offer(distinct_messages(messages), "feed", "message_id")
-    # The stored side is cut down to the batch's ids and keys first. Only those columns are read,
-    # and they aren't shuffled at all while Spark finds the batch small enough to broadcast.
-    logged = store.read(ARRIVALS).where("origin = 'feed'").select("origin_id")
-    ids = messages.select(F.col("message_id").alias("origin_id")).distinct()
-    seen = logged.join(ids, "origin_id", "left_semi")
     with Scratch(store.spark, "order-load") as scratch:
-        fresh = scratch.materialize(offered.join(seen, "origin_id", "left_anti"))
-        keys = fresh.select(*ORDER_KEY).distinct()
-        taken = orders(store).select(*ORDER_KEY).join(keys, list(ORDER_KEY), "left_semi")
-        stored = taken.withColumn("_stored", F.lit(True))
-        rows = lookup_join(_mark_repeats(fresh), stored, ORDER_KEY)
-        store.commit(name, {ARRIVALS: _judge(rows, provinces)})
+        fresh = scratch.materialize(unloaded(distinct_messages(messages), store))
+        # Only the keys of the batch's quarters are read, and they aren't shuffled at all while
+        # Spark finds the batch small enough to broadcast.
+        earlier = store.read_matching(ARRIVALS, fresh.select(*ORDER_KEY).dropna().distinct())
+        taken = earlier.where(F.col("outcome") == INSERTED)
+        stored = taken.select(*ORDER_KEY, F.lit(True).alias("_stored"))
+        rows = lookup_join(_mark_repeats(_offer(fresh, "feed", "message_id")), stored, ORDER_KEY)
+        store.commit(name, {ARRIVALS: _judge(rows, provinces), LOADED: loaded_ids(fresh)})
+    for table in (ARRIVALS, LOADED):
+        store.compact(table)
 
 
 def load_feed(feed: DataFrame, provinces: Provinces, store: BatchStore, n_batches: int) -> None:
-    """Load what is new in the feed. After a stop, this goes on behind the last complete batch."""
+    """Load every message that no complete batch has held, however late it came."""
     for name, messages in pending_batches(feed, store, n_batches):
         load_batch(name, messages, provinces, store)
 

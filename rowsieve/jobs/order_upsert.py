@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.jobs.feed_batches import pending_batches
+from rowsieve.jobs.feed_batches import LOADED, loaded_ids, pending_batches, unloaded
 from rowsieve.operators.duplicates import keep_first
 from rowsieve.operators.flagging import flag_rows, is_flagged
 from rowsieve.plans import audit
 from rowsieve.plans.provinces import Provinces
-from rowsieve.plans.sales import DEFAULT_CUTOFF, FEED_SCHEMA, ORDER_KEY, distinct_messages
+from rowsieve.plans.sales import (
+    DEFAULT_CUTOFF,
+    FEED_SCHEMA,
+    ORDER_KEY,
+    ORDER_QUARTER,
+    distinct_messages,
+)
 from rowsieve.sources.batches import BatchStore, Table
 from rowsieve.sources.workspace import Scratch
 
@@ -18,7 +24,10 @@ from rowsieve.sources.workspace import Scratch
 VERSION = ("sent_at", "message_id")
 
 CLEAN = Table(
-    "clean", f"{audit.CLEAN_SCHEMA}, message_id bigint, sent_at timestamp_ntz", keys=ORDER_KEY
+    "clean",
+    f"{audit.CLEAN_SCHEMA}, message_id bigint, sent_at timestamp_ntz",
+    keys=ORDER_KEY,
+    section=ORDER_QUARTER,
 )
 QUARANTINE = Table("quarantine", f"{FEED_SCHEMA}, issues string", keys=("message_id",))
 _INITIAL = "initial"
@@ -28,7 +37,7 @@ def start_clean_table(
     sales: DataFrame, provinces: Provinces, store: BatchStore, cutoff: date = DEFAULT_CUTOFF
 ) -> None:
     """Store the audit's clean table as the starting point, unless that has been done."""
-    if _INITIAL in store.batches():
+    if store.snapshot().last_batch:
         return
     clean = audit.clean_table(sales, provinces, cutoff)
     store.commit(_INITIAL, {CLEAN: clean.withColumns(dict.fromkeys(VERSION, F.lit(None)))})
@@ -41,15 +50,13 @@ def merge_batch(
     store: BatchStore,
     cutoff: date = DEFAULT_CUTOFF,
 ) -> None:
-    """Quarantine the messages that fail admission and merge the rest. A committed batch is skipped.
+    """Quarantine the messages that fail admission and merge the rest.
 
     A message is written only if it is newer than the stored version of its order.
     """
-    if name in store.batches():
-        return
     with Scratch(store.spark, "order-upsert") as scratch:
-        flagged = flag_rows(distinct_messages(messages), audit.admission_rules(cutoff))
-        checked = scratch.materialize(flagged)
+        fresh = unloaded(distinct_messages(messages), store)
+        checked = scratch.materialize(flag_rows(fresh, audit.admission_rules(cutoff)))
         accepted = checked.where(~is_flagged())
         newest = keep_first(accepted, ORDER_KEY, [F.desc_nulls_last(column) for column in VERSION])
         stored = store.read_matching(CLEAN, accepted.select(*ORDER_KEY).distinct())
@@ -60,6 +67,7 @@ def merge_batch(
         changes = {
             CLEAN: audit.clean_values(newer, provinces),
             QUARANTINE: checked.where(is_flagged()),
+            LOADED: loaded_ids(checked),
         }
         store.commit(name, changes)
     for table in changes:
@@ -73,7 +81,7 @@ def merge_feed(
     n_batches: int,
     cutoff: date = DEFAULT_CUTOFF,
 ) -> None:
-    """Merge what is new in the feed. After a stop, this goes on behind the last complete batch."""
+    """Merge every message that no complete batch has held, however late it came."""
     for name, messages in pending_batches(feed, store, n_batches):
         merge_batch(name, messages, provinces, store, cutoff)
 

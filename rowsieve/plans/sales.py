@@ -14,6 +14,12 @@ SALES_COLUMNS = (
 )
 RAW_COLUMNS = ("row_id", *SALES_COLUMNS)
 ORDER_KEY = ("order_id", "customer_id", "order_date")
+DATE_COLUMNS = ("order_date", "ship_date")
+# Stored orders lie in one section per quarter, so a batch of recent orders reads only the last.
+ORDER_QUARTER = (
+    "if(order_date rlike '^20[0-9]{2}-[01][0-9]', "
+    "10 * int(left(order_date, 4)) + (int(substr(order_date, 6, 2)) + 2) div 3, 0)"
+)
 
 DEFAULT_CUTOFF = date(2024, 7, 1)
 DISCOUNT_RANGE = (0, 100)

@@ -8,45 +8,50 @@ from rowsieve.sources.batches import BatchStore
 from rowsieve.sources.tables import read_table, table_path
 from rowsieve.sources.workspace import new_folder
 from rowsieve.streaming import dashboard, dedupe, identity, orphans, routing
-from rowsieve.streaming.feed import replay_feed
+from rowsieve.streaming.feed import StreamOptions, replay_feed
 
 
 def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate arriving orders and route each, once, to the repaired output or to quarantine."""
-    feed, store = _replay(spark, data_dir, "routed")
+    feed, store, options = _replay(spark, data_dir, "routed")
     ceiling = validation.price_ceiling(read_table(spark, data_dir, "sales_raw"))
-    routing.start(feed, store, Provinces.read(spark, data_dir), ceiling).awaitTermination()
+    provinces = Provinces.read(spark, data_dir)
+    routing.start(feed, store, provinces, ceiling, options=options).awaitTermination()
     return routing.result(store)
 
 
 def stream_dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one record per composite order key, and count the duplicates held back."""
-    feed, store = _replay(spark, data_dir, "deduplicated")
-    dedupe.start(feed, store).awaitTermination()
+    feed, store, options = _replay(spark, data_dir, "deduplicated")
+    dedupe.start(feed, store, options=options).awaitTermination()
     return dedupe.result(store)
 
 
 def stream_daily_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit dashboard's counts per day of sending, late messages in their own day."""
-    feed, store = _replay(spark, data_dir, "dashboard")
-    dashboard.start(feed, store).awaitTermination()
+    feed, store, options = _replay(spark, data_dir, "dashboard")
+    dashboard.start(feed, store, options=options).awaitTermination()
     return dashboard.result(store)
 
 
 def stream_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every email that has turned up under a second customer id."""
-    feed, store = _replay(spark, data_dir, "conflicts")
-    identity.start(feed, store).awaitTermination()
+    feed, store, options = _replay(spark, data_dir, "conflicts")
+    identity.start(feed, store, options=options).awaitTermination()
     return identity.result(store)
 
 
 def stream_orphan_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving orders whose customer the master didn't know on arrival."""
-    feed, store = _replay(spark, data_dir, "orphans")
-    orphans.start(feed, store, read_table(spark, data_dir, "crm_customers")).awaitTermination()
+    feed, store, options = _replay(spark, data_dir, "orphans")
+    customers = read_table(spark, data_dir, "crm_customers")
+    orphans.start(feed, store, customers, options).awaitTermination()
     return orphans.result(store)
 
 
-def _replay(spark: SparkSession, data_dir: str, purpose: str) -> tuple[DataFrame, BatchStore]:
+def _replay(
+    spark: SparkSession, data_dir: str, purpose: str
+) -> tuple[DataFrame, BatchStore, StreamOptions]:
     feed = replay_feed(spark, table_path(data_dir, "sales_feed"))
-    return feed, BatchStore(spark, new_folder(spark, purpose))
+    options = StreamOptions.for_replay(read_table(spark, data_dir, "sales_feed"))
+    return feed, BatchStore(spark, new_folder(spark, purpose)), options

@@ -45,6 +45,21 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+@contextmanager
+def forced_setting(spark: SparkSession, key: str, value: object | None) -> Iterator[None]:
+    """Within the block, give a setting this value, unless it is None."""
+    before = spark.conf.get(key, None)
+    if value is not None:
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent actions at once, so that one job's tail doesn't idle the cluster.
 

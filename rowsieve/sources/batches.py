@@ -1,21 +1,24 @@
 """Parquet tables that a job extends batch by batch and that survive a stop at any moment.
 
-A batch writes a new subfolder in each table that it touches, and then one empty marker file::
+A batch writes a new subfolder in each table that it touches, and then one marker file::
 
-    <folder>/<table>/batch=00000002-<attempt>-<name>/part-*.parquet
-    <folder>/_committed/00000002-<attempt>-<name>
+    <folder>/<table>/batch=000000002-<attempt>-<name>/part-*.parquet
+    <folder>/_committed/000/000/002-<name>
 
-Readers see only subfolders that have their marker, so a batch is applied to all its tables or to
-none, and what a stopped attempt left behind is never read. No file is ever rewritten or removed: a
-batch costs what it changes, not what is stored. One writer at a time may use a folder.
+The newest marker names the subfolders in use, so a batch is applied to all its tables or to none,
+and what a stopped attempt left behind is never read. Finding that marker takes three short
+listings, however long the history is. No file is ever rewritten or removed. One writer at a time
+may use a folder.
 """
 
+import json
 import logging
 import re
 import secrets
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +32,10 @@ from rowsieve.sources.tables import conform
 
 log = logging.getLogger(__name__)
 
-COMPACT_AFTER = 100
+COMPACT_AFTER = 30
 # Compaction rewrites a table's bulk only once the changes amount to this share of its rows.
 REWRITE_SHARE = 0.2
-# A subfolder with one of these endings stands for all before it, or for all but the oldest.
-_WHOLE, _FOLDED = ".whole", ".folded"
+KEY_BUCKETS = 32
 
 
 @dataclass(frozen=True)
@@ -41,13 +43,36 @@ class Table:
     """A table of a store.
 
     Without ``keys``, batches add rows. With them, a batch holds one row per key, and that row
-    takes the place of the key's earlier one.
+    takes the place of the key's earlier one. ``section`` is a SQL expression with a bounded number
+    of integer values, such as a month. Each gets a subfolder, so that a lookup can skip the others.
     """
 
     name: str
     schema: str
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    section: str = ""
+
+
+def key_bucket(column: str) -> str:
+    """A ``section`` for a table that is looked up by a key without any order in time."""
+    return f"pmod(xxhash64({column}), {KEY_BUCKETS})"
+
+
+class Snapshot(NamedTuple):
+    """What a marker holds: its number, the job's last batch, and each table's subfolders."""
+
+    number: int
+    last_batch: str | None
+    parts: dict[str, list[str]]
+
+
+class _Output(NamedTuple):
+    """New rows of a table, and which of its earlier subfolders stay in use beside them."""
+
+    table: Table
+    rows: DataFrame
+    kept: slice
 
 
 class BatchStore:
@@ -57,9 +82,16 @@ class BatchStore:
         self.spark = spark
         self.folder = folder
 
+    def snapshot(self) -> Snapshot:
+        """The store's current state."""
+        for marker in self._markers(f"{self.folder}/_committed"):
+            return Snapshot(**json.loads(files.read_text(self.spark, marker)))
+        return Snapshot(0, None, {})
+
     def batches(self) -> list[str]:
-        """The names of the committed batches, oldest first."""
-        return [marker.split("-", 2)[2] for marker in self._markers()]
+        """The names of all committed batches, oldest first. This lists the whole history."""
+        markers = self._markers(f"{self.folder}/_committed")
+        return [marker.rpartition("/")[2].partition("-")[2] for marker in markers][::-1]
 
     def commit(
         self,
@@ -70,9 +102,9 @@ class BatchStore:
         """Apply ``changes`` to some tables and set the whole content of others, all or nothing."""
         if not re.fullmatch(r"[A-Za-z0-9_-]+", name):
             raise ValueError(f"a batch name holds letters, digits, '_' and '-', not {name!r}")
-        outputs = [(table, rows, "") for table, rows in (changes or {}).items()]
-        outputs += [(table, rows, _WHOLE) for table, rows in (replacements or {}).items()]
-        self._commit(name, outputs)
+        outputs = [_Output(*change, slice(None)) for change in (changes or {}).items()]
+        outputs += [_Output(*whole, slice(0)) for whole in (replacements or {}).items()]
+        self._commit(name, outputs, self.snapshot()._replace(last_batch=name))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows, as of this call."""
@@ -85,23 +117,32 @@ class BatchStore:
         return standing.unionByName(_newest(later, table)).drop("batch")
 
     def read_matching(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, which holds some key columns."""
-        found = null_safe_join(self.history(table), wanted, wanted.columns, "left_semi")
-        return (_newest(found, table) if table.keys else found).drop("batch")
+        """The current rows that agree with a row of ``wanted``, which holds some key columns.
+
+        Only the sections that ``wanted`` touches are read, so it needs the columns that name them.
+        """
+        sections = None
+        if table.section:
+            sections = [row[0] for row in wanted.selectExpr(table.section).distinct().collect()]
+        stored = self._scan(table, self._parts(table), sections)
+        found = null_safe_join(stored, wanted, wanted.columns, "left_semi")
+        return _newest(found, table).drop("batch")
 
     def history(self, table: Table) -> DataFrame:
         """Every version of every row that is still in use, with its ``batch``."""
         return self._scan(table, self._parts(table))
 
     def compact(self, table: Table, max_parts: int = COMPACT_AFTER) -> None:
-        """Fold a keyed table's batches together if there are over ``max_parts`` of them."""
-        if not table.keys or len(parts := self._parts(table)) <= max_parts:
+        """Fold a table's batches together if there are over ``max_parts`` of them."""
+        before = self.snapshot()
+        if len(parts := before.parts.get(table.name, [])) <= max_parts:
             return
         bulk, later = self._scan(table, parts[:1]), self._scan(table, parts[1:])
         if later.count() < REWRITE_SHARE * bulk.count():
-            self._commit(f"fold-{table.name}", [(table, _newest(later, table), _FOLDED)])
+            output = _Output(table, _newest(later, table), slice(1))
         else:
-            self._commit(f"rewrite-{table.name}", [(table, self.read(table), _WHOLE)])
+            output = _Output(table, self.read(table), slice(0))
+        self._commit(f"compact-{table.name}", [output], before)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Superseded and unfinished subfolders, which may be deleted while no job is running."""
@@ -109,44 +150,48 @@ class BatchStore:
         names = files.list_names(self.spark, root)
         return [f"{root}/{name}" for name in names if name not in current]
 
-    def _commit(self, name: str, outputs: list[tuple[Table, DataFrame, str]]) -> None:
-        marker = f"{len(self._markers()) + 1:08d}-{secrets.token_hex(4)}-{name}"
-        writes = [partial(self._write, table, rows, marker + end) for table, rows, end in outputs]
-        run_together(self.spark, writes)
-        files.create_marker(self.spark, f"{self.folder}/_committed/{marker}")
+    def _commit(self, name: str, outputs: list[_Output], before: Snapshot) -> None:
+        digits = f"{before.number + 1:09d}"
+        part = f"batch={digits}-{secrets.token_hex(4)}-{name}"
+        run_together(self.spark, [partial(self._write, output, part) for output in outputs])
+        parts = dict(before.parts)
+        for table, _, kept in outputs:
+            parts[table.name] = [*parts.get(table.name, [])[kept], part]
+        after = Snapshot(before.number + 1, before.last_batch, parts)
+        marker = f"{self.folder}/_committed/{digits[:3]}/{digits[3:6]}/{digits[6:]}-{name}"
+        files.create_marker(self.spark, marker, json.dumps(after._asdict()))
         log.info("committed %s in %s", name, self.folder)
 
-    def _markers(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.folder}/_committed")
+    def _markers(self, folder: str, levels: int = 3) -> Iterator[str]:
+        """The markers from the newest back; a folder is listed only when its turn comes."""
+        for name in reversed(files.list_names(self.spark, folder)):
+            if name[0].isdigit():
+                path = f"{folder}/{name}"
+                yield from self._markers(path, levels - 1) if levels > 1 else [path]
 
     def _parts(self, table: Table) -> list[str]:
-        committed = {f"batch={marker}" for marker in self._markers()}
-        names = files.list_names(self.spark, f"{self.folder}/{table.name}")
-        parts: list[str] = []
-        for name in names:
-            if name.partition(".")[0] not in committed:
-                continue
-            if name.endswith(_WHOLE):
-                parts.clear()
-            elif name.endswith(_FOLDED):
-                del parts[1:]
-            parts.append(name)
-        return parts
-
-    def _scan(self, table: Table, parts: list[str]) -> DataFrame:
+        return self.snapshot().parts.get(table.name, [])
+
+    def _scan(self, table: Table, parts: list[str], sections: list[int] | None = None) -> DataFrame:
         schema = StructType.fromDDL(f"{table.schema}, batch string")
         if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(0).select(*nulls).where(F.lit(False))
-        root = f"{self.folder}/{table.name}"
-        reader = self.spark.read.schema(schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{part}" for part in parts)).select(*schema.names)
-
-    def _write(self, table: Table, rows: DataFrame, part: str) -> None:
-        writer = conform(rows, table.schema).write
-        folder = f"{self.folder}/{table.name}/batch={part}"
-        writer.parquet(folder, partitionBy=list(table.partition_by) or None)
+        root, names = f"{self.folder}/{table.name}", schema.fieldNames()
+        reader = self.spark.read.schema(schema.add("section", "integer")).option("basePath", root)
+        rows = reader.parquet(*(f"{root}/{part}" for part in parts))
+        if sections is not None:
+            rows = rows.where(F.col("section").isin(sections))
+        return rows.select(*names)
+
+    def _write(self, output: _Output, part: str) -> None:
+        table = output.table
+        rows, columns = conform(output.rows, table.schema), list(table.partition_by)
+        if table.section:
+            columns.append("section")
+            rows = rows.withColumn("section", F.expr(table.section)).hint("rebalance", *columns)
+        rows.write.parquet(f"{self.folder}/{table.name}/{part}", partitionBy=columns or None)
 
 
 def _newest(rows: DataFrame, table: Table) -> DataFrame:
-    return keep_first(rows, table.keys, [F.desc("batch")])
+    return keep_first(rows, table.keys, [F.desc("batch")]) if table.keys else rows

@@ -1,5 +1,7 @@
 """File names on whatever file system Spark is set up for: local, HDFS or an object store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -38,10 +40,27 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listing}".split(f",{parent}/")[1:])
 
 
-def create_marker(spark: SparkSession, location: str) -> None:
-    """Create an empty file, which can't be seen half-written. Fails if it exists."""
+def create_marker(spark: SparkSession, location: str, content: str) -> None:
+    """Create a small file under another name and rename it, so it can't be seen half-written."""
+    folder, _, name = location.rpartition("/")
+    file_system, draft = hadoop_path(spark, f"{folder}/_{name}-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(content.encode())
+    finally:
+        stream.close()
+    if exists(spark, location) or not file_system.rename(draft, hadoop_path(spark, location)[1]):
+        raise FileExistsError(f"{location} can't be created; is another job using the folder?")
+
+
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file."""
     file_system, path = hadoop_path(spark, location)
-    file_system.create(path, False).close()
+    stream = file_system.open(path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
 
 
 def save_mode(spark: SparkSession, folder: str, replace: bool) -> str:

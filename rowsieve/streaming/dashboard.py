@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rowsieve.plans.audit import dashboard_lines
 from rowsieve.plans.sales import DEFAULT_CUTOFF, distinct_messages
 from rowsieve.sources.batches import BatchStore, Table
-from rowsieve.streaming.feed import write_table
+from rowsieve.streaming.feed import StreamOptions, write_table
 
 DAYS = Table(
     "days",
@@ -21,7 +21,10 @@ DAYS = Table(
 
 
 def start(
-    feed: DataFrame, store: BatchStore, cutoff: date = DEFAULT_CUTOFF, interval: str | None = None
+    feed: DataFrame,
+    store: BatchStore,
+    cutoff: date = DEFAULT_CUTOFF,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Start counting. A late message updates the day it was sent, or else the day it came."""
     tests = {
@@ -38,7 +41,7 @@ def start(
         .groupBy("event_day")
         .agg(F.count("*").alias("n_messages"), *(F.count_if(name).alias(name) for name in tests))
     )
-    return write_table(days, store, DAYS, "update", interval)
+    return write_table(days, store, DAYS, "update", options)
 
 
 def result(store: BatchStore) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsieve.plans.sales import ORDER_KEY, distinct_messages, sales_schema
 from rowsieve.sources.batches import BatchStore, Table
-from rowsieve.streaming.feed import write_table
+from rowsieve.streaming.feed import StreamOptions, write_table
 
 ORDERS = Table(
     "orders",
@@ -16,7 +16,9 @@ ORDERS = Table(
 )
 
 
-def start(feed: DataFrame, store: BatchStore, interval: str | None = None) -> StreamingQuery:
+def start(
+    feed: DataFrame, store: BatchStore, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Start deduplicating. The lowest message id wins its key even if it arrives after others."""
     messages = distinct_messages(feed.select("message_id", *ORDER_KEY, "status", "revenue"))
     orders = messages.groupBy(*ORDER_KEY).agg(
@@ -25,7 +27,7 @@ def start(feed: DataFrame, store: BatchStore, interval: str | None = None) -> St
         F.min_by("revenue", "message_id").alias("revenue"),
         (F.count("*") - 1).alias("n_duplicates"),
     )
-    return write_table(orders, store, ORDERS, "update", interval)
+    return write_table(orders, store, ORDERS, "update", options)
 
 
 def result(store: BatchStore) -> DataFrame:

@@ -1,7 +1,9 @@
 """The order feed as a stream, and an exactly-once sink for what is made of it."""
 
 import math
+import threading
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsieve.operators.skew import find_hot_keys
 from rowsieve.plans.sales import FEED_SCHEMA
-from rowsieve.session import default_settings
+from rowsieve.session import default_settings, forced_setting
 from rowsieve.sources.batches import BatchStore, Table
 from rowsieve.sources.tables import store_table
 from rowsieve.sources.workspace import Scratch, new_folder
@@ -23,9 +25,32 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+STATE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+STATE_ROWS_PER_PARTITION = 1_000_000
+MIN_STATE_PARTITIONS = 4
+_STARTING = threading.Lock()
+
 Changes = Mapping[Table, DataFrame]
 
 
+@dataclass(frozen=True)
+class StreamOptions:
+    """Run every ``interval``, or without one until all that has arrived is read.
+
+    ``state_partitions`` is fixed at a checkpoint's first start, so choose it for the state of years
+    to come. The default is the session's number of shuffle partitions.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+    @classmethod
+    def for_replay(cls, feed: DataFrame) -> "StreamOptions":
+        """For one run over a stored feed, whose size tells that of the state."""
+        needed = math.ceil(feed.count() / STATE_ROWS_PER_PARTITION)
+        return cls(state_partitions=max(needed, MIN_STATE_PARTITIONS))
+
+
 def read_feed(
     spark: SparkSession, folder: str, files_per_batch: int, spread_copies: bool = False
 ) -> DataFrame:
@@ -58,10 +83,10 @@ def replay_feed(spark: SparkSession, path: str, n_batches: int = 3) -> DataFrame
 
 
 def write_table(
-    stream: DataFrame, store: BatchStore, table: Table, output_mode: str, interval: str | None
+    stream: DataFrame, store: BatchStore, table: Table, output_mode: str, options: StreamOptions
 ) -> StreamingQuery:
     """Commit every micro-batch to one table, exactly once."""
-    return _start(stream, store, lambda batch, _: {table: batch}, output_mode, interval)
+    return _start(stream, store, lambda batch, _: {table: batch}, output_mode, options)
 
 
 def write_derived(
@@ -69,7 +94,7 @@ def write_derived(
     store: BatchStore,
     derive: Callable[[DataFrame], Changes],
     output_mode: str,
-    interval: str | None,
+    options: StreamOptions,
 ) -> StreamingQuery:
     """Commit what ``derive`` makes of every micro-batch, exactly once.
 
@@ -80,7 +105,7 @@ def write_derived(
     def changes(batch: DataFrame, scratch: Scratch) -> Changes:
         return derive(scratch.materialize(batch))
 
-    return _start(stream, store, changes, output_mode, interval)
+    return _start(stream, store, changes, output_mode, options)
 
 
 def _start(
@@ -88,9 +113,9 @@ def _start(
     store: BatchStore,
     changes: Callable[[DataFrame, Scratch], Changes],
     output_mode: str,
-    interval: str | None,
+    options: StreamOptions,
 ) -> StreamingQuery:
-    """Run every ``interval``, or without one until all that has arrived is read.
+    """Start the query.
 
     The checkpoint lies in the store's folder, so the two can't drift apart. After a stop Spark
     offers its last batch again. If the store has that already, it only rebuilds the state.
@@ -98,7 +123,7 @@ def _start(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         name = f"stream-{batch_id}"
-        if name in store.batches():
+        if name == store.snapshot().last_batch:
             batch.write.format("noop").mode("append").save()
             return
         with Scratch(store.spark, "micro-batch") as scratch:
@@ -107,11 +132,11 @@ def _start(
         for table in tables:
             store.compact(table)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    # A query copies the session's settings when it starts. Its state partitions are never merged,
-    # so unless their number is chosen, there is one per core.
-    cores = {"spark.sql.shuffle.partitions": str(store.spark.sparkContext.defaultParallelism)}
-    with default_settings(stream.sparkSession, STATE_SETTINGS | cores):
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    # A query copies the session's settings when it starts.
+    spark = stream.sparkSession
+    partitions = forced_setting(spark, STATE_PARTITIONS_SETTING, options.state_partitions)
+    with _STARTING, default_settings(spark, STATE_SETTINGS), partitions:
         return (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{store.folder}/_checkpoint")

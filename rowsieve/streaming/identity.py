@@ -6,14 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsieve.functions.text import is_blank
 from rowsieve.operators.duplicates import keep_first
-from rowsieve.sources.batches import BatchStore, Table
-from rowsieve.streaming.feed import write_derived
+from rowsieve.sources.batches import BatchStore, Table, key_bucket
+from rowsieve.streaming.feed import StreamOptions, write_derived
 
 # One row per email and customer, so that no state or stored row grows with an email's holders.
 SIGHTINGS = Table(
     "sightings",
     "email string, customer_id string, message_id bigint",
     keys=("email", "customer_id"),
+    section=key_bucket("email"),
 )
 ALERTS = Table(
     "alerts",
@@ -22,7 +23,9 @@ ALERTS = Table(
 )
 
 
-def start(feed: DataFrame, store: BatchStore, interval: str | None = None) -> StreamingQuery:
+def start(
+    feed: DataFrame, store: BatchStore, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Start watching. Each batch refreshes the alerts of just the emails that it mentions."""
 
     def refresh(updated: DataFrame) -> dict[Table, DataFrame]:
@@ -31,7 +34,7 @@ def start(feed: DataFrame, store: BatchStore, interval: str | None = None) -> St
         return {SIGHTINGS: updated, ALERTS: _conflicts(sightings)}
 
     usable = feed.where(F.isnotnull("customer_id") & ~is_blank("email"))
-    return write_derived(_first_sightings(usable), store, refresh, "update", interval)
+    return write_derived(_first_sightings(usable), store, refresh, "update", options)
 
 
 def result(store: BatchStore) -> DataFrame:

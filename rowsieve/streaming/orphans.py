@@ -6,26 +6,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsieve.operators.skew import lookup_join
 from rowsieve.plans.sales import distinct_messages
-from rowsieve.sources.batches import BatchStore, Table
-from rowsieve.streaming.feed import write_derived
+from rowsieve.sources.batches import BatchStore, Table, key_bucket
+from rowsieve.streaming.feed import StreamOptions, write_derived
 
 FINDINGS = Table(
     "findings",
     "message_id bigint, order_id string, customer_id string, reason string, "
     "known_since timestamp_ntz",
 )
+KNOWN = Table(
+    "known", "customer_id string, known_since timestamp_ntz", section=key_bucket("customer_id")
+)
 
 
 def start(
-    feed: DataFrame, store: BatchStore, customers: DataFrame, interval: str | None = None
+    feed: DataFrame,
+    store: BatchStore,
+    customers: DataFrame,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
-    """Start checking the feed against a customer master that is at rest."""
+    """Start checking the feed against a customer master that is at rest.
+
+    The master is read once per start, and reduced to the moment at which each customer appeared.
+    """
+    master = BatchStore(store.spark, f"{store.folder}/_master")
+    known = customers.groupBy("customer_id").agg(F.min("updated_at").alias("known_since"))
+    master.commit("start", replacements={KNOWN: known})
 
     def check(messages: DataFrame) -> dict[Table, DataFrame]:
-        return {FINDINGS: unknown_on_arrival(messages, customers)}
+        mentioned = master.read_matching(KNOWN, messages.select("customer_id").distinct())
+        return {FINDINGS: unknown_on_arrival(messages, mentioned)}
 
     messages = feed.select("message_id", "received_at", "order_id", "customer_id")
-    return write_derived(distinct_messages(messages), store, check, "append", interval)
+    return write_derived(distinct_messages(messages), store, check, "append", options)
 
 
 def result(store: BatchStore) -> DataFrame:
@@ -33,17 +46,8 @@ def result(store: BatchStore) -> DataFrame:
     return store.read(FINDINGS)
 
 
-def unknown_on_arrival(messages: DataFrame, customers: DataFrame) -> DataFrame:
-    """The messages whose customer is ``missing``, ``unknown`` or ``not_yet_known``.
-
-    The master is cut down to the batch's customers before its versions are grouped.
-    """
-    mentioned = messages.select("customer_id").distinct()
-    known = (
-        customers.join(mentioned, "customer_id", "left_semi")
-        .groupBy("customer_id")
-        .agg(F.min("updated_at").alias("known_since"))
-    )
+def unknown_on_arrival(messages: DataFrame, known: DataFrame) -> DataFrame:
+    """The messages whose customer is ``missing``, ``unknown`` or ``not_yet_known``."""
     reason = (
         F.when(F.isnull("customer_id"), "missing")
         .when(F.isnull("known_since"), "unknown")

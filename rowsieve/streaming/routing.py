@@ -10,7 +10,7 @@ from rowsieve.plans import repair, validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF, distinct_messages, sales_schema
 from rowsieve.sources.batches import BatchStore, Table
-from rowsieve.streaming.feed import write_derived
+from rowsieve.streaming.feed import StreamOptions, write_derived
 
 _VERDICT = "message_id bigint, received_at timestamp_ntz, issues string, severity string"
 KEPT = Table(repair.KEPT, f"{_VERDICT}, {repair.REPAIRED_SCHEMA}")
@@ -23,7 +23,7 @@ def start(
     provinces: Provinces,
     price_ceiling: float | None,
     cutoff: date = DEFAULT_CUTOFF,
-    interval: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Start routing. The ceiling is fixed, so a verdict doesn't depend on the cut into batches."""
 
@@ -33,7 +33,7 @@ def start(
 
     messages = distinct_messages(feed)
     flagged = validation.flag_independently(messages, provinces, cutoff, price_ceiling)
-    return write_derived(flagged, store, route, "append", interval)
+    return write_derived(flagged, store, route, "append", options)
 
 
 def result(store: BatchStore) -> DataFrame:

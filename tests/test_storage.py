@@ -1,11 +1,13 @@
 """Named tables, stores of batches and the shared work folder."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from rowsieve.plans.sales import ORDER_QUARTER
 from rowsieve.sources import files, workspace
 from rowsieve.sources.batches import Table
 from rowsieve.sources.tables import ensure_table, store_table
@@ -86,6 +88,36 @@ def test_compacting_a_few_changes_leaves_the_bulk_alone(spark, store):
     assert [folder[-2:] for folder in store.unused_folders(LATEST)] == ["v1", "v2"]
 
 
+def test_a_log_is_compacted_without_losing_repeats(spark, store):
+    for version in range(3):
+        store.commit(f"v{version}", {LOG: frame(spark, SCHEMA, [("a", 1)])})
+        store.compact(LOG, max_parts=2)
+    assert rows_of(store.read(LOG)) == [("a", 1)] * 3
+    assert (len(store.snapshot().parts["log"]), store.snapshot().last_batch) == (1, "v2")
+
+
+def test_a_long_history_is_not_listed(store, monkeypatch):
+    for number in range(1, 3000):
+        marker = Path(store.folder, f"_committed/000/{number // 1000:03d}/{number % 1000:03d}-old")
+        marker.parent.mkdir(parents=True, exist_ok=True)
+        marker.write_text(json.dumps({"number": number, "last_batch": "old", "parts": {}}))
+    Path(store.folder, "_committed/000/003").mkdir()
+    store.commit("new")
+    listed, list_names = [], files.list_names
+    monkeypatch.setattr(files, "list_names", lambda *at: listed.append(at) or list_names(*at))
+    assert store.snapshot()[:2] == (3000, "new") and len(listed) == 3
+
+
+def test_a_lookup_reads_only_the_sections_that_it_touches(spark, store):
+    table = Table("orders", "order_date string", section=ORDER_QUARTER)
+    days = [("2023-12-31",), ("2024-01-01",), ("2024-03-31",), ("soon",), (None,)]
+    store.commit("all", {table: frame(spark, table.schema, days)})
+    (untouched,) = Path(store.folder).glob("orders/*/section=20234/*.parquet")
+    untouched.write_text("unreadable")
+    wanted = frame(spark, table.schema, days[2:])
+    assert rows_of(store.read_matching(table, wanted)) == rows_of(wanted)
+
+
 def test_names_are_listed_whatever_they_hold(spark, tmp_path):
     folder, names = tmp_path / "a, b", ["x,y", "z 1", "{e}"]
     folder.mkdir()

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from rowsieve.plans.sales import FEED_SCHEMA
 from rowsieve.sources import files
 from rowsieve.streaming import dashboard, dedupe, identity, orphans, routing
-from rowsieve.streaming.feed import read_feed, replay_feed
+from rowsieve.streaming.feed import StreamOptions, read_feed, replay_feed
 from tests.datasets import NOON
 from tests.support import arrow_table, frame, message, rows_of
 
@@ -33,10 +33,12 @@ def run_with_crash(request, spark, tmp_path):
     inbox.mkdir()
     create_marker = files.create_marker
 
-    def crash(session, location):
-        if request.param == "after the commit":
-            create_marker(session, location)
-        raise InterruptedError("power cut")
+    def crash(session, location, content):
+        of_a_micro_batch = "stream-" in Path(location).name
+        if request.param == "after the commit" or not of_a_micro_batch:
+            create_marker(session, location, content)
+        if of_a_micro_batch:
+            raise InterruptedError("power cut")
 
     def run(start, read):
         def catch_up():
@@ -113,7 +115,8 @@ def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark,
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     settings = spark.conf.getAll
-    query = dashboard.start(read_feed(spark, str(inbox), 1), store, interval="200 milliseconds")
+    options = StreamOptions(interval="200 milliseconds", state_partitions=3)
+    query = dashboard.start(read_feed(spark, str(inbox), 1), store, options=options)
     try:
         pq.write_table(arrow_table(FEED_SCHEMA, FIRST_DELIVERY), inbox / ".arriving")
         (inbox / ".arriving").rename(inbox / "first.parquet")
@@ -122,5 +125,6 @@ def test_a_running_stream_picks_up_new_files_and_keeps_its_state_on_disk(spark,
         assert query.isActive
     finally:
         query.stop()
-    assert list(Path(store.folder).glob("_checkpoint/state/*/*/1.changelog"))
+    changelogs = Path(store.folder).glob("_checkpoint/state/*/*/1.changelog")
+    assert {changelog.parent.name for changelog in changelogs} == {"0", "1", "2"}
     assert spark.conf.getAll == settings
