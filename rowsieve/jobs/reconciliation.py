@@ -38,11 +38,11 @@ def reconcile_days(feed: DataFrame, store: BatchStore, first_day: date, last_day
         F.to_date(received).alias("received_day"), "message_id", "order_id", *REVENUE_COLUMNS
     )
     earlier = store.read(DAYS).where(F.col("received_day").between(first, last))
-    run = F.lit(len(store.batches()) + 1)
+    run = F.lit(store.snapshot().number + 1)
 
     with Scratch(feed.sparkSession, "reconciliation") as scratch:
         messages = scratch.materialize(messages)
-        found = revenue_mismatches(messages, REVENUE_COLUMNS)
+        found = scratch.materialize(revenue_mismatches(messages, REVENUE_COLUMNS))
         store.commit(
             f"days-{first_day.isoformat()}-to-{last_day.isoformat()}",
             {

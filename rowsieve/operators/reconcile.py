@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsieve.functions import long_decimals as exact
 from rowsieve.functions.numeric import CENT, derive_revenue
 from rowsieve.functions.parsing import number_prefix
 
@@ -41,17 +42,26 @@ def revenue_mismatches(
 ) -> DataFrame:
     """The rows whose stored amount is off by more than the tolerance, with ``AMOUNTS`` added.
 
-    Spark's decimals do the work. Should a number have too many digits for them, such as a product
-    code in the quantity column, only its row goes through Python's unbounded decimals.
+    Spark's decimals settle nearly all rows in the scan. Should a number have too many digits for
+    them, such as a product code or an exported float, the same plan works it out in digit groups.
     """
-    checked = df.where(columns.present())
-    fits = reduce(and_, map(_fits, columns, _WHOLE_DIGITS))
-    outsized = checked.where(~fits)
-    if not outsized.select(*columns).count():
-        return _compare_in_spark(checked, columns, tolerance)
-    return _compare_in_spark(checked.where(fits), columns, tolerance).unionByName(
-        _compare_unbounded(outsized, columns, tolerance)
-    )
+    suspects, fits = df.where(may_mismatch(columns, tolerance)), _all_fit(columns)
+    short = F.array(F.array(*(amount.cast("double") for amount in _short_amounts(columns))))
+    long = F.when(~fits, F.array(*map(number_prefix, columns), F.lit(str(tolerance)), F.lit("1")))
+    compared = _with_long_amounts(suspects.withColumn("_long", long))
+    named = (F.get("_amounts", index).alias(name) for index, name in enumerate(AMOUNTS))
+    found = F.explode(F.nvl2("_long", "_mismatch", short))
+    return compared.withColumn("_amounts", found).select(*df.drop(*AMOUNTS).columns, *named)
+
+
+def may_mismatch(columns: RevenueColumns, tolerance: Decimal = CENT) -> Column:
+    """True for every mismatch, and for the few rows whose numbers are too long to tell cheaply."""
+    *_, gap = _short_amounts(columns)
+    return F.when(_all_fit(columns), gap > F.lit(tolerance)).otherwise(columns.present())
+
+
+def _all_fit(columns: RevenueColumns) -> Column:
+    return reduce(and_, map(_fits, columns, _WHOLE_DIGITS))
 
 
 def _fits(column: str, whole: int) -> Column:
@@ -61,33 +71,37 @@ def _fits(column: str, whole: int) -> Column:
     return F.rlike(column, F.lit(rf"\A\s*+[+-]?+(?:{plain}|{scaled})(?![0-9.]|[eE][+-]?[0-9])"))
 
 
-def _compare_in_spark(df: DataFrame, columns: RevenueColumns, tolerance: Decimal) -> DataFrame:
+def _short_amounts(columns: RevenueColumns) -> tuple[Column, Column, Column]:
     quantity, price, discount, stored = (
         number_prefix(column).try_cast(f"decimal({whole + _PLACES},{_PLACES})")
         for column, whole in zip(columns, _WHOLE_DIGITS, strict=True)
     )
     calculated = derive_revenue(quantity, price, discount)
-    gap = F.abs(calculated - stored)
-    amounts = (amount.cast("double") for amount in (calculated, stored, gap))
-    return df.where(gap > F.lit(tolerance)).withColumns(dict(zip(AMOUNTS, amounts, strict=True)))
-
-
-def _compare_unbounded(df: DataFrame, columns: RevenueColumns, tolerance: Decimal) -> DataFrame:
-    # Defined here so that it is shipped by value and executors needn't import this package.
-    @F.udf(returnType="array<double>", useArrow=True)
-    def mismatch(*texts: str) -> list[float] | None:
-        import decimal
-
-        digits = sum(map(len, texts)) + 2000
-        exact = decimal.Context(digits, decimal.ROUND_HALF_UP, traps=[])
-        with decimal.localcontext(exact):
-            quantity, price, discount, stored = (exact.create_decimal(t.strip()) for t in texts)
-            calculated = (quantity * price * (100 - discount)).to_integral_value() / 100
-            gap = abs(calculated - stored)
-            return None if gap <= tolerance else [float(calculated), float(stored), float(gap)]
-
-    # Marked so that Spark evaluates it once per row and only after the filters before it.
-    found = mismatch.asNondeterministic()(*map(number_prefix, columns))
-    amounts = {name: F.get("_amounts", index) for index, name in enumerate(AMOUNTS)}
-    compared = df.withColumn("_amounts", found).where("_amounts IS NOT NULL")
-    return compared.withColumns(amounts).drop("_amounts")
+    return calculated, stored, F.abs(calculated - stored)
+
+
+def _with_long_amounts(df: DataFrame) -> DataFrame:
+    """Add ``_mismatch``, a list of the three amounts or else null, counting in cents.
+
+    ``_long`` holds as text the three factors, and then the stored amount, the tolerance and 1,
+    which are taken a hundred times.
+    """
+    in_cents = exact.scientific("text", shift="if(place < 3, 0, 2)")
+    quantity, price, discount, stored, tolerance, hundred = (f"_long[{n}]" for n in range(6))
+    calculated, gap = (exact.to_double(name, shift=-2) for name in ("_cents", "_gap"))
+    amounts = f"array(array({calculated}, _stored, abs({gap})))"
+    steps = (
+        ("_stored", "try_cast(_long[3] AS double)"),
+        ("_long", f"transform(_long, (text, place) -> {in_cents})"),
+        ("_long", f"transform(_long, number -> {exact.terms('number')})"),
+        ("_cents", exact.times(exact.times(quantity, price), exact.minus(hundred, discount))),
+        ("_cents", exact.carry("_cents")),
+        ("_cents", exact.round_half_away("_cents")),
+        ("_gap", exact.minus("_cents", stored)),
+        ("_gap", exact.carry("_gap")),
+        ("_excess", exact.minus(exact.absolute("_gap"), tolerance)),
+        ("_mismatch", f"if({exact.sign(exact.carry('_excess'))} > 0, {amounts}, NULL)"),
+    )
+    for name, expression in steps:
+        df = df.withColumn(name, F.expr(expression))
+    return df

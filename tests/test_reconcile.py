@@ -28,6 +28,9 @@ OUTSIZED = [
     (CODE, "1.00", "0", f"{CODE}.02"),
     ("1", "1.00499999999999999999", "0", "1.02"),
     ("1e50", "1e-50", "0", "1"),
+    (f"{CODE}1", "0.005", "0", "0"),
+    (f"-{CODE}1", "0.005", "0", "0"),
+    ("3", "19.990000000000002", "0", "59.99"),
     ("1", "1", "0", "1.010000000000000000000000000000000000000001"),
 ]
 
@@ -54,7 +57,23 @@ def test_mismatches_are_exact(spark, outsized):
     rows = [(n, *texts) for n, texts in enumerate([*ORDINARY, *outsized, *random_orders(3000)])]
     found = revenue_mismatches(frame(spark, SCHEMA, rows).repartition(2), COLUMNS)
     assert rows_of(found, "row_id", *AMOUNTS) == list(brute_force(rows))
-    assert ("Python" in physical_plan(found)) == bool(outsized)
+    assert "Python" not in physical_plan(found) and "Union" not in physical_plan(found)
+
+
+def test_long_numbers_are_exact_on_both_sides_of_the_tolerance(spark):
+    dice, rows = random.Random(31), []
+
+    def number():
+        whole, fraction = ("".join(dice.choices("00459", k=dice.randint(1, 24))) for _ in range(2))
+        return f"{dice.choice('+-')}{whole}.{fraction}e{dice.randint(-30, 20)}"
+
+    for row_id in range(1500):
+        texts = [number(), dice.choice([number(), "19.990000000000002", "0.005"]), number()]
+        quantity, price, discount = map(Fraction, texts)
+        cents = round(quantity * price * (100 - discount)) + dice.randint(-2, 2)
+        rows.append((row_id, *texts, f"{cents * 10**30 + dice.randint(-1, 1)}e-32"))
+    found = revenue_mismatches(frame(spark, SCHEMA, rows).repartition(2), COLUMNS)
+    assert rows_of(found, "row_id", *AMOUNTS) == list(brute_force(rows))
 
 
 def test_nulls_pass_and_words_count_as_zero(spark):
@@ -65,5 +84,7 @@ def test_nulls_pass_and_words_count_as_zero(spark):
 
 def test_absurd_exponents_neither_hang_nor_fail(spark):
     rows = [(1, "1e999999999", "1", "0", "1"), (2, "1", "1e-999999999", "0", "0")]
+    rows += [(3, "1e1000000", "0", "0", "0"), (4, "2e1000000", "3", "0", "6e1000000")]
+    rows += [(5, "1", "0.015", "1e-999999999", "0"), (6, f"1e{'9' * 30}", "0", "0", "0")]
     found = revenue_mismatches(frame(spark, SCHEMA, rows), COLUMNS)
     assert rows_of(found, "row_id", *AMOUNTS) == [(1, math.inf, 1.0, math.inf)]
