@@ -1,9 +1,9 @@
 """Learn which customer ids are one person, and merge each person's records into the best one.
 
 Two ids are candidates if they share a contact and their names differ only as typos make them
-differ. Such ids meet on an exact key, the contact and the name's letters less one, and each is
-linked only to the key's smallest id. No pairs are formed, so a filler address with millions of
-holders costs no more per holder than a private one.
+differ. Such ids meet on an exact key, the contact and the name less one letter. Each is compared
+only with the key's smallest id, by the edit distance of their whole names. No pairs are formed, so
+a filler address with millions of holders costs no more per holder than a private one.
 
 How far to trust a candidate is learned without labels. Candidates fall into a few kinds of
 evidence: by contact type, by how crowded the contact is, and by whether the names are identical.
@@ -30,10 +30,8 @@ from rowsieve.session import run_together
 from rowsieve.sources.workspace import Scratch, materialize
 
 MIN_TRUST = 0.8
-# In shorter names one letter often makes another name, so they must be identical.
-MIN_LETTERS_FOR_TYPO = 6
-# An id saved under more names is a shared account, and would chain all its users together.
-MAX_NAMES_PER_PERSON = 10
+# Edits per letter up to which typos explain two names, and above which they are unlike.
+TYPO_EDITS, UNLIKE_EDITS = 0.2, 0.5
 CONTACT_FIELDS = ("email", "phone")
 PROFILE_FIELDS = ("customer_name", *CONTACT_FIELDS, "province")
 EVIDENCE = ("field", "crowd", "same_name")
@@ -81,7 +79,8 @@ def candidate_links(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Links from ``customer_id`` to ``anchor_id`` with their evidence and ``province_agrees``."""
     mailbox = F.regexp_replace("email", r"[+][^@]*+@", "@")
     contacts = F.explode(map_of({"email": mailbox, "phone": F.col("phone")}))
-    claims = records.select(
+    spellings = F.explode(F.array_distinct(F.array("name_key", F.nvl("usual_name", "name_key"))))
+    claims = records.withColumn("name_key", spellings).select(
         "record_id", "customer_id", "name_key", "province", contacts.alias("field", "contact")
     ).where("contact IS NOT NULL")
     holders = claims.groupBy("contact").agg(F.count_distinct("customer_id").alias("holders"))
@@ -94,6 +93,7 @@ def candidate_links(records: DataFrame, scratch: Scratch) -> DataFrame:
     anchored = with_first(keyed, ["contact", "block"], ["customer_id", "record_id"], anchor)
     return (
         anchored.where("customer_id <> anchor_id")
+        .where(_edits_per_letter("name_key", "anchor_name") <= TYPO_EDITS)
         .withColumn("same_name", F.expr("name_key = anchor_name"))
         .groupBy("customer_id", "anchor_id", *EVIDENCE)
         .agg(F.bool_or(F.expr("province = anchor_province")).alias("province_agrees"))
@@ -150,9 +150,35 @@ def best_records(records: DataFrame) -> DataFrame:
 
 
 def _personal_records(records: DataFrame, scratch: Scratch) -> DataFrame:
-    names = records.groupBy("customer_id").agg(F.count_distinct("name_key").alias("n_names"))
-    shared_accounts = scratch.materialize(names.where(F.col("n_names") > MAX_NAMES_PER_PERSON))
-    return catalogue_join(records, shared_accounts, ["customer_id"]).where("n_names IS NULL")
+    """Add each id's commonest name, and leave out shared accounts, which would chain their users.
+
+    An account is shared if most of its names are unlike the commonest. Beside other contacts than
+    that one's, a name needn't be far off to be someone else's.
+    """
+    contacts = (F.min(field).alias(field) for field in CONTACT_FIELDS)
+    named = records.where("name_key <> ''").groupBy("customer_id", "name_key")
+    names = scratch.materialize(named.agg(F.count("*").alias("votes"), *contacts))
+    usual = names.groupBy("customer_id").agg(
+        F.max(F.struct("votes", "name_key", *CONTACT_FIELDS)).alias("usual"),
+        F.count("*").alias("n_names"),
+    )
+    compared = lookup_join(names, usual.where("n_names > 1"), ["customer_id"]).where("n_names > 1")
+    edits = _edits_per_letter("name_key", "usual.name_key")
+    same_contact = F.greatest(*(F.col(f) == F.col(f"usual.{f}") for f in CONTACT_FIELDS))
+    unlike = edits > F.when(~same_contact, TYPO_EDITS).otherwise(UNLIKE_EDITS)
+    accounts = compared.groupBy("customer_id", F.col("usual.name_key").alias("usual_name")).agg(
+        (2 * F.count_if(unlike) > F.count("*")).alias("shared")
+    )
+    judged = catalogue_join(records, scratch.materialize(accounts), ["customer_id"])
+    return judged.where("shared IS NOT TRUE")
+
+
+def _edits_per_letter(name: str, other: str) -> Column:
+    """The edit distance over the longer name's length. Two swapped letters are one edit."""
+    distance = F.levenshtein(name, other)
+    same_letters = F.sort_array(F.split(name, "")) == F.sort_array(F.split(other, ""))
+    edits = F.when((distance == 2) & same_letters, 1).otherwise(distance)
+    return F.try_divide(edits, F.greatest(F.length(name), F.length(other)))
 
 
 def _agreement(records: DataFrame, *group: str) -> float | None:
@@ -168,27 +194,16 @@ def _agreement(records: DataFrame, *group: str) -> float | None:
 def _with_name_blocks(claims: DataFrame) -> DataFrame:
     """One row per ``block``, a hash that names share if typos explain their difference.
 
-    Letters may be doubled or swapped freely, since runs are collapsed and the letters sorted. On
-    top of that each name may have one letter that the other lacks. Identical names share a further
-    block, which links them even where typos aren't trusted.
+    A block is a name, as written or with its runs collapsed, whole or less one letter. That brings
+    together dropped, doubled, swapped and wrong letters, but keeps the letters' order. Identical
+    names share a further block, which links them even where typos aren't trusted.
     """
     undoubled = F.regexp_replace("name_key", r"(.)\1++", "$1")
-    # The name counts as written too, since losing a letter can make a run: Taviva, Tavva.
     forms = claims.withColumn("form", F.explode(F.array_distinct(F.array("name_key", undoubled))))
-    bag = F.col("bag")
-    less_one = F.transform(
-        F.array_distinct(F.split(bag, "")),
-        lambda letter: F.xxhash64(F.overlay(bag, F.lit(""), F.position(letter, bag), 1)),
-    )
-    near = F.when(F.length(bag) >= MIN_LETTERS_FOR_TYPO, F.array_append(less_one, F.xxhash64(bag)))
-    hashed = forms.withColumns(
-        {
-            "bag": F.array_join(F.sort_array(F.split("form", "")), ""),
-            "name_key": F.xxhash64("name_key", F.lit("identical")),
-        }
-    )
-    blocks = F.array_append(F.coalesce(near, F.array()), F.col("name_key"))
-    return hashed.withColumn("block", F.explode(blocks))
+    places = F.sequence(F.lit(1), F.length("form") + 1)
+    less_one = F.transform(places, lambda place: F.xxhash64(F.overlay("form", F.lit(""), place, 1)))
+    blocks = F.array_append(F.array_distinct(less_one), F.xxhash64("name_key", F.lit("identical")))
+    return forms.withColumn("block", F.explode(blocks))
 
 
 def _tidy_name(name: Column) -> Column:
@@ -205,11 +220,9 @@ def _decode_again(word: Column) -> Column:
 
 
 def _letters(name: Column) -> Column:
-    """Lower-case letters and digits without accents; only the Latin ones, if there are any."""
+    """Lower-case letters and digits of any script, without Latin accents."""
     plain = F.translate(F.lower(name), _ACCENTED, _PLAIN)
-    latin = F.regexp_replace(plain, r"[^\p{IsLatin}0-9]+", "")
-    any_script = F.regexp_replace(plain, r"[^\p{L}\p{N}]+", "")
-    return F.when(plain.rlike(r"\p{IsLatin}"), latin).otherwise(any_script)
+    return F.regexp_replace(plain, r"[^\p{L}\p{M}\p{N}]|\p{InCombiningDiacriticalMarks}", "")
 
 
 def _tidy_phone(phone: Column) -> Column:

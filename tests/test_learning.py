@@ -198,3 +198,49 @@ def test_trust_in_a_crowded_contact_is_learned(spark, provinces):
             truth[f"F{number}{account}"] = f"F{number}{account}"
     linked = link_customers(customers_frame(spark, rows), provinces)
     assert dict(rows_of(linked, "customer_id", "person_id")) == truth
+
+
+def with_typo(dice, name):
+    n = dice.choice([n for n in range(len(name) - 1) if name[n : n + 2].isalpha()])
+    a, b = name[n : n + 2]
+    return name[:n] + dice.choice([b, a + a + b, b + a]) + name[n + 2 :]
+
+
+def test_anagrams_and_other_scripts_stay_apart_and_many_spellings_still_link(spark, provinces):
+    strangers = [
+        ("Ronald Weiss", "Arnold Weiss"),
+        ("Brian Stone", "Robin Sante"),
+        ("Diana Moore", "Nadia Romeo"),
+        ("Carol Smith", "Chris Malto"),
+        ("A 王伟", "A 李娜"),
+    ]
+    rows = [
+        (f"S{n}{side}", name, f"desk{n}@shop.test", None, "Yukon")
+        for n, pair in enumerate(strangers)
+        for side, name in enumerate(pair)
+    ]
+    dice, name = random.Random(37), "Maximiliane Oberhauser Winterfeld"
+    spellings = sorted({with_typo(dice, name) for _ in range(400)})[:50]
+    rows += [("T1", spelling, "maxi@shop.test", None, "Yukon") for spelling in spellings]
+    rows += [("T2", name, "maxi@shop.test", None, "Yukon")]
+    linked = link_customers(customers_frame(spark, rows), provinces)
+    assert len(spellings) == 50
+    assert rows_of(linked.where("n_ids > 1"), "customer_id") == [("T1",), ("T2",)]
+
+
+def test_precision_and_recall_among_offices_and_filler_contacts(spark, provinces):
+    dice, rows = random.Random(41), []
+    syllables = [consonant + vowel for consonant in "bdklmnrst" for vowel in "aeio"]
+    for person in range(1500):
+        name = " ".join("".join(dice.choices(syllables, k=k)).title() for k in (2, 3))
+        email = dice.choice([f"p{person}@shop.test", f"office{person % 12}@shop.test"])
+        phone, home = dice.choice([None, "+1-000-000-0000"]), dice.choice(PROVINCES)
+        spellings = [name, dice.choice([name, with_typo(dice, name)])][: 1 + (person % 3 == 0)]
+        rows += [(f"{person}-{n}", text, email, phone, home) for n, text in enumerate(spellings)]
+    linked = link_customers(customers_frame(spark, rows), provinces).where(
+        "customer_id <> person_id"
+    )
+    right = [
+        a.split("-")[0] == b.split("-")[0] for a, b in rows_of(linked, "customer_id", "person_id")
+    ]
+    assert statistics.mean(right) >= 0.99 and sum(right) >= 0.98 * 500
