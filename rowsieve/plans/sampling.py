@@ -1,10 +1,7 @@
-"""Estimate the quality score from a reproducible sample.
+"""Estimate the quality score from a reproducible sample of the rows.
 
-Whether a row is a duplicate depends on rows that a plain sample leaves out. So records are sampled
-with all their copies, by a hash of their key, and the rest of the table is never shuffled.
-
-That goes wrong if a few records have a large share of the rows, which shows in the sample's size.
-Rows are then sampled one by one, and the others lend their keys to the duplicate check.
+Whether a row is a duplicate depends on rows that the sample leaves out. Those lend the duplicate
+check a hash of their key and their position, and nothing else of them is read or shuffled.
 """
 
 from datetime import date
@@ -17,10 +14,7 @@ from rowsieve.operators.flagging import is_flagged
 from rowsieve.plans import validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF
-from rowsieve.plans.validation import RECORD_KEY
-
-# How far, relative to its expected size, a sample of whole records may be off.
-SIZE_TOLERANCE = 0.005
+from rowsieve.sources.workspace import materialize
 
 
 def estimate_score(
@@ -32,28 +26,26 @@ def estimate_score(
 ) -> DataFrame:
     """One row: ``n_total``, ``n_sampled`` and ``estimated_score``.
 
-    Only sampled rows are validated, against the sample's own price ceiling.
+    A row's id and the seed alone decide whether it is sampled. The sample is stored once, and
+    validated against its own price ceiling.
     """
-    keyed = validation.with_price(sales).withColumn("record", F.xxhash64(*RECORD_KEY))
-    by_record = Dice("record", seed).chance("score sample", fraction)
-    n_total, n_picked = keyed.agg(F.count("*"), F.count_if(by_record)).first()
-    whole_records = abs(n_picked - fraction * n_total) <= SIZE_TOLERANCE * fraction * n_total
-    picked = by_record if whole_records else Dice("row_id", seed).chance("score sample", fraction)
-
-    sample = keyed.where(picked)
+    picked = Dice("row_id", seed).chance("score sample", fraction)
+    sample = materialize(
+        sales.where(picked).select("row_id", *validation.CHECKED_COLUMNS), "sample"
+    )
     ceiling = validation.price_ceiling(sample)
     checked = validation.flag_independently(sample, provinces, cutoff, ceiling)
-    rows = checked.select(*RECORD_KEY, "row_id", (~is_flagged()).alias("passed"))
-    if not whole_records:
-        others = keyed.where(~picked).select(*RECORD_KEY, "row_id")
-        rows = rows.unionByName(others, allowMissingColumns=True)
 
-    records = rows.groupBy(*RECORD_KEY).agg(
-        F.count("passed").alias("n_sampled"), F.min_by("passed", "row_id").alias("first_is_clean")
+    record = F.xxhash64(F.to_json(F.struct(*validation.RECORD_KEY))).alias("record")
+    sampled = checked.select(record, "row_id", (~is_flagged()).alias("passed"))
+    others = validation.with_price(sales.where(~picked)).select(record, "row_id", F.lit(None))
+    records = sampled.union(others).groupBy("record").agg(
+        F.count("*").alias("n_total"),
+        F.count("passed").alias("n_sampled"),
+        F.min_by("passed", "row_id").alias("first_is_clean"),
     )
-    n_sampled = F.coalesce(F.sum("n_sampled"), F.lit(0))
+    n_clean = F.count_if("first_is_clean")
     return records.agg(
-        F.lit(n_total).cast("bigint").alias("n_total"),
-        n_sampled.alias("n_sampled"),
-        F.try_divide(100 * F.count_if("first_is_clean"), n_sampled).alias("estimated_score"),
+        *(F.zeroifnull(F.sum(count)).alias(count) for count in ("n_total", "n_sampled")),
+        F.try_divide(100 * n_clean, F.sum("n_sampled")).alias("estimated_score"),
     )

@@ -26,6 +26,7 @@ from rowsieve.session import run_together
 log = logging.getLogger(__name__)
 
 REQUIRED_COLUMNS = ("order_id", "customer_id", "email", "order_date", "unit_price", "quantity")
+CHECKED_COLUMNS = (*REQUIRED_COLUMNS, "customer_name", "province", "discount_pct", "ship_date")
 # Prices are compared as numbers, so 9.50 repeats 9.500. Quantities are compared as text.
 RECORD_KEY = (*ORDER_KEY, "quantity", "price_num")
 OUTLIER_QUANTILE, OUTLIER_FACTOR = 0.99, 3

@@ -11,7 +11,7 @@ from rowsieve.plans import sampling
 from rowsieve.plans.sales import SALES_COLUMNS
 from rowsieve.queries import ingest_sql, profiles, validation_sql
 from rowsieve.queries.validation import sampled_quality_score
-from tests.support import connect, physical_plan, records, rows_of, sales_frame
+from tests.support import connect, records, rows_of, sales_frame
 
 
 @pytest.fixture(scope="module", params=["sf0.1", "hostile", "empty"])
@@ -86,15 +86,20 @@ def test_sampled_score(spark, data_dir):
         assert estimate is None
 
 
-@pytest.mark.parametrize("tolerance", [1, -1], ids=["whole records", "single rows"])
-def test_a_sampled_copy_is_never_clean(spark, provinces, monkeypatch, tolerance):
-    monkeypatch.setattr(sampling, "SIZE_TOLERANCE", tolerance)
+def test_a_sampled_copy_is_never_clean(spark, provinces):
     sales = sales_frame(spark, *({"order_id": f"ORD{n % 5000}"} for n in range(20_000)))
-    estimate = sampling.estimate_score(sales.repartition(2), provinces, 0.1, seed=1)
-    [(_, n_sampled, score)] = rows_of(estimate)
+    [(_, n_sampled, score)] = rows_of(sampling.estimate_score(sales, provinces, 0.1, seed=1))
     assert n_sampled == pytest.approx(2000, abs=400)
-    assert score == (25 if tolerance > 0 else pytest.approx(25, abs=5))
-    assert ("Union" in physical_plan(estimate)) == (tolerance < 0)
+    assert score == pytest.approx(25, abs=5)
+
+
+def test_a_row_is_sampled_or_not_whatever_else_the_table_holds(spark, small, provinces):
+    sales = spark.read.parquet(f"{small}/sales_raw.parquet")
+    parts = sales.where("row_id % 9 = 0"), sales.where("row_id % 9 <> 0"), sales
+    few, rest, both = (
+        sampling.estimate_score(p, provinces, 0.1, 1).first().n_sampled for p in parts
+    )
+    assert few + rest == both
 
 
 def test_the_sample_does_not_depend_on_partitioning(spark, small, provinces):
