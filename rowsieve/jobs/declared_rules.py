@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from rowsieve.operators.rule_table import DeclaredRules
-from rowsieve.sources.tables import as_text, require_columns, store_table
+from rowsieve.operators.rule_table import DeclaredRules, rule_outcomes
+from rowsieve.sources.tables import as_text, require_columns, store_pages
 
 
 def check_declared_rules(
@@ -17,7 +17,9 @@ def check_declared_rules(
     the rows.
     """
     require_columns(table, [id_column, *columns])
-    rules = DeclaredRules.compile(rule_table, columns)
-    found = rules.violations(as_text(table, columns), id_column)
-    outcomes = rules.outcomes(store_table(found, f"{output}/violations"))
+    spark, texts = table.sparkSession, as_text(table, columns)
+    ids = (page.rule_ids(spark) for page in DeclaredRules.pages(rule_table, columns))
+    checked = store_pages(ids, f"{output}/checked_rules")
+    found = (page.violations(texts, id_column) for page in DeclaredRules.pages(rule_table, columns))
+    outcomes = rule_outcomes(rule_table, checked, store_pages(found, f"{output}/violations"))
     return outcomes.select("rule_id", "code", "severity", "outcome", "n_violations")

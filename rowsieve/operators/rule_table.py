@@ -28,59 +28,67 @@ from rowsieve.functions.parsing import parse_number
 from rowsieve.functions.text import matches
 from rowsieve.operators.duplicates import with_repeat_flag
 
-# Rules are compiled into the plan, which limits how many one scan and one run can take.
-RULES_PER_SCAN, MAX_RULES = 200, 10_000
+# Rules are compiled into the plan, which limits how many one scan can take.
+RULES_PER_SCAN = 200
 
 
 @dataclass
 class DeclaredRules:
-    """The enabled rules of a rule table that can be run, compiled into expressions."""
+    """A page of enabled rules that can be run, compiled into expressions."""
 
-    table: DataFrame
     row_tests: dict[int, Column] = field(default_factory=dict)
     unique_columns: dict[int, str] = field(default_factory=dict)
 
     @classmethod
-    def compile(cls, table: DataFrame, columns: Collection[str]) -> "DeclaredRules":
-        """Vet every rule before any data is read, so that a bad one can't stop the others."""
-        rules = cls(table)
+    def pages(cls, table: DataFrame, columns: Collection[str]) -> Iterator["DeclaredRules"]:
+        """All rules of a table, a scan's worth at a time. A bad rule can't stop the others."""
         applicable = table.where(F.col("enabled") & F.col("column_name").isin(*columns))
-        declared = applicable.take(MAX_RULES + 1)
-        if len(declared) > MAX_RULES:
-            raise ValueError(f"over {MAX_RULES} rules are enabled; run them in several sets")
+        page = applicable.orderBy("rule_id").take(RULES_PER_SCAN)
+        yield cls._compile(table.sparkSession, page)
+        while len(page) == RULES_PER_SCAN:
+            later = applicable.where(F.col("rule_id") > page[-1].rule_id)
+            page = later.orderBy("rule_id").take(RULES_PER_SCAN)
+            yield cls._compile(table.sparkSession, page)
+
+    @classmethod
+    def _compile(cls, spark: SparkSession, declared: list[Row]) -> "DeclaredRules":
+        rules = cls()
         for rule in declared:
             if rule.kind == "unique":
                 rules.unique_columns[rule.rule_id] = rule.column_name
-            elif (test := _row_test(table.sparkSession, rule)) is not None:
+            elif (test := _row_test(spark, rule)) is not None:
                 rules.row_tests[rule.rule_id] = test
         return rules
 
+    def rule_ids(self, spark: SparkSession) -> DataFrame:
+        """The ``rule_id`` of each rule of the page."""
+        ids = F.lit([*self.row_tests, *self.unique_columns]).cast("array<bigint>")
+        return spark.range(1, numPartitions=1).select(F.explode(ids).alias("rule_id"))
+
     def violations(self, df: DataFrame, id_column: str) -> DataFrame:
         """One row per violation: the row's id, which also orders rows, and the ``rule_id``."""
-        none = df.select(id_column, _id_literal(None).alias("rule_id")).where(F.lit(False))
-        return reduce(DataFrame.unionByName, self._scans(df, id_column), none)
-
-    def outcomes(self, violations: DataFrame) -> DataFrame:
-        """The rule table with ``outcome`` and ``n_violations``, null for rules that didn't run."""
-        ran = F.col("rule_id").isin([*self.row_tests, *self.unique_columns])
-        n_violations = F.when(ran, F.coalesce("count", F.lit(0)))
-        outcome = (
-            F.when(~F.col("enabled"), "disabled")
-            .when(~ran, "invalid")
-            .when(n_violations > 0, "failed")
-            .otherwise("passed")
-        )
-        counted = self.table.join(violations.groupBy("rule_id").count(), "rule_id", "left")
-        return counted.withColumns({"outcome": outcome, "n_violations": n_violations}).drop("count")
-
-    def _scans(self, df: DataFrame, id_column: str) -> Iterator[DataFrame]:
-        marks = [F.when(test, _id_literal(rule_id)) for rule_id, test in self.row_tests.items()]
-        for start in range(0, len(marks), RULES_PER_SCAN):
-            broken = F.explode(F.array_compact(F.array(*marks[start : start + RULES_PER_SCAN])))
-            yield df.select(id_column, broken.alias("rule_id"))
+        marks = (F.when(test, _id_literal(rule_id)) for rule_id, test in self.row_tests.items())
+        broken = F.explode(F.array_compact(F.array(_id_literal(None), *marks)))
+        found = [df.select(id_column, broken.alias("rule_id"))]
         for rule_id, column in self.unique_columns.items():
             marked = with_repeat_flag(df.where(F.isnotnull(column)), [column], id_column, "_repeat")
-            yield marked.where("_repeat").select(id_column, _id_literal(rule_id).alias("rule_id"))
+            found.append(marked.where("_repeat").select(id_column, _id_literal(rule_id)))
+        return reduce(DataFrame.union, found)
+
+
+def rule_outcomes(table: DataFrame, checked: DataFrame, violations: DataFrame) -> DataFrame:
+    """The rule table with ``outcome`` and ``n_violations``, null for rules not in ``checked``."""
+    n_violations = F.when(F.col("ran"), F.zeroifnull("count"))
+    outcome = (
+        F.when(~F.col("enabled"), "disabled")
+        .when(F.isnull("ran"), "invalid")
+        .when(n_violations > 0, "failed")
+        .otherwise("passed")
+    )
+    counts = violations.groupBy("rule_id").count()
+    counted = checked.withColumn("ran", F.lit(True)).join(counts, "rule_id", "left")
+    results = {"outcome": outcome, "n_violations": n_violations}
+    return table.join(counted, "rule_id", "left").withColumns(results).drop("ran", "count")
 
 
 def _row_test(spark: SparkSession, rule: Row) -> Column | None:

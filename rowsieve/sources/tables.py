@@ -1,6 +1,7 @@
 """Parquet tables, by path and by name."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,15 @@ def store_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_pages(pages: Iterable[DataFrame], path: str) -> DataFrame:
+    """Write one or more frames, one after the other, as one new table; return what is stored."""
+    pages = iter(pages)
+    first = store_table(next(pages), path)
+    for page in pages:
+        page.write.parquet(path, mode="append")
+    return first.sparkSession.read.schema(first.schema).parquet(path)
+
+
 def ensure_table(
     spark: SparkSession, name: str, path: str, build: Callable[[], DataFrame]
 ) -> DataFrame:
@@ -33,12 +43,18 @@ def ensure_table(
 
     The name is registered after the files are complete, so a stop never leaves half a table under
     it. Complete files that a new session's catalog doesn't know yet are registered as they are.
+    What a killed write left behind is never touched: the next attempt takes a new subfolder.
     """
     if not spark.catalog.tableExists(name):
         schema = None
-        if not files.exists(spark, f"{path}/{files.SUCCESS_MARKER}"):
-            schema = store_table(build(), path).schema
-        spark.catalog.createTable(name, files.qualified(spark, path), "parquet", schema)
+        for attempt in count(1):
+            folder = path if attempt == 1 else f"{path}/attempt-{attempt}"
+            names = files.list_names(spark, folder)
+            if not names:
+                schema = store_table(build(), folder).schema
+            if not names or files.SUCCESS_MARKER in names:
+                break
+        spark.catalog.createTable(name, files.qualified(spark, folder), "parquet", schema)
     return spark.table(name)
 
 

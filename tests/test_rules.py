@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rowsieve.jobs.declared_rules import check_declared_rules
 from rowsieve.operators import checks, reports, rule_table, vocabulary
 from rowsieve.operators.flagging import Issue, Rule, Severity, flag_rows, has_issue, passes
 from tests.support import column_of, frame, rows_of
@@ -95,12 +96,16 @@ def test_declared_rules_name_each_violating_row(spark, monkeypatch):
     declared = [(1, "required"), (2, "unique"), (3, "range", 2.0), (4, "pattern", None, "(")]
     table = frame(spark, schema, declared).selectExpr("*", "'n' AS column_name", "true AS enabled")
     df = frame(spark, "row_id int, n string", enumerate(["2", "2", None, None, "1", "x"]))
-    found = rule_table.DeclaredRules.compile(table, ["n"]).violations(df, "row_id")
-    assert rows_of(found) == [(1, 2), (2, 1), (3, 1), (4, 3), (5, 3)]
-
-
-def test_too_many_declared_rules_are_refused_and_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(rule_table, "MAX_RULES", 2)
-    table = spark.range(3).selectExpr("id AS rule_id", "'n' AS column_name", "true AS enabled")
-    with pytest.raises(ValueError, match="over 2 rules"):
-        rule_table.DeclaredRules.compile(table, ["n"])
+    pages = rule_table.DeclaredRules.pages(table, ["n"])
+    found = [row for page in pages for row in rows_of(page.violations(df, "row_id"))]
+    assert sorted(found) == [(1, 2), (2, 1), (3, 1), (4, 3), (5, 3)]
+
+
+def test_any_number_of_declared_rules_is_run_page_by_page(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(rule_table, "RULES_PER_SCAN", 2)
+    constants = {"column_name": "n", "kind": "range", "enabled": True, "code": "", "severity": ""}
+    table = spark.range(5).selectExpr("id rule_id", "double(id) min_value", "9d max_value")
+    table = table.withColumns({name: F.lit(value) for name, value in constants.items()})
+    df = frame(spark, "row_id int, n int", enumerate(range(4)))
+    outcomes = check_declared_rules(df, table, ["n"], "row_id", str(tmp_path))
+    assert rows_of(outcomes, "rule_id", "n_violations") == [(n, n) for n in range(5)]
