@@ -16,14 +16,15 @@ log = logging.getLogger(__name__)
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
-# A hot key holds at least 1 / MAX_HOT_KEYS of the rows, so there can't be more of them than this.
-MAX_HOT_KEYS = 10_000
+# A hot key fills a shuffle partition by itself, or holds one row in this many if that is fewer.
+# There can thus be no more hot keys than this number or that of the partitions.
+HOT_ONE_IN = 10_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of at most ``MAX_HOT_KEYS`` keys. False if there are none."""
+    """The hashes of a bounded number of keys. False if there are none."""
 
     hashes: tuple[int, ...] = ()
 
@@ -46,9 +47,10 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     sample = df.select(*keys).sample(fraction=SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
     frequent = counts.where(f"count >= {MIN_SAMPLED_ROWS}").orderBy(F.desc("count"))
-    sizes = dict(frequent.take(MAX_HOT_KEYS + 1))
+    one_in = max(HOT_ONE_IN, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    sizes = dict(frequent.take(one_in + 1))
     total = sizes.pop(None, 0)
-    hashes = sorted(key for key, n in sizes.items() if n * MAX_HOT_KEYS >= total)
+    hashes = sorted(key for key, n in sizes.items() if n * one_in >= total)
     if hashes:
         share = 100 * max(sizes.values()) / total
         log.info("%d hot keys in %s, the largest with %.1f%% of the rows", len(hashes), keys, share)
@@ -58,8 +60,8 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join to a table of any size that has at most one row per key.
 
-    Rows with a hot key aren't shuffled. They meet the lookup's rows for those keys, no more than
-    ``MAX_HOT_KEYS``, in a broadcast. Spark picks the join for the rest by their measured size.
+    Rows with a hot key aren't shuffled. They meet the lookup's rows for those keys, whose number
+    is bounded, in a broadcast. Spark picks the join for the rest by their measured size.
     A stream can't be sampled, so all its rows take the second way.
     """
     hot = HotKeys() if facts.isStreaming else find_hot_keys(facts, keys)
