@@ -1,4 +1,8 @@
-"""Audit a sales table: land it, store every audit's findings, build the clean table, verify it."""
+"""Audit a sales table: land it, store every audit's findings, build the clean table, verify it.
+
+Spark shares no scan between jobs, so the audits share two by hand. One aggregate gives all counts
+and the mean price, and one filter stores the few rows from which the eight listings are then cut.
+"""
 
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,9 +16,19 @@ from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, SALES_COLUMNS
 from rowsieve.session import run_together
 from rowsieve.sources.tables import as_text, ensure_table, require_columns, store_table
+from rowsieve.sources.workspace import Scratch
 
 SECTIONS = ("completeness", "uniqueness", "validity", "consistency", "summary", "remediation")
 
+# A result's section and name, and how it is built.
+_Audit = tuple[str, str, Callable[[DataFrame], DataFrame]]
+
+_REPORTS = (
+    ("completeness", "null_counts", audit.null_count_report),
+    ("completeness", "completeness", audit.completeness_report),
+    ("summary", "audit_dashboard", audit.dashboard_report),
+)
+
 
 def run_audit(
     sales: DataFrame,
@@ -36,47 +50,69 @@ def run_audit(
     landed = as_text(sales, SALES_COLUMNS).select(*RAW_COLUMNS)
     raw = ensure_table(spark, f"{table_prefix}_raw", f"{output}/raw", lambda: landed)
 
-    def store(section: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return _size(name, section, store_table(build(raw), f"{output}/{name}", replace=True))
-
-    def remediate() -> DataFrame:
-        name, build = "build_clean_table", partial(audit.clean_table, raw, provinces, cutoff)
-        clean = ensure_table(spark, f"{table_prefix}_clean", f"{output}/{name}", build)
-        verified = store("remediation", "verify_clean", partial(audit.verify_clean, clean))
-        return _size(name, "remediation", clean).union(verified)
-
-    steps = [remediate] if "remediation" in sections else []
-    for section, audits in _audits(provinces, cutoff).items():
-        if section in sections:
-            steps += [partial(store, section, name, build) for name, build in audits.items()]
-    return reduce(DataFrame.union, run_together(spark, steps))
-
-
-def _audits(
-    provinces: Provinces, cutoff: date
-) -> dict[str, dict[str, Callable[[DataFrame], DataFrame]]]:
-    return {
-        "completeness": {"null_counts": audit.null_counts, "completeness": audit.completeness},
-        "uniqueness": {
-            "duplicate_keys": audit.repeated_order_ids,
-            "duplicate_groups": audit.repeated_records,
-            "identity_conflicts": audit.shared_emails,
-        },
-        "validity": {
-            "audit_email": audit.invalid_emails,
-            "audit_price": audit.invalid_prices,
-            "audit_mean_outlier": audit.price_outliers,
-            "audit_quantity": audit.invalid_quantities,
-            "audit_discount": audit.invalid_discounts,
-        },
-        "consistency": {
-            "audit_date_order": audit.early_shipments,
-            "audit_future_date": partial(audit.future_orders, cutoff=cutoff),
-            "nonstandard_values": partial(audit.nonstandard_provinces, provinces=provinces),
-            "reconcile_revenue": audit.revenue_gaps,
-        },
-        "summary": {"audit_dashboard": partial(audit.dashboard, cutoff=cutoff)},
-    }
+    def store(audits: Sequence[_Audit], source: DataFrame) -> list[DataFrame]:
+        def run(section: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            return _size(
+                name, section, store_table(build(source), f"{output}/{name}", replace=True)
+            )
+
+        return run_together(spark, [partial(run, *each) for each in audits if each[0] in sections])
+
+    def build_clean_table() -> DataFrame | None:
+        if "remediation" not in sections:
+            return None
+        build = partial(audit.clean_table, raw, provinces, cutoff)
+        return ensure_table(spark, f"{table_prefix}_clean", f"{output}/build_clean_table", build)
+
+    def from_shared_scans(scratch: Scratch) -> tuple[int, list[DataFrame]]:
+        figures = scratch.materialize(audit.table_figures(raw, cutoff))
+        n_rows, mean = figures.select("n_rows", "mean_price").first()
+
+        def listings() -> list[DataFrame]:
+            if not {"validity", "consistency"} & set(sections):
+                return []
+            suspects = scratch.materialize(audit.suspect_rows(raw, mean, cutoff))
+            return store(_listings(mean, cutoff), suspects)
+
+        listed, reported = run_together(spark, [listings, partial(store, _REPORTS, figures)])
+        return n_rows, listed + reported
+
+    with Scratch(spark, "audit") as scratch:
+        steps = [partial(from_shared_scans, scratch), build_clean_table]
+        (n_rows, sizes), clean, grouped = run_together(
+            spark, [*steps, partial(store, _groupings(provinces), raw)]
+        )
+    if clean is not None:
+        verify = partial(audit.verify_clean, n_raw=F.lit(n_rows).cast("bigint"))
+        sizes += store([("remediation", "verify_clean", verify)], clean)
+        sizes.append(_size("build_clean_table", "remediation", clean))
+    return reduce(DataFrame.union, sizes + grouped)
+
+
+def _groupings(provinces: Provinces) -> list[_Audit]:
+    return [
+        ("uniqueness", "duplicate_keys", audit.repeated_order_ids),
+        ("uniqueness", "duplicate_groups", audit.repeated_records),
+        ("uniqueness", "identity_conflicts", audit.shared_emails),
+        (
+            "consistency",
+            "nonstandard_values",
+            partial(audit.nonstandard_provinces, provinces=provinces),
+        ),
+    ]
+
+
+def _listings(mean: float | None, cutoff: date) -> list[_Audit]:
+    return [
+        ("consistency", "reconcile_revenue", audit.revenue_gaps),
+        ("consistency", "audit_date_order", audit.early_shipments),
+        ("consistency", "audit_future_date", partial(audit.future_orders, cutoff=cutoff)),
+        ("validity", "audit_email", audit.invalid_emails),
+        ("validity", "audit_price", audit.invalid_prices),
+        ("validity", "audit_mean_outlier", partial(audit.prices_far_above, mean=mean)),
+        ("validity", "audit_quantity", audit.invalid_quantities),
+        ("validity", "audit_discount", audit.invalid_discounts),
+    ]
 
 
 def _size(name: str, section: str, stored: DataFrame) -> DataFrame:

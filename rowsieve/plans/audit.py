@@ -18,7 +18,7 @@ from rowsieve.functions.text import is_blank, normalize_email
 from rowsieve.operators import checks, duplicates, profile
 from rowsieve.operators.flagging import Issue, Rule, Severity, passes
 from rowsieve.operators.outliers import positive_mean
-from rowsieve.operators.reconcile import AMOUNTS, RevenueColumns, revenue_mismatches
+from rowsieve.operators.reconcile import AMOUNTS, RevenueColumns, may_mismatch, revenue_mismatches
 from rowsieve.plans import validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import (
@@ -120,14 +120,56 @@ def mean_price(sales: DataFrame) -> float | None:
 
 def null_counts(sales: DataFrame) -> DataFrame:
     """True nulls in the seven key columns."""
-    return profile.null_counts(sales, KEY_COLUMNS)
+    return null_count_report(_figures(sales, _null_figures()))
 
 
 def completeness(sales: DataFrame) -> DataFrame:
     """The share of usable emails, phones and provinces, least complete first."""
-    shares = profile.completeness(sales, CONTACT_COLUMNS)
-    named = shares.withColumnsRenamed({"n_missing": "null_count", "n_rows": "total_rows"})
-    return named.orderBy(F.desc("null_count"), "column_name")
+    return completeness_report(_figures(sales, _blank_figures()))
+
+
+def table_figures(sales: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """One row from one scan: ``n_rows``, ``mean_price`` and what the three reports below need."""
+    price = parse_number_prefix("unit_price")
+    mean = F.avg(F.when(price > 0, price)).alias("mean_price")
+    return _figures(sales, _null_figures(), _blank_figures(), _dashboard_figures(cutoff), mean)
+
+
+def null_count_report(figures: DataFrame) -> DataFrame:
+    """The rows of ``null_counts``, from ``table_figures``."""
+    counts = figures.select(F.explode("nulls").alias("column_name", "null_count"))
+    return counts.orderBy(F.desc("null_count"), "column_name")
+
+
+def completeness_report(figures: DataFrame) -> DataFrame:
+    """The rows of ``completeness``, from ``table_figures``."""
+    blanks = F.explode("blanks").alias("column_name", "null_count")
+    counts = figures.select(blanks, F.col("n_rows").alias("total_rows"))
+    share = percent(F.col("total_rows") - F.col("null_count"), "total_rows", 2)
+    return counts.withColumn("completeness_pct", share).orderBy(F.desc("null_count"), "column_name")
+
+
+def dashboard_report(figures: DataFrame) -> DataFrame:
+    """The rows of ``dashboard``, from ``table_figures``."""
+    lines = figures.select(F.inline("dashboard"), "n_rows")
+    ordered = lines.orderBy(F.desc("rank"), F.desc("affected"), "check_name")
+    share = percent("affected", "n_rows", 2).alias("pct_of_total")
+    return ordered.select("check_name", "severity", "affected", share)
+
+
+def suspect_rows(sales: DataFrame, mean: float | None, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+    """The rows that any listing could show, with the columns that the listings read."""
+    rules = [
+        email_rule(),
+        price_rule(),
+        outlier_rule(mean),
+        quantity_rule(),
+        discount_rule(),
+        date_order_rule(),
+        future_date_rule(cutoff),
+    ]
+    listed = sales.select("row_id", *ORDER_KEY, "email", "ship_date", *REVENUE_COLUMNS)
+    return listed.where(~passes(rules) | may_mismatch(REVENUE_COLUMNS))
 
 
 def repeated_order_ids(sales: DataFrame, limit: int = TOP_N) -> DataFrame:
@@ -158,7 +200,11 @@ def invalid_prices(sales: DataFrame) -> DataFrame:
 
 def price_outliers(sales: DataFrame) -> DataFrame:
     """Prices above 50 times the mean, highest first."""
-    mean = mean_price(sales)
+    return prices_far_above(sales, mean_price(sales))
+
+
+def prices_far_above(sales: DataFrame, mean: float | None) -> DataFrame:
+    """``price_outliers`` for a mean that is already known."""
     average = F.lit(mean).cast("double")
     multiple = F.try_divide(parse_number_prefix("unit_price"), average).alias("price_multiple")
     found = _listing(sales, outlier_rule(mean), "unit_price", average.alias("avg_price"), multiple)
@@ -229,21 +275,7 @@ def dashboard_lines(cutoff: date) -> list[DashboardLine]:
 
 def dashboard(sales: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Six lines from one scan: worst severity first, then largest count."""
-    total = DashboardLine("Total Records", "n_rows", Severity.INFO, F.lit(True))
-    lines = [total, *dashboard_lines(cutoff)]
-    tests = {line.check_name: line.test for line in lines}
-    severities = map_of({line.check_name: line.severity.name for line in lines})
-    ranks = map_of({level.name: level.value for level in Severity})
-    return (
-        profile.count_each(sales, tests, "check_name", "affected")
-        .select(
-            "check_name",
-            F.try_element_at(severities, "check_name").alias("severity"),
-            "affected",
-            percent("affected", "n_rows", 2).alias("pct_of_total"),
-        )
-        .orderBy(F.try_element_at(ranks, "severity").desc(), F.desc("affected"), "check_name")
-    )
+    return dashboard_report(_figures(sales, _dashboard_figures(cutoff)))
 
 
 def admitted_rows(sales: DataFrame, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
@@ -281,15 +313,43 @@ def clean_table(sales: DataFrame, provinces: Provinces, cutoff: date = DEFAULT_C
     return clean_values(admitted_rows(sales, cutoff), provinces).select("row_id", *CLEAN_COLUMNS)
 
 
-def verify_clean(clean: DataFrame, sales: DataFrame) -> DataFrame:
+def verify_clean(clean: DataFrame, n_raw: Column) -> DataFrame:
     """One row: the clean table's size, its share of the raw rows and its recomputed revenue."""
     revenue = F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_pct") / 100)
     totals = clean.agg(F.count("*").alias("clean_records"), F.sum(revenue).alias("total_revenue"))
-    sized = totals.withColumn("n_raw", sales.agg(F.count("*")).scalar())
+    sized = totals.withColumn("n_raw", n_raw)
     retention = percent("clean_records", "n_raw", 1).alias("retention_pct")
     return sized.select("clean_records", retention, "total_revenue")
 
 
+def _figures(sales: DataFrame, *figures: Column) -> DataFrame:
+    return sales.agg(F.count("*").alias("n_rows"), *figures)
+
+
+def _null_figures() -> Column:
+    return map_of({column: F.count_if(F.isnull(column)) for column in KEY_COLUMNS}).alias("nulls")
+
+
+def _blank_figures() -> Column:
+    return map_of(
+        {column: F.count_if(is_blank(column)) for column in CONTACT_COLUMNS}
+    ).alias("blanks")
+
+
+def _dashboard_figures(cutoff: date) -> Column:
+    total = DashboardLine("Total Records", "n_rows", Severity.INFO, F.lit(True))
+    lines = (
+        F.struct(
+            F.lit(line.check_name).alias("check_name"),
+            F.lit(line.severity.name).alias("severity"),
+            F.lit(line.severity.value).alias("rank"),
+            F.count_if(line.test).alias("affected"),
+        )
+        for line in (total, *dashboard_lines(cutoff))
+    )
+    return F.array(*lines).alias("dashboard")
+
+
 def _listing(sales: DataFrame, rule: Rule, *evidence: ColumnLike) -> DataFrame:
     found = sales.where(rule.test)
     return found.select("row_id", "order_id", "customer_id", *evidence, _label(rule.issue))

@@ -102,7 +102,8 @@ def build_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean table's size, retention and recomputed revenue."""
     sales = _sales(spark, data_dir)
-    return audit.verify_clean(audit.clean_numbers(audit.admitted_rows(sales)), sales)
+    clean = audit.clean_numbers(audit.admitted_rows(sales))
+    return audit.verify_clean(clean, sales.groupBy().count().scalar())
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
