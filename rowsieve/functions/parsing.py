@@ -55,7 +55,9 @@ def parse_date(text: ColumnLike, layout: str = ISO_LAYOUT) -> Column:
     if layout == ISO_LAYOUT:
         return F.when(matches(text, _ISO_DATE), text.try_cast("date"))
     day = F.try_to_date(text, layout)
-    return F.when(F.date_format(day, layout) == text, day)
+    # The parser has checked the values. Compare only the shapes, since a time of day is dropped.
+    shape, wanted = (F.regexp_replace(t, "[0-9]", "0") for t in (text, F.date_format(day, layout)))
+    return F.when((shape == wanted) & F.year(day).between(1, 9999), day)
 
 
 def _prefix(text: ColumnLike, regex: str, plain: str) -> Column:

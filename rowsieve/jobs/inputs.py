@@ -1,40 +1,67 @@
 """The forms in which jobs accept sales data. A path ending in ``.parquet`` names a table."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rowsieve.plans.sales import RAW_COLUMNS, SALES_COLUMNS
+from rowsieve.functions.parsing import ISO_LAYOUT, parse_date
+from rowsieve.plans.sales import DATE_COLUMNS, RAW_COLUMNS, SALES_COLUMNS
+from rowsieve.plans.validation import REQUIRED_COLUMNS
 from rowsieve.sources import csv
 from rowsieve.sources.tables import require_columns
 from rowsieve.sources.workspace import Materializer, materialize
 
 
-def read_exports(spark: SparkSession, path: str, store: Materializer) -> DataFrame:
+@dataclass(frozen=True)
+class ExportFormat:
+    """How a system writes dates, as a Spark pattern, and whether its values hold line breaks."""
+
+    date_layout: str = ISO_LAYOUT
+    multiline: bool = False
+
+    def with_iso_dates(self, sales: DataFrame) -> DataFrame:
+        """Rewrite the dates that are real and exactly in the layout, and no others."""
+        if self.date_layout == ISO_LAYOUT:
+            return sales
+        days = {column: parse_date(column, self.date_layout) for column in DATE_COLUMNS}
+        return sales.withColumns({c: F.coalesce(day.cast("string"), c) for c, day in days.items()})
+
+
+def read_exports(
+    spark: SparkSession, path: str, store: Materializer, form: ExportFormat = ExportFormat()
+) -> csv.ParsedFiles:
     """Parse a CSV file or folder, or a table of its lines, once, and ``store`` the records.
 
-    A record's ``row_id`` is its line's ``line_id``.
+    A record's ``row_id`` is its line's ``line_id``. A table of lines has the standard columns.
     """
     if _is_table(path):
         records = store(csv.parse_lines(spark.read.parquet(path), SALES_COLUMNS))
+        unusable = records.select("file_name", F.lit("").alias("problem")).where(F.lit(False))
     else:
-        records = csv.parse_files(spark, path, SALES_COLUMNS, store)
-    return records.withColumnRenamed("line_id", "row_id")
+        parsed = csv.parse_files(
+            spark, path, SALES_COLUMNS, store, REQUIRED_COLUMNS, form.multiline
+        )
+        records, unusable = parsed
+    dated = form.with_iso_dates(records)
+    return csv.ParsedFiles(dated.withColumnRenamed("line_id", "row_id"), unusable)
 
 
-def read_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_sales(spark: SparkSession, path: str, form: ExportFormat = ExportFormat()) -> DataFrame:
     """The raw sales table, from a table with ``row_id`` or from CSV files.
 
-    Input that lacks a sales column or has a malformed line is refused. Only the ``validate`` job
-    has a place to set such lines aside.
+    Input that lacks a column, or has an unusable header or a malformed line, is refused. Only the
+    ``validate`` and ``consolidate`` jobs have a place to set such files and lines aside.
     """
     if _is_table(path):
         sales = spark.read.parquet(path)
         require_columns(sales, RAW_COLUMNS)
-        return sales
-    records = read_exports(spark, path, materialize)
-    unfit = records.where("malformed OR line_no = 1").select("file_name", "line_no")
-    if line := unfit.first():
-        problem = "isn't the header of the sales columns" if line.line_no == 1 else "is malformed"
-        raise ValueError(f"line {line.line_no} of {line.file_name} {problem}")
+        return form.with_iso_dates(sales)
+    records, unusable = read_exports(spark, path, materialize, form)
+    if file := unusable.first():
+        raise ValueError(f"in {file.file_name}, {file.problem}")
+    if line := records.where("malformed").select("file_name", "line_no").first():
+        raise ValueError(f"line {line.line_no} of {line.file_name} is malformed")
     return records.select(*RAW_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.jobs.inputs import read_exports
+from rowsieve.jobs.inputs import ExportFormat, read_exports
 from rowsieve.operators import reports
 from rowsieve.plans import repair, validation
 from rowsieve.plans.provinces import Provinces
@@ -19,7 +19,11 @@ from rowsieve.sources.workspace import Scratch
 
 OUTPUT_SCHEMAS = {
     "malformed": "row_id bigint, file_name string, line_no bigint, line_text string",
-    "flagged": f"{validation.FLAGGED_SCHEMA}, disposition string",
+    "unusable_files": "file_name string, problem string",
+    "flagged": (
+        f"{validation.FLAGGED_SCHEMA}, disposition string, "
+        "new_customer_name string, new_province string, new_quantity bigint"
+    ),
     "remediated": repair.REMEDIATED_SCHEMA,
     "quarantined": repair.QUARANTINED_SCHEMA,
     "check_results": "check_name string, severity string, affected bigint",
@@ -30,7 +34,7 @@ OUTPUT_SCHEMAS = {
         "retention_pct double"
     ),
 }
-REPORTS = ("check_results", "score", "severities", "funnel")
+REPORTS = ("check_results", "score", "severities", "funnel", "unusable_files")
 
 
 @dataclass(frozen=True)
@@ -50,14 +54,13 @@ class ValidationOutputs:
 
     def outcomes(self) -> DataFrame:
         """What became of each line according to the outputs, with the repairs of kept ones."""
-        verdicts = self.read("flagged").select(
-            "row_id", "disposition", "order_id", "issues", "severity"
+        repaired = (f"new_{c} AS {c}" for c in ("customer_name", "province", "quantity"))
+        verdicts = self.read("flagged").selectExpr(
+            "row_id", "disposition", "order_id", "issues", "severity", *repaired
         )
-        repaired = self.read("remediated").select("row_id", "customer_name", "province", "quantity")
         malformed = self.read("malformed").select("row_id", F.lit("malformed").alias("disposition"))
         return (
             verdicts.fillna("", ["issues", "severity"])
-            .join(repaired, "row_id", "left")
             .unionByName(malformed, allowMissingColumns=True)
             .withColumnRenamed("row_id", "line_id")
         )
@@ -69,6 +72,7 @@ def validate_exports(
     provinces: Provinces,
     output: str,
     cutoff: date = DEFAULT_CUTOFF,
+    form: ExportFormat = ExportFormat(),
 ) -> ValidationOutputs:
     """Validate all exports at ``path`` as one table. A rerun replaces the outputs.
 
@@ -76,19 +80,32 @@ def validate_exports(
     """
     outputs = ValidationOutputs(spark, output)
     with Scratch(spark, "validation") as scratch:
-        records = read_exports(spark, path, scratch.materialize)
+        records, unusable = read_exports(spark, path, scratch.materialize, form)
         sales = records.where("NOT malformed").select(*RAW_COLUMNS)
         flagged = validation.flag_for_storage(sales, provinces, cutoff)
         routed = scratch.materialize(repair.with_disposition(flagged))
+        kept = F.col("disposition") == repair.KEPT
+        repaired = {f"new_{column}": F.when(kept, new) for column, new in repair.repairs().items()}
         results = {
-            "flagged": routed,
+            "flagged": routed.withColumns(repaired),
             "remediated": repair.kept_rows(routed),
             "quarantined": repair.quarantined_rows(routed),
             "malformed": records.where("malformed"),
-            "check_results": reports.check_summary(routed, validation.ISSUES),
-            "score": reports.quality_score(routed),
-            "severities": reports.severity_distribution(routed),
-            "funnel": repair.funnel(routed),
+            "unusable_files": unusable,
         }
-        run_together(spark, [partial(outputs.write, *result) for result in results.items()])
+        writes = [partial(outputs.write, *result) for result in results.items()]
+        run_together(spark, [partial(_write_reports, routed, outputs, scratch), *writes])
     return outputs
+
+
+def _write_reports(routed: DataFrame, outputs: ValidationOutputs, scratch: Scratch) -> None:
+    """One pass counts the rows per combination of issues, and all reports come from that."""
+    counted = scratch.materialize(routed.groupBy("issues", "severity", "disposition").count())
+    rows = F.col("count")
+    results = {
+        "check_results": reports.check_summary(counted, validation.ISSUES, rows),
+        "score": reports.quality_score(counted, weight=rows),
+        "severities": reports.severity_distribution(counted, rows),
+        "funnel": repair.funnel(counted, rows),
+    }
+    run_together(outputs.spark, [partial(outputs.write, *result) for result in results.items()])

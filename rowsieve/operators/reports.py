@@ -1,4 +1,7 @@
-"""Scores and summaries of a table that has the columns which ``flag_rows`` adds."""
+"""Scores and summaries of a table that has the columns which ``flag_rows`` adds.
+
+Where a report takes a ``weight``, each row stands for that many, so it can start from counts.
+"""
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
@@ -9,7 +12,6 @@ from pyspark.sql import functions as F
 from rowsieve.functions.columns import map_of
 from rowsieve.functions.numeric import percent
 from rowsieve.operators.flagging import Issue, Severity, has_issue, is_flagged, issue_codes
-from rowsieve.operators.profile import count_each
 from rowsieve.sources.workspace import materialize
 
 # What one issue of each severity costs in the weighted score.
@@ -20,19 +22,22 @@ PENALTIES = {
 }
 
 
-def tally(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tally(flagged: DataFrame, by: Sequence[str] = (), weight: Column | int = 1) -> DataFrame:
     """``count`` rows per combination of issues. Few combinations occur, so reports start here."""
-    return flagged.groupBy(*by, "issues").count()
+    return flagged.groupBy(*by, "issues").agg(F.sum(F.lit(weight)).alias("count"))
 
 
-def rows_where(condition: Column) -> Column:
-    """Over a tally, the number of rows that meet the condition."""
-    return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+def rows_where(condition: Column, weight: Column | int | None = None) -> Column:
+    """The number of rows that meet the condition, by default over a tally."""
+    rows = F.col("count") if weight is None else weight
+    return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
 
 
-def check_summary(flagged: DataFrame, issues: Sequence[Issue]) -> DataFrame:
+def check_summary(
+    flagged: DataFrame, issues: Sequence[Issue], weight: Column | int = 1
+) -> DataFrame:
     """One row per check with its severity and the number of codes it gave out, largest first."""
-    counts = tally(flagged).agg(_rows_per_code(issues).alias("per_code"))
+    counts = tally(flagged, weight=weight).agg(_rows_per_code(issues).alias("per_code"))
     checks = map_of({issue.code: issue.check_name for issue in issues})
     by_severity = sorted(issues, key=lambda issue: issue.severity)
     worst = map_of({issue.check_name: issue.severity.name for issue in by_severity})
@@ -45,19 +50,25 @@ def check_summary(flagged: DataFrame, issues: Sequence[Issue]) -> DataFrame:
     )
 
 
-def severity_distribution(flagged: DataFrame) -> DataFrame:
+def severity_distribution(flagged: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Rows and their share by worst severity, with ``CLEAN`` for rows without an issue."""
     severity = F.col("severity")
     levels = {level.name: severity == level.name for level in reversed(Severity)}
-    counts = count_each(flagged, {**levels, "CLEAN": severity == ""}, "severity", "n")
+    levels["CLEAN"] = severity == ""
+    per_level = map_of({name: rows_where(test, weight) for name, test in levels.items()})
+    totals = flagged.agg(per_level.alias("levels"), rows_where(F.lit(True), weight).alias("n_rows"))
+    counts = totals.select(F.explode("levels").alias("severity", "n"), "n_rows")
     share = percent("n", "n_rows", 1)
     return counts.select("severity", F.col("n").alias("n_rows"), share.alias("pct"))
 
 
-def quality_score(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def quality_score(
+    flagged: DataFrame, by: Sequence[str] = (), weight: Column | int = 1
+) -> DataFrame:
     """The percentage of rows without any issue, overall or per group."""
     counts = flagged.groupBy(*by).agg(
-        F.count("*").alias("n_total"), F.count_if(is_flagged()).alias("n_flagged")
+        rows_where(F.lit(True), weight).alias("n_total"),
+        rows_where(is_flagged(), weight).alias("n_flagged"),
     )
     with_clean = counts.withColumn("n_clean", F.col("n_total") - F.col("n_flagged"))
     return with_clean.withColumn("score", percent("n_clean", "n_total", 1))

@@ -15,6 +15,7 @@ from rowsieve.functions.parsing import extract_integer, parse_number
 from rowsieve.functions.text import strip
 from rowsieve.operators.duplicates import keep_first
 from rowsieve.operators.flagging import flag_rows, has_issue, is_flagged, passes
+from rowsieve.operators.reports import rows_where
 from rowsieve.plans import validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, sales_schema
@@ -86,14 +87,14 @@ def remediate(sales: DataFrame, provinces: Provinces, cutoff: date = DEFAULT_CUT
     return survivors.withColumns(repairs()).select(*RAW_COLUMNS)
 
 
-def funnel(routed: DataFrame) -> DataFrame:
+def funnel(routed: DataFrame, weight: Column | int = 1) -> DataFrame:
     """One row: how many rows are left after each step, and the share retained."""
     disposition = F.col("disposition")
     counts = routed.agg(
-        F.count("*").alias("n_original"),
-        F.count_if(disposition != DUPLICATE).alias("n_after_dedup"),
-        F.count_if(disposition == QUARANTINED).alias("n_quarantined"),
-        F.count_if(disposition == KEPT).alias("n_final"),
+        rows_where(F.lit(True), weight).alias("n_original"),
+        rows_where(disposition != DUPLICATE, weight).alias("n_after_dedup"),
+        rows_where(disposition == QUARANTINED, weight).alias("n_quarantined"),
+        rows_where(disposition == KEPT, weight).alias("n_final"),
     )
     return counts.withColumn("retention_pct", percent("n_final", "n_original", 1))
 

@@ -1,17 +1,20 @@
 """CSV in and out, without losing the faults that the checks are meant to find.
 
 Other systems' exports are read line by line against a strict grammar, so that a stray quote spoils
-its own line and no other, and so that files of any size can be split between tasks. Files that
-``write_csv`` made may hold line breaks within values and are read with ``read_csv``.
+its own line and no other, and so that files of any size can be split between tasks. Each file's
+columns are found by its own header. Values with line breaks need the ``multiline`` mode, in which a
+file goes to one task. Files that ``write_csv`` made are read back with ``read_csv``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowsieve.functions.columns import array_of
 from rowsieve.functions.text import matches
 from rowsieve.operators.skew import broadcast_if_small
 from rowsieve.sources.files import save_mode
@@ -36,13 +39,20 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, folder: str, replace: bool = False) -> None:
+class ParsedFiles(NamedTuple):
+    """The ``records`` of some files, and the ``file_name`` and ``problem`` of ``unusable`` ones."""
+
+    records: DataFrame
+    unusable: DataFrame
+
+
+def write_csv(df: DataFrame, folder: str, replace: bool = False, quote_all: bool = False) -> None:
     """Write UTF-8 files with a header and doubled inner quotes; ``replace`` an earlier export.
 
     Padding and line breaks are kept. Null and empty text are both written as an empty field.
     """
     mode = save_mode(df.sparkSession, folder, replace)
-    df.write.options(**_DIALECT, emptyValue="").csv(folder, mode=mode)
+    df.write.options(**_DIALECT, emptyValue="", quoteAll=quote_all).csv(folder, mode=mode)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -61,7 +71,37 @@ def parse_lines(
     line that breaks this or has too many fields is malformed: its columns are null, and it alone
     keeps its ``line_text``.
     """
-    return _with_fields(lines.where(_is_record(columns)), columns, null_tokens)
+    records = _with_fields(lines.where(_is_record(columns)))
+    places = {column: F.lit(index) for index, column in enumerate(columns)}
+    return _with_cells(records, places, F.lit(len(columns)), null_tokens)
+
+
+def read_headers(
+    spark: SparkSession, path: str, columns: Sequence[str], required: Sequence[str] = ()
+) -> DataFrame:
+    """Per file that isn't empty: ``file_path``, its ``header`` and its ``problem``, if any.
+
+    A header must have the ``required`` columns, and none of the ``columns`` twice. Names are
+    compared without quotes, padding and case.
+    """
+    first_blocks = _lines(spark, path, "_metadata.file_block_start = 0").groupBy("file_path")
+    first_lines = first_blocks.agg(F.min_by("line_text", "_position").alias("line_text"))
+    headers = _with_fields(first_lines).select(
+        "file_path",
+        F.col("_fields").alias("header"),
+        F.transform("_fields", lambda name: F.lower(F.trim(name))).alias("names"),
+    )
+    names, wanted = F.col("names"), array_of(columns)
+    lacking = F.array_join(F.array_except(array_of(required), names), ", ")
+    known = F.filter(names, lambda name: F.array_contains(wanted, name))
+    problem = (
+        F.when(names.isNull(), "the header is malformed")
+        .when(lacking != "", F.concat(F.lit("the header lacks "), lacking))
+        .when(F.size(known) == 0, "the header names none of the columns")
+        .when(F.size(known) > F.size(F.array_distinct(known)), "the header repeats a column")
+    )
+    places = F.transform(wanted, lambda column: (F.array_position(names, column) - 1).cast("int"))
+    return headers.select("file_path", "header", places.alias("places"), problem.alias("problem"))
 
 
 def parse_files(
@@ -69,49 +109,85 @@ def parse_files(
     path: str,
     columns: Sequence[str],
     materialize: Materializer,
-    null_tokens: Sequence[str] = NULL_TOKENS,
-) -> DataFrame:
-    """``parse_lines`` over a file or folder, with ``file_name``, ``line_no`` and ``line_id``.
+    required: Sequence[str] = (),
+    multiline: bool = False,
+) -> ParsedFiles:
+    """``parse_lines`` over a file or folder, with each file's columns found by its header.
 
-    ``line_no`` counts from 1 in each file, and ``line_id`` through all files in order of name.
-    Each task numbers its own block of a file, and the blocks' sizes then give the offsets. A
+    Extra columns are ignored and absent ones are null. In a file with an unusable header, every
+    other line is malformed. With ``multiline``, Spark's more lenient parser cuts the records.
+
+    ``line_no`` counts records from 1 in each file, and ``line_id`` through all files in order of
+    name. Each task numbers its own block of a file, and the blocks' sizes then give the offsets. A
     task's numbers hold for one evaluation only, so the parsed lines are stored first.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("_file"),
+    headers = materialize(read_headers(spark, path, columns, required))
+    if multiline:
+        split = _multiline_records(spark, path, headers)
+    else:
+        split = _with_fields(_lines(spark, path))
+    lines = split.join(broadcast_if_small(headers), "file_path")
+    skipped = F.equal_null("_fields", "header") | F.equal_null("_fields", F.array(F.lit("")))
+    places = {column: F.col("places")[index] for index, column in enumerate(columns)}
+    width = F.when(F.isnull("problem"), F.size("header"))
+    cells = _with_cells(lines.withColumn("_is_record", ~skipped), places, width, NULL_TOKENS)
+    parsed = materialize(cells.drop("header", "places", "problem"))
+    offsets = broadcast_if_small(materialize(_block_offsets(parsed)))
+    records = parsed.where("_is_record").join(offsets, ["file_path", "_block"])
+    numbered = records.select(
+        F.expr("_position + _id_offset AS line_id"),
+        "file_name",
+        F.expr("_position + _no_offset AS line_no"),
+        "line_text",
+        "malformed",
+        *columns,
+    )
+    unusable = headers.where("problem IS NOT NULL").select(_file_name(), "problem")
+    return ParsedFiles(numbered.where("line_no > 1"), unusable)
+
+
+def _placed(rows: DataFrame, *content: Column) -> DataFrame:
+    return rows.select(
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_position"),
-        F.col("value").alias("line_text"),
-    )
-    marked = lines.withColumn("_is_record", _is_record(columns))
-    parsed = materialize(_with_fields(marked, columns, null_tokens))
-    offsets = broadcast_if_small(materialize(_block_offsets(parsed)))
-    return (
-        parsed.where("_is_record")
-        .join(offsets, ["_file", "_block"])
-        .select(
-            F.expr("_position + _id_offset AS line_id"),
-            "file_name",
-            F.expr("_position + _no_offset AS line_no"),
-            "line_text",
-            "malformed",
-            *columns,
-        )
+        *content,
     )
 
 
+def _lines(spark: SparkSession, path: str, blocks: str = "true") -> DataFrame:
+    rows = spark.read.text(path, lineSep="\n").where(blocks)
+    return _placed(rows, F.col("value").alias("line_text"))
+
+
+def _multiline_records(spark: SparkSession, path: str, headers: DataFrame) -> DataFrame:
+    """Read one field more than the widest header has, so that an overlong record shows."""
+    (widest,) = headers.agg(F.max(F.size("header"))).first()
+    names = [f"_c{index}" for index in range((widest or 0) + 1)]
+    options = {key: value for key, value in _DIALECT.items() if key not in ("header", "lineSep")}
+    reader = spark.read.options(**options, multiLine=True)
+    rows = reader.csv(path, ", ".join(f"{name} string" for name in names))
+    filled = (F.when(F.isnotnull(name), number) for number, name in enumerate(names, start=1))
+    fields = F.slice(F.array(*names), 1, F.greatest(F.lit(0), *filled))
+    return _placed(rows, F.array_join(fields, ",", "").alias("line_text"), fields.alias("_fields"))
+
+
+def _file_name() -> Column:
+    name = F.replace(F.substring_index("file_path", "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(name).alias("file_name")
+
+
 def _block_offsets(lines: DataFrame) -> DataFrame:
     """One row per input split: as many as the scan has to plan, so one task can order them."""
-    blocks = lines.groupBy("_file", "_block").agg(
+    blocks = lines.groupBy("file_path", "_block").agg(
         F.count("*").alias("size"), F.max("_position").alias("end")
     )
-    overall = Window.orderBy("_file", "_block")
-    in_file = Window.partitionBy("_file").orderBy("_block")
-    name = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
+    overall = Window.orderBy("file_path", "_block")
+    in_file = Window.partitionBy("file_path").orderBy("_block")
     return blocks.select(
-        "_file",
+        "file_path",
         "_block",
-        F.url_decode(name).alias("file_name"),
+        _file_name(),
         (F.sum("size").over(overall) - F.col("end")).alias("_id_offset"),
         (F.sum("size").over(in_file) - F.col("end")).alias("_no_offset"),
     )
@@ -122,24 +198,30 @@ def _is_record(columns: Sequence[str]) -> Column:
     return ~F.col("line_text").isin(*map("".join, skipped))
 
 
-def _with_fields(lines: DataFrame, columns: Sequence[str], null_tokens: Sequence[str]) -> DataFrame:
+def _with_fields(lines: DataFrame) -> DataFrame:
     text, line = F.col("line_text"), F.col("_line")
     no_mark = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     no_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    bare = lines.withColumn("_line", no_mark).withColumn("_line", no_return)
+    return bare.withColumn("_fields", _split_fields(line)).drop("_line")
+
+
+def _with_cells(
+    lines: DataFrame, places: Mapping[str, Column], width: Column, null_tokens: Sequence[str]
+) -> DataFrame:
+    """Take each column from its place among at most ``width`` fields."""
     longest = max((len(token.encode()) for token in null_tokens), default=0)
     values = F.transform(
         "_fields",
         lambda field: F.when((F.octet_length(field) > longest) | ~field.isin(*null_tokens), field),
     )
     malformed = F.isnull("_values")
-    cells = {column: F.get("_values", index) for index, column in enumerate(columns)}
+    cells = {column: F.get("_values", place) for column, place in places.items()}
+    verdict = {"line_text": F.when(malformed, F.col("line_text")), "malformed": malformed}
     return (
-        lines.withColumn("_line", no_mark)
-        .withColumn("_line", no_return)
-        .withColumn("_fields", _split_fields(line))
-        .withColumn("_values", F.when(F.array_size("_fields") <= len(columns), values))
-        .withColumns({"line_text": F.when(malformed, text), "malformed": malformed, **cells})
-        .drop("_line", "_fields", "_values")
+        lines.withColumn("_values", F.when(F.array_size("_fields") <= width, values))
+        .withColumns(verdict | cells)
+        .drop("_fields", "_values")
     )
 
 

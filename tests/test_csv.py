@@ -109,5 +109,42 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, small_split
         if number > 1 and value
     ]
     with Scratch(spark, "test") as scratch:
-        parsed = csv.parse_files(spark, str(tmp_path), COLUMNS, scratch.materialize)
+        parsed = csv.parse_files(spark, str(tmp_path), COLUMNS, scratch.materialize).records
         assert rows_of(parsed, "line_id", "file_name", "line_no", "a") == expected
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_columns_are_found_by_each_files_own_header(spark, tmp_path, multiline):
+    contents = {
+        "1.csv": f'{BOM}"c",x, A \r\n"3,3",9,1\r\n"c",x, A \r\n6,9,4,too many\r\n',
+        "2.csv": "b,a\n8,7\nNA\n",
+        "3.csv": "b,c\n1,2\n",
+        "4.csv": "a,a\n1,2\n",
+        "5.csv": "",
+    }
+    for name, text in contents.items():
+        (tmp_path / name).write_bytes(text.encode())
+    with Scratch(spark, "test") as scratch:
+        parsed = csv.parse_files(
+            spark, str(tmp_path), COLUMNS, scratch.materialize, ["a"], multiline
+        )
+        assert rows_of(parsed.records, "file_name", "line_no", "malformed", *COLUMNS) == [
+            ("1.csv", 2, False, "1", None, "3,3"),
+            ("1.csv", 4, True, None, None, None),
+            ("2.csv", 2, False, "7", "8", None),
+            ("2.csv", 3, False, None, None, None),
+            ("3.csv", 2, True, None, None, None),
+            ("4.csv", 2, True, None, None, None),
+        ]
+        problems = [("3.csv", "the header lacks a"), ("4.csv", "the header repeats a column")]
+        assert rows_of(parsed.unusable) == problems
+
+
+def test_the_multiline_mode_keeps_values_character_for_character(spark, tmp_path):
+    dice = random.Random(43)
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "x", "#", "\0", "é🍁", BOM]
+    rows = [(f"{n:04d}", *("".join(dice.choices(pieces, k=3)) for _ in "bc")) for n in range(4000)]
+    csv.write_csv(frame(spark, "a string, b string, c string", rows).repartition(2), str(tmp_path))
+    with Scratch(spark, "test") as scratch:
+        parsed = csv.parse_files(spark, str(tmp_path), COLUMNS, scratch.materialize, multiline=True)
+        assert rows_of(parsed.records, *COLUMNS) == rows

@@ -17,7 +17,7 @@ from rowsieve.jobs import (
 from rowsieve.jobs.audit_table import run_audit
 from rowsieve.jobs.inputs import read_sales
 from rowsieve.jobs.validate_files import validate_exports
-from rowsieve.queries import audit_sql, repair_sql, validation_sql
+from rowsieve.queries import audit_sql, jobs_sql, repair_sql, validation_sql
 from rowsieve.sources import files
 from rowsieve.sources.tables import read_table
 from rowsieve.sources.workspace import Scratch, new_table_name
@@ -36,10 +36,10 @@ def stopped_before_commit(batch: str):
     """Stop the job when the batch's files are written but its marker isn't."""
     create_marker = files.create_marker
 
-    def failing(spark, location):
+    def failing(spark, location, content):
         if batch in Path(location).name:
             raise InterruptedError
-        create_marker(spark, location)
+        create_marker(spark, location, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "create_marker", failing)
@@ -92,6 +92,25 @@ def test_the_audit_runs_chosen_sections_and_keeps_its_tables(spark, provinces, t
     assert not (tmp_path / "audit_price").exists()
 
 
+def test_the_audit_runs_again_over_half_written_tables(spark, provinces, tmp_path):
+    for table in "raw", "build_clean_table":
+        (tmp_path / table / "_temporary" / "0").mkdir(parents=True)
+        (tmp_path / table / "part-00000.parquet").write_text("cut short")
+    for session_prefix in new_table_name("rerun"), new_table_name("adopted"):
+        sales = sales_frame(spark, {}, {})
+        sizes = run_audit(sales, provinces, str(tmp_path), session_prefix, ["remediation"])
+        assert rows_of(sizes, "n_rows") == [(1,), (2,)]
+    assert [folder.name for folder in tmp_path.glob("raw/attempt-*")] == ["attempt-2"]
+
+
+def test_every_stored_audit_result_equals_its_own_query(spark, small, provinces, tmp_path):
+    sales = read_table(spark, small, "sales_raw")
+    sizes = run_audit(sales, provinces, str(tmp_path), new_table_name("whole"))
+    for (name,) in rows_of(sizes, "result_name"):
+        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        assert_matches_sql(stored, small, getattr(audit_sql, name.upper()))
+
+
 def test_jobs_refuse_input_that_lacks_a_column(spark, provinces, store, tmp_path):
     (tmp_path / "short.csv").write_text("order_id,customer_id\nORD1,CUST1\n")
     with pytest.raises(ValueError, match="header"):
@@ -228,6 +247,31 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, provinces, store):
     assert rejected == [(2, "INVALID_QUANTITY")]
 
 
+@pytest.mark.parametrize(
+    "early", ["message_id > {middle}", "message_id % 7 <> 3"], ids=["upper half", "with gaps"]
+)
+def test_messages_that_land_late_are_merged(spark, small, provinces, store, early):
+    feed = read_table(spark, small, "sales_feed")
+    (middle,) = feed.selectExpr("median(message_id)").first()
+    order_upsert.start_clean_table(read_table(spark, small, "sales_raw"), provinces, store)
+    for delivered in feed.where(early.format(middle=middle)), feed:
+        order_upsert.merge_feed(delivered, provinces, store, n_batches=1)
+    assert_matches_sql(order_upsert.current_orders(store), small, jobs_sql.UPSERT_LATEST_ORDERS)
+    merged = store.snapshot()
+    order_upsert.merge_feed(feed, provinces, store, n_batches=1)
+    assert store.snapshot() == merged
+
+
+def test_a_late_message_is_stored_or_refused(spark, provinces, store):
+    first = [message(-70), message(63), message(200)]
+    late = [message(-64), message(5, order_id="NEW63"), message(64)]
+    order_load.start_orders(sales_frame(spark), provinces, store)
+    for delivered in first, first + late:
+        order_load.load_feed(feed_frame(spark, *delivered), provinces, store, n_batches=1)
+    assert rows_of(order_load.orders(store), "origin_id") == [(-70,), (-64,), (63,), (64,), (200,)]
+    assert rows_of(order_load.refusals(store), "origin_id", "reason") == [(5, "duplicate_key")]
+
+
 def test_corrected_rows_are_released_once(spark, provinces, store):
     free = {"unit_price": "0", "province": "BC", "quantity": "3 units"}
     sales = sales_frame(spark, {}, free, free | {"ship_date": "2020-01-01"}, {"order_id": "ORD1"})
