@@ -8,8 +8,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowsieve.functions.parsing import ISO_LAYOUT
 from rowsieve.jobs import (
     audit_table,
+    backfill,
+    consolidate,
     declared_rules,
     dirty_set,
     order_load,
@@ -18,10 +21,11 @@ from rowsieve.jobs import (
     quality_run,
     quarantine,
     reconciliation,
+    repair_reports,
     validate_files,
     weekly_score,
 )
-from rowsieve.jobs.inputs import read_sales
+from rowsieve.jobs.inputs import ExportFormat, read_sales
 from rowsieve.learning import triage
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF
@@ -33,7 +37,7 @@ from rowsieve.session import build_session
 from rowsieve.sources.batches import BatchStore
 from rowsieve.sources.workspace import Scratch
 from rowsieve.streaming import dashboard, dedupe, identity, orphans, routing
-from rowsieve.streaming.feed import read_feed
+from rowsieve.streaming.feed import StreamOptions, read_feed
 
 SHOWN_ROWS = 50
 RUN_OUTPUTS = {table.name: table for table in quality_run.OUTPUTS}
@@ -41,6 +45,15 @@ RUN_OUTPUTS = {table.name: table for table in quality_run.OUTPUTS}
 OPTIONS = {
     "--input": dict(required=True, help="raw sales: a .parquet table, or a CSV file or folder"),
     "--exports": dict(required=True, help="a CSV file or folder, or a .parquet table of its lines"),
+    "--date-layout": dict(default=ISO_LAYOUT, help="the input's dates, as a Spark pattern"),
+    "--multiline": dict(action="store_true", help="quoted CSV values may hold line breaks"),
+    "--source": dict(
+        required=True,
+        nargs=2,
+        action="append",
+        metavar=("FOLDER", "DATE_LAYOUT"),
+        help="repeatable",
+    ),
     "--output": dict(required=True, help="the job's folder"),
     "--lookups": dict(help="a folder with the province tables; by default the built-in list"),
     "--cutoff": dict(type=date.fromisoformat, default=DEFAULT_CUTOFF, help="the last order day"),
@@ -66,12 +79,17 @@ OPTIONS = {
     "--customers": dict(required=True, help="the customer master table"),
     "--files-per-batch": dict(type=int, default=1000),
     "--interval": dict(help="keep running, such as '1 minute'; by default stop when caught up"),
+    "--state-partitions": dict(type=int, help="fixed at the first start; by default as shuffles"),
     "--spread-copies": dict(action="store_true", help="salt messages that are redelivered a lot"),
     "name": dict(choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s"),
     "--data": dict(required=True, help="a folder with one <name>.parquet per table"),
     "--save": dict(help="write the whole result to this new folder as Parquet"),
 }
-STREAM_OPTIONS = ("--feed", "--output", "--files-per-batch", "--interval", "--spread-copies")
+# The options that come with another.
+COMPANIONS = dict.fromkeys(("--input", "--exports"), ("--date-layout", "--multiline"))
+STREAM_OPTIONS = (
+    "--feed", "--output", "--files-per-batch", "--interval", "--state-partitions", "--spread-copies"
+)
 
 Handler = Callable[[SparkSession, Namespace], Iterable[DataFrame]]
 COMMANDS: dict[str, tuple[Handler, tuple[str, ...]]] = {}
@@ -91,7 +109,7 @@ def command(name: str, *options: str) -> Callable[[Handler], Handler]:
 def _validate(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Check, score, repair and quarantine CSV exports."""
     outputs = validate_files.validate_exports(
-        spark, args.exports, _provinces(spark, args), args.output, args.cutoff
+        spark, args.exports, _provinces(spark, args), args.output, args.cutoff, _format(args)
     )
     yield from map(outputs.read, validate_files.REPORTS)
     score = outputs.read("score").first().score
@@ -99,10 +117,19 @@ def _validate(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
         raise SystemExit(f"the quality score is {score}, short of {args.min_score}")
 
 
+@command("consolidate", "--source", "--output", "--lookups", "--cutoff")
+def _consolidate(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
+    """Land the CSV exports of several systems as one checked table."""
+    sources = [consolidate.ExportSource(*source) for source in args.source]
+    provinces = _provinces(spark, args)
+    intake = consolidate.consolidate_exports(spark, sources, provinces, args.output, args.cutoff)
+    return [intake.landed.groupBy("source_no", "severity").count(), intake.unusable_files]
+
+
 @command("audit", "--input", "--output", "--lookups", "--cutoff", "--sections", "--table-prefix")
 def _audit(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Run the audits, build the clean table and verify it."""
-    sales, provinces = read_sales(spark, args.input), _provinces(spark, args)
+    sales, provinces = _sales(spark, args), _provinces(spark, args)
     sizes = audit_table.run_audit(
         sales, provinces, args.output, args.table_prefix, args.sections, args.cutoff
     )
@@ -112,14 +139,14 @@ def _audit(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
 @command("profile", "--input", "--output", "--lookups", "--cutoff")
 def _profile(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Profile missing values, province spellings and prices, and what repair would change."""
-    sales, provinces = read_sales(spark, args.input), _provinces(spark, args)
+    sales, provinces = _sales(spark, args), _provinces(spark, args)
     return profile_sales.write_profiles(sales, provinces, args.output, args.cutoff).values()
 
 
 @command("quality-run", "--input", "--output", "--lookups", "--cutoff", "--stop-after")
 def _quality_run(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Validate and clean in one run that resumes where it stopped."""
-    sales, store = read_sales(spark, args.input), BatchStore(spark, args.output)
+    sales, store = _sales(spark, args), BatchStore(spark, args.output)
     last = RUN_OUTPUTS.get(args.stop_after)
     quality_run.run_attempt(sales, _provinces(spark, args), store, args.cutoff, last)
     return [quality_run.describe_outputs(store)]
@@ -136,7 +163,7 @@ def _check_rules(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
 @command("triage", "--input", "--verdicts", "--output", "--lookups", "--split-day", "--cutoff")
 def _triage(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Score every row by its chance of being rejected in review."""
-    sales, verdicts = read_sales(spark, args.input), spark.read.parquet(args.verdicts)
+    sales, verdicts = _sales(spark, args), spark.read.parquet(args.verdicts)
     _, quality = triage.triage_rows(
         sales, verdicts, _provinces(spark, args), args.output, args.split_day, args.cutoff
     )
@@ -147,16 +174,33 @@ def _triage(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
 def _release(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Apply corrections to quarantined rows and release those that now pass."""
     provinces, store = _provinces(spark, args), BatchStore(spark, args.output)
-    quarantine.split_sales(read_sales(spark, args.input), provinces, store, args.cutoff)
+    quarantine.split_sales(_sales(spark, args), provinces, store, args.cutoff)
     corrections = spark.read.parquet(args.corrections)
     quarantine.release_corrected(corrections, provinces, store, args.cutoff)
     return [store.read(quarantine.RECHECKS).groupBy("released", "remaining").count()]
 
 
+@command("repair-trail", "--input", "--output", "--lookups", "--cutoff")
+def _repair_trail(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
+    """Store every row that repair removes and every value that it changes."""
+    sales, provinces = _sales(spark, args), _provinces(spark, args)
+    trail = repair_reports.write_repair_trail(sales, provinces, args.output, args.cutoff)
+    return [trail.groupBy("action").count()]
+
+
+@command("backfill", "--input", "--customers", "--output", "--lookups", "--cutoff")
+def _backfill(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
+    """Fill unusable contact cells of the repaired table from the customer master."""
+    sales, customers = _sales(spark, args), spark.read.parquet(args.customers)
+    provinces = _provinces(spark, args)
+    stored = backfill.backfill_contacts(sales, customers, provinces, args.output, args.cutoff)
+    return [stored.fills.groupBy("column_name").count()]
+
+
 @command("publish", "--input", "--output", "--lookups", "--cutoff")
 def _publish(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Publish the weekly quality scores and the dashboard."""
-    sales, store = read_sales(spark, args.input), BatchStore(spark, args.output)
+    sales, store = _sales(spark, args), BatchStore(spark, args.output)
     provinces = _provinces(spark, args)
     with Scratch(spark, "score-report") as scratch:
         weekly_score.ScoreReport.measure(sales, provinces, scratch, args.cutoff).publish(store)
@@ -177,7 +221,7 @@ def _reconcile(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
 def _load_orders(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Insert the feed's new orders and refuse duplicates."""
     provinces, store = _provinces(spark, args), BatchStore(spark, args.output)
-    order_load.start_orders(read_sales(spark, args.input), provinces, store)
+    order_load.start_orders(_sales(spark, args), provinces, store)
     order_load.load_feed(spark.read.parquet(args.feed), provinces, store, args.batches)
     return [store.read(order_load.ARRIVALS).groupBy("outcome").count()]
 
@@ -186,7 +230,7 @@ def _load_orders(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
 def _upsert_orders(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Merge the feed's new orders and newer versions into the clean table."""
     provinces, store = _provinces(spark, args), BatchStore(spark, args.output)
-    order_upsert.start_clean_table(read_sales(spark, args.input), provinces, store, args.cutoff)
+    order_upsert.start_clean_table(_sales(spark, args), provinces, store, args.cutoff)
     feed = spark.read.parquet(args.feed)
     order_upsert.merge_feed(feed, provinces, store, args.batches, args.cutoff)
     written = store.history(order_upsert.CLEAN).groupBy("batch").count()
@@ -208,33 +252,40 @@ def _recall(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     return [dirty_set.measure_recall(trusted, provinces, args.output, args.seed, args.cutoff)]
 
 
+@command("repair-accuracy", "--trusted", "--rows", "--seed", "--output", "--lookups", "--cutoff")
+def _repair_accuracy(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
+    """Measure which planted faults repair restores, removes or leaves wrong."""
+    trusted, provinces = _trusted(spark, args), _provinces(spark, args)
+    return [repair_reports.measure_repair(trusted, provinces, args.output, args.seed, args.cutoff)]
+
+
 @command("stream-route", *STREAM_OPTIONS, "--input", "--lookups", "--cutoff")
 def _stream_route(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Validate arriving orders, with the input's price ceiling, and route them."""
     feed, store = _stream(spark, args)
-    provinces, ceiling = _provinces(spark, args), price_ceiling(read_sales(spark, args.input))
-    routing.start(feed, store, provinces, ceiling, args.cutoff, args.interval).awaitTermination()
+    provinces, ceiling = _provinces(spark, args), price_ceiling(_sales(spark, args))
+    routing.start(feed, store, provinces, ceiling, args.cutoff, _pace(args)).awaitTermination()
     return []
 
 
 @command("stream-dedupe", *STREAM_OPTIONS)
 def _stream_dedupe(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Keep one record per order key of the arriving orders."""
-    dedupe.start(*_stream(spark, args), interval=args.interval).awaitTermination()
+    dedupe.start(*_stream(spark, args), options=_pace(args)).awaitTermination()
     return []
 
 
 @command("stream-dashboard", *STREAM_OPTIONS, "--cutoff")
 def _stream_dashboard(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Keep the dashboard's daily counts current."""
-    dashboard.start(*_stream(spark, args), args.cutoff, interval=args.interval).awaitTermination()
+    dashboard.start(*_stream(spark, args), args.cutoff, options=_pace(args)).awaitTermination()
     return []
 
 
 @command("stream-conflicts", *STREAM_OPTIONS)
 def _stream_conflicts(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Raise an alert when an email turns up under a second customer."""
-    identity.start(*_stream(spark, args), interval=args.interval).awaitTermination()
+    identity.start(*_stream(spark, args), options=_pace(args)).awaitTermination()
     return []
 
 
@@ -242,7 +293,7 @@ def _stream_conflicts(spark: SparkSession, args: Namespace) -> Iterable[DataFram
 def _stream_orphans(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     """Report arriving orders of unknown customers."""
     customers = spark.read.parquet(args.customers)
-    orphans.start(*_stream(spark, args), customers, interval=args.interval).awaitTermination()
+    orphans.start(*_stream(spark, args), customers, options=_pace(args)).awaitTermination()
     return []
 
 
@@ -256,6 +307,14 @@ def _query(spark: SparkSession, args: Namespace) -> Iterable[DataFrame]:
     return []
 
 
+def _sales(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_sales(spark, args.input, _format(args))
+
+
+def _format(args: Namespace) -> ExportFormat:
+    return ExportFormat(args.date_layout, args.multiline)
+
+
 def _provinces(spark: SparkSession, args: Namespace) -> Provinces:
     return Provinces.read(spark, args.lookups) if args.lookups else Provinces.standard(spark)
 
@@ -272,6 +331,10 @@ def _stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, BatchStore
     return feed, BatchStore(spark, args.output)
 
 
+def _pace(args: Namespace) -> StreamOptions:
+    return StreamOptions(args.interval, args.state_partitions)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands."""
     parser = argparse.ArgumentParser("rowsieve", description="Data quality jobs on Spark.")
@@ -280,7 +343,8 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         subparser.set_defaults(handler=handler)
         for option in options:
-            subparser.add_argument(option, **OPTIONS[option])
+            for each in (option, *COMPANIONS.get(option, ())):
+                subparser.add_argument(each, **OPTIONS[each])
     return parser
 
 

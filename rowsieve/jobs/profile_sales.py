@@ -6,10 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from rowsieve.operators.profile import missing_profile
+from rowsieve.operators.type_inference import infer_types
 from rowsieve.plans import profiles, repair
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS, SALES_COLUMNS
 from rowsieve.session import run_together
+from rowsieve.sources.csv import NULL_TOKENS
 from rowsieve.sources.tables import require_columns, store_table
 
 
@@ -25,6 +27,8 @@ def write_profiles(
         "price_histogram": partial(profiles.price_histogram, sales),
         "price_box": partial(profiles.price_box, sales),
         "before_after": partial(repair.before_and_after, sales, cutoff),
+        "prices_before_after": partial(profiles.prices_before_and_after, sales, cutoff),
+        "column_types": partial(infer_types, sales, SALES_COLUMNS, NULL_TOKENS),
     }
 
     def store(name: str) -> tuple[str, DataFrame]:

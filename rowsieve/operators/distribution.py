@@ -1,5 +1,6 @@
 """Exact histograms and box plot figures. Values meet edges and fences as decimals."""
 
+from collections.abc import Mapping
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,20 +18,25 @@ from rowsieve.operators.skew import null_safe_join
 FENCE_REACH = Fraction(3, 2)
 
 
-def histogram(df: DataFrame, number: Column, n_bins: int) -> DataFrame:
+def histogram(
+    df: DataFrame, number: Column, n_bins: int, subsets: Mapping[str, Column] | None = None
+) -> DataFrame:
     """Count finite values in equal bins from the smallest to the largest, empty bins included.
 
     A value on an edge goes to the upper bin and the last bin is closed. Equal values all fall in
-    bin 1. Without values there are no bins.
+    bin 1. Without values there are no bins. Each of the named ``subsets`` of the rows gets a
+    further column of counts, on the same scale.
     """
-    values = df.select(number.cast("double").alias("value"))
+    tests = {"n_rows": F.lit(True), **(subsets or {})}
+    values = df.withColumns({"value": number.cast("double"), **tests}).select("value", *tests)
     low, high = values.agg(F.min("value"), F.max("value")).first()
     every_bin = df.sparkSession.range(0 if low is None else n_bins, numPartitions=1)
     low, high = low or 0.0, high or 0.0
 
     width = (as_decimal(high) - as_decimal(low)) / n_bins
     edges = [double_at_least(as_decimal(low) + step * width) for step in range(1, n_bins)]
-    counts = with_bucket(values, F.col("value"), edges if width else [], "id").groupBy("id").count()
+    binned = with_bucket(values, F.col("value"), edges if width else [], "id")
+    counts = binned.groupBy("id").agg(*(F.count_if(name).alias(name) for name in tests))
     index = F.col("id")
     return (
         null_safe_join(every_bin, counts, ["id"], "left")
@@ -38,7 +44,7 @@ def histogram(df: DataFrame, number: Column, n_bins: int) -> DataFrame:
             (index + 1).cast("int").alias("bin_no"),
             (low + index * (high - low) / n_bins).alias("bin_lo"),
             (low + (index + 1) * (high - low) / n_bins).alias("bin_hi"),
-            F.coalesce("count", F.lit(0)).alias("n_rows"),
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in tests),
         )
         .orderBy("bin_no")
     )

@@ -1,12 +1,18 @@
 """Profiles of a raw sales table."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsieve.functions.text import strip
 from rowsieve.operators import distribution, profile
-from rowsieve.plans import audit, validation
+from rowsieve.plans import audit, repair, validation
 from rowsieve.plans.provinces import Provinces
+from rowsieve.plans.sales import DEFAULT_CUTOFF
+from rowsieve.session import run_together
+from rowsieve.sources.workspace import materialize
 
 MAX_PLAUSIBLE_PRICE, PRICE_BINS = 2000, 50
 MAX_SPELLING_DISTANCE = 2
@@ -31,13 +37,62 @@ def alias_suggestions(sales: DataFrame, provinces: Provinces) -> DataFrame:
 
 def price_histogram(sales: DataFrame, n_bins: int = PRICE_BINS) -> DataFrame:
     """The plausible prices in equal bins. One outlier would squeeze them all into the first."""
-    price = F.col("price_num")
-    plausible = F.when((price > 0) & (price < MAX_PLAUSIBLE_PRICE), price)
-    return distribution.histogram(validation.with_price(sales), plausible, n_bins)
+    return distribution.histogram(validation.with_price(sales), _plausible_price(), n_bins)
 
 
 def price_box(sales: DataFrame) -> DataFrame:
     """The box plot figures of the prices above 0, outliers included."""
+    return _positive_box(validation.with_price(sales)).withColumnRenamed("n_values", "n_prices")
+
+
+def prices_before_and_after(
+    sales: DataFrame, cutoff: date = DEFAULT_CUTOFF, n_bins: int = PRICE_BINS
+) -> DataFrame:
+    """The prices of the raw and of the repaired table in the same bins, with each one's box plot.
+
+    Bin 0 holds prices of 0 or less and the last bin the implausibly high ones; neither has edges.
+    """
+    kept = (F.col("disposition") == repair.KEPT).alias("kept")
+    routed = repair.route_sales(sales, cutoff).select("price_num", kept)
+    prices = materialize(routed.where("price_num IS NOT NULL"), "prices")
+
+    def count_bins() -> DataFrame:
+        inner = distribution.histogram(
+            prices, _plausible_price(), n_bins, {"n_kept": F.col("kept")}
+        )
+        outer = _outer_bins(prices, n_bins)
+        return materialize(inner.unionByName(outer, allowMissingColumns=True), "price-bins")
+
+    def box(rows: DataFrame) -> list[Column]:
+        figures = _positive_box(rows).drop("n_values")
+        return [
+            F.lit(v).cast(kind).alias(n) for v, (n, kind) in zip(figures.first(), figures.dtypes)
+        ]
+
+    steps = [count_bins, partial(box, prices), partial(box, prices.where("kept"))]
+    bins, raw_box, repaired_box = run_together(sales.sparkSession, steps)
+    edges = ("bin_no", "bin_lo", "bin_hi")
+    before = bins.select(F.lit("before").alias("stage"), *edges, "n_rows", *raw_box)
+    return before.union(bins.select(F.lit("after"), *edges, "n_kept", *repaired_box))
+
+
+def _plausible_price() -> Column:
+    price = F.col("price_num")
+    return F.when((price > 0) & (price < MAX_PLAUSIBLE_PRICE), price)
+
+
+def _positive_box(priced: DataFrame) -> DataFrame:
+    return distribution.box_stats(priced, F.when(F.col("price_num") > 0, F.col("price_num")))
+
+
+def _outer_bins(prices: DataFrame, n_bins: int) -> DataFrame:
     price = F.col("price_num")
-    box = distribution.box_stats(validation.with_price(sales), F.when(price > 0, price))
-    return box.withColumnRenamed("n_values", "n_prices")
+    bins = (
+        F.struct(
+            F.lit(number).alias("bin_no"),
+            F.count_if(inside).alias("n_rows"),
+            F.count_if(inside & F.col("kept")).alias("n_kept"),
+        )
+        for number, inside in ((0, price <= 0), (n_bins + 1, price >= MAX_PLAUSIBLE_PRICE))
+    )
+    return prices.agg(F.array(*bins).alias("bins")).select(F.inline("bins"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsieve.jobs import dirty_set
+from rowsieve.jobs import dirty_set, repair_reports
 from rowsieve.operators.faults import plant, shuffle_key
 from rowsieve.plans import synthetic
 from rowsieve.plans.provinces import Provinces
@@ -93,6 +93,12 @@ def fault_detection_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     return dirty_set.measure_recall(_trusted(spark, data_dir), provinces, output)
 
 
+def repair_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the dirty test set and count, per column, what is restored, removed or left wrong."""
+    provinces, output = Provinces.read(spark, data_dir), new_folder(spark, "repair-accuracy")
+    return repair_reports.measure_repair(_trusted(spark, data_dir), provinces, output)
+
+
 def _trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sales_trusted")
 

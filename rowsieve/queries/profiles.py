@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from rowsieve.functions.parsing import parse_date
 from rowsieve.operators import profile, sketches
 from rowsieve.operators.drift import weekly_drift
+from rowsieve.operators.type_inference import infer_types
 from rowsieve.plans import profiles, validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import SALES_COLUMNS, distinct_messages
+from rowsieve.sources.csv import NULL_TOKENS
 from rowsieve.sources.tables import read_table
 
 PRICE_QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -52,6 +54,16 @@ def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.price_box(read_table(spark, data_dir, "sales_raw"))
 
 
+def price_distribution_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit prices before and after repair on one scale: what repair removes and what survives."""
+    return profiles.prices_before_and_after(read_table(spark, data_dir, "sales_raw"))
+
+
+def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text column's type by all its values, and the values that don't fit it."""
+    return infer_types(read_table(spark, data_dir, "sales_raw"), SALES_COLUMNS, NULL_TOKENS)
+
+
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated price quartiles and the outliers they imply, overall and per category."""
     priced = validation.with_price(read_table(spark, data_dir, "sales_raw"))

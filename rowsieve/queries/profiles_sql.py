@@ -1,11 +1,14 @@
 """What the exact queries of ``profiles`` return, in DuckDB's SQL."""
 
 from rowsieve.queries.shared_sql import (
+    COLUMN_NAMES,
     MESSAGES,
     blank,
     cells,
     day,
+    flagged,
     lowered,
+    missing,
     number,
     percent,
     stripped,
@@ -83,6 +86,52 @@ SELECT count(*) AS n_prices, min(q[1]) AS q1, min(q[2]) AS median, min(q[3]) AS
     count(*) FILTER (NOT inside) AS n_outliers
 FROM judged"""
 
+PRICE_DISTRIBUTION_BEFORE_AFTER = f"""
+WITH {flagged()}, kept AS (
+    FROM flagged WHERE disposition = 'kept'
+), staged AS (
+    SELECT 'before' AS stage, price_num FROM flagged UNION ALL SELECT 'after', price_num FROM kept
+), boxes AS (
+    SELECT 'before' AS stage, * FROM ({BOX_STATS})
+    UNION ALL SELECT 'after', * FROM ({BOX_STATS.replace("sales_raw", "kept")})
+), inner_bins AS (
+    SELECT bin_no, bin_lo, bin_hi FROM ({HISTOGRAM})
+), placed AS (
+    SELECT stage, CASE WHEN price_num <= 0 THEN 0 WHEN price_num >= 2000 THEN 51 ELSE (
+        SELECT max(bin_no) FROM inner_bins
+        WHERE round(bin_lo, 9) <= price_num AND (bin_no = 1 OR bin_lo < bin_hi)) END AS bin_no,
+        count(*) AS n
+    FROM staged GROUP BY ALL
+)
+SELECT stage, bin_no, bin_lo, bin_hi, coalesce(n, 0) AS n_rows, q1, median, q3, whisker_lo,
+    whisker_hi, n_outliers
+FROM boxes CROSS JOIN (FROM inner_bins UNION ALL VALUES (0, NULL, NULL), (51, NULL, NULL))
+LEFT JOIN placed USING (stage, bin_no)"""
+
+INFER_COLUMN_TYPES = f"""
+WITH kinds AS (
+    SELECT column_name, CASE WHEN {missing("cell")} THEN 'missing'
+        WHEN {number("cell")} IS NULL THEN if({day("cell")} IS NULL, 'text', 'date')
+        WHEN regexp_matches(cell, '[.eE]') OR try_cast(cell AS BIGINT) IS NULL THEN 'number'
+        ELSE 'integer' END AS kind
+    FROM {cells("sales_raw")}
+), counted AS (
+    SELECT column_name, count(*) FILTER (kind = 'missing') AS n_missing,
+        count(*) FILTER (kind = 'integer') AS n_integer,
+        count(*) FILTER (kind = 'number') AS n_number, count(*) FILTER (kind = 'date') AS n_date,
+        count(*) FILTER (kind = 'text') AS n_text, count(*) FILTER (kind <> 'missing') AS n
+    FROM (SELECT unnest({COLUMN_NAMES}) AS column_name) LEFT JOIN kinds USING (column_name)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (n),
+    CASE n WHEN 0 THEN NULL WHEN n_integer THEN 'integer' WHEN n_integer + n_number THEN 'number'
+        WHEN n_date THEN 'date' ELSE 'text' END AS strict_type,
+    CASE WHEN 2 * n_integer > n THEN 'integer' WHEN 2 * (n_integer + n_number) > n THEN 'number'
+        WHEN 2 * n_date > n THEN 'date' WHEN n > 0 THEN 'text' END AS likely_type,
+    CASE likely_type WHEN 'integer' THEN n - n_integer WHEN 'number' THEN n_date + n_text
+        WHEN 'date' THEN n - n_date ELSE 0 END AS n_mismatches
+FROM counted"""
+
 FEED_DRIFT = f"""
 WITH weekly AS (
     SELECT date_trunc('week', received_at)::DATE AS week_start, column_name, cell, count(*) AS n

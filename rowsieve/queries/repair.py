@@ -7,7 +7,8 @@ from rowsieve.functions import parsing
 from rowsieve.functions.columns import is_true
 from rowsieve.functions.numeric import clamp, reset_outside
 from rowsieve.functions.text import normalize_email, strip
-from rowsieve.jobs import quarantine
+from rowsieve.jobs import backfill, quarantine
+from rowsieve.jobs.repair_reports import write_repair_trail
 from rowsieve.operators.duplicates import keep_first
 from rowsieve.plans import repair, validation
 from rowsieve.plans.provinces import Provinces
@@ -15,7 +16,7 @@ from rowsieve.plans.reentries import changed_reentries
 from rowsieve.plans.sales import DISCOUNT_RANGE, ORDER_KEY, RAW_COLUMNS
 from rowsieve.sources.batches import BatchStore
 from rowsieve.sources.tables import conform, read_table
-from rowsieve.sources.workspace import materialize, new_folder
+from rowsieve.sources.workspace import new_folder
 
 
 def standardize_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +101,17 @@ def revenue_by_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every row that repair removed and every value that it changed."""
-    trail = repair.repair_trail(_sales(spark, data_dir), Provinces.read(spark, data_dir))
-    return materialize(trail, "repair-trail")
+    sales, provinces = _sales(spark, data_dir), Provinces.read(spark, data_dir)
+    return write_repair_trail(sales, provinces, new_folder(spark, "repair-trail"))
+
+
+def backfill_from_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill unusable emails, phones and provinces from the customer master as of the order day."""
+    sales, customers = _sales(spark, data_dir), read_table(spark, data_dir, "crm_customers")
+    provinces, output = Provinces.read(spark, data_dir), new_folder(spark, "backfill")
+    completed = backfill.backfill_contacts(sales, customers, provinces, output).completed
+    sources = (f"{field}_record_id" for field in backfill.FIELDS)
+    return completed.select("row_id", "customer_id", *backfill.FIELDS, *sources, "n_unusable")
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from rowsieve.queries.shared_sql import (
     COLUMN_NAMES,
     CUTOFF,
+    EMAIL,
     FIRST_PER_ORDER,
+    PHONE,
     first_digits,
     flagged,
     leading,
@@ -11,6 +13,7 @@ from rowsieve.queries.shared_sql import (
     number,
     percent,
     stripped,
+    well_formed,
 )
 
 _FLAGGED = f"""WITH {flagged()},
@@ -107,3 +110,34 @@ FROM (
         unnest([new_province, new_name, new_quantity::VARCHAR]) AS new_value
     FROM flagged WHERE disposition = 'kept')
 WHERE old_value IS DISTINCT FROM new_value"""
+
+
+def _latest_usable(field: str) -> str:
+    return f"""(SELECT {{'id': m.record_id, 'text': m.{field}}} FROM master m
+        WHERE m.customer_id = k.customer_id AND m.updated_at::DATE <= k.order_dt
+            AND m.{field} IS NOT NULL AND k.bad_{field}
+        ORDER BY m.updated_at DESC, m.record_id DESC LIMIT 1)"""
+
+
+BACKFILL_FROM_MASTER = f"""
+WITH {flagged()}, master AS (
+    SELECT record_id, customer_id, updated_at, coalesce(p.province, a.province) AS province,
+        if({well_formed("c.email", EMAIL)}, {stripped("c.email")}, NULL) AS email,
+        if({well_formed("c.phone", PHONE)}, {stripped("c.phone")}, NULL) AS phone
+    FROM crm_customers c
+    LEFT JOIN provinces p ON p.province = {stripped("c.province")}
+    LEFT JOIN province_aliases a ON a.spelling = {stripped("c.province")}
+), kept AS (
+    SELECT *, {well_formed("email", EMAIL)} IS NOT TRUE AS bad_email,
+        {well_formed("phone", PHONE)} IS NOT TRUE AS bad_phone, province_std IS NULL AS bad_province
+    FROM flagged WHERE disposition = 'kept'
+), found AS (
+    SELECT *, {_latest_usable("email")} AS e, {_latest_usable("phone")} AS t,
+        {_latest_usable("province")} AS p
+    FROM kept k
+)
+SELECT row_id, customer_id, coalesce(e.text, email) AS email, coalesce(t.text, phone) AS phone,
+    coalesce(p.text, new_province) AS province, e.id AS email_record_id, t.id AS phone_record_id,
+    p.id AS province_record_id, (bad_email AND e IS NULL)::INT + (bad_phone AND t IS NULL)::INT
+        + (bad_province AND p IS NULL)::INT AS n_unusable
+FROM found"""

@@ -157,3 +157,10 @@ def reconciled(source: str) -> str:
 def cells(source: str, columns: str = COLUMNS) -> str:
     """The source with one row per cell, as ``column_name`` and ``cell``."""
     return f"(FROM {source} UNPIVOT INCLUDE NULLS (cell FOR column_name IN ({columns})))"
+
+
+def missing(text: str) -> str:
+    """Whether the text is null or one of the ways in which exports spell that."""
+    return f"""({text} IS NULL OR {text} IN ('', 'N/A', 'n/a', 'NA', '<NA>', '#NA', '#N/A',
+        '#N/A N/A', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND',
+        '1.#QNAN', '-1.#QNAN'))"""

@@ -7,6 +7,7 @@ import pytest
 
 from rowsieve.cli import main
 from rowsieve.plans.provinces import Provinces
+from tests.datasets import VALID_SALE
 from tests.support import rows_of
 
 
@@ -63,14 +64,43 @@ def test_a_job_commits_to_its_folder(small, store, tmp_path, arguments):
             "--rules {0}/quality_rules.parquet",
             "PRICE_FLOOR +.CRITICAL.passed",
         ),
+        ("repair-trail --input {0}/sales_raw.parquet", "strip_name"),
+        ("backfill --input {0}/sales_raw.parquet --customers {0}/crm_customers.parquet", "phone"),
+        ("repair-accuracy --rows 300", "n_restored"),
     ],
-    ids=["recall", "profile", "triage", "check-rules"],
+    ids=lambda value: value.split()[0] if " --" in value else "",
 )
 def test_a_job_prints_its_report(spark, small, tmp_path, capsys, arguments, reported):
     main([*arguments.format(small).split(), "--output", str(tmp_path)])
     assert re.search(reported, capsys.readouterr().out)
 
 
+def test_exports_in_another_order_and_date_layout_get_the_same_checks(spark, tmp_path, capsys):
+    swapped = {**dict(reversed(VALID_SALE.items())), "order_date": "2024-01-10 08:30:00"}
+    lines = [
+        swapped,
+        *((swapped | {"ship_date": f"2024-01-{d} 00:00:00"}).values() for d in ("09", "12")),
+    ]
+    exports, layout = tmp_path / "exports", "yyyy-MM-dd HH:mm:ss"
+    exports.mkdir()
+    (exports / "good.csv").write_text("\n".join(",".join(f'"{v}"' for v in line) for line in lines))
+    (exports / "bad.csv").write_text("order_id,total\nORD9,1\n")
+
+    main(
+        [*f"validate --exports {exports} --output {tmp_path}/checked --date-layout".split(), layout]
+    )
+    flagged = spark.read.csv(f"{tmp_path}/checked/flagged", header=True)
+    assert rows_of(flagged, "issues") == [("DUPLICATE",), ("SHIP_BEFORE_ORDER",)]
+    assert "the header lacks customer_id" in capsys.readouterr().out
+
+    main([*f"consolidate --output {tmp_path}/intake --source {exports}".split(), layout])
+    landed = rows_of(spark.read.parquet(f"{tmp_path}/intake/landed"), "ship_date", "issues")
+    assert landed == [("2024-01-09", "SHIP_BEFORE_ORDER"), ("2024-01-12", "DUPLICATE")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/intake/set_aside")) == [
+        (0, "bad.csv", 2, "ORD9,1")
+    ]
+
+
 def test_a_query_is_saved_whole(spark, small, tmp_path):
     main(f"query null_counts --data {small} --save {tmp_path}/result".split())
     assert spark.read.parquet(f"{tmp_path}/result").count() == 7
