@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from rowsieve.llm import jaccard
 from rowsieve.llm.expressions import text_digest, whole_text
-from rowsieve.llm.fingerprints import fingerprint, likeness, with_next_text
 from rowsieve.llm.packing import pack_documents
 from rowsieve.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from rowsieve.llm.pii import find_pii
@@ -82,26 +81,6 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
-def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint, and how well that tells an edited copy from another document.
-
-    The edit replaces the second half of the text by the start of the next document.
-    """
-    paired = with_next_text(read_documents(spark, data_dir)).withColumn("n_chars", F.length("text"))
-    half = F.shiftright("n_chars", 1)
-    edited = F.concat(F.left("text", F.col("n_chars") - half), F.left("next_text", half))
-    printed = paired.withColumn("edited", edited).select(
-        "doc_id",
-        F.col("n_chars").cast("long"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint("text").alias("fingerprint"),
-        fingerprint("edited").alias("edited_fingerprint"),
-        fingerprint("next_text").alias("next_fingerprint"),
-    )
-    near = {f"near_{n}": likeness("fingerprint", f"{n}_fingerprint") for n in ("edited", "next")}
-    return printed.withColumns(near).drop("next_fingerprint")
-
-
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of nearly equal bytes."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
