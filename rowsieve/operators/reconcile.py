@@ -45,18 +45,24 @@ def revenue_mismatches(
     Spark's decimals settle nearly all rows in the scan. Should a number have too many digits for
     them, such as a product code or an exported float, the same plan works it out in digit groups.
     """
-    suspects, fits = df.where(may_mismatch(columns, tolerance)), _all_fit(columns)
-    short = F.array(F.array(*(amount.cast("double") for amount in _short_amounts(columns))))
-    long = F.when(~fits, F.array(*map(number_prefix, columns), F.lit(str(tolerance)), F.lit("1")))
-    compared = _with_long_amounts(suspects.withColumn("_long", long))
+    texts = F.array(*map(number_prefix, columns), F.lit(str(tolerance)), F.lit("1"))
+    suspects = df.where(may_mismatch(columns, tolerance))
+    read = suspects.withColumns({"_fits": _all_fit(columns), "_texts": texts})
+    fits, numbers = F.col("_fits"), F.col("_texts")
+    short = F.array(*_short_amounts([numbers[n] for n in range(len(columns))]))
+    ways = {
+        "_short": F.when(fits, F.array(short.cast("array<double>"))),
+        "_long": F.when(~fits, numbers),
+    }
+    compared = _with_long_amounts(read.withColumns(ways))
     named = (F.get("_amounts", index).alias(name) for index, name in enumerate(AMOUNTS))
-    found = F.explode(F.nvl2("_long", "_mismatch", short))
+    found = F.explode(F.coalesce("_short", "_mismatch"))
     return compared.withColumn("_amounts", found).select(*df.drop(*AMOUNTS).columns, *named)
 
 
 def may_mismatch(columns: RevenueColumns, tolerance: Decimal = CENT) -> Column:
     """True for every mismatch, and for the few rows whose numbers are too long to tell cheaply."""
-    *_, gap = _short_amounts(columns)
+    *_, gap = _short_amounts([*map(number_prefix, columns)])
     return F.when(_all_fit(columns), gap > F.lit(tolerance)).otherwise(columns.present())
 
 
@@ -71,10 +77,10 @@ def _fits(column: str, whole: int) -> Column:
     return F.rlike(column, F.lit(rf"\A\s*+[+-]?+(?:{plain}|{scaled})(?![0-9.]|[eE][+-]?[0-9])"))
 
 
-def _short_amounts(columns: RevenueColumns) -> tuple[Column, Column, Column]:
+def _short_amounts(numbers: list[Column]) -> tuple[Column, Column, Column]:
     quantity, price, discount, stored = (
-        number_prefix(column).try_cast(f"decimal({whole + _PLACES},{_PLACES})")
-        for column, whole in zip(columns, _WHOLE_DIGITS, strict=True)
+        number.try_cast(f"decimal({whole + _PLACES},{_PLACES})")
+        for number, whole in zip(numbers, _WHOLE_DIGITS, strict=True)
     )
     calculated = derive_revenue(quantity, price, discount)
     return calculated, stored, F.abs(calculated - stored)
