@@ -101,6 +101,15 @@ def test_the_recursion_alone_counts_every_link_once(spark, limits, monkeypatch):
     assert found == sorted((doc_id, n) for doc_id, _, _, n in all_pairs(rows) if n)
 
 
+def test_sets_that_each_overfill_a_task_are_joined(spark):
+    rows = families(27, 1, 4)
+    with Scratch(spark, "test") as scratch:
+        limits = RegionLimits(task_shingles=8)
+        links = join_regions(members_frame(spark, rows), Similarity(), limits, scratch)
+        found = rows_of(links.where("n_links > 0").groupBy("doc_id").sum("n_links"))
+    assert found and found == sorted((doc_id, n) for doc_id, _, _, n in all_pairs(rows) if n)
+
+
 def test_a_crowd_of_near_copies_is_counted_without_tiles(spark):
     text, tags = prose(random.Random(26), 100), [[], [7], [7, 8], [8]]
     rows = [(n, f"{text} {n}") for n in range(400)]
