@@ -15,7 +15,8 @@ An ordinary text is one chunk with both edges known, so it takes step 3 only and
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +25,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowsieve.llm.arrays import flat_bytes, flat_values, objects, row_ranges, share, text_slices
+from rowsieve.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    flat_values,
+    list_array,
+    objects,
+    row_ranges,
+    share,
+    text_slices,
+)
 from rowsieve.llm.expressions import text_digest, whole_text
 from rowsieve.llm.lattice import Chunk, PieceLattice
 from rowsieve.llm.segments import SegmentEncoder
@@ -46,7 +56,7 @@ class PieceCodec:
 
     def __init__(self, path: str, follow_merges: bool = True) -> None:
         self.lattice = PieceLattice(path, follow_merges)
-        self.trace = SegmentEncoder(self.lattice.cuts, self.lattice.best_paths)
+        self.trace = SegmentEncoder(self.lattice.cuts, partial(_trace_segments, self.lattice))
         model, spellings = self.lattice.model, self.lattice.spellings
         surfaces = [spelling.encode() for spelling in spellings]
         surfaces[model.unk_id()] = model.decode([model.unk_id()]).encode()
@@ -193,6 +203,19 @@ def _encode_giants(texts: DataFrame, shared: Broadcast, chunk_bytes: int) -> Dat
     return each_row.select("text.doc_id", "text.digest", "ids")
 
 
+def _trace_segments(lattice: PieceLattice, segments: pa.Array) -> pa.Array:
+    """The ids of each segment. A giant one takes the same scan inside its task, in fewer steps."""
+    data, offsets = flat_bytes(segments)
+    bounds = offsets
+    for number in np.flatnonzero(np.diff(offsets) > 3 * CHUNK_BYTES):
+        chunks = [*_chunks(segments[number].as_py(), CHUNK_BYTES, lattice.margin)]
+        states = best_boundaries([*map(_as_matrix, lattice.transfer_matrices(chunks))])
+        cuts = CHUNK_BYTES * np.arange(len(chunks)) + np.array(states[:-1]) % 256
+        bounds = np.union1d(bounds, offsets[number] + cuts)
+    ids, id_offsets = flat_values(lattice.best_paths(binary_array(data, bounds)))
+    return list_array(ids, id_offsets[np.searchsorted(bounds, offsets)])
+
+
 def _chunks(data: bytes, size: int, margin: int) -> Iterator[Chunk]:
     """The last chunk takes the remainder, so that it too is longer than any piece."""
     starts = range(0, max(1, len(data) - size + 1), size)
@@ -202,9 +225,12 @@ def _chunks(data: bytes, size: int, margin: int) -> Iterator[Chunk]:
 
 
 def _read_matrix(entries: pa.ListScalar) -> Matrix:
+    return _as_matrix(zip(*(field.to_numpy().tolist() for field in entries.values.flatten())))
+
+
+def _as_matrix(entries: Iterable[tuple[int, int, float]]) -> Matrix:
     matrix: Matrix = defaultdict(dict)
-    fields = (field.to_numpy().tolist() for field in entries.values.flatten())
-    for entry, state, score in zip(*fields):
+    for entry, state, score in entries:
         matrix[entry][state] = score
     return matrix
 

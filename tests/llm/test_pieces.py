@@ -30,6 +30,11 @@ def test_ids_equal_the_library_on_awkward_text(codec):
     assert codec.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
 
 
+def test_giant_words_are_scanned_inside_a_task(codec):
+    texts = [text * 60 for text in unbroken_texts()]
+    assert codec.encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+
+
 def test_ids_equal_the_library_on_random_pieces(codec):
     rng = random.Random(4)
     texts = ["".join(rng.choices(codec.lattice.spellings, k=6)) for _ in range(3000)]
