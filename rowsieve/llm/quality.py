@@ -113,9 +113,10 @@ def measure_quality(docs: DataFrame, tokens: SegmentEncoder, pieces: PieceCodec)
     """``doc_id``, ``lang``, ``digest`` (the text's MD5) and the ``MEASURES`` of every row.
 
     Words are split at ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
-    earlier line. ``byte_share`` leaves out the bytes of white space, and ``token_entropy`` is 1 if
-    no window repeats a token. A null or empty text measures 0 throughout.
-    ``lang`` is null if the frame has none, and other columns are ignored.
+    earlier line. Digits count as letters in ``letters_per_piece``. ``byte_share`` leaves out the
+    bytes of white space, and ``token_entropy`` is 1 if no window repeats a token. A null or empty
+    text measures 0 throughout. ``lang`` is null if the frame has none, and other columns are
+    ignored.
     """
     shared = share(docs.sparkSession, (tokens, pieces))
 
@@ -137,7 +138,8 @@ def measure_quality(docs: DataFrame, tokens: SegmentEncoder, pieces: PieceCodec)
 def judge_quality(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add ``base_failed``, ``outside`` (the measures beyond their band) and ``kept`` to every row.
 
-    A value on the edge of its band is inside. Copies of a text count once towards the bands.
+    A value on the edge of its band is inside. Copies of a text count once towards the bands. A
+    text without any letter has no script to be judged by, and is rejected.
     """
     too_short = F.col("n_words") < rules.min_words
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
@@ -150,7 +152,8 @@ def judge_quality(measured: DataFrame, rules: QualityRules = QualityRules()) ->
     limits = F.coalesce("own", "wider")
     names = [band.measure for band in rules.bands]
     beyond = (F.when(~F.col(n).between(limits[n][0], limits[n][1]), n) for n in names)
-    judged = banded.select(*stored.columns, F.array_compact(F.array(*beyond)).alias("outside"))
+    outside = F.array_compact(F.array(F.when(F.col("script") == "none", "script"), *beyond))
+    judged = banded.select(*stored.columns, outside.alias("outside"))
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outside") == 0))
 
 
@@ -184,6 +187,7 @@ def _measure(texts: pa.Array, tokens: SegmentEncoder, pieces: PieceCodec) -> pa.
     data, offsets = flat_bytes(texts)
     chars = np.diff(offsets) - count_per_row(data & 0xC0 == 0x80, offsets)
     letters = _letters_by_script(data, offsets)
+    digits = count_per_row((data >= ord("0")) & (data <= ord("9")), offsets)
     _, words, word_offsets = split_words(texts)
     token_ids, token_offsets = flat_values(tokens(texts))
     piece_ids, piece_offsets = flat_values(pieces.encode(texts))
@@ -197,7 +201,7 @@ def _measure(texts: pa.Array, tokens: SegmentEncoder, pieces: PieceCodec) -> pa.
         "n_repeat_words": _repeated_words(words, word_offsets),
         "script": np.array(SCRIPTS)[letters.argmax(axis=1)],
         "chars_per_token": chars / np.maximum(np.diff(token_offsets), 1),
-        "letters_per_piece": letters.sum(axis=1) / n_pieces,
+        "letters_per_piece": (letters.sum(axis=1) + digits) / n_pieces,
         "byte_share": count_per_row(_among(piece_ids, fallback), piece_offsets) / n_pieces,
         "token_entropy": _relative_entropy(token_ids, token_offsets),
     }

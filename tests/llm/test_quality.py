@@ -64,11 +64,13 @@ def test_measures_equal_plain_python(spark, encoder, codec, small):
     assert_same_rows(rows_of(judged, "doc_id", *plain_measures("")), wanted)
 
 
-def test_only_letters_count_towards_the_letters_per_piece(spark, encoder, codec):
+def test_only_letters_and_digits_count_towards_the_letters_per_piece(spark, encoder, codec):
     text = "Déjà vu, 42 × | 中文 😀"
     measured = measure_quality(documents(spark, [(1, text), (2, "42")]), encoder, codec)
-    found = rows_of(measured, "script", "letters_per_piece")
-    assert found == [("latin", 8 / len(PIECES.encode(text))), ("none", 0.0)]
+    assert rows_of(judge_quality(measured), "script", "letters_per_piece", "outside") == [
+        ("latin", 10 / len(PIECES.encode(text)), []),
+        ("none", 2 / 3, ["script"]),
+    ]
 
 
 def test_each_script_has_its_own_bands_and_a_rare_language_borrows_them(spark, encoder, codec):
