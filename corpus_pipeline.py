@@ -3,8 +3,13 @@
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the last
 return the columns of ``docs``, whatever those are. Each result is stored as Parquet in the shared
 folder, so a lost executor never costs an earlier stage. An empty table passes through as empty.
+
+To run it: ``python corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +17,11 @@ from rowsieve.functions.columns import unused_name
 from rowsieve.llm import queries
 from rowsieve.llm.expressions import text_digest
 from rowsieve.llm.jaccard import drop_near_duplicates
+from rowsieve.llm.packing import assemble_sequences
 from rowsieve.llm.pii import redact_pii
 from rowsieve.llm.toxicity import THRESHOLD
 from rowsieve.operators.skew import broadcast_if_small
+from rowsieve.session import build_session
 from rowsieve.sources.workspace import materialize
 
 
@@ -82,3 +89,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages and store one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    assemble_sequences(run(build_session("corpus pipeline"), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
