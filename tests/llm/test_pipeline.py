@@ -66,4 +66,5 @@ def test_only_the_text_with_personal_data_changes(outputs):
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, "doc_id long, toxic int", []).write.parquet(f"{tmp_path}/labels.parquet")
-    assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/sequences"])
+    assert records(spark.read.parquet(f"{tmp_path}/sequences")) == []
