@@ -122,9 +122,8 @@ def measure_quality(docs: DataFrame, tokens: SegmentEncoder, pieces: PieceCodec)
 
     @F.arrow_udf(MEASURES)
     def measure(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [_measure(batch[rows], *shared.value) for rows in text_slices(batch)]
-        )
+        parts = [_measure(batch[rows], *shared.value) for rows in text_slices(batch)]
+        return pa.concat_arrays(parts)
 
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     return docs.select(

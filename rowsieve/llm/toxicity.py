@@ -116,7 +116,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     verdicts = labels.select("doc_id", F.col("toxic").cast("double").alias("label"))
     valid = verdicts.where("doc_id IS NOT NULL AND label IN (0, 1)")
     per_id = valid.groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # Thin them out first, since the best rows of all partitions meet in one task.
+    draw, share_needed = F.xxhash64("doc_id"), 2 * max_rows / max(per_id.count(), 1)
+    chosen = per_id.where(draw / 2.0**64 + 0.5 <= share_needed).orderBy(draw).limit(max_rows)
     texts = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     distinct = texts.groupBy("text").agg(F.max("label").alias("label"))
     key = F.xxhash64("text")
