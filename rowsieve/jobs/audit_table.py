@@ -52,9 +52,8 @@ def run_audit(
 
     def store(audits: Sequence[_Audit], source: DataFrame) -> list[DataFrame]:
         def run(section: str, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            return _size(
-                name, section, store_table(build(source), f"{output}/{name}", replace=True)
-            )
+            stored = store_table(build(source), f"{output}/{name}", replace=True)
+            return _size(name, section, stored)
 
         return run_together(spark, [partial(run, *each) for each in audits if each[0] in sections])
 
@@ -90,15 +89,12 @@ def run_audit(
 
 
 def _groupings(provinces: Provinces) -> list[_Audit]:
+    spellings = partial(audit.nonstandard_provinces, provinces=provinces)
     return [
         ("uniqueness", "duplicate_keys", audit.repeated_order_ids),
         ("uniqueness", "duplicate_groups", audit.repeated_records),
         ("uniqueness", "identity_conflicts", audit.shared_emails),
-        (
-            "consistency",
-            "nonstandard_values",
-            partial(audit.nonstandard_provinces, provinces=provinces),
-        ),
+        ("consistency", "nonstandard_values", spellings),
     ]
 
 

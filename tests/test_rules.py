@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowsieve.jobs.declared_rules import check_declared_rules
-from rowsieve.operators import checks, reports, rule_table, vocabulary
+from rowsieve.operators import checks, profile, reports, rule_table, vocabulary
 from rowsieve.operators.flagging import Issue, Rule, Severity, flag_rows, has_issue, passes
 from tests.support import column_of, frame, rows_of
 
@@ -109,3 +109,8 @@ def test_any_number_of_declared_rules_is_run_page_by_page(spark, monkeypatch, tm
     df = frame(spark, "row_id int, n int", enumerate(range(4)))
     outcomes = check_declared_rules(df, table, ["n"], "row_id", str(tmp_path))
     assert rows_of(outcomes, "rule_id", "n_violations") == [(n, n) for n in range(5)]
+
+
+def test_nulls_are_counted_in_any_columns(spark):
+    df = frame(spark, "a int, b string, c string", [(1, None, ""), (None, None, " ")])
+    assert profile.null_counts(df, df.columns).collect() == [("b", 2), ("a", 1), ("c", 0)]
