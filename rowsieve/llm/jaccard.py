@@ -111,16 +111,21 @@ def _enter_regions(
     """The classes that share a region with another, with their ``regions`` in ascending order.
 
     Linked sets have sizes in the same or in neighbouring bands, so a pivot gets a region for every
-    two such bands. A region is named after its members, so that regions with the same are one.
+    two such bands. At a threshold t, the smaller set of a link shares 2t / (1 + t) of itself, and a
+    region without such a member holds no link. A region is named after its members, so that regions
+    with the same are one.
     """
-    enough = 100 * F.col("reach") >= similarity.percent * F.col("size") * F.col("repeats")
+    least = similarity.percent * F.col("size") * F.col("repeats")
+    enough = 100 * F.col("reach") >= least
+    ample = (100 + similarity.percent) * F.col("reach") >= 2 * least
+    may_be_smaller = ample & (F.col("upper") == 0)
     band = F.floor(F.log("size") / math.log(101 / similarity.percent))
     entries = classes.join(reach, "doc_id").where(enough)
     entries = entries.select("*", F.posexplode(F.array(band, band - 1)).alias("upper", "band"))
     entries = scratch.materialize(entries)
     regions = entries.groupBy("pivot", "band").agg(
         F.bit_xor(F.xxhash64("digest")).alias("region"),
-        ((F.count("*") > 1) & (F.min("upper") == 0)).alias("needed"),
+        ((F.count("*") > 1) & F.bool_or(may_be_smaller)).alias("needed"),
     )
     entered = lookup_join(entries, regions.where("needed"), ["pivot", "band"]).where("needed")
     listed = F.sort_array(F.collect_set("region")).alias("regions")
