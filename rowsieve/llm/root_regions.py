@@ -41,7 +41,7 @@ BUCKETS_PER_PROFILE_GROUP = 2
 POSTING_BYTES = 8 * 2**20
 # One text in this many is sampled to find the shingles that would overfill their bucket.
 SAMPLE_ONE_IN = 128
-MIN_SAMPLED_HOLDERS = 4
+MIN_SAMPLED_HOLDERS, SURELY_FREQUENT = 4, 512
 MAX_FREQUENT = 2**20
 
 POSTINGS = {"key": np.uint32, "doc": np.int64}
@@ -100,7 +100,10 @@ def build_index(sample: DataFrame, total_shingles: int, width: int) -> ShingleIn
     counted = postings.groupBy("shingle").agg(
         F.count("*").alias("n"), F.min("doc_id").alias("pivot")
     )
-    common = counted.where(F.col("n") >= MIN_SAMPLED_HOLDERS).orderBy(F.desc("n"), "shingle")
+    # The bar rises with the corpus, so that few more than the listed shingles meet to be ranked.
+    even_share = total_shingles // (SAMPLE_ONE_IN * MAX_FREQUENT)
+    bar = min(max(even_share, MIN_SAMPLED_HOLDERS), SURELY_FREQUENT)
+    common = counted.where(F.col("n") >= bar).orderBy(F.desc("n"), "shingle")
     shingles, counts, pivots = (c.to_numpy() for c in common.limit(MAX_FREQUENT).toArrow().columns)
     buckets = max(1, math.ceil(total_shingles / POSTINGS_PER_BUCKET))
     return ShingleIndex(width, buckets, pd.Index(shingles), counts * SAMPLE_ONE_IN, pivots)
