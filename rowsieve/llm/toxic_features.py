@@ -42,7 +42,6 @@ BURST_WORDS = 100
 HIT_WEIGHT = 0.7
 
 FEATURES = (
-    "log_words",
     *(f"{name}_density" for name in SEED_LEXICONS),
     "weight_density",
     "weight_mass",
@@ -121,7 +120,6 @@ def dense_features(texts: pa.Array, lexicon: Lexicon, versions: np.ndarray) -> n
     distance = _distance_to_nearest(hits, np.flatnonzero(second_person[codes]), rows)
     burst_ends = np.minimum(hits + BURST_WORDS, offsets[1:][rows[hits]])
     features = {
-        "log_words": np.log1p(np.diff(offsets)),
         **{f"{name}_density": word_rate(flags) for name, flags in seeds.items()},
         "weight_density": total(known, weight) / n_words,
         "weight_mass": total(known, weight) / np.sqrt(n_words),
