@@ -13,6 +13,16 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 * 2**20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is held twice outside the executor's heap, and by default it may have 64 MB.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
