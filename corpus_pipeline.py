@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from rowsieve.functions.columns import unused_name
 from rowsieve.llm import queries
+from rowsieve.llm.arrays import prefer_small_batches
 from rowsieve.llm.expressions import text_digest
 from rowsieve.llm.jaccard import drop_near_duplicates
 from rowsieve.llm.packing import assemble_sequences
@@ -30,6 +31,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is scored as the empty one.
     """
+    prefer_small_batches(spark)
     score = unused_name(docs, "score")
     scored = queries.toxicity_model(docs, sf_dir).score(docs, into=score)
     return scored.where(F.col(score) < THRESHOLD).drop(score)
@@ -40,6 +42,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Rows are told apart by id and text, so a bad row takes no good one of the same id with it.
     """
+    prefer_small_batches(spark)
     row = unused_name(docs, "row")
     rejected = queries.quality_verdicts(docs).where("NOT kept")
     rejected = materialize(rejected.select(F.struct("doc_id", "digest").alias(row)).distinct())
@@ -52,6 +55,7 @@ def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Rows without an id or without words belong to no group.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -71,6 +75,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a sequence of 1024 tokens, with its ids. A null text is empty."""
+    prefer_small_batches(spark)
     return queries.packed_pieces(docs)
 
 
