@@ -53,11 +53,13 @@ class ShingleIndex:
     """Sends a shingle's postings to one of ``buckets`` by its hash, as a 32-bit key.
 
     The postings of the ``frequent`` shingles go by document to as many further buckets. Their
-    holders needn't meet, since their rarity and pivot are taken from the sample.
+    holders needn't meet, since their rarity and pivot are taken from the sample. Buckets are dealt
+    in turn to the ``tasks``, which hashing would load unevenly.
     """
 
     width: int
     buckets: int
+    tasks: int
     frequent: pd.Index
     frequent_holders: np.ndarray
     frequent_pivots: np.ndarray
@@ -105,8 +107,10 @@ def build_index(sample: DataFrame, total_shingles: int, width: int) -> ShingleIn
     bar = min(max(even_share, MIN_SAMPLED_HOLDERS), SURELY_FREQUENT)
     common = counted.where(F.col("n") >= bar).orderBy(F.desc("n"), "shingle")
     shingles, counts, pivots = (c.to_numpy() for c in common.limit(MAX_FREQUENT).toArrow().columns)
-    buckets = max(1, math.ceil(total_shingles / POSTINGS_PER_BUCKET))
-    return ShingleIndex(width, buckets, pd.Index(shingles), counts * SAMPLE_ONE_IN, pivots)
+    needed = max(1, math.ceil(total_shingles / POSTINGS_PER_BUCKET))
+    tasks = min(needed, int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = tasks * math.ceil(needed / tasks)
+    return ShingleIndex(width, buckets, tasks, pd.Index(shingles), counts * SAMPLE_ONE_IN, pivots)
 
 
 def pivot_reach(texts: DataFrame, index: ShingleIndex) -> DataFrame:
@@ -122,7 +126,8 @@ def pivot_reach(texts: DataFrame, index: ShingleIndex) -> DataFrame:
         return shared.value.holdings(packed)
 
     postings = texts.mapInArrow(post, _packed_schema(POSTINGS))
-    holdings = postings.groupBy("bucket").applyInArrow(count, _packed_schema(HOLDINGS))
+    dealt = postings.repartitionById(index.tasks, "bucket")
+    holdings = dealt.groupBy("bucket").applyInArrow(count, _packed_schema(HOLDINGS))
     return holdings.groupBy("bucket").applyInArrow(_reach, "doc_id long, pivot long, reach long")
 
 
@@ -146,7 +151,7 @@ def _spread(docs: np.ndarray, groups: int) -> np.ndarray:
 
 
 def _packed_schema(columns: dict) -> str:
-    return ", ".join(["bucket long", *(f"{name} binary" for name in columns)])
+    return ", ".join(["bucket int", *(f"{name} binary" for name in columns)])
 
 
 def _pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -157,7 +162,7 @@ def _pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch
         name: binary_array(values[order].view(np.uint8), runs * values.itemsize).cast(pa.binary())
         for name, values in columns.items()
     }
-    return pa.record_batch({"bucket": buckets[order[runs[:-1]]], **packed})
+    return pa.record_batch({"bucket": buckets[order[runs[:-1]]].astype(np.int32), **packed})
 
 
 def _unpack(packed: pa.Table, columns: dict) -> list[np.ndarray]:
