@@ -144,7 +144,8 @@ def _with_sets(entrants: DataFrame, texts: DataFrame, width: int) -> DataFrame:
         return F.struct(region.alias("region"), F.slice("regions", 1, earlier).alias("tags"))
 
     wanted = texts.join(broadcast_if_small(entrants.select("doc_id")), "doc_id", "semi")
-    joined = wanted.distinct().join(entrants, "doc_id")
+    # One exchange by id serves both the removal of repeated rows and the join.
+    joined = wanted.repartition("doc_id").distinct().join(entrants, "doc_id")
     # Marked so, it isn't copied into the filter and computed twice.
     described = joined.withColumn("set", whole_set.asNondeterministic()("text"))
     own = described.where("set.digest = digest")

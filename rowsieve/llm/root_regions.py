@@ -36,7 +36,7 @@ from rowsieve.llm.arrays import (
 )
 from rowsieve.llm.shingles import shingle_sets
 
-POSTINGS_PER_BUCKET = 2**20
+POSTINGS_PER_BUCKET = 2**21
 BUCKETS_PER_PROFILE_GROUP = 2
 POSTING_BYTES = 8 * 2**20
 # One text in this many is sampled to find the shingles that would overfill their bucket.
