@@ -11,12 +11,13 @@ each shingle with such a *reach*, and any linked pair then meets in some region.
 last in the order and gathers nothing, and a document that is mostly its own enters no region at
 all.
 
-The order only has to be the same for all documents. Counts that are too high, because the index
-shortens hashes or a sample estimates them, can add members to a region but never lose a link.
+The order only has to be the same for all documents. Counts that are inexact, because the index
+shortens hashes, a sample estimates them or they are rounded to levels, can add members to a region
+but never lose a link.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -35,6 +36,7 @@ from rowsieve.llm.arrays import (
     text_slices,
 )
 from rowsieve.llm.shingles import shingle_sets
+from rowsieve.llm.varints import pack_numbers, unpack_numbers
 
 POSTINGS_PER_BUCKET = 2**21
 BUCKETS_PER_PROFILE_GROUP = 2
@@ -43,9 +45,11 @@ POSTING_BYTES = 8 * 2**20
 SAMPLE_ONE_IN = 128
 MIN_SAMPLED_HOLDERS, SURELY_FREQUENT = 4, 512
 MAX_FREQUENT = 2**20
+# The shingles of near copies differ slightly in their holders. On one level they count together.
+LEVELS_PER_DOUBLING = 3
 
-POSTINGS = {"key": np.uint32, "doc": np.int64}
-HOLDINGS = {"doc": np.int64, "holders": np.int64, "pivot": np.int64, "count": np.int64}
+POSTINGS = ("key", "doc")
+HOLDINGS = ("doc", "level", "pivot", "count")
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ class ShingleIndex:
     buckets: int
     tasks: int
     frequent: pd.Index
-    frequent_holders: np.ndarray
+    frequent_levels: np.ndarray
     frequent_pivots: np.ndarray
 
     def post(self, doc_ids: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
@@ -74,13 +78,16 @@ class ShingleIndex:
         listed = np.flatnonzero(numbers >= 0)
         keys[listed] = numbers[listed]
         buckets[listed] = self.buckets + _spread(docs[listed], self.buckets)
-        return _pack(buckets, {"key": keys, "doc": docs})
+        order, runs, present = _deal(buckets)
+        hashed = binary_array(keys[order].view(np.uint8), runs * keys.itemsize)
+        return _rows(present, POSTINGS, [hashed, pack_numbers(docs[order], runs)])
 
     def holdings(self, packed: pa.Table) -> pa.Table:
         """How many shared shingles of one bucket each document holds, by rarity and pivot."""
-        keys, docs = _unpack(packed, POSTINGS)
+        keys = flat_bytes(packed["key"].combine_chunks())[0].view(np.uint32)
+        docs = unpack_numbers(packed["doc"].combine_chunks())
         if packed["bucket"][0].as_py() >= self.buckets:
-            holders, pivots = self.frequent_holders[keys], self.frequent_pivots[keys]
+            levels, pivots = self.frequent_levels[keys], self.frequent_pivots[keys]
         else:
             ordered = np.sort(keys.astype(np.int64) << 31 | np.arange(len(keys)))
             runs = run_offsets(ordered >> 31)
@@ -88,12 +95,14 @@ class ShingleIndex:
             docs = docs[ordered[np.repeat(sizes > 1, sizes)] & 2**31 - 1]
             sizes = sizes[sizes > 1]
             smallest = np.minimum.reduceat(docs, offsets_of(sizes)[:-1])
-            holders, pivots = np.repeat(sizes, sizes), np.repeat(smallest, sizes)
-        held = pa.table({"doc": docs, "holders": holders, "pivot": pivots})
+            levels, pivots = np.repeat(_levels(sizes), sizes), np.repeat(smallest, sizes)
+        held = pa.table({"doc": docs, "level": levels, "pivot": pivots})
         counted = held.group_by(held.column_names, use_threads=False).aggregate([([], "count_all")])
-        columns = dict(zip(HOLDINGS, (column.to_numpy() for column in counted.columns)))
+        counted = counted.sort_by([("pivot", "ascending"), ("doc", "ascending")])
         groups = math.ceil(self.buckets / BUCKETS_PER_PROFILE_GROUP)
-        return pa.table(_pack(_spread(columns["doc"], groups), columns))
+        order, runs, present = _deal(_spread(counted["doc"].to_numpy(), groups))
+        columns = [pack_numbers(column.to_numpy()[order], runs) for column in counted.columns]
+        return pa.table(_rows(present, HOLDINGS, columns))
 
 
 def build_index(sample: DataFrame, total_shingles: int, width: int) -> ShingleIndex:
@@ -110,7 +119,8 @@ def build_index(sample: DataFrame, total_shingles: int, width: int) -> ShingleIn
     needed = max(1, math.ceil(total_shingles / POSTINGS_PER_BUCKET))
     tasks = min(needed, int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     buckets = tasks * math.ceil(needed / tasks)
-    return ShingleIndex(width, buckets, tasks, pd.Index(shingles), counts * SAMPLE_ONE_IN, pivots)
+    levels = _levels(counts * SAMPLE_ONE_IN)
+    return ShingleIndex(width, buckets, tasks, pd.Index(shingles), levels, pivots)
 
 
 def pivot_reach(texts: DataFrame, index: ShingleIndex) -> DataFrame:
@@ -132,8 +142,8 @@ def pivot_reach(texts: DataFrame, index: ShingleIndex) -> DataFrame:
 
 
 def _reach(packed: pa.Table) -> pa.Table:
-    held = pa.table(dict(zip(HOLDINGS, _unpack(packed, HOLDINGS))))
-    keys = ["doc", "holders", "pivot"]
+    held = pa.table({name: unpack_numbers(packed[name].combine_chunks()) for name in HOLDINGS})
+    keys = ["doc", "level", "pivot"]
     merged = held.group_by(keys, use_threads=False).aggregate([("count", "sum")])
     commonest_first = merged.sort_by([(key, "descending") for key in keys])
     docs, totals = commonest_first["doc"].to_numpy(), offsets_of(commonest_first["count_sum"])
@@ -150,22 +160,22 @@ def _spread(docs: np.ndarray, groups: int) -> np.ndarray:
     return (pd.util.hash_array(docs) % np.uint64(groups)).view(np.int64)
 
 
-def _packed_schema(columns: dict) -> str:
-    return ", ".join(["bucket int", *(f"{name} binary" for name in columns)])
+def _levels(holders: np.ndarray) -> np.ndarray:
+    return (LEVELS_PER_DOUBLING * np.log2(holders)).astype(np.int64)
 
 
-def _pack(buckets: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """One row per bucket, with each column's values as bytes; far cheaper than a row each."""
+def _deal(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The stable order that gathers each bucket's values, their offsets, and those buckets."""
     order = buckets.astype(np.min_scalar_type(buckets.max(initial=0))).argsort(kind="stable")
     runs = run_offsets(buckets[order])
-    packed = {
-        name: binary_array(values[order].view(np.uint8), runs * values.itemsize).cast(pa.binary())
-        for name, values in columns.items()
-    }
-    return pa.record_batch({"bucket": buckets[order[runs[:-1]]].astype(np.int32), **packed})
+    return order, runs, buckets[order[runs[:-1]]].astype(np.int32)
+
 
+def _packed_schema(names: Sequence[str]) -> str:
+    return ", ".join(["bucket int", *(f"{name} binary" for name in names)])
 
-def _unpack(packed: pa.Table, columns: dict) -> list[np.ndarray]:
-    return [
-        flat_bytes(packed[name].combine_chunks())[0].view(kind) for name, kind in columns.items()
-    ]
+
+def _rows(buckets: np.ndarray, names: Sequence[str], columns: Sequence[pa.Array]) -> pa.RecordBatch:
+    """One row per bucket, with each column's values as bytes; far cheaper than a row each."""
+    packed = {name: column.cast(pa.binary()) for name, column in zip(names, columns, strict=True)}
+    return pa.record_batch({"bucket": buckets, **packed})
