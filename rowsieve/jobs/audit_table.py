@@ -41,7 +41,8 @@ def run_audit(
     """Run the chosen sections and return ``result_name``, ``section`` and the stored ``n_rows``.
 
     The tables ``<table_prefix>_raw`` and ``<table_prefix>_clean`` are created unless they exist.
-    Every other result replaces its subfolder of ``output``, also when it is empty.
+    Every other result, also an empty one, replaces the one before as the next version in its
+    subfolder of ``output``; ``read_stored`` gives the current one.
     """
     if not sections or not set(sections) <= set(SECTIONS):
         raise ValueError(f"choose sections among: {', '.join(SECTIONS)}")

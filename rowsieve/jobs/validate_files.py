@@ -13,7 +13,7 @@ from rowsieve.plans import repair, validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import DEFAULT_CUTOFF, RAW_COLUMNS
 from rowsieve.session import run_together
-from rowsieve.sources import csv
+from rowsieve.sources import csv, files
 from rowsieve.sources.tables import conform
 from rowsieve.sources.workspace import Scratch
 
@@ -44,9 +44,14 @@ class ValidationOutputs:
     spark: SparkSession
     folder: str
 
+    @classmethod
+    def current(cls, spark: SparkSession, output: str) -> "ValidationOutputs":
+        """The outputs of the last run in a folder that wrote them all."""
+        return cls(spark, files.current_version(spark, output))
+
     def write(self, name: str, rows: DataFrame) -> None:
-        """Replace one output."""
-        csv.write_csv(conform(rows, OUTPUT_SCHEMAS[name]), f"{self.folder}/{name}", replace=True)
+        """Store one output."""
+        csv.write_csv(conform(rows, OUTPUT_SCHEMAS[name]), f"{self.folder}/{name}")
 
     def read(self, name: str) -> DataFrame:
         """One output, as written."""
@@ -77,8 +82,9 @@ def validate_exports(
     """Validate all exports at ``path`` as one table. A rerun replaces the outputs.
 
     The text is parsed once and the checks run once; all outputs are cut from the stored result.
+    They are the next version in ``output``, and become current together once all are written.
     """
-    outputs = ValidationOutputs(spark, output)
+    outputs = ValidationOutputs(spark, files.destination(spark, output, replace=True))
     with Scratch(spark, "validation") as scratch:
         records, unusable = read_exports(spark, path, scratch.materialize, form)
         sales = records.where("NOT malformed").select(*RAW_COLUMNS)
@@ -95,6 +101,7 @@ def validate_exports(
         }
         writes = [partial(outputs.write, *result) for result in results.items()]
         run_together(spark, [partial(_write_reports, routed, outputs, scratch), *writes])
+    files.create_marker(spark, f"{outputs.folder}/{files.SUCCESS_MARKER}", "")
     return outputs
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from rowsieve.functions.columns import array_of
 from rowsieve.functions.text import matches
 from rowsieve.operators.skew import broadcast_if_small
-from rowsieve.sources.files import save_mode
+from rowsieve.sources.files import current_version, destination
 from rowsieve.sources.workspace import Materializer
 
 # The ways in which exports spell a missing value.
@@ -50,15 +50,16 @@ def write_csv(df: DataFrame, folder: str, replace: bool = False, quote_all: bool
     """Write UTF-8 files with a header and doubled inner quotes; ``replace`` an earlier export.
 
     Padding and line breaks are kept. Null and empty text are both written as an empty field.
+    With ``replace`` the files are the folder's next version, which ``read_csv`` then reads.
     """
-    mode = save_mode(df.sparkSession, folder, replace)
-    df.write.options(**_DIALECT, emptyValue="", quoteAll=quote_all).csv(folder, mode=mode)
+    target = destination(df.sparkSession, folder, replace)
+    df.write.options(**_DIALECT, emptyValue="", quoteAll=quote_all).csv(target, mode="append")
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read back what ``write_csv`` wrote. A record that doesn't fit the schema is an error."""
     options = {**_DIALECT, "multiLine": True, "mode": "FAILFAST"}
-    return spark.read.options(**options).csv(folder, schema)
+    return spark.read.options(**options).csv(current_version(spark, folder), schema)
 
 
 def parse_lines(

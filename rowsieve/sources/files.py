@@ -1,10 +1,12 @@
 """File names on whatever file system Spark is set up for: local, HDFS or an object store."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+_VERSION = re.compile("version-([1-9][0-9]*)")
 
 
 def hadoop_path(spark: SparkSession, location: str):
@@ -63,17 +65,33 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def save_mode(spark: SparkSession, folder: str, replace: bool) -> str:
-    """The mode in which to write to a folder, which must be absent or empty.
+def destination(spark: SparkSession, folder: str, replace: bool) -> str:
+    """Where to write an output: in a folder that is absent or empty.
 
-    With ``replace`` it may also hold an earlier output of Spark, whole or cut short.
+    One that reruns ``replace`` goes to the folder's next ``version-N``. Earlier versions aren't
+    touched, so a rerun that fails costs nothing and readers of the last one aren't cut off.
     """
     names = list_names(spark, folder)
-    if not names:
-        return "append"
     if not replace:
-        raise FileExistsError(f"{folder} is in use; choose a new folder")
+        if names:
+            raise FileExistsError(f"{folder} is in use; choose a new folder")
+        return folder
     for name in names:
-        if not name.startswith(("part-", "_temporary", SUCCESS_MARKER)):
-            raise FileExistsError(f"{folder} holds {name}, which isn't an earlier output")
-    return "overwrite"
+        if not _VERSION.fullmatch(name):
+            raise FileExistsError(f"{folder} holds {name}, which isn't an earlier version")
+    return f"{folder}/version-{max(_versions(names), default=0) + 1}"
+
+
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The folder's last complete version, or the folder itself if it has no versions."""
+    numbers = _versions(list_names(spark, folder))
+    if not numbers:
+        return folder
+    for number in sorted(numbers, reverse=True):
+        if exists(spark, f"{folder}/version-{number}/{SUCCESS_MARKER}"):
+            return f"{folder}/version-{number}"
+    raise FileNotFoundError(f"no version in {folder} is complete")
+
+
+def _versions(names: list[str]) -> list[int]:
+    return [int(found[1]) for found in map(_VERSION.fullmatch, names) if found]

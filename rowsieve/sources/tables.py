@@ -22,9 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: str = "")
 
 
 def store_table(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
-    """Write a frame as Parquet, on request in place of an earlier one; return what is stored."""
-    df.write.parquet(path, mode=files.save_mode(df.sparkSession, path, replace))
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a frame as Parquet, with ``replace`` as the next version; return what is stored."""
+    folder = files.destination(df.sparkSession, path, replace)
+    df.write.parquet(folder, mode="append")
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """What ``store_table`` last wrote whole at a path."""
+    return spark.read.parquet(files.current_version(spark, path))
 
 
 def store_pages(pages: Iterable[DataFrame], path: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from rowsieve.cli import main
 from rowsieve.plans.provinces import Provinces
+from rowsieve.sources.tables import read_stored
 from tests.datasets import VALID_SALE
 from tests.support import rows_of
 
@@ -24,7 +25,7 @@ def test_from_nothing_to_a_validated_and_audited_data_set(spark, tmp_path, capsy
         main(f"{validate}/dirty".split())
     audit = f"audit --input {tmp_path}/set/dirty --output {tmp_path}/audit --sections summary"
     main(f"{audit} --table-prefix from_the_command_line".split())
-    assert spark.read.parquet(f"{tmp_path}/audit/audit_dashboard").where("affected = 0").isEmpty()
+    assert read_stored(spark, f"{tmp_path}/audit/audit_dashboard").where("affected = 0").isEmpty()
 
 
 @pytest.mark.parametrize(
@@ -89,7 +90,7 @@ def test_exports_in_another_order_and_date_layout_get_the_same_checks(spark, tmp
     main(
         [*f"validate --exports {exports} --output {tmp_path}/checked --date-layout".split(), layout]
     )
-    flagged = spark.read.csv(f"{tmp_path}/checked/flagged", header=True)
+    flagged = spark.read.csv(f"{tmp_path}/checked/version-1/flagged", header=True)
     assert rows_of(flagged, "issues") == [("DUPLICATE",), ("SHIP_BEFORE_ORDER",)]
     assert "the header lacks customer_id" in capsys.readouterr().out
 

@@ -71,7 +71,9 @@ def test_a_rerun_replaces_the_files_and_doubles_inner_quotes(spark, tmp_path):
     for rows in [(1, "old"), (2, "older")], [(3, 'a "b"')]:
         df = frame(spark, "id int, a string", rows).coalesce(1)
         csv.write_csv(df, str(tmp_path / "out"), replace=True)
-    assert [file.read_text() for file in tmp_path.glob("out/*.csv")] == ['id,a\n3,"a ""b"""\n']
+    written = [file.read_text() for file in tmp_path.glob("out/version-2/*.csv")]
+    assert written == ['id,a\n3,"a ""b"""\n']
+    assert rows_of(csv.read_csv(spark, str(tmp_path / "out"), df.schema)) == [(3, 'a "b"')]
 
 
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):

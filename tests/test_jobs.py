@@ -16,10 +16,10 @@ from rowsieve.jobs import (
 )
 from rowsieve.jobs.audit_table import run_audit
 from rowsieve.jobs.inputs import read_sales
-from rowsieve.jobs.validate_files import validate_exports
+from rowsieve.jobs.validate_files import ValidationOutputs, validate_exports
 from rowsieve.queries import audit_sql, jobs_sql, repair_sql, validation_sql
 from rowsieve.sources import files
-from rowsieve.sources.tables import read_table
+from rowsieve.sources.tables import read_stored, read_table
 from rowsieve.sources.workspace import Scratch, new_table_name
 from tests.datasets import NOON, VALID_SALE
 from tests.support import assert_matches_sql, feed_frame, frame, message, rows_of, sales_frame
@@ -77,6 +77,18 @@ def test_a_folder_of_exports_is_validated_as_one_table(spark, provinces, tmp_pat
 
     rerun = validate_exports(spark, str(exports / "a.csv"), provinces, output, date(2020, 1, 1))
     assert rows_of(rerun.outcomes(), "disposition") == [("quarantined",)] * 2
+    assert ValidationOutputs.current(spark, output) == rerun
+
+
+def test_a_failed_validation_leaves_the_last_run_current(spark, provinces, tmp_path, monkeypatch):
+    export, output = tmp_path / "a.csv", str(tmp_path / "out")
+    export.write_text("\n".join(",".join(line) for line in (VALID_SALE, VALID_SALE.values())))
+    validate_exports(spark, str(export), provinces, output)
+    monkeypatch.setattr("rowsieve.plans.repair.funnel", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        validate_exports(spark, str(export), provinces, output, date(2020, 1, 1))
+    current = ValidationOutputs.current(spark, output)
+    assert (current.read("remediated").count(), current.read("quarantined").count()) == (1, 0)
 
 
 def test_the_audit_runs_chosen_sections_and_keeps_its_tables(spark, provinces, tmp_path):
@@ -88,7 +100,7 @@ def test_the_audit_runs_chosen_sections_and_keeps_its_tables(spark, provinces, t
     ]
     for sales in sales_frame(spark, {}, {"quantity": "0"}), sales_frame(spark, {}, {}, {}):
         assert rows_of(run_audit(sales, provinces, *settings)) == sizes
-        assert rows_of(spark.read.parquet(f"{tmp_path}/verify_clean")) == [(1, 50.0, 20.0)]
+        assert rows_of(read_stored(spark, f"{tmp_path}/verify_clean")) == [(1, 50.0, 20.0)]
     assert not (tmp_path / "audit_price").exists()
 
 
@@ -107,7 +119,7 @@ def test_every_stored_audit_result_equals_its_own_query(spark, small, provinces,
     sales = read_table(spark, small, "sales_raw")
     sizes = run_audit(sales, provinces, str(tmp_path), new_table_name("whole"))
     for (name,) in rows_of(sizes, "result_name"):
-        stored = spark.read.parquet(f"{tmp_path}/{name}")
+        stored = read_stored(spark, f"{tmp_path}/{name}")
         assert_matches_sql(stored, small, getattr(audit_sql, name.upper()))
 
 

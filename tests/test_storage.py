@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rowsieve.plans.sales import ORDER_QUARTER
 from rowsieve.sources import files, workspace
 from rowsieve.sources.batches import Table
-from rowsieve.sources.tables import ensure_table, store_table
+from rowsieve.sources.tables import ensure_table, read_stored, store_table
 from tests.support import frame, rows_of
 
 SCHEMA = "k string, v int"
@@ -32,11 +32,22 @@ def test_an_existing_table_is_left_alone(spark, tmp_path):
 
 
 def test_an_earlier_table_is_replaced_only_on_request(spark, tmp_path):
-    stored = store_table(spark.range(1), str(tmp_path))
+    stored = store_table(spark.range(1), str(tmp_path), replace=True)
     with pytest.raises(FileExistsError, match="in use"):
         store_table(spark.range(2), str(tmp_path))
-    assert stored.count() == 1
     assert store_table(spark.range(2), str(tmp_path), replace=True).count() == 2
+    assert (stored.count(), read_stored(spark, str(tmp_path)).count()) == (1, 2)
+
+
+def test_the_current_version_is_the_highest_complete_one(spark, tmp_path):
+    for number in 2, 10, 11:
+        (tmp_path / f"version-{number}").mkdir()
+    with pytest.raises(FileNotFoundError, match="complete"):
+        files.current_version(spark, str(tmp_path))
+    for number in 2, 10:
+        (tmp_path / f"version-{number}" / files.SUCCESS_MARKER).touch()
+    assert files.current_version(spark, str(tmp_path)) == f"{tmp_path}/version-10"
+    assert files.destination(spark, str(tmp_path), replace=True) == f"{tmp_path}/version-12"
 
 
 def test_a_failed_build_leaves_no_table(spark, tmp_path):
