@@ -1,14 +1,15 @@
 """Audit a sales table: land it, store every audit's findings, build the clean table, verify it.
 
 Spark shares no scan between jobs, so the audits share two by hand. One aggregate gives all counts
-and the mean price, and one filter stores the few rows from which the eight listings are then cut.
+and the mean price, and one filter stores the few rows from which seven listings are then cut.
+Reconciliation shares no arithmetic with those and needn't wait for the mean, so it runs beside them.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rowsieve.plans import audit
@@ -64,44 +65,48 @@ def run_audit(
         build = partial(audit.clean_table, raw, provinces, cutoff)
         return ensure_table(spark, f"{table_prefix}_clean", f"{output}/build_clean_table", build)
 
-    def from_shared_scans(scratch: Scratch) -> tuple[int, list[DataFrame]]:
+    def verify(clean: DataFrame | None, n_raw: int) -> list[DataFrame]:
+        if clean is None:
+            return []
+        report = audit.verify_clean(clean, F.lit(n_raw).cast("bigint"))
+        stored = store_table(report, f"{output}/verify_clean", replace=True)
+        counted = stored.select(*_labels("build_clean_table", "remediation"), "clean_records")
+        return [_size("verify_clean", "remediation", stored).union(counted)]
+
+    def shared_scans(scratch: Scratch) -> tuple[Row, DataFrame | None, list[DataFrame]]:
         figures = scratch.materialize(audit.table_figures(raw, cutoff))
-        n_rows, mean = figures.select("n_rows", "mean_price").first()
+        totals = figures.select("n_rows", "mean_price").first()
 
-        def listings() -> list[DataFrame]:
+        def suspects() -> DataFrame | None:
             if not {"validity", "consistency"} & set(sections):
-                return []
-            suspects = scratch.materialize(audit.suspect_rows(raw, mean, cutoff))
-            return store(_listings(mean, cutoff), suspects)
+                return None
+            return scratch.materialize(audit.suspect_rows(raw, totals.mean_price, cutoff))
 
-        listed, reported = run_together(spark, [listings, partial(store, _REPORTS, figures)])
-        return n_rows, listed + reported
+        return totals, *run_together(spark, [suspects, partial(store, _REPORTS, figures)])
 
     with Scratch(spark, "audit") as scratch:
-        steps = [partial(from_shared_scans, scratch), build_clean_table]
-        (n_rows, sizes), clean, grouped = run_together(
-            spark, [*steps, partial(store, _groupings(provinces), raw)]
+        steps = [partial(shared_scans, scratch), build_clean_table]
+        ((n_rows, mean), suspects, reported), clean, scanned = run_together(
+            spark, [*steps, partial(store, _own_scans(provinces), raw)]
         )
-    if clean is not None:
-        verify = partial(audit.verify_clean, n_raw=F.lit(n_rows).cast("bigint"))
-        sizes += store([("remediation", "verify_clean", verify)], clean)
-        sizes.append(_size("build_clean_table", "remediation", clean))
-    return reduce(DataFrame.union, sizes + grouped)
+        listings = partial(store, _listings(mean, cutoff), suspects)
+        listed, verified = run_together(spark, [listings, partial(verify, clean, n_rows)])
+    return reduce(DataFrame.union, [*listed, *reported, *verified, *scanned])
 
 
-def _groupings(provinces: Provinces) -> list[_Audit]:
+def _own_scans(provinces: Provinces) -> list[_Audit]:
     spellings = partial(audit.nonstandard_provinces, provinces=provinces)
     return [
         ("uniqueness", "duplicate_keys", audit.repeated_order_ids),
         ("uniqueness", "duplicate_groups", audit.repeated_records),
         ("uniqueness", "identity_conflicts", audit.shared_emails),
         ("consistency", "nonstandard_values", spellings),
+        ("consistency", "reconcile_revenue", audit.revenue_gaps),
     ]
 
 
 def _listings(mean: float | None, cutoff: date) -> list[_Audit]:
     return [
-        ("consistency", "reconcile_revenue", audit.revenue_gaps),
         ("consistency", "audit_date_order", audit.early_shipments),
         ("consistency", "audit_future_date", partial(audit.future_orders, cutoff=cutoff)),
         ("validity", "audit_email", audit.invalid_emails),
@@ -113,8 +118,8 @@ def _listings(mean: float | None, cutoff: date) -> list[_Audit]:
 
 
 def _size(name: str, section: str, stored: DataFrame) -> DataFrame:
-    return stored.agg(
-        F.lit(name).alias("result_name"),
-        F.lit(section).alias("section"),
-        F.count("*").alias("n_rows"),
-    )
+    return stored.agg(*_labels(name, section), F.count("*").alias("n_rows"))
+
+
+def _labels(name: str, section: str) -> list[Column]:
+    return [F.lit(name).alias("result_name"), F.lit(section).alias("section")]

@@ -46,7 +46,7 @@ def revenue_mismatches(
     them, such as a product code or an exported float, the same plan works it out in digit groups.
     """
     texts = F.array(*map(number_prefix, columns), F.lit(str(tolerance)), F.lit("1"))
-    suspects = df.where(may_mismatch(columns, tolerance))
+    suspects = df.where(_may_mismatch(columns, tolerance))
     read = suspects.withColumns({"_fits": _all_fit(columns), "_texts": texts})
     fits, numbers = F.col("_fits"), F.col("_texts")
     short = F.array(*_short_amounts([numbers[n] for n in range(len(columns))]))
@@ -60,7 +60,7 @@ def revenue_mismatches(
     return compared.withColumn("_amounts", found).select(*df.drop(*AMOUNTS).columns, *named)
 
 
-def may_mismatch(columns: RevenueColumns, tolerance: Decimal = CENT) -> Column:
+def _may_mismatch(columns: RevenueColumns, tolerance: Decimal) -> Column:
     """True for every mismatch, and for the few rows whose numbers are too long to tell cheaply."""
     *_, gap = _short_amounts([*map(number_prefix, columns)])
     return F.when(_all_fit(columns), gap > F.lit(tolerance)).otherwise(columns.present())

@@ -18,7 +18,7 @@ from rowsieve.functions.text import is_blank, normalize_email
 from rowsieve.operators import checks, duplicates, profile
 from rowsieve.operators.flagging import Issue, Rule, Severity, passes
 from rowsieve.operators.outliers import positive_mean
-from rowsieve.operators.reconcile import AMOUNTS, RevenueColumns, may_mismatch, revenue_mismatches
+from rowsieve.operators.reconcile import AMOUNTS, RevenueColumns, revenue_mismatches
 from rowsieve.plans import validation
 from rowsieve.plans.provinces import Provinces
 from rowsieve.plans.sales import (
@@ -158,7 +158,7 @@ def dashboard_report(figures: DataFrame) -> DataFrame:
 
 
 def suspect_rows(sales: DataFrame, mean: float | None, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """The rows that any listing could show, with the columns that the listings read."""
+    """The rows that break any rule, with the columns that the rules' listings read."""
     rules = [
         email_rule(),
         price_rule(),
@@ -168,8 +168,8 @@ def suspect_rows(sales: DataFrame, mean: float | None, cutoff: date = DEFAULT_CU
         date_order_rule(),
         future_date_rule(cutoff),
     ]
-    listed = sales.select("row_id", *ORDER_KEY, "email", "ship_date", *REVENUE_COLUMNS)
-    return listed.where(~passes(rules) | may_mismatch(REVENUE_COLUMNS))
+    shown = ("email", "ship_date", "quantity", "unit_price", "discount_pct")
+    return sales.select("row_id", *ORDER_KEY, *shown).where(~passes(rules))
 
 
 def repeated_order_ids(sales: DataFrame, limit: int = TOP_N) -> DataFrame:
