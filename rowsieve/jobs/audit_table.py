@@ -2,7 +2,7 @@
 
 Spark shares no scan between jobs, so the audits share two by hand. One aggregate gives all counts
 and the mean price, and one filter stores the few rows from which seven listings are then cut.
-Reconciliation shares no arithmetic with those and needn't wait for the mean, so it runs beside them.
+Reconciliation needn't wait for the mean, so it makes its own scan beside them.
 """
 
 from collections.abc import Callable, Sequence
